@@ -32,7 +32,12 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
 def bucket(value: Column | str, width: int | Decimal) -> Column:
     """Round down to a multiple of ``width``. With a ``Decimal`` width this is exact: 5.8 stays 5.8 at width 0.1."""
     value = _column(value)
-    return value - F.pmod(value, F.lit(width))
+    if isinstance(width, int):
+        return value - F.pmod(value, F.lit(width))
+    # Counted in whole tenths or hundredths, because the remainder of a decimal takes many times longer to compute.
+    places = max(-width.as_tuple().exponent, 0)
+    units = F.floor(value * 10**places).cast("bigint")
+    return bucket(units, int(width.scaleb(places))) * F.lit(Decimal(1).scaleb(-places))
 
 
 def denoise(value: Column | str) -> Column:

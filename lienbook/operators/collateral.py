@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lienbook.agencies import FANNIE, LOAN_KEY
 from lienbook.functions.finance import current_ltv, denoise, ratio, total
-from lienbook.operators.history import REPORT_ORDER, latest_reports, termination_rows
+from lienbook.operators.history import REPORT_ORDER, termination_rows
 from lienbook.operators.house_prices import with_current_hpi
 from lienbook.operators.skew import KeyedRows
 
@@ -30,13 +30,15 @@ FANNIE_RECOVERIES = (
 FREDDIE_RECOVERIES = ("net_sales_proceeds", "mi_recoveries", "non_mi_recoveries")
 
 
-def negative_equity_by_state(panel: DataFrame, hpi_values: DataFrame) -> DataFrame:
-    """By state and month, the share of live balance owed on homes that are worth less than their debt."""
-    valued = with_current_hpi(panel, hpi_values).withColumn("ltv", current_ltv("current_weight"))
-    months = latest_reports(valued, ["ltv", "current_weight", "zero_balance_code"], [*LOAN_KEY, "property_state", "date"])
+def negative_equity_by_state(months: DataFrame, hpi_values: DataFrame) -> DataFrame:
+    """By state and month, the share of live balance owed on homes that are worth less than their debt.
+
+    ``months`` is the panel without repeats, so that each loan counts once in a month.
+    """
+    valued = with_current_hpi(months, hpi_values).withColumn("ltv", current_ltv("current_weight"))
     underwater, balance = denoise("ltv") > 100, total("current_weight")
     return (
-        months.where("zero_balance_code IS NULL AND ltv IS NOT NULL")
+        valued.where("zero_balance_code IS NULL AND ltv IS NOT NULL")
         .groupBy("property_state", "date")
         .agg(
             F.count("*").alias("loans"),

@@ -219,6 +219,11 @@ def default_curve_by_ltv(bucketed: DataFrame, min_balance: float = BALANCE_FLOOR
     return _monthly_rates(bucketed, F.expr("ccltv AS current_ltv_bucket")).select("*", _above("balance", min_balance))
 
 
+def default_curve_by_spread(bucketed: DataFrame, min_balance: float = BALANCE_FLOOR) -> DataFrame:
+    """Monthly and annualised default rate by ``sato`` bucket, marking the buckets above ``min_balance``."""
+    return _monthly_rates(bucketed, F.expr("sato AS spread_bucket")).select("*", _above("balance", min_balance))
+
+
 def _monthly_rates(balances: DataFrame, group: Column) -> DataFrame:
     balance = F.sum("denom")
     rate = ratio(F.sum("defaulted_balance"), balance)

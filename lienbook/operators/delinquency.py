@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lienbook.agencies import LOAN_KEY
 from lienbook.functions.finance import ratio, total
 from lienbook.functions.months import month_number
-from lienbook.operators.history import PREPAID_CODE, latest_reports
+from lienbook.operators.history import PREPAID_CODE
 
 # Months behind from which a delinquency counts as serious.
 SERIOUS_STATUS = 2
@@ -89,13 +89,12 @@ def roll_rate_projection(roll_rates: DataFrame, months: int = 36) -> DataFrame:
     )
 
 
-def delinquency_spells(observations: DataFrame) -> DataFrame:
+def delinquency_spells(months: DataFrame) -> DataFrame:
     """One row per unbroken run of delinquent months, with how it ended: terminated, cured or still open.
 
-    The last report of a month stands for it. A missing month or an unknown status breaks a run. The windows see one
-    row per loan and month, so their size is bounded by the calendar.
+    A missing month or an unknown status breaks a run. ``months`` is the panel without repeats: one row per loan and
+    month, so the calendar bounds the size of each window.
     """
-    months = latest_reports(observations, ["dq_status", "zero_balance_code"])
     by_date = Window.partitionBy(*LOAN_KEY).orderBy("date")
     report = F.struct("date", "dq_status", "zero_balance_code")
     neighbours = months.withColumns({"prior": F.lag(report).over(by_date), "next": F.lead(report).over(by_date)})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lienbook.agencies import FREDDIE, LOAN_KEY
-from lienbook.operators.skew import KeyedRows, Previous, SumBefore
+from lienbook.operators.skew import HotKeys, KeyedRows, Previous, SumBefore
 from lienbook.storage.schemas import TERMINATION_DETAILS
 
 Months = tuple[datetime.date, datetime.date]
@@ -71,37 +71,52 @@ def reported_attributes(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> Da
 
 
 def monthly_observations(
-    history: DataFrame, loans: DataFrame, key: Sequence[str] = LOAN_KEY, months: Months | None = None
+    history: DataFrame, loans: DataFrame, hot_loans: HotKeys | None = None, months: Months | None = None
 ) -> DataFrame:
     """Each history row of the given loans, with the loan's columns and the previous month's balance and status.
 
     The previous values come from the preceding row only if it is exactly one month older, so they are null in a
-    first month, after a gap and on the repeats of a month. Rows of unknown loans are dropped.
+    first month, after a gap and on the repeats of a month. Rows of unknown loans are dropped. The window and the
+    join share one shuffle and one sort.
 
-    Spark cannot push a date filter below a window, so ``months`` is applied here: only those months and the one
-    before them are read and shuffled.
+    ``hot_loans`` is the result of an earlier probe of the history, and also names the key. Spark cannot push a date
+    filter below a window, so ``months`` is applied here: only those months and the one before them are shuffled.
     """
-    rows = history.select(*key, *REPORT_ORDER, *MONTHLY_FIELDS)
+    hot_loans = hot_loans or HotKeys.find(history, LOAN_KEY)
+    rows = history.select(*hot_loans.keys, *REPORT_ORDER, *MONTHLY_FIELDS)
     if months:
-        rows = rows.where(F.col("date").between(F.add_months(F.lit(months[0]), -1), months[1]))
-    observations = with_previous_month(rows, loans, key)
+        rows = rows.where(f"date BETWEEN add_months(DATE '{months[0]}', -1) AND DATE '{months[1]}'")
+    observations = with_prior_row(hot_loans.split(rows)).join(loans).frame()
     if months:
-        observations = observations.where(F.col("date") >= months[0])
-    return observations.withColumn("current_upb", filled_balance()).drop("prior")
+        observations = observations.where(f"date >= DATE '{months[0]}'")
+    return observations.withColumns({**previous_month(), "current_upb": filled_balance()}).drop("prior")
 
 
-def with_previous_month(
-    rows: DataFrame, loans: DataFrame, key: Sequence[str] = LOAN_KEY, carry: Sequence[str] = ()
+def monthly_reports(
+    history: DataFrame, loans: DataFrame, hot_loans: HotKeys | None = None, *, repeats: bool = True
 ) -> DataFrame:
-    """Join history rows to their loans and add ``previous_upb`` and ``previous_dq_status``, all in one shuffle.
+    """Each history row of the given loans, with the loan's columns and ``current_weight`` but no previous values.
 
-    The struct ``prior`` holds the date of the preceding row, however old, and its ``carry`` columns.
+    Without ``repeats``, a month that was reported several times has only its last report.
     """
-    preceding = Previous(F.struct("date", "current_upb", "dq_status", *carry))
-    joined = KeyedRows.split(rows, key).look_back(REPORT_ORDER, prior=preceding).join(loans).frame()
-    last_month = F.expr("if(prior.date = add_months(date, -1), prior, NULL)")
-    previous = {"previous_upb": last_month["current_upb"], "previous_dq_status": last_month["dq_status"]}
-    return joined.withColumns(previous)
+    hot_loans = hot_loans or HotKeys.find(history, LOAN_KEY)
+    rows = hot_loans.split(history.select(*hot_loans.keys, *REPORT_ORDER, *MONTHLY_FIELDS))
+    reports = (rows if repeats else rows.last_per(*REPORT_ORDER)).join(loans).frame()
+    return reports.withColumns({"current_upb": filled_balance(), "current_weight": _weight("current_upb")})
+
+
+def with_prior_row(rows: KeyedRows, *carry: str) -> KeyedRows:
+    """Add the struct ``prior``: date, balance, status and any ``carry`` columns of the loan's preceding row."""
+    return rows.look_back(REPORT_ORDER, prior=Previous(F.struct("date", "current_upb", "dq_status", *carry)))
+
+
+def previous_month() -> dict[str, Column]:
+    """The two previous-month columns, taken from ``prior`` if that row is exactly one month older."""
+    is_adjacent = "prior.date = add_months(date, -1)"
+    return {
+        "previous_upb": F.expr(f"if({is_adjacent}, prior.current_upb, NULL)"),
+        "previous_dq_status": F.expr(f"if({is_adjacent}, prior.dq_status, NULL)"),
+    }
 
 
 def filled_balance() -> Column:
@@ -111,12 +126,12 @@ def filled_balance() -> Column:
 
 def with_weights(observations: DataFrame) -> DataFrame:
     """Add the panel's two weights: this month's and last month's balance, or the amount lent where unknown."""
-    return observations.withColumns(
-        {
-            "current_weight": F.nvl("current_upb", "original_upb"),
-            "previous_weight": F.nvl("previous_upb", "original_upb"),
-        }
-    )
+    weights = {"current_weight": _weight("current_upb"), "previous_weight": _weight("previous_upb")}
+    return observations.withColumns(weights)
+
+
+def _weight(balance: str) -> Column:
+    return F.nvl(balance, "original_upb")
 
 
 def termination_rows(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
@@ -134,9 +149,3 @@ def terminations(history: DataFrame, loans: DataFrame, key: Sequence[str] = LOAN
     rows = KeyedRows.split(termination_rows(history, key), key)
     counted = rows.look_back(REPORT_ORDER, event_number=SumBefore(F.lit(1))).join(loans).frame()
     return counted.withColumn("event_number", F.expr("int(event_number + 1)"))
-
-
-def latest_reports(rows: DataFrame, columns: Sequence[str], key: Sequence[str] = (*LOAN_KEY, "date")) -> DataFrame:
-    """One row per loan and month, with ``columns`` as the last row to arrive has them, nulls included."""
-    # record_id is unique, so every column is taken from the same row.
-    return rows.groupBy(*key).agg(*[F.max_by(name, "record_id").alias(name) for name in columns])

@@ -9,6 +9,9 @@ from lienbook.session import stack
 
 NATIONAL_INDEX_ID = 0
 
+# The feeds hold a few hundred series and do not grow with the loans, so a handful of tasks is right on any cluster.
+_SERIES_PARTITIONS = 8
+
 
 def state_index_ids(state_feed: DataFrame) -> DataFrame:
     """Number the fifty-odd states of the feed from 1 in alphabetical order."""
@@ -53,7 +56,8 @@ def interpolate_hpi(quarters: DataFrame) -> DataFrame:
     quarters are bridged and nothing is extrapolated. Every row carries its series' ``first_date`` and the ``name``
     and ``type`` that the series began with.
     """
-    knots = quarters.groupBy("hpi_index_id", F.expr("yr * 12 + qtr * 3 - 1 AS month")).agg(
+    by_series = quarters.repartition(_SERIES_PARTITIONS, "hpi_index_id")
+    knots = by_series.groupBy("hpi_index_id", F.expr("yr * 12 + qtr * 3 - 1 AS month")).agg(
         _geometric_mean("index_nsa").alias("level"), F.expr("min(struct(name, type)) AS label")
     )
     series = Window.partitionBy("hpi_index_id").orderBy("month")

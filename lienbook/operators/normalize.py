@@ -88,7 +88,7 @@ def normalize_fannie_history(performance: DataFrame) -> DataFrame:
     return _common_history(performance, FANNIE).withColumns(
         {
             "marks_default": status.isin(*FANNIE_DEFAULT_STATUSES),
-            "dq_status": parse_integer(status),
+            "dq_status": _months_behind(status),
             "zero_balance_date": parse_month_year(F.col("zero_balance_date")),
             "repurchase_flag": F.col("repurchase_make_whole_proceeds_flag"),
             "msa": F.nullifzero("msa"),
@@ -102,7 +102,7 @@ def normalize_freddie_history(performance: DataFrame) -> DataFrame:
     return _common_history(performance, FREDDIE).withColumns(
         {
             "marks_default": ~status.isin(*FREDDIE_PERFORMING_STATUSES),
-            "dq_status": F.when(status == "R", REPOSSESSED_STATUS).otherwise(parse_integer(status)),
+            "dq_status": F.when(status == "R", REPOSSESSED_STATUS).otherwise(_months_behind(status)),
             "zero_balance_date": parse_year_month(F.col("zero_balance_effective_date")),
             "last_paid_installment_date": parse_year_month(F.col("ddlpi")),
             "net_sales_proceeds": parse_decimal(F.col("net_sales_proceeds"), MONEY),
@@ -112,6 +112,11 @@ def normalize_freddie_history(performance: DataFrame) -> DataFrame:
     )
 
 
+def _months_behind(status: Column) -> Column:
+    # Nearly every row is current, and so is spared the regular expression.
+    return F.when(status == "0", 0).otherwise(parse_integer(status))
+
+
 def _common_history(performance: DataFrame, agency: Agency) -> DataFrame:
     code = F.col("zero_balance_code")
     return performance.withColumnRenamed("reporting_period", "date").withColumns(

@@ -97,20 +97,15 @@ class MaxBefore(LookBack):
 
 
 @dataclass(frozen=True)
-class KeyedRows:
-    """Rows about to be processed key by key, with those of hot keys set apart.
-
-    Ordinary keys take one shuffle, which windows and joins share. Without hot keys that is the whole plan.
-    """
+class HotKeys:
+    """Which values of the ``keys`` columns are hot. ``is_hot`` is the test for them, or ``None`` if there are none."""
 
     keys: Sequence[str]
-    ordinary: DataFrame
-    hot: DataFrame | None = None
-    is_hot: Column | None = None
+    is_hot: Column | None
 
     @classmethod
-    def split(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedRows:
-        """Probe for hot keys. This scans the key columns at once, so ``rows`` should be cheap to read.
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Probe a sample of the key columns. This runs at once, so ``rows`` should be cheap to read.
 
         With no ``keys`` all rows form one group.
         """
@@ -120,10 +115,31 @@ class KeyedRows:
         fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
         sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(fingerprint.alias("key")).count()
         found = sizes.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        if not found:
-            return cls(keys, rows)
-        is_hot = fingerprint.isin([row.key for row in found])
-        return cls(keys, rows.where(~is_hot), rows.where(is_hot), is_hot)
+        return cls(keys, fingerprint.isin([row.key for row in found]) if found else None)
+
+    def split(self, rows: DataFrame) -> KeyedRows:
+        """Set the rows of hot keys apart. ``rows`` may be any part or projection of what was probed."""
+        if self.is_hot is None:
+            return KeyedRows(self.keys, rows)
+        return KeyedRows(self.keys, rows.where(~self.is_hot), rows.where(self.is_hot), self.is_hot)
+
+
+@dataclass(frozen=True)
+class KeyedRows:
+    """Rows about to be processed key by key, with those of hot keys set apart.
+
+    Ordinary keys take one shuffle, which windows and joins share. Without hot keys that is the whole plan.
+    """
+
+    keys: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    is_hot: Column | None = None
+
+    @staticmethod
+    def split(rows: DataFrame, keys: Sequence[str]) -> KeyedRows:
+        """Probe ``rows`` for hot keys and set those apart."""
+        return HotKeys.find(rows, keys).split(rows)
 
     def look_back(self, order: Sequence[str], **figures: LookBack) -> KeyedRows:
         """Add one column per figure, taken over the earlier rows of the same key in ascending ``order``."""
@@ -132,6 +148,19 @@ class KeyedRows:
         hot = None if self.hot is None else _look_back_in_slices(self.hot, self.keys, order, figures)
         return replace(self, ordinary=self.ordinary.withColumns(columns), hot=hot)
 
+    def last_per(self, part: str, order: str) -> KeyedRows:
+        """Of a key's rows that agree in ``part``, keep the one with the greatest ``order``.
+
+        ``part`` is never null and has few values, like a month. So once aggregated, hot keys are hot no longer.
+        """
+        rows = self.ordinary
+        if self.hot is not None:
+            last = F.max_by(F.struct(*rows.columns), order).alias("_last")
+            rows = rows.unionByName(self.hot.groupBy(*self.keys, part).agg(last).select("_last.*"))
+        following = F.lead(part).over(Window.partitionBy(*self.keys).orderBy(part, order))
+        kept = rows.withColumn("_next", following).where(f"_next IS DISTINCT FROM {part}")
+        return KeyedRows(self.keys, kept.drop("_next"))
+
     def join(self, one_per_key: DataFrame, how: str = "inner") -> KeyedRows:
         """Join a table that has at most one row per key, by an inner, left or semi join.
 
@@ -151,24 +180,27 @@ def _look_back_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], figures: Mapping[str, LookBack]
 ) -> DataFrame:
     """Cut each key's ordered rows into even slices, window each slice alone, and carry a summary between slices."""
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # As a struct the key also joins where it is null, and exists where there are no key columns.
+    labels = {"_key": F.struct(F.lit(0), *keys), "_slice": F.spark_partition_id()}
     # Range boundaries are drawn anew on each evaluation, so the slices are fixed by a checkpoint before their two uses.
-    slice_id = F.struct(*keys, F.spark_partition_id().alias("_position"))
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", slice_id))
-
-    summaries = sliced.groupBy("_slice").agg(*[figure.summarize(order).alias(name) for name, figure in figures.items()])
-    across = Window.partitionBy(*[f"_slice.{key}" for key in keys]).orderBy("_slice._position")
-    carried = summaries.select(
-        "_slice",
-        F.struct(*[figure.over(F.col(name), across).alias(name) for name, figure in figures.items()]).alias("_carried"),
+    sliced = checkpoint(rows.repartitionByRange(slices, *keys, *order).withColumns(labels))
+
+    summaries = sliced.groupBy("_key", "_slice").agg(
+        *[figure.summarize(order).alias(name) for name, figure in figures.items()]
     )
+    across = Window.partitionBy("_key").orderBy("_slice")
+    passed_on = F.struct(*[figure.over(F.col(name), across).alias(name) for name, figure in figures.items()])
+    # There is at most one row per slice plus one per hot key, which bounds the broadcast.
+    carried = F.broadcast(summaries.select("_key", "_slice", passed_on.alias("_carried")))
 
-    within = Window.partitionBy("_slice").orderBy(*order)
+    within = Window.partitionBy("_slice", "_key").orderBy(*order)
     chained = {
         name: figure.chain(F.col("_carried")[name], figure.over(figure.value, within))
         for name, figure in figures.items()
     }
-    # There is at most one slice per shuffle partition plus one per hot key, which bounds the broadcast.
-    return sliced.join(F.broadcast(carried), "_slice").withColumns(chained).drop("_slice", "_carried")
+    one_slice_per_task = sliced.repartitionById(slices, "_slice")
+    return one_slice_per_task.join(carried, ["_key", "_slice"]).withColumns(chained).drop("_key", "_slice", "_carried")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -5,13 +5,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lienbook.operators import defaults, geography
 from lienbook.operators.history import Months
 from lienbook.plans.book import Book, StoredBook, Vintages, of_vintages
 from lienbook.plans.lookups import report_repeated_keys
-from lienbook.plans.sql import offer
+from lienbook.plans.sql import mentioned, offer, query_book
 from lienbook.session import concurrently, stack
 from lienbook.storage.scratch import materialize
 from lienbook.storage.warehouse import Warehouse
@@ -60,14 +59,9 @@ def exposures(
 def analysis_tables(book: Book, loans: DataFrame) -> dict[str, DataFrame]:
     """The nine tables as unevaluated frames. ``loans`` are the book's priced loans, stored since most read them."""
     bubble = of_vintages(loans, BUBBLE_VINTAGES)
-    tracked, crisis, levels = concurrently(
-        book.spark,
-        partial(book.panel, of_vintages(loans, TRACKED_VINTAGES), TRACKED_MONTHS),
-        partial(book.panel, bubble, CURVE_MONTHS),
-        lambda: book.hpi_values,
-    )
-    at_risk = defaults.exposures(crisis, levels)
-    modelled = at_risk.where(F.col("date").between(*MODEL_MONTHS))
+    tracked = book.panel(of_vintages(loans, TRACKED_VINTAGES), TRACKED_MONTHS)
+    at_risk = defaults.exposures(book.panel(bubble, CURVE_MONTHS), book.hpi_values)
+    modelled = defaults.exposures(book.panel(bubble, MODEL_MONTHS), book.hpi_values)
     counties = book.table("raw_msa_county_mappings")
     return {
         "default_rates_by_vintage": defaults.default_rates_by_vintage(of_vintages(loans, CHARTED_VINTAGES)),
@@ -89,7 +83,7 @@ def prepare_analysis_tables(spark: SparkSession, warehouse_folder: str) -> DataF
     """
     book = StoredBook(Warehouse(spark, warehouse_folder))
     tables = analysis_tables(book, book.priced_loans())
-    stored = _for_each_table(spark, lambda name: materialize(tables[name], _folder(warehouse_folder, name)))
+    stored = _for_each_table(spark, lambda name: materialize(tables[name], _folder(warehouse_folder), name))
     report_repeated_keys(stored, _LOOKUP_KEYS)
     offer(spark, stored)
     return stack(_table_total(name, table) for name, table in stored.items())
@@ -97,11 +91,18 @@ def prepare_analysis_tables(spark: SparkSession, warehouse_folder: str) -> DataF
 
 def read_analysis_tables(spark: SparkSession, warehouse_folder: str) -> Mapping[str, DataFrame]:
     """The tables that :func:`prepare_analysis_tables` stored."""
-    return _for_each_table(spark, lambda name: spark.read.parquet(_folder(warehouse_folder, name)))
+    return _for_each_table(spark, lambda name: spark.read.parquet(f"{_folder(warehouse_folder)}/{name}"))
+
+
+def query_warehouse(spark: SparkSession, warehouse_folder: str, statement: str) -> DataFrame:
+    """Answer SQL over a warehouse: its own tables, the panel view, ``cpr`` and the prepared analysis tables."""
+    prepared = mentioned(BALANCE_COLUMNS, statement)
+    offer(spark, {name: spark.read.parquet(f"{_folder(warehouse_folder)}/{name}") for name in prepared})
+    return query_book(StoredBook(Warehouse(spark, warehouse_folder)), statement)
 
 
-def _folder(warehouse_folder: str, name: str) -> str:
-    return f"{warehouse_folder}/analysis/{name}"
+def _folder(warehouse_folder: str) -> str:
+    return f"{warehouse_folder}/analysis"
 
 
 def _for_each_table(spark: SparkSession, action: Callable[[str], DataFrame]) -> dict[str, DataFrame]:

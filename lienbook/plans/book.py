@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from lienbook.agencies import AGENCIES, LOAN_KEY, Agency
 from lienbook.operators import enrich, history, house_prices, lenders
 from lienbook.operators.history import Months
 from lienbook.operators.normalize import normalize_history, normalize_loans
-from lienbook.operators.skew import broadcast_if_small
-from lienbook.session import small_table, stack
+from lienbook.operators.skew import HotKeys, broadcast_if_small
+from lienbook.session import concurrently, small_table, stack
 from lienbook.sources import layouts
 from lienbook.sources.staged import HPI_FEEDS, read_staged
 from lienbook.storage import schemas
@@ -30,8 +31,8 @@ def of_vintages(rows: DataFrame, vintages: Vintages | None) -> DataFrame:
 class Book(ABC):
     """Loans, their months and the market lookups.
 
-    ``hpi_indexes``, ``hpi_values`` and ``mortgage_rates`` have one row per key, and are marked for broadcast when they
-    have been measured to fit.
+    ``hpi_indexes``, ``hpi_values`` and ``mortgage_rates`` have one row per key, and are broadcast if they have been
+    measured to fit.
     """
 
     spark: SparkSession
@@ -51,6 +52,13 @@ class Book(ABC):
     def panel(self, loans: DataFrame, months: Months | None = None) -> DataFrame:
         """One row per monthly report on the given loans, with the loan's columns and the two balance weights."""
 
+    @abstractmethod
+    def reports(self, loans: DataFrame, *, repeats: bool = True) -> DataFrame:
+        """:meth:`panel` without the previous month's values, for analyses that look at each month alone.
+
+        Without ``repeats``, a month that was reported several times has only its last report.
+        """
+
     @abstractmethod
     def table(self, name: str) -> DataFrame:
         """One of the warehouse's tables, with the columns that :mod:`lienbook.storage.schemas` declares."""
@@ -89,6 +97,16 @@ class StagedBook(Book):
         """The agencies' monthly rows, normalised, orphans included."""
         return stack(normalize_history(self.staged(agency.history_table), agency) for agency in self.agencies)
 
+    @cached_property
+    def hot_loans(self) -> HotKeys:
+        """The loan numbers that hold too much of the history for one task."""
+        return HotKeys.find(self.history, LOAN_KEY)
+
+    def prepared(self) -> Self:
+        """Run the small jobs that a panel with house prices waits for side by side, rather than each on first use."""
+        concurrently(self.spark, lambda: self.hpi_values, lambda: self.hot_loans, lambda: self.loan_rows)
+        return self
+
     def hpi_quarters(self) -> DataFrame:
         """The four house-price feeds as one table."""
         return house_prices.combine_hpi_feeds(*map(self.staged, HPI_FEEDS))
@@ -105,9 +123,10 @@ class StagedBook(Book):
     def hpi_values(self) -> DataFrame:
         return self._monthly_hpi.select(*layouts.HPI_VALUES)
 
-    @cached_property
+    @property
     def mortgage_rates(self) -> DataFrame:
-        return broadcast_if_small(self.staged("mortgage_rates"))
+        # Read straight from a file, whose size Spark checks by itself before it broadcasts.
+        return self.staged("mortgage_rates")
 
     @cached_property
     def lenders(self) -> DataFrame:
@@ -116,7 +135,9 @@ class StagedBook(Book):
 
     def originations(self, vintages: Vintages | None = None) -> DataFrame:
         """One row per loan, with only what the loan files say. Rows that share a loan number are copies."""
-        return of_vintages(self.loan_rows, vintages).dropDuplicates(LOAN_KEY)
+        # Spark leaves a constant agency out of join keys but not out of this one, which would cost a second shuffle.
+        key = LOAN_KEY if len(self.agencies) > 1 else ["loan_sequence_number"]
+        return of_vintages(self.loan_rows, vintages).dropDuplicates(key)
 
     def loans(self, vintages: Vintages | None = None) -> DataFrame:
         return enrich.with_outcomes(self.originations(vintages), self.history)
@@ -134,10 +155,14 @@ class StagedBook(Book):
 
     def identified_loans(self) -> DataFrame:
         """:meth:`linked_loans` with loan and lender ids: all that a warehouse knows of a loan."""
-        return enrich.with_loan_id(lenders.with_lender_ids(self.linked_loans(), self.lenders))
+        linked, dictionary = concurrently(self.spark, self.linked_loans, lambda: self.lenders)
+        return enrich.with_loan_id(lenders.with_lender_ids(linked, dictionary))
 
     def panel(self, loans: DataFrame, months: Months | None = None) -> DataFrame:
-        return history.with_weights(history.monthly_observations(self.history, loans, months=months))
+        return history.with_weights(history.monthly_observations(self.history, loans, self.hot_loans, months))
+
+    def reports(self, loans: DataFrame, *, repeats: bool = True) -> DataFrame:
+        return history.monthly_reports(self.history, loans, self.hot_loans, repeats=repeats)
 
     def table(self, name: str) -> DataFrame:
         def owners() -> DataFrame:
@@ -146,7 +171,7 @@ class StagedBook(Book):
         agencies = [(agency.id, agency.name) for agency in AGENCIES]
         derivations = {
             "loans": self.identified_loans,
-            "monthly_observations": lambda: history.monthly_observations(self.history, owners()),
+            "monthly_observations": lambda: history.monthly_observations(self.history, owners(), self.hot_loans),
             "zero_balance_monthly_observations": lambda: history.terminations(self.history, owners()),
             "fannie_harp_mapping": lambda: self.staged("fannie_harp_mapping"),
             "agencies": lambda: small_table(self.spark, agencies, layouts.ddl(schemas.TABLES["agencies"])),
@@ -168,9 +193,9 @@ class StoredBook(Book):
         self.warehouse = warehouse
 
     def _lookup(self, name: str, fields: layouts.Fields, key: Sequence[str]) -> DataFrame:
-        """Lookup files are loaded even with repeated keys. The least row of each key is used, so joins add no rows."""
+        """Lookup files are loaded even with repeated keys. A key's least values are used, so joins add no rows."""
         rows = self.warehouse.table(name).toDF(*fields)
-        unique = rows.groupBy(*key).agg(F.min(F.struct(*fields)).alias("least")).select("least.*")
+        unique = rows.groupBy(*key).agg(*[F.min(column).alias(column) for column in fields if column not in key])
         return broadcast_if_small(checkpoint(unique))
 
     @cached_property
@@ -205,9 +230,13 @@ class StoredBook(Book):
         rows = self._observations.join(F.broadcast(loans.select("batch").distinct()), "batch", "left_semi")
         if months:
             rows = rows.where(F.col("date").between(*months))
-        # Both sides come straight from a shuffle, which is the form in which adaptive execution splits a hot loan.
+        # Both sides come straight from a shuffle, the form in which adaptive execution splits a hot loan by itself.
         owners = loans.withColumn("loan_id", F.col("id")).hint("merge")
         return history.with_weights(rows.drop("agency_id", "batch").join(owners, "loan_id"))
 
+    def reports(self, loans: DataFrame, *, repeats: bool = True) -> DataFrame:
+        owners, hot_loans = loans.withColumn("loan_id", F.col("id")), HotKeys.find(self._observations, ["loan_id"])
+        return history.monthly_reports(self._observations, owners, hot_loans, repeats=repeats)
+
     def table(self, name: str) -> DataFrame:
         return self.warehouse.table(name)

@@ -1,7 +1,7 @@
 """Loading an agency's download of text files: find the batches, vet each, and store those that pass."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +27,29 @@ _NUMBER = "loan_sequence_number"
 
 
 def load_download(
-    spark: SparkSession, download: str, warehouse_folder: str, agency: Agency, *, replace: bool = False
+    spark: SparkSession,
+    download: str,
+    warehouse_folder: str,
+    agency: Agency,
+    names: Collection[str] | None = None,
+    *,
+    replace: bool = False,
+    batches_per_load: int = 12,
 ) -> DataFrame:
-    """Load an agency's batches from a download folder, and report each one's status and stored counts.
+    """Load an agency's batches, all or those with the given ``names``, and report each one's status and counts.
 
     A batch that lacks a file is skipped. One that has a bad line, or that would store a loan number twice, is
     rejected, and the lines at fault are kept in the warehouse. Batches that are already stored are left alone unless
-    ``replace`` is set, so running this again picks up only what is new or has been repaired.
+    ``replace`` is set, so running this again picks up only what is new, repaired or was interrupted.
     """
     warehouse = Warehouse(spark, warehouse_folder)
-    batches = find_batches(spark, download, agency)
+    batches = [batch for batch in find_batches(spark, download, agency) if names is None or batch.name in names]
     stored = {entry.batch for entry in warehouse.log.finished() if entry.agency_id == agency.id}
     pending = [batch for batch in batches if batch.complete and (replace or batch.name not in stored)]
-    rejected = _load_batches(warehouse, download, agency, pending) if pending else set()
+
+    run, rejected = LoadRun(warehouse), set()
+    for first in range(0, len(pending), batches_per_load):
+        rejected |= _load_batches(run, download, agency, pending[first : first + batches_per_load])
 
     statuses = {b.name: SKIPPED if not b.complete else REJECTED if b.name in rejected else LOADED for b in batches}
     for name, status in statuses.items():
@@ -48,12 +58,11 @@ def load_download(
     return small_table(spark, statuses.items(), "batch string, status string").join(counts, "batch", "left").fillna(0)
 
 
-def _load_batches(warehouse: Warehouse, download: str, agency: Agency, batches: Sequence[DeliveredBatch]) -> set[str]:
-    """Parse and vet all batches together, then store the sound ones in one load. Returns the names of the others."""
-    spark, run = warehouse.spark, LoadRun(warehouse)
+def _load_batches(run: LoadRun, download: str, agency: Agency, batches: Sequence[DeliveredBatch]) -> set[str]:
+    """Parse and vet some batches together, then store the sound ones in one load. Returns the names of the others."""
     roles = sorted({role for batch in batches for role in batch.files})
-    parsers = [partial(parse_files, spark, download, agency, role, batches) for role in roles]
-    parsed = dict(zip(roles, concurrently(spark, *parsers), strict=True))
+    parsers = [partial(parse_files, run.spark, download, agency, role, batches) for role in roles]
+    parsed = dict(zip(roles, concurrently(run.spark, *parsers), strict=True))
     good = {role: lines.where("reason IS NULL") for role, lines in parsed.items()}
 
     malformed = [lines.where("reason IS NOT NULL") for lines in parsed.values()]
@@ -61,7 +70,7 @@ def _load_batches(warehouse: Warehouse, download: str, agency: Agency, batches:
     faults = checkpoint(stack(lines.select(*REJECTED_LINES, *BATCH_KEY) for lines in malformed + conflicting))
     rejected = {row.batch for row in faults.select("batch").distinct().collect()}
 
-    stored_loans = warehouse.table("loans").where(F.col("agency_id") == agency.id)
+    stored_loans = run.warehouse.table("loans").where(F.col("agency_id") == agency.id)
     taken = _taken_numbers(good[LOANS], stored_loans, [batch.name for batch in batches if batch.name not in rejected])
     rejected |= set(taken)
 

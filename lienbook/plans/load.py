@@ -15,10 +15,11 @@ from lienbook.functions.finance import total
 from lienbook.operators import enrich
 from lienbook.operators.history import monthly_observations, termination_rows
 from lienbook.operators.lenders import new_lenders, with_lender_ids
-from lienbook.operators.quality import key_violations
-from lienbook.operators.skew import broadcast_if_small
+from lienbook.operators.quality import constraint_violations, key_violations
+from lienbook.operators.skew import HotKeys, broadcast_if_small
 from lienbook.plans.book import StagedBook, StoredBook
 from lienbook.session import concurrently
+from lienbook.storage import schemas
 from lienbook.storage.load_log import LOADED, REJECTED, LogEntry
 from lienbook.storage.scratch import spill
 from lienbook.storage.warehouse import REJECTED_LINES, Warehouse
@@ -104,18 +105,21 @@ class LoadRun:
         history = release.history if self.across_batches else release.history.where(chosen)
         mapping = release.harp_mapping if (FANNIE.id, HARP_BATCH) in batches else None
 
-        loans, *_ = concurrently(
+        loans, lenders, hot_loans, *_ = concurrently(
             self.spark,
             lambda: spill(self._enriched(rows, history, mapping), "loans"),
+            lambda: new_lenders(rows, history, self.warehouse.table("servicers")),
+            partial(HotKeys.find, history, self._key),
             partial(_check_loan_keys, rows),
             partial(_check_history_keys, history),
             partial(self._check_not_stored_elsewhere, rows, chosen),
         )
         owners = loans.selectExpr("id AS loan_id", *LOAN_KEY, "batch", "original_upb")
+        endings = termination_rows(history, self._key)
         tables = {
-            "loans": lambda: with_lender_ids(loans, self._extended_lenders(rows, history)),
-            "monthly_observations": lambda: monthly_observations(history, owners, self._key),
-            "zero_balance_monthly_observations": lambda: termination_rows(history, self._key).join(owners, self._key),
+            "loans": lambda: with_lender_ids(loans, self._extended_dictionary(lenders)),
+            "monthly_observations": lambda: monthly_observations(history, owners, hot_loans),
+            "zero_balance_monthly_observations": lambda: endings.join(owners.hint("merge"), self._key),
         }
         if mapping is not None:
             batch_of_mapping = {"agency_id": F.lit(FANNIE.id), "batch": F.lit(HARP_BATCH)}
@@ -145,8 +149,8 @@ class LoadRun:
         loans = enrich.with_spread(enrich.with_price_index(loans, indexes, levels), rates)
         return loans if mapping is None else enrich.with_predecessor(loans, mapping)
 
-    def _extended_lenders(self, rows: DataFrame, history: DataFrame) -> DataFrame:
-        self.warehouse.add_lenders(new_lenders(rows, history, self.warehouse.table("servicers")))
+    def _extended_dictionary(self, lenders: DataFrame) -> DataFrame:
+        self.warehouse.add_lenders(lenders)
         return broadcast_if_small(self.warehouse.table("servicers"))
 
     def _check_not_stored_elsewhere(self, rows: DataFrame, replaced: Column) -> None:
@@ -237,3 +241,8 @@ def batch_summary(warehouse: Warehouse) -> DataFrame:
     )
     ending_totals = endings.groupBy(*BATCH_KEY).agg(F.count("*").alias("terminations"))
     return loan_totals.join(month_totals, BATCH_KEY, "left").join(ending_totals, BATCH_KEY, "left").fillna(0)
+
+
+def check_keys(warehouse: Warehouse) -> DataFrame:
+    """Missing, repeated and conflicting keys in each stored table."""
+    return constraint_violations({name: warehouse.table(name) for name in schemas.KEYS}, schemas.KEYS)

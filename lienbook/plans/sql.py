@@ -49,5 +49,9 @@ def run_sql(spark: SparkSession, statement: str, views: Mapping[str, DataFrame])
 
 def query_book(book: Book, statement: str) -> DataFrame:
     """Answer a statement over a book. Only the tables whose names occur in it are opened or derived."""
-    words = set(re.findall(r"\w+", statement.lower()))
-    return run_sql(book.spark, statement, book_views(book, [name for name in VIEWS if name in words]))
+    return run_sql(book.spark, statement, book_views(book, mentioned(VIEWS, statement)))
+
+
+def mentioned(names: Iterable[str], statement: str) -> list[str]:
+    """Those of the names that occur in a statement as whole words."""
+    return [name for name in names if re.search(rf"\b{name}\b", statement, re.IGNORECASE)]

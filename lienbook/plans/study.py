@@ -28,7 +28,7 @@ _SCORE_BANDS = ["score_low_2", "score_low_1", "score_high_1", "score_high_2"]
 
 def run_default_study(spark: SparkSession, staged_folder: str, report_folder: str) -> DataFrame:
     """Run the whole study straight from staged tables. Returns the points of its descriptive charts."""
-    book = StagedBook(spark, staged_folder)
+    book = StagedBook(spark, staged_folder).prepared()
     tables = analysis_tables(book, spill(book.priced_loans(), "loans"))
     return write_report(tables, book.table("raw_msa_county_mappings"), report_folder)
 
@@ -48,7 +48,7 @@ def write_report(tables: Mapping[str, DataFrame], counties: DataFrame, folder: s
         partial(write_model, tables["loan_level_default_rates"], f"{folder}/model"),
         partial(write_state_map, tables["defaults_by_state"], f"{folder}/maps"),
         partial(write_county_maps, county_rates, f"{folder}/maps"),
-        lambda: _write_table(defaults.seller_ranking(tables["defaults_by_seller"]), f"{folder}/sellers", ["ranking"]),
+        lambda: _write_table(defaults.seller_ranking(tables["defaults_by_seller"]), folder, "sellers", ["ranking"]),
     )
     return points
 
@@ -58,8 +58,8 @@ def ordered_report(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.orderBy(*[F.asc_nulls_last(key) for key in keys])
 
 
-def _write_table(frame: DataFrame, folder: str, order: Sequence[str]) -> None:
-    write_delimited(ordered_report(frame, order), folder, ",", header=True)
+def _write_table(frame: DataFrame, folder: str, name: str, order: Sequence[str]) -> None:
+    write_delimited(ordered_report(frame, order), folder, name, ",", header=True)
 
 
 def write_charts(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def write_charts(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     }
 
     def write(chart: str) -> DataFrame:
-        _write_table(charts[chart], f"{folder}/{chart}", ["x"])
+        _write_table(charts[chart], folder, chart, ["x"])
         written = spark.read.csv(f"{folder}/{chart}", charts[chart].schema, header=True)
         return written.selectExpr(f"'{chart}' AS chart", "string(x) AS x", "y", "plotted")
 
@@ -131,9 +131,9 @@ def write_model(exposures: DataFrame, folder: str) -> CoxModel:
     scored = cox_reports.with_risk(frame, model, CONTINUOUS_TERMS)
     concurrently(
         spark,
-        partial(_write_table, cox_reports.coefficient_table(spark, model), f"{folder}/coefficients", ["term"]),
-        partial(_write_table, cox_reports.model_tests(spark, model), f"{folder}/summary", ["test"]),
-        partial(_write_table, curves, f"{folder}/hazard_multipliers", ["variable", "point"]),
-        lambda: _write_table(cox_reports.concordance(scored), f"{folder}/concordance", ["pairs"]),
+        partial(_write_table, cox_reports.coefficient_table(spark, model), folder, "coefficients", ["term"]),
+        partial(_write_table, cox_reports.model_tests(spark, model), folder, "summary", ["test"]),
+        partial(_write_table, curves, folder, "hazard_multipliers", ["variable", "point"]),
+        lambda: _write_table(cox_reports.concordance(scored), folder, "concordance", ["pairs"]),
     )
     return model

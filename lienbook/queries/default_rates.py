@@ -43,12 +43,12 @@ def _monthly_buckets(book: StagedBook, vintages: Vintages) -> DataFrame:
 
 def loan_level_default_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The at-risk months of bubble-era loans in 2009 and 2010, with current loan-to-value and a default flag."""
-    return defaults.loan_level_default_rates(exposures(StagedBook(spark, folder)))
+    return defaults.loan_level_default_rates(exposures(StagedBook(spark, folder).prepared()))
 
 
 def bucketed_default_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Defaulting and at-risk balances of bubble-era loans in 2009 to 2011, under risk-bucket labels."""
-    return defaults.bucketed_default_rates(exposures(StagedBook(spark, folder), months=CURVE_MONTHS))
+    return defaults.bucketed_default_rates(exposures(StagedBook(spark, folder).prepared(), months=CURVE_MONTHS))
 
 
 def default_curve_by_fico(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +61,14 @@ def default_curve_by_ltv(spark: SparkSession, folder: str) -> DataFrame:
     return defaults.default_curve_by_ltv(_collapsed_buckets(spark, folder))
 
 
-def _collapsed_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    return defaults.bucketed_default_rates(exposures(StagedBook(spark, folder), months=CURVE_MONTHS), collapse=True)
+def default_curve_by_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """The same by the true spread over the market rate, which shows whether lenders priced the risk they took."""
+    return defaults.default_curve_by_spread(_collapsed_buckets(spark, folder, true_spread=True))
+
+
+def _collapsed_buckets(spark: SparkSession, folder: str, *, true_spread: bool = False) -> DataFrame:
+    at_risk = exposures(StagedBook(spark, folder).prepared(), months=CURVE_MONTHS, true_spread=true_spread)
+    return defaults.bucketed_default_rates(at_risk, collapse=True)
 
 
 def defaults_by_seller(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +89,7 @@ def cumulative_default_curves(spark: SparkSession, folder: str) -> DataFrame:
 def default_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of staying free of default by loan age and credit score, allowing for loans that leave early."""
     book = StagedBook(spark, folder)
-    return seasoning.default_survival_curves(book.panel(book.loans()))
+    return seasoning.default_survival_curves(book.reports(book.loans()))
 
 
 def run_default_study(spark: SparkSession, folder: str) -> DataFrame:

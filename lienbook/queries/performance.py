@@ -50,7 +50,7 @@ def roll_rate_projection(spark: SparkSession, folder: str) -> DataFrame:
 def delinquency_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every unbroken run of delinquent months, and how it ended."""
     book = StagedBook(spark, folder)
-    return delinquency.delinquency_spells(book.panel(book.originations()))
+    return delinquency.delinquency_spells(book.reports(book.originations(), repeats=False))
 
 
 def modification_redefaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,13 +67,13 @@ def approx_delinquent_loans(spark: SparkSession, folder: str) -> DataFrame:
 
 def negative_equity_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """By state and month, the share of live balance on homes worth less than their debt."""
-    book = StagedBook(spark, folder)
-    return collateral.negative_equity_by_state(book.panel(book.indexed_loans()), book.hpi_values)
+    book = StagedBook(spark, folder).prepared()
+    return collateral.negative_equity_by_state(book.reports(book.indexed_loans(), repeats=False), book.hpi_values)
 
 
 def approx_current_ltv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated spread of current loan-to-value for every vintage and year."""
-    book = StagedBook(spark, folder)
+    book = StagedBook(spark, folder).prepared()
     return collateral.approx_current_ltv_quantiles(book.panel(book.indexed_loans()), book.hpi_values)
 
 

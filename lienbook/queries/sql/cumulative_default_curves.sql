@@ -1,6 +1,7 @@
 -- needs: enriched_loans
 WITH aged AS (
-    SELECT vintage, ifnull(original_upb, 0) AS lent, date_diff('month', first_payment_date, first_serious_dq_date) AS age
+    SELECT vintage, ifnull(original_upb, 0) AS lent,
+        date_diff('month', first_payment_date, first_serious_dq_date) AS age
     FROM enriched_loans
     WHERE vintage BETWEEN 1999 AND 2013
 ), months AS (

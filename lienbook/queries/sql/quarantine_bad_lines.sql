@@ -10,7 +10,8 @@ WITH described AS (
     UNION ALL SELECT 'freddie_performance', row_number() OVER () - 1, * FROM (DESCRIBE freddie_performance)
 ), checked AS (
     SELECT line_id, file_path, line_text, len(fields) AS found, place, column_name, fields[place] AS field,
-        field IS NULL AND (role = 'mapping' OR column_name IN ('loan_sequence_number', 'reporting_period')) AS is_missing,
+        field IS NULL AND (role = 'mapping' OR column_name IN ('loan_sequence_number', 'reporting_period'))
+            AS is_missing,
         field IS NOT NULL AND CASE
             WHEN column_type IN ('INTEGER', 'BIGINT') THEN NOT regexp_full_match(field, ' *-?\d{1,9} *')
             WHEN column_type = 'DECIMAL(7,3)'

@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT *, lag(servicer_name) OVER (PARTITION BY loan_sequence_number ORDER BY reporting_period, record_id) AS earlier
+    SELECT *,
+        lag(servicer_name) OVER (PARTITION BY loan_sequence_number ORDER BY reporting_period, record_id) AS earlier
     FROM fannie_performance
     WHERE servicer_name IS NOT NULL
 )

@@ -36,6 +36,18 @@ KEY_FIELDS = {
 
 _DATE_PARSERS = {FANNIE: parse_month_day_year, FREDDIE: parse_year_month}
 
+# Values that are certain to be readable: unpadded numbers that need no rounding, and days that every month has.
+_PLAIN_NUMBERS = {
+    "int": "-?+[0-9]{1,9}+",
+    "bigint": "-?+[0-9]{1,9}+",
+    layouts.RATIO: r"-?+[0-9]{1,4}+(?:\.[0-9]{1,3}+)?+",
+    layouts.MONEY: r"-?+[0-9]{1,12}+(?:\.[0-9]{1,2}+)?+",
+}
+_PLAIN_DATES = {
+    FANNIE: "(?:1[0-2]|0?[1-9])/(?:2[0-8]|1[0-9]|0?[1-9])/[1-9][0-9]{3}",
+    FREDDIE: "[1-9][0-9]{3}(?:1[0-2]|0[1-9])",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class FileKind:
@@ -184,36 +196,31 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     ``reason`` is null for a good line. Otherwise it is the first that applies of ``field_count``, ``bad_value`` (a
     number or date is unreadable) and ``missing_key``, and ``field_name`` is the leftmost field at fault.
     """
-    width = len(kind.fields)
-    pieces = F.split("line_text", re.escape(kind.separator), width + 1)
-    texts = {name: f"nullif(get(pieces, {position}), '')" for position, name in enumerate(kind.fields)}
-    typed = [part for name, text in texts.items() for part in (F.lit(name), _typed(F.expr(text), name, kind))]
-    # Both generators yield exactly one row. They stop Spark from copying the split and the conversions into every
-    # later expression and filter that uses them.
-    parsed = (
-        lines.where(kind.matches())
-        .withColumn("pieces", F.explode(F.array(pieces)))
-        .select("*", F.inline(F.array(F.named_struct(*typed))))
-    )
+    split = lines.where(kind.matches()).withColumn("pieces", _split(kind))
+    typed = {name: F.when(text != "", _typed(text, name, kind)) for name, text in _texts(F.col("pieces"), kind).items()}
+    # The fields share a projection with the verdict, whose higher-order function keeps it out of whole-stage code
+    # generation. There they would form a single method too large for the JVM to compile, and run four times slower.
+    parsed = split.withColumns({**typed, "fault": _fault(kind)})
+    labels = {"agency_id": F.lit(kind.agency.id), "batch": batch_of_path()}
+    return _with_verdict(parsed).withColumns(labels).drop("pieces")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """Every line of a recognised file that breaks its layout, with the reason and the field. Reads the lines once."""
+    fault = F.coalesce(*[F.when(kind.matches(), _fault(kind)) for kind in FILE_KINDS])
+    return _with_verdict(lines.withColumn("fault", fault).where("fault IS NOT NULL")).select(*REJECTED_LINES)
 
-    checked = [name for name, data_type in kind.fields.items() if data_type != "string"]
-    faults = [
-        f"WHEN size(pieces) != {width} THEN array('field_count', NULL)",
-        *[f"WHEN {name} IS NULL AND {texts[name]} IS NOT NULL THEN array('bad_value', '{name}')" for name in checked],
-        *[f"WHEN {name} IS NULL THEN array('missing_key', '{name}')" for name in KEY_FIELDS[kind.role]],
-    ]
-    return (
-        parsed.withColumn("fault", F.expr(f"CASE {' '.join(faults)} END"))
-        .withColumns(
-            {
-                "agency_id": F.lit(kind.agency.id),
-                "batch": batch_of_path(),
-                "reason": F.get("fault", 0),
-                "field_name": F.get("fault", 1),
-            }
-        )
-        .drop("pieces", "fault")
-    )
+
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"reason": F.get("fault", 0), "field_name": F.get("fault", 1)}).drop("fault")
+
+
+def _split(kind: FileKind) -> Column:
+    return F.split("line_text", re.escape(kind.separator), len(kind.fields) + 1)
+
+
+def _texts(pieces: Column, kind: FileKind) -> dict[str, Column]:
+    return {name: F.get(pieces, position) for position, name in enumerate(kind.fields)}
 
 
 def _typed(text: Column, field: str, kind: FileKind) -> Column:
@@ -225,9 +232,30 @@ def _typed(text: Column, field: str, kind: FileKind) -> Column:
     return parse_decimal(text, data_type) if data_type.startswith("decimal") else parse_integer(text, data_type)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Every line of a recognised file that breaks its layout, with the reason and the field."""
-    return stack(parse_lines(lines, kind).where("reason IS NOT NULL").select(*REJECTED_LINES) for kind in FILE_KINDS)
+def _fault(kind: FileKind) -> Column:
+    """Null for a good ``line_text``, else its reason and field. Only unusual lines are looked at field by field."""
+
+    def diagnose(pieces: Column) -> Column:
+        texts = _texts(pieces, kind)
+        faults = [(F.size(pieces) != len(texts), "'field_count'")]
+        faults += [
+            ((text != "") & F.isnull(_typed(text, name, kind)), f"'bad_value', '{name}'")
+            for name, text in texts.items()
+            if kind.fields[name] != "string"
+        ]
+        faults += [(texts[name] == "", f"'missing_key', '{name}'") for name in KEY_FIELDS[kind.role]]
+        return F.coalesce(*[F.when(applies, F.expr(f"array({verdict})")) for applies, verdict in faults])
+
+    is_plain = F.rlike("line_text", F.lit(_plain_line_pattern(kind)))
+    return F.when(~is_plain, F.get(F.transform(F.array(_split(kind)), diagnose), 0))
+
+
+def _plain_line_pattern(kind: FileKind) -> str:
+    separator = re.escape(kind.separator)
+    plain = {**_PLAIN_NUMBERS, "date": _PLAIN_DATES[kind.agency], "string": f"[^{separator}]++"}
+    required = KEY_FIELDS[kind.role]
+    fields = [plain[form] if name in required else f"(?:{plain[form]})?+" for name, form in kind.fields.items()]
+    return rf"\A{separator.join(fields)}\z"
 
 
 def parse_files(

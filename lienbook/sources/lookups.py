@@ -24,9 +24,9 @@ MSA_COUNTIES_FILE = "msa_counties.csv"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_delimited(frame: DataFrame, path: str, separator: str, *, header: bool = False) -> None:
-    """Write delimited text that the readers here read back unchanged, replacing an earlier output."""
-    frame.write.csv(path, mode="overwrite", sep=separator, header=header, **_DIALECT)
+def write_delimited(frame: DataFrame, folder: str, name: str, separator: str, *, header: bool = False) -> None:
+    """Write the output ``name`` in a folder as text that the readers here read back unchanged. Replaces itself."""
+    frame.write.csv(f"{folder}/{name}", mode="overwrite", sep=separator, header=header, **_DIALECT)
 
 
 def _read_delimited(spark: SparkSession, path: str, separator: str, *, header: bool, schema: str | None) -> DataFrame:
@@ -57,8 +57,8 @@ def read_hpi_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
 def write_hpi_files(values: DataFrame, indexes: DataFrame, folder: str) -> None:
     """Write the monthly levels and their catalogue as headerless pipe-delimited text."""
-    write_delimited(values.select(*layouts.HPI_VALUES), f"{folder}/{HPI_VALUES_FILE}", "|")
-    write_delimited(indexes.select(*layouts.HPI_INDEXES), f"{folder}/{HPI_INDEXES_FILE}", "|")
+    write_delimited(values.select(*layouts.HPI_VALUES), folder, HPI_VALUES_FILE, "|")
+    write_delimited(indexes.select(*layouts.HPI_INDEXES), folder, HPI_INDEXES_FILE, "|")
 
 
 def read_hpi_indexes(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,10 +39,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def spill(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into a scratch Parquet table. Best for large results that are read by column."""
-    return materialize(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
+    return materialize(frame, scratch_folder(frame.sparkSession, purpose), "rows")
 
 
-def materialize(frame: DataFrame, folder: str) -> DataFrame:
-    """Store a frame as a Parquet table, replacing an older version of it, and read it back."""
-    frame.write.mode("overwrite").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+def materialize(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store a frame as the Parquet table ``name`` in a folder, replacing an older version of it, and read it back."""
+    frame.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")

@@ -1,6 +1,6 @@
 """The warehouse: a folder of Parquet tables.
 
-Fact tables are laid out as ``<table>/load_id=…/agency_id=…/batch=…``. A load writes new folders and never touches old
+Fact tables are laid out as ``<table>/load_id=*/agency_id=*/batch=*``. A load writes new folders and never touches old
 ones, and readers take each batch from the load that the load log names. So a batch appears in all tables at once, a
 reload replaces it at once, and what an interrupted load leaves behind is never read. One process loads at a time.
 """

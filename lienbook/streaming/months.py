@@ -11,8 +11,9 @@ from lienbook.agencies import LOAN_KEY
 from lienbook.functions.finance import total
 from lienbook.functions.months import month_number
 from lienbook.operators.delinquency import SERIOUS_STATUS
-from lienbook.operators.history import MONTHLY_FIELDS, REPORT_ORDER, filled_balance, with_previous_month
+from lienbook.operators.history import MONTHLY_FIELDS, REPORT_ORDER, filled_balance, previous_month, with_prior_row
 from lienbook.operators.increments import stored_rows_near
+from lienbook.operators.skew import KeyedRows
 from lienbook.sources.layouts import MONEY
 from lienbook.storage.incremental import IncrementalTable
 from lienbook.storage.schemas import MONTHLY_OBSERVATIONS
@@ -49,9 +50,11 @@ class MonthlyObservations(TableJob):
         merged = neighbours.selectExpr("*", "false AS is_new").unionByName(rows.selectExpr("*", "true AS is_new"))
         follows_new_row = F.col("prior.is_new") & (month_number("date") - month_number("prior.date") <= 1)
         changes = (
-            with_previous_month(merged, self._loans, carry=["is_new"])
+            with_prior_row(KeyedRows.split(merged, LOAN_KEY), "is_new")
+            .join(self._loans)
+            .frame()
             .where(F.col("is_new") | follows_new_row)
-            .withColumns({"reported_upb": F.col("current_upb"), "current_upb": filled_balance()})
+            .withColumns({**previous_month(), "reported_upb": F.col("current_upb"), "current_upb": filled_balance()})
         )
         self.table.upsert(changes, increment, may_replace=~F.col("is_new"))
 
