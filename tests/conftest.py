@@ -3,15 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from lienbook.operators.skew import HOT_KEY_ROWS_SETTING
 from lienbook.session import build_session, configured
-
-pytest.register_assert_rewrite("tests.support")
+from tests.rough_book import write_rough_book
+from tests.support import FEW_ROWS_ARE_HOT
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -25,21 +29,10 @@ def sample_book() -> str:
 
 @pytest.fixture(scope="session")
 def rough_book(tmp_path_factory) -> str:
-    from tests.rough_book import write_rough_book
-
     return write_rough_book(tmp_path_factory.mktemp("rough"))
 
 
 @pytest.fixture
 def hot_keys(spark):
-    """Let a few hundred rows make a key hot, so that small inputs take the path for hot keys."""
-    with configured(spark, {HOT_KEY_ROWS_SETTING: "200"}):
+    with configured(spark, FEW_ROWS_ARE_HOT):
         yield
-
-
-@pytest.fixture(params=["sample_book", "rough_book"])
-def any_book(request) -> str:
-    """Each of the two books; the rough one with its hot loan treated as such."""
-    if request.param == "rough_book":
-        request.getfixturevalue("hot_keys")
-    return request.getfixturevalue(request.param)

@@ -10,8 +10,8 @@ from pathlib import Path
 from lienbook.sources import layouts
 from tests.support import as_line, month, months_after, write_staged
 
-LOANS_PER_AGENCY = 160
-LENDERS = ["ACME BANK, N.A.", "acme bank, n.a.", "ACME BANK, N.A. ", 'THE "BEST" LENDER', "CRÉDIT ÉTOILE", "A\\B", None]
+LOANS_PER_AGENCY = 260
+LENDERS = ["ACME BANK, N.A.", "acme bank, n.a.", "ACME BANK, N.A. ", 'THE "BEST" LENDER', "CRÉDIT", "A\\B", None]
 STATES = ["CA", "FL", "TX", "PR", "ca", None]
 METROS = [101, 102, 100, 200, 300, 400, 999, 0, None]
 
@@ -21,8 +21,8 @@ def write_rough_book(folder: Path, seed: int = 7) -> str:
     fannie_loans, fannie_history = _agency(dice, _fannie_loan, _fannie_report)
     freddie_loans, freddie_history = _agency(dice, _freddie_loan, _freddie_report)
     mapping = [
-        {"pre_harp_loan_sequence_number": _number(old), "post_harp_loan_sequence_number": _number(dice.randrange(170))}
-        for old in range(60, 170)
+        {"pre_harp_loan_sequence_number": _number(old), "post_harp_loan_sequence_number": _number(dice.randrange(270))}
+        for old in range(60, 270)
     ]
     return write_staged(
         folder,
@@ -61,7 +61,8 @@ def _agency(dice, make_loan, make_report):
             behind = dice.choice([0, behind + 1, behind + 1, 7]) if behind else int(dice.random() < 0.03)
             copies = dice.choices([0, 1, 2], [3, 94, 3])[0]
             filed = key | ({"batch": "2006Q3"} if dice.random() < 0.03 else {})
-            history += [make_report(dice, months_after(first_payment, age - 1), age, behind) | filed for _ in range(copies)]
+            period = months_after(first_payment, age - 1)
+            history += [make_report(dice, period, age, behind) | filed for _ in range(copies)]
     hot = [row for row in history if row["loan_sequence_number"] == _number(0)]
     for _ in range(len(history) // 2):
         row = dice.choice(hot[40:42] if dice.random() < 0.7 else hot)
@@ -84,8 +85,9 @@ def _common_loan(dice):
 
 
 def _fannie_loan(dice, first_payment):
+    first_due = f"{first_payment.month}/{first_payment.year}"
     return _common_loan(dice) | {
-        "first_payment_date": _mostly(dice, f"{first_payment.month}/{first_payment.year}", "13/2006", " 1/2006", "1/06"),
+        "first_payment_date": _mostly(dice, first_due, "13/2006", " 1/2006", "1/06"),
         "original_ltv": _mostly(dice, dice.randrange(10, 21) * 5),
         "original_cltv": dice.choice([None, 80, 100]),
         "dti": _mostly(dice, dice.randrange(30, 110) / 2, -0.5),
@@ -111,7 +113,7 @@ def _freddie_loan(dice, first_payment):
         "loan_purpose": _mostly(dice, dice.choice("PPCN"), "U", "R", " "),
         "servicer_name": dice.choice(LENDERS),
         "postal_code": dice.choice(["02100", "     ", None]),
-        "pre_harp_loan_sequence_number": dice.choice([None, _number(1), _number(dice.randrange(200))]),
+        "pre_harp_loan_sequence_number": dice.choice([None, _number(1), _number(dice.randrange(300))]),
     }
 
 
@@ -156,7 +158,8 @@ def _feeds(dice):
             for quarter in (1, 2, 3, 4, 5):
                 for _ in range(dice.choices([0, 1, 2], [10, 80, 10])[0]):
                     level = round(dice.uniform(90, 210), 2)
-                    yield series | {"yr": year, "qtr": quarter, level_name: _mostly(dice, str(level) if text else level, *odd)}
+                    reported = _mostly(dice, str(level) if text else level, *odd)
+                    yield series | {"yr": year, "qtr": quarter, level_name: reported}
 
     odd, odd_text = [0.0, -1.0, float("inf"), float("nan")], ["-", "1e2", " 150.5 ", "0", "NaN"]
     national = "index_po_not_seasonally_adjusted"
@@ -213,7 +216,7 @@ def _delivery():
     """Lines that are corrupted on purpose, and batches whose loan numbers collide."""
 
     def fannie_loan(number, **values):
-        usual = {"first_payment_date": "03/2006", "original_upb": 1000, "original_interest_rate": 6, "seller_name": 'A "B"'}
+        usual = {"first_payment_date": "03/2006", "original_upb": 1000, "original_interest_rate": 6}
         return as_line(layouts.FANNIE_ACQUISITION, loan_sequence_number=number, **usual | values)
 
     def fannie_month(number, period, **values):
@@ -238,7 +241,7 @@ def _delivery():
     files = {
         **fannie(
             "2015Q1",
-            [fannie_loan("A"), fannie_loan("A"), fannie_loan("B", seller_name="É\\n\r É")],
+            [fannie_loan("A"), fannie_loan("A"), fannie_loan("B", seller_name='"É\\n\r É')],
             [
                 fannie_month("A", "2/1/2015", dq_status=2, current_upb="-0.005"),
                 fannie_month("A", "01/01/2015", zero_balance_code=" "),

@@ -2,18 +2,23 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lienbook.operators.skew import HOT_KEY_ROWS_SETTING
 from lienbook.sources.layouts import MONEY, RATIO, Fields
 from lienbook.sources.staged import STAGED_TABLES
 
+# Lets a few hundred rows make a key hot, so that small inputs take the path for hot keys.
+FEW_ROWS_ARE_HOT = {HOT_KEY_ROWS_SETTING: "200"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -43,9 +48,8 @@ def arrow_table(fields: Fields, rows: Iterable[Mapping]) -> pa.Table:
     def cell(value, data_type):
         return Decimal(str(value)) if value is not None and data_type in (MONEY, RATIO) else value
 
-    return pa.table(
-        {name: pa.array([cell(row.get(name), kind) for row in rows], _ARROW_TYPES[kind]) for name, kind in fields.items()}
-    )
+    columns = {name: [cell(row.get(name), data_type) for row in rows] for name, data_type in fields.items()}
+    return pa.table(columns, schema=pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in fields.items()}))
 
 
 def write_staged(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -83,6 +87,21 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def answer_all(
+    spark: SparkSession, queries: Mapping[str, Callable], folder: str, settings: Mapping[str, str]
+) -> dict[str, Future]:
+    """Run queries a few at a time, each in a session of its own, since on small inputs they mostly wait on planning."""
+
+    def answer(query: Callable) -> pa.Table:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return query(session, folder).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(answer, query) for name, query in queries.items()}
+
+
 def rows_of(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first. Doubles are compared last, as they may differ in their last digits."""
     frame = frame.select(list(columns)) if columns else frame
