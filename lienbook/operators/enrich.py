@@ -9,21 +9,20 @@ from lienbook.agencies import FANNIE, HARP_BATCH, LOAN_KEY
 from lienbook.functions.finance import market_rate
 from lienbook.functions.keys import loan_id
 from lienbook.functions.months import origination_month
-from lienbook.operators.history import loan_events, reported_attributes
+from lienbook.operators.history import latest_msa, loan_events, original_servicer
 from lienbook.operators.house_prices import NATIONAL_INDEX_ID
 
 
 def with_outcomes(loans: DataFrame, history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
     """Add each loan's first default and first termination, and fill in its metro and servicer from its history.
 
-    The two summaries are joined separately because Spark drops a left join to an aggregate when none of its columns
-    is used. Most reports need only the events, which rest on a few percent of the history.
+    The summaries are joined one by one because Spark drops a left join to an aggregate when none of its columns is
+    used. Most reports need only the events, which rest on a few percent of the history.
     """
-    joined = loans.join(loan_events(history, key).hint("merge"), list(key), "left").join(
-        reported_attributes(history, key).hint("merge"), list(key), "left"
-    )
+    for summarize in (loan_events, latest_msa, original_servicer):
+        loans = loans.join(summarize(history, key).hint("merge"), list(key), "left")
     filled = {"msa": F.nvl("msa", "latest_msa"), "servicer_name": F.nvl("servicer_name", "original_servicer")}
-    return joined.withColumns(filled).drop("latest_msa", "original_servicer")
+    return loans.withColumns(filled).drop("latest_msa", "original_servicer")
 
 
 def with_price_index(loans: DataFrame, hpi_indexes: DataFrame, hpi_values: DataFrame) -> DataFrame:

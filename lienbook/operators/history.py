@@ -34,17 +34,13 @@ MONTHLY_FIELDS = [
 ]
 
 
-def _place_if(condition: Column) -> Column:
-    """A row's place in its loan's order; null, which ``min_by`` and ``max_by`` skip, unless the condition holds."""
-    return F.when(condition, F.struct(*REPORT_ORDER))
-
-
 def first_events() -> list[Column]:
     """Aggregates over one loan's rows: its first default and its first termination.
 
     A later cure does not undo a default, and a second termination does not replace the first.
     """
-    ending = F.min_by(F.struct("zero_balance_code", "zero_balance_date"), _place_if(F.col("marks_end")))
+    place_if_ending = F.when(F.col("marks_end"), F.struct(*REPORT_ORDER))
+    ending = F.min_by(F.struct("zero_balance_code", "zero_balance_date"), place_if_ending)
     return [
         F.expr("min(if(marks_default, date, NULL)) AS first_serious_dq_date"),
         ending["zero_balance_code"].alias("final_zero_balance_code"),
@@ -57,17 +53,28 @@ def loan_events(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
     return history.where("marks_default OR marks_end").groupBy(*key).agg(*first_events())
 
 
-def reported_attributes(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
-    """Each loan's latest metro and first servicer, where the monthly rows rather than the loan row tell them."""
-    has_msa, has_servicer = F.isnotnull("msa"), F.isnotnull("servicer_name")
-    return (
-        history.where(has_msa | has_servicer)
-        .groupBy(*key)
-        .agg(
-            F.max_by("msa", _place_if(has_msa)).alias("latest_msa"),
-            F.min_by("servicer_name", _place_if(has_servicer)).alias("original_servicer"),
-        )
+def latest_msa(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
+    """The metro on each loan's last row that names one.
+
+    Nearly every row does, and taking the maximum of a struct would make Spark sort them all. So they are first reduced
+    by a hash aggregate, over one integer that holds the date and the low bits of the record id. The high bits, which
+    hardly ever differ, are grouped on, so the order is exact for any id.
+    """
+    low_bits = 40
+    packed = f"shiftleft(bigint(unix_date(date)), {low_bits}) + (record_id & {2**low_bits - 1})"
+    last_mentions = (
+        history.where("msa IS NOT NULL")
+        .groupBy(*key, "msa", F.expr(f"shiftright(record_id, {low_bits}) AS high_bits"))
+        .agg(F.expr(f"max({packed}) AS packed"))
     )
+    place = f"struct(shiftright(packed, {low_bits}), high_bits, packed)"
+    return last_mentions.groupBy(*key).agg(F.expr(f"max_by(msa, {place}) AS latest_msa"))
+
+
+def original_servicer(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
+    """The servicer on each loan's first row that names one."""
+    first_name = F.min_by("servicer_name", F.struct(*REPORT_ORDER)).alias("original_servicer")
+    return history.where("servicer_name IS NOT NULL").groupBy(*key).agg(first_name)
 
 
 def monthly_observations(

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lienbook.agencies import BATCH_KEY, Agency
 from lienbook.operators.normalize import normalize_history, normalize_loans
+from lienbook.operators.skew import KeyedRows
 from lienbook.plans.load import LOAD_COUNTS, LoadRun, Release, batch_summary
 from lienbook.session import concurrently, small_table, stack
 from lienbook.sources import layouts
@@ -89,7 +90,7 @@ def _conflicting_lines(lines: DataFrame, key: str) -> DataFrame:
     """The lines that share ``key`` with a different line of their batch. Identical lines count as one."""
     content = F.xxhash64("line_text")
     conflicts = lines.groupBy("batch", key).agg((F.min(content) != F.max(content)).alias("differ")).where("differ")
-    return _as_repeated(lines.join(conflicts, ["batch", key], "left_semi"), key)
+    return _as_repeated(KeyedRows.split(lines, ["batch", key]).join(conflicts, "left_semi").frame(), key)
 
 
 def _taken_numbers(lines: DataFrame, stored_loans: DataFrame, order: Sequence[str]) -> dict[str, DataFrame]:
@@ -103,9 +104,11 @@ def _taken_numbers(lines: DataFrame, stored_loans: DataFrame, order: Sequence[st
             lines.where(F.col("batch").isin(*order)).selectExpr(_NUMBER, "batch", "false AS is_stored"),
             stored_loans.selectExpr(_NUMBER, "batch", "true AS is_stored"),
         ]
-    )
-    shared = claims.groupBy(_NUMBER).agg(F.expr("min(batch) != max(batch) AS is_shared")).where("is_shared")
-    contested = checkpoint(claims.join(shared, _NUMBER, "left_semi").distinct())
+    ).distinct()
+    # With copies gone, a number has at most two claims per batch.
+    number = Window.partitionBy(_NUMBER)
+    is_shared = F.min("batch").over(number) != F.max("batch").over(number)
+    contested = checkpoint(claims.withColumn("is_shared", is_shared).where("is_shared"))
     contenders = {row.batch for row in contested.where("NOT is_stored").select("batch").distinct().collect()}
 
     accepted, refused = [], {}

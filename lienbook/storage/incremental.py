@@ -43,30 +43,31 @@ class IncrementalTable:
 
     def append(self, rows: DataFrame, increment: int) -> None:
         """Store rows that replace nothing."""
-        self.upsert(rows, increment, may_replace=F.lit(False))
+        self._write(rows, increment, _INSERT)
+        self._mark("increments", increment)
 
     def upsert(self, rows: DataFrame, increment: int, may_replace: Column | None = None) -> None:
         """Store rows, at most one per key, in place of any older rows with their keys.
 
         ``may_replace`` can be false for rows whose key is known to be new, which spares readers some work.
         """
-        kind = F.lit(_UPDATE) if may_replace is None else F.when(may_replace, _UPDATE).otherwise(_INSERT)
-        changes = rows.select(*self.fields, kind.alias("kind")).sortWithinPartitions("kind", *self.order)
-        # Static overwrite also clears what an earlier, unfinished attempt at this increment wrote.
-        writer = changes.write.option("partitionOverwriteMode", "static").partitionBy("kind")
-        writer.parquet(f"{self.folder}/increment={increment}", mode="overwrite")
+        if may_replace is None:
+            self._write(rows, increment, _UPDATE)
+        else:
+            changes = rows.select(*self.fields, F.when(may_replace, _UPDATE).otherwise(_INSERT).alias("kind"))
+            writer = changes.sortWithinPartitions("kind", *self.order).write.partitionBy("kind").mode("overwrite")
+            # A static overwrite replaces all that an earlier, unfinished attempt at this increment wrote.
+            writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder}/increment={increment}")
         self._mark("increments", increment)
         if sum(kind == _UPDATE for _, kind in self._live_folders()) >= self.snapshot_every:
             self.take_snapshot()
 
     def take_snapshot(self) -> None:
         """Fold everything up to the last increment into one folder. Earlier folders are not read after this."""
-        last = self.increments()[-1]
-        if last in self._marked("snapshots"):
-            return
-        rows = self.read().sortWithinPartitions(*self.order) if self.order else self.read()
-        rows.write.parquet(f"{self.folder}/increment={last}/kind={_SNAPSHOT}", mode="overwrite")
-        self._mark("snapshots", last)
+        last = max(self.increments(), default=None)
+        if last is not None and last not in self._marked("snapshots"):
+            self._write(self.read(), last, _SNAPSHOT)
+            self._mark("snapshots", last)
 
     def read(self) -> DataFrame:
         """The table as of the last finished increment."""
@@ -98,10 +99,16 @@ class IncrementalTable:
                 live.append((int(increment), kind))
         return live
 
+    def _write(self, rows: DataFrame, increment: int, kind: str) -> None:
+        ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
+        ordered.select(*self.fields).write.parquet(self._path(increment, kind), mode="overwrite")
+
+    def _path(self, increment: int, kind: str) -> str:
+        return f"{self.folder}/increment={increment}/kind={kind}"
+
     def _scan(self, folders: Sequence[tuple[int, str]]) -> DataFrame:
         reader = self.spark.read.schema(f"{ddl(self.fields)}, increment bigint, kind string")
-        paths = [f"{self.folder}/increment={increment}/kind={kind}" for increment, kind in folders]
-        return reader.option("basePath", self.folder).parquet(*paths)
+        return reader.option("basePath", self.folder).parquet(*[self._path(*folder) for folder in folders])
 
     def _mark(self, what: str, increment: int) -> None:
         files.write_text(self.spark, f"{self.folder}/_{what}/{increment}", "")

@@ -100,7 +100,10 @@ class Warehouse:
         The rebalance splits a large batch over many tasks and gathers small ones, so files come out evenly sized.
         """
         order = [F.expr(term) for term in _FILE_ORDER.get(name, [])]
-        arranged = rows.select(*_stored_columns(name)).hint("rebalance", *BATCH_KEY)
+        # Spark drops a constant from a sort; the writer then misses its partition column there and sorts anew by the
+        # partitions alone. So the agency is made to look variable even when a load has only one.
+        varying = rows.withColumn("agency_id", F.expr("if(batch IS NULL, NULL, agency_id)"))
+        arranged = varying.select(*_stored_columns(name)).hint("rebalance", *BATCH_KEY)
         writer = arranged.sortWithinPartitions(*BATCH_KEY, *order).write.partitionBy(*BATCH_KEY)
         writer.parquet(f"{self.folder}/{name}/load_id={load_id}")
 

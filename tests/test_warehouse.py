@@ -1,7 +1,9 @@
 """Loads take effect whole or not at all, and can be repeated, resumed and corrected."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,13 @@ def test_a_new_warehouse_has_every_table_with_its_schema(spark, warehouse):
         assert warehouse.table(name).columns[: len(fields)] == list(fields)
 
 
+def test_monthly_files_are_ordered_for_skipping_even_with_one_agency(spark, rough_book, warehouse):
+    populate(warehouse, Release.of(StagedBook(spark, rough_book, [FANNIE])), ["2006Q1"])
+    [file] = Path(warehouse.folder).glob("monthly_observations/*/*/batch=2006Q1/*.parquet")
+    places = [(row["date"].year, row["loan_id"], row["date"]) for row in pq.read_table(file).to_pylist()]
+    assert places == sorted(places)
+
+
 def test_loading_needs_a_warehouse(spark, release, tmp_path):
     with pytest.raises(FileNotFoundError):
         populate(Warehouse(spark, str(tmp_path)), release)

@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from lienbook.operators import defaults, geography, house_prices
-from lienbook.operators.history import terminations
+from lienbook.operators.history import latest_msa, terminations
 from lienbook.plans.book import StagedBook
 from lienbook.queries import default_rates, loans, performance
 from lienbook.session import small_table
@@ -91,6 +91,19 @@ def test_fannie_history_gives_metro_and_servicer_and_misses_a_jump_to_seven(spar
     assert rows_of(loans.loan_outcomes(spark, folder)) == [(0, "A", None, None, None, 22222, "B")]
 
 
+def test_the_latest_metro_goes_by_month_and_then_by_any_record_id(spark):
+    rows = [
+        ("later month", "2009-02", -(2**62), 1),
+        ("later month", "2009-01", 2**62, 2),
+        ("same month", "1969-12", 2**40, 1),
+        ("same month", "1969-12", 2**40 - 1, 2),
+        ("same month", "1969-12", -1, 3),
+    ]
+    reports = small_table(spark, rows, "loan string, date string, record_id bigint, msa bigint")
+    dated = reports.withColumn("date", reports.date.cast("date"))
+    assert rows_of(latest_msa(dated, ["loan"])) == [("later month", 1), ("same month", 1)]
+
+
 def test_price_index_and_spread(spark, tmp_path):
     def loan(number, first_payment, msa, state, term):
         placed = {"msa": msa, "property_state": state, "original_loan_term": term, "original_interest_rate": 6.25}
