@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lienbook.models.newton import CONVERGED, Ascent, Likelihood, maximize, product_sums, symmetric
 from lienbook.storage import files
+from lienbook.storage.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +75,8 @@ def fit_cox_by(
 ) -> dict[Any, CoxModel]:
     """Fit a separate model for each of the few non-null values of ``by``. All fits share each pass over the rows."""
     values = [F.expr(f"double({term}) AS x{index}") for index, term in enumerate(terms)]
-    design = frame.select(by.alias("cohort"), "loan_age", F.expr(f"{event} = 1 AS is_event"), *values).persist()
-    try:
+    design = frame.select(by.alias("cohort"), "loan_age", F.expr(f"{event} = 1 AS is_event"), *values)
+    with cached(design):
         cohorts = (
             design.groupBy("cohort")
             .agg(
@@ -88,8 +89,6 @@ def fit_cox_by(
         )
         means = {cohort.label: cohort.means for cohort in cohorts if cohort.events >= max(min_events, 1)}
         ascents = maximize(lambda points: _partial_likelihoods(design, means, points), means, len(terms))
-    finally:
-        design.unpersist()
     return {cohort.cohort: _reported(_as_model(terms, cohort, ascents.get(cohort.label))) for cohort in cohorts}
 
 

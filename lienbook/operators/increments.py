@@ -1,28 +1,34 @@
 """Finding the stored history that an increment can affect, without shuffling the rest of it."""
 
 import datetime
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lienbook.agencies import LOAN_KEY
+from lienbook.storage.incremental import IncrementalTable
 
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def stored_rows_near(stored: DataFrame, arrived: DataFrame, date: str, reach: int = 0) -> DataFrame:
-    """At least those stored rows that share a loan with an arrived row and lie within ``reach`` months of it.
+def stored_rows_near(table: IncrementalTable, arrived: DataFrame, date: str, reach: int = 0) -> DataFrame:
+    """At least those rows of a table that share a loan with an arrived row and lie within ``reach`` months of it.
 
     An increment usually reports the newest month for every loan, plus a few stragglers from many older months. The
     busy months are taken whole. The stragglers' keys, counted first, are broadcast and filter the other months as they
     are scanned. ``arrived`` is read twice, so it should be stored.
     """
+    stored = table.read()
+    if not table.increments():
+        return stored
     month = F.trunc(date, "month")
-    nearby = F.array(*[F.add_months(month, step) for step in range(-reach, reach + 1)])
-    wanted = arrived.select(*LOAN_KEY, F.explode(nearby).alias("month"))
-    # One row per calendar month.
-    sizes = dict(wanted.groupBy("month").count().collect())
+    nearby = F.explode(F.array(*[F.add_months(month, step) for step in range(-reach, reach + 1)])).alias("month")
+    # A few rows per calendar month.
+    sizes = Counter()
+    for first_day, count in arrived.groupBy(date).count().select(nearby, "count").collect():
+        sizes[first_day] += count
     if not sizes:
         return stored.where("false")
 
@@ -35,8 +41,8 @@ def stored_rows_near(stored: DataFrame, arrived: DataFrame, date: str, reach: in
     in_range = stored.where(f"{date} BETWEEN DATE '{min(sizes)}' AND last_day(DATE '{max(sizes)}')")
     candidates = in_range.withColumn("month", month).where(_month_in(sizes))
     if quiet:
-        keys = wanted.where(_month_in(quiet)).distinct().withColumn("is_wanted", F.lit(True))
-        marked = candidates.join(F.broadcast(keys), [*LOAN_KEY, "month"], "left")
+        keys = arrived.select(*LOAN_KEY, nearby).where(_month_in(quiet)).distinct()
+        marked = candidates.join(F.broadcast(keys.withColumn("is_wanted", F.lit(True))), [*LOAN_KEY, "month"], "left")
         candidates = marked.where(F.col("is_wanted") | ~_month_in(quiet))
     return candidates.select(*stored.columns)
 

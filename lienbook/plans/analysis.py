@@ -56,8 +56,9 @@ def exposures(
     return defaults.exposures(book.panel(book.priced_loans(vintages), months), book.hpi_values, true_spread=true_spread)
 
 
-def analysis_tables(book: Book, loans: DataFrame) -> dict[str, DataFrame]:
-    """The nine tables as unevaluated frames. ``loans`` are the book's priced loans, stored since most read them."""
+def analysis_tables(book: Book) -> dict[str, DataFrame]:
+    """The nine tables as unevaluated frames."""
+    loans = book.stored_loans()
     bubble = of_vintages(loans, BUBBLE_VINTAGES)
     tracked = book.panel(of_vintages(loans, TRACKED_VINTAGES), TRACKED_MONTHS)
     at_risk = defaults.exposures(book.panel(bubble, CURVE_MONTHS), book.hpi_values)
@@ -76,13 +77,13 @@ def analysis_tables(book: Book, loans: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def prepare_analysis_tables(spark: SparkSession, warehouse_folder: str) -> DataFrame:
+def prepare_analysis_tables(spark: SparkSession, warehouse_folder: str, book: Book | None = None) -> DataFrame:
     """Rebuild the nine tables under ``<warehouse>/analysis`` and offer them to SQL by name.
 
-    Returns each table's number of rows and its total balance.
+    They are built from the warehouse's own loans and history unless another ``book`` is given. Returns each table's
+    number of rows and its total balance.
     """
-    book = StoredBook(Warehouse(spark, warehouse_folder))
-    tables = analysis_tables(book, book.priced_loans())
+    tables = analysis_tables(book or StoredBook(Warehouse(spark, warehouse_folder)))
     stored = _for_each_table(spark, lambda name: materialize(tables[name], _folder(warehouse_folder), name))
     report_repeated_keys(stored, _LOOKUP_KEYS)
     offer(spark, stored)

@@ -1,7 +1,7 @@
 """The loan book as analyses see it, whether it is derived from staged tables on the fly or read from a warehouse."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
@@ -17,7 +17,7 @@ from lienbook.session import concurrently, small_table, stack
 from lienbook.sources import layouts
 from lienbook.sources.staged import HPI_FEEDS, read_staged
 from lienbook.storage import schemas
-from lienbook.storage.scratch import checkpoint
+from lienbook.storage.scratch import checkpoint, spill
 from lienbook.storage.warehouse import Warehouse
 
 Vintages = tuple[int, int]
@@ -48,6 +48,10 @@ class Book(ABC):
     def priced_loans(self, vintages: Vintages | None = None) -> DataFrame:
         """:meth:`loans`, each with its house-price index and its spread over the market rate."""
 
+    @abstractmethod
+    def stored_loans(self) -> DataFrame:
+        """All :meth:`priced_loans`, from storage, for jobs that read them many times."""
+
     @abstractmethod
     def panel(self, loans: DataFrame, months: Months | None = None) -> DataFrame:
         """One row per monthly report on the given loans, with the loan's columns and the two balance weights."""
@@ -67,25 +71,17 @@ class Book(ABC):
 class StagedBook(Book):
     """A book derived from staged tables, for work that is not worth building a warehouse for.
 
-    History belongs to the loan of the same agency and number, whichever batch it came in. ``overrides`` stand in for
-    staged tables of the same names.
+    History belongs to the loan of the same agency and number, whichever batch it came in.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        agencies: Sequence[Agency] = AGENCIES,
-        overrides: Mapping[str, DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, agencies: Sequence[Agency] = AGENCIES):
         self.spark = spark
         self.folder = folder
         self.agencies = agencies
-        self._overrides = overrides or {}
 
     def staged(self, name: str) -> DataFrame:
         """A staged table as it is."""
-        return self._overrides[name] if name in self._overrides else read_staged(self.spark, self.folder, name)
+        return read_staged(self.spark, self.folder, name)
 
     @cached_property
     def loan_rows(self) -> DataFrame:
@@ -149,6 +145,9 @@ class StagedBook(Book):
     def priced_loans(self, vintages: Vintages | None = None) -> DataFrame:
         return enrich.with_spread(self.indexed_loans(vintages), self.mortgage_rates)
 
+    def stored_loans(self) -> DataFrame:
+        return spill(self.priced_loans(), "loans")
+
     def linked_loans(self) -> DataFrame:
         """:meth:`priced_loans`, each HARP loan with its predecessor."""
         return enrich.with_predecessor(self.priced_loans(), self.staged("fannie_harp_mapping"))
@@ -194,9 +193,8 @@ class StoredBook(Book):
 
     def _lookup(self, name: str, fields: layouts.Fields, key: Sequence[str]) -> DataFrame:
         """Lookup files are loaded even with repeated keys. A key's least values are used, so joins add no rows."""
-        rows = self.warehouse.table(name).toDF(*fields)
-        unique = rows.groupBy(*key).agg(*[F.min(column).alias(column) for column in fields if column not in key])
-        return broadcast_if_small(checkpoint(unique))
+        rows = self.warehouse.lookup(name).toDF(*fields)
+        return rows.groupBy(*key).agg(*[F.min(column).alias(column) for column in fields if column not in key])
 
     @cached_property
     def hpi_indexes(self) -> DataFrame:
@@ -212,7 +210,7 @@ class StoredBook(Book):
 
     @cached_property
     def _loans(self) -> DataFrame:
-        return lenders.with_lender_names(self.table("loans"), broadcast_if_small(self.table("servicers")))
+        return lenders.with_lender_names(self.table("loans"), self.warehouse.lookup("servicers"))
 
     @cached_property
     def _observations(self) -> DataFrame:
@@ -224,6 +222,9 @@ class StoredBook(Book):
     def priced_loans(self, vintages: Vintages | None = None) -> DataFrame:
         return self.loans(vintages)
 
+    def stored_loans(self) -> DataFrame:
+        return self._loans
+
     def panel(self, loans: DataFrame, months: Months | None = None) -> DataFrame:
         # A vintage lies in a few batches. Joining on their names, of which the load log holds a few hundred at most,
         # lets Spark skip the folders of all others.

@@ -34,7 +34,7 @@ def merge_corrections(table: IncrementalTable, increment: DataFrame) -> None:
     """
     values = [name for name in table.fields if name not in REPORT_KEY]
     newest = increment.groupBy(*REPORT_KEY).agg(F.max_by(F.struct(*values), "record_id").alias("report"))
-    stored = stored_rows_near(table.read(), increment, "reporting_period")
+    stored = stored_rows_near(table, increment, "reporting_period")
     changes = (
         newest.select(*REPORT_KEY, "report.*")
         .join(stored.selectExpr(*REPORT_KEY, "record_id AS stored_id").hint("merge"), REPORT_KEY, "left")

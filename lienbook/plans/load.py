@@ -16,7 +16,7 @@ from lienbook.operators import enrich
 from lienbook.operators.history import monthly_observations, termination_rows
 from lienbook.operators.lenders import new_lenders, with_lender_ids
 from lienbook.operators.quality import constraint_violations, key_violations
-from lienbook.operators.skew import HotKeys, broadcast_if_small
+from lienbook.operators.skew import HotKeys
 from lienbook.plans.book import StagedBook, StoredBook
 from lienbook.session import concurrently
 from lienbook.storage import schemas
@@ -32,6 +32,11 @@ Batch = tuple[int, str]
 # that an interruption loses only a small part of a long load.
 LOANS_PER_LOAD = 200_000_000
 
+# The lookups that loading needs. Only maps need the counties.
+MARKET_LOOKUPS = ("hpi_indexes", "hpi_values", "mortgage_rates")
+
+_LOAN_IN_BATCH = [*LOAN_KEY, "batch"]
+
 # The columns of `batch_summary` that a load reports.
 LOAD_COUNTS = [
     "loans",
@@ -83,16 +88,13 @@ def in_batches(batches: Collection[Batch]) -> Column:
 class LoadRun:
     """One run of loading. Each call of :meth:`store` is a load of its own, which takes effect whole or not at all.
 
-    A loan sees the history of its own batch only, so that a batch can be replaced on its own. With ``across_batches``
-    it sees all history under its number, which is then stored with the loan's batch.
+    A loan sees the history of its own batch only, so that a batch can be replaced on its own.
     """
 
-    def __init__(self, warehouse: Warehouse, *, across_batches: bool = False):
+    def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.across_batches = across_batches
         self._book = StoredBook(warehouse)
-        self._key = LOAN_KEY if across_batches else [*LOAN_KEY, "batch"]
         self.number = warehouse.log.begin_run()
         self._loads = 0
 
@@ -102,24 +104,24 @@ class LoadRun:
             return
         chosen = in_batches(batches)
         rows = enrich.with_loan_id(release.loans.where(chosen))
-        history = release.history if self.across_batches else release.history.where(chosen)
+        history = release.history.where(chosen)
         mapping = release.harp_mapping if (FANNIE.id, HARP_BATCH) in batches else None
 
         loans, lenders, hot_loans, *_ = concurrently(
             self.spark,
             lambda: spill(self._enriched(rows, history, mapping), "loans"),
             lambda: new_lenders(rows, history, self.warehouse.table("servicers")),
-            partial(HotKeys.find, history, self._key),
+            partial(HotKeys.find, history, _LOAN_IN_BATCH),
             partial(_check_loan_keys, rows),
             partial(_check_history_keys, history),
             partial(self._check_not_stored_elsewhere, rows, chosen),
         )
-        owners = loans.selectExpr("id AS loan_id", *LOAN_KEY, "batch", "original_upb")
-        endings = termination_rows(history, self._key)
+        owners = loans.selectExpr("id AS loan_id", *_LOAN_IN_BATCH, "original_upb")
+        endings = termination_rows(history, _LOAN_IN_BATCH)
         tables = {
             "loans": lambda: with_lender_ids(loans, self._extended_dictionary(lenders)),
             "monthly_observations": lambda: monthly_observations(history, owners, hot_loans),
-            "zero_balance_monthly_observations": lambda: endings.join(owners.hint("merge"), self._key),
+            "zero_balance_monthly_observations": lambda: endings.join(owners.hint("merge"), _LOAN_IN_BATCH),
         }
         if mapping is not None:
             batch_of_mapping = {"agency_id": F.lit(FANNIE.id), "batch": F.lit(HARP_BATCH)}
@@ -141,17 +143,14 @@ class LoadRun:
             self._commit(load_id, batches, REJECTED)
 
     def _enriched(self, rows: DataFrame, history: DataFrame, mapping: DataFrame | None) -> DataFrame:
-        book = self._book
-        indexes, levels, rates = concurrently(
-            self.spark, lambda: book.hpi_indexes, lambda: book.hpi_values, lambda: book.mortgage_rates
-        )
-        loans = enrich.with_outcomes(rows.dropDuplicates(self._key), history, self._key)
-        loans = enrich.with_spread(enrich.with_price_index(loans, indexes, levels), rates)
+        loans = enrich.with_outcomes(rows.dropDuplicates(_LOAN_IN_BATCH), history, _LOAN_IN_BATCH)
+        loans = enrich.with_price_index(loans, self._book.hpi_indexes, self._book.hpi_values)
+        loans = enrich.with_spread(loans, self._book.mortgage_rates)
         return loans if mapping is None else enrich.with_predecessor(loans, mapping)
 
     def _extended_dictionary(self, lenders: DataFrame) -> DataFrame:
         self.warehouse.add_lenders(lenders)
-        return broadcast_if_small(self.warehouse.table("servicers"))
+        return self.warehouse.lookup("servicers")
 
     def _check_not_stored_elsewhere(self, rows: DataFrame, replaced: Column) -> None:
         clashes = self.warehouse.table("loans").where(~replaced).join(rows, "id", "left_semi")
@@ -180,11 +179,10 @@ def _check_history_keys(history: DataFrame) -> None:
         raise KeyViolation(f"{unkeyed} history rows lack a loan number, a reporting period or a record id")
 
 
-def create_from_staged(book: StagedBook, folder: str, *, counties: bool = True) -> Warehouse:
-    """Create a warehouse whose lookups come from staged tables instead of lookup files. Only maps need ``counties``."""
-    names = ["hpi_indexes", "hpi_values", "mortgage_rates", *(["raw_msa_county_mappings"] if counties else [])]
+def create_from_staged(book: StagedBook, folder: str, lookups: Collection[str] = MARKET_LOOKUPS) -> Warehouse:
+    """Create a warehouse whose ``lookups`` come from staged tables instead of lookup files."""
     warehouse = Warehouse(book.spark, folder)
-    warehouse.create({name: book.table(name) for name in names})
+    warehouse.create({name: book.table(name) for name in lookups})
     return warehouse
 
 
@@ -194,7 +192,6 @@ def populate(
     names: Collection[str] | None = None,
     *,
     resume: bool = False,
-    across_batches: bool = False,
     loans_per_load: int = LOANS_PER_LOAD,
 ) -> None:
     """Store a release's batches, all or those with the given ``names``.
@@ -208,7 +205,7 @@ def populate(
         for batch, size in release.batch_sizes().items()
         if batch not in finished and (names is None or batch[1] in names)
     }
-    run = LoadRun(warehouse, across_batches=across_batches)
+    run = LoadRun(warehouse)
     for batches in _packed(sizes, loans_per_load):
         run.store(release, batches)
 

@@ -29,8 +29,7 @@ _SCORE_BANDS = ["score_low_2", "score_low_1", "score_high_1", "score_high_2"]
 def run_default_study(spark: SparkSession, staged_folder: str, report_folder: str) -> DataFrame:
     """Run the whole study straight from staged tables. Returns the points of its descriptive charts."""
     book = StagedBook(spark, staged_folder).prepared()
-    tables = analysis_tables(book, spill(book.priced_loans(), "loans"))
-    return write_report(tables, book.table("raw_msa_county_mappings"), report_folder)
+    return write_report(analysis_tables(book), book.table("raw_msa_county_mappings"), report_folder)
 
 
 def report_from_warehouse(spark: SparkSession, warehouse_folder: str, report_folder: str) -> DataFrame:

@@ -82,17 +82,15 @@ def populate_freddie_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def _populate(spark: SparkSession, folder: str, agency: Agency) -> DataFrame:
     book = StagedBook(spark, folder, [agency])
-    warehouse = load.create_from_staged(book, scratch_folder(spark, "warehouse"), counties=False)
+    warehouse = load.create_from_staged(book, scratch_folder(spark, "warehouse"))
     load.populate(warehouse, load.Release.of(book))
     return load.batch_summary(warehouse).select("batch", *load.LOAD_COUNTS)
 
 
 def prepare_analysis_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a new warehouse, build the study's nine tables in it and report their sizes and balances."""
-    book = StagedBook(spark, folder)
-    warehouse = load.create_from_staged(book, scratch_folder(spark, "warehouse"))
-    load.populate(warehouse, load.Release(book.loan_rows, book.history), across_batches=True)
-    return analysis.prepare_analysis_tables(spark, warehouse.folder)
+    """Store the study's nine tables and report their sizes and balances."""
+    book = StagedBook(spark, folder).prepared()
+    return analysis.prepare_analysis_tables(spark, scratch_folder(spark, "warehouse"), book)
 
 
 def warehouse_sql(spark: SparkSession, folder: str, statement: str = SERVICER_PERFORMANCE_STATEMENT) -> DataFrame:

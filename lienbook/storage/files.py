@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files under a folder."""
+    system, target = locate(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob such as ``*/*.txt``, relative to it and sorted."""
     system, glob = locate(spark, f"{folder}/{pattern}")

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Best for results that are read back whole."""
     _shared_folder(frame.sparkSession)

@@ -20,6 +20,9 @@ from lienbook.storage.load_log import LOADED, REJECTED, LoadLog, LogEntry, lates
 
 REJECTED_LINES = "rejected_lines"
 
+# The most Parquet that a broadcast lookup may take up. In memory it is about ten times as large.
+BROADCAST_FILE_BYTES = 16 * 2**20
+
 _BATCHED_TABLES: dict[str, Fields] = {**schemas.FACT_TABLES, REJECTED_LINES: schemas.REJECTED_LINES}
 _PARTITIONS: Fields = {"load_id": "string", "agency_id": "int", "batch": "string"}
 
@@ -79,6 +82,11 @@ class Warehouse:
         loaded = [entry for entry in self.log.entries() if entry.status == LOADED]
         return self._read_batches(name, loaded, latest(loaded))
 
+    def lookup(self, name: str) -> DataFrame:
+        """A table for joining to: marked for broadcast if its files are small, and joined by shuffle otherwise."""
+        fits = files.size(self.spark, f"{self.folder}/{name}") <= BROADCAST_FILE_BYTES
+        return F.broadcast(self.table(name)) if fits else self.table(name)
+
     def rejected_lines(self) -> DataFrame:
         """The bad lines of the batches whose latest load was refused."""
         entries = self.log.entries()

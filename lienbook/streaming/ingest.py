@@ -10,6 +10,7 @@ from lienbook.functions.finance import total
 from lienbook.session import concurrently, stack
 from lienbook.sources.delivery import MONTHLY, delivered_path, file_kinds, parse_lines, without_carriage_return
 from lienbook.storage.incremental import IncrementalTable
+from lienbook.storage.scratch import cached
 from lienbook.streaming.job import StreamJob
 
 _BATCH = {"agency_id": "int", "batch": "string"}
@@ -49,11 +50,8 @@ class DeliveryIngest(StreamJob):
             for table, condition in parts
             if increment not in table.increments()
         ]
-        rows.persist()
-        try:
+        with cached(rows):
             concurrently(self.spark, *appends)
-        finally:
-            rows.unpersist()
 
     def summary(self) -> DataFrame:
         """Per monthly file: rows stored, lines quarantined, the stored balance and the months it spans."""

@@ -17,7 +17,7 @@ from lienbook.operators.skew import KeyedRows
 from lienbook.sources.layouts import MONEY
 from lienbook.storage.incremental import IncrementalTable
 from lienbook.storage.schemas import MONTHLY_OBSERVATIONS
-from lienbook.storage.scratch import spill
+from lienbook.storage.scratch import cached, spill
 from lienbook.streaming.job import TableJob
 
 
@@ -45,18 +45,13 @@ class MonthlyObservations(TableJob):
         return stream.select(*LOAN_KEY, *REPORT_ORDER, *MONTHLY_FIELDS)
 
     def store(self, rows: DataFrame, increment: int) -> None:
-        as_reported = self.table.read().withColumn("current_upb", F.col("reported_upb")).select(*rows.columns)
-        neighbours = stored_rows_near(as_reported, rows, "date", reach=1)
-        merged = neighbours.selectExpr("*", "false AS is_new").unionByName(rows.selectExpr("*", "true AS is_new"))
-        follows_new_row = F.col("prior.is_new") & (month_number("date") - month_number("prior.date") <= 1)
-        changes = (
-            with_prior_row(KeyedRows.split(merged, LOAN_KEY), "is_new")
-            .join(self._loans)
-            .frame()
-            .where(F.col("is_new") | follows_new_row)
-            .withColumns({**previous_month(), "reported_upb": F.col("current_upb"), "current_upb": filled_balance()})
-        )
-        self.table.upsert(changes, increment, may_replace=~F.col("is_new"))
+        stored = stored_rows_near(self.table, rows, "date", reach=1)
+        with cached(stored.withColumn("current_upb", F.col("reported_upb")).select(*rows.columns)) as neighbours:
+            merged = with_prior_row(KeyedRows.split(_old_and_new(neighbours, rows), LOAN_KEY), "is_new")
+            follows_new_row = F.col("prior.is_new") & (month_number("date") - month_number("prior.date") <= 1)
+            changes = merged.join(self._loans).frame().where(F.col("is_new") | follows_new_row)
+            balances = {"reported_upb": F.col("current_upb"), "current_upb": filled_balance()}
+            self.table.upsert(changes.withColumns(previous_month() | balances), increment, may_replace=~F.col("is_new"))
 
 
 class MonthlyDelinquency(TableJob):
@@ -94,9 +89,8 @@ class MonthlyDelinquency(TableJob):
 
     def store(self, rows: DataFrame, increment: int) -> None:
         if increment not in self._seen.increments():
-            seen = stored_rows_near(self._seen.read(), rows, "reporting_period")
-            both = seen.selectExpr("*", "false AS is_new").unionByName(rows.selectExpr("*", "true AS is_new"))
-            reports = both.groupBy(*self._REPORT).agg(F.expr("bool_and(is_new) AS is_new"))
+            seen = stored_rows_near(self._seen, rows, "reporting_period")
+            reports = _old_and_new(seen, rows).groupBy(*self._REPORT).agg(F.expr("bool_and(is_new) AS is_new"))
             self._seen.append(reports.where("is_new"), increment)
 
         added = self._seen.read_increment(increment).selectExpr(
@@ -106,10 +100,16 @@ class MonthlyDelinquency(TableJob):
             "current_upb AS balance",
             "if(is_serious, current_upb, NULL) AS serious_balance",
         )
-        self.table.upsert(self._totals(self._totals(added).unionByName(self.table.read())), increment)
-
-    def _totals(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self.key).agg(
-            *[F.sum(name).alias(name) for name in ("reports", "serious_reports")],
-            *[total(name).alias(name) for name in ("balance", "serious_balance")],
+        totals = (
+            added.unionByName(self.table.read())
+            .groupBy(*self.key)
+            .agg(
+                *[F.sum(name).alias(name) for name in ("reports", "serious_reports")],
+                *[total(name).alias(name) for name in ("balance", "serious_balance")],
+            )
         )
+        self.table.upsert(totals, increment)
+
+
+def _old_and_new(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return stored.selectExpr("*", "false AS is_new").unionByName(arrived.selectExpr("*", "true AS is_new"))

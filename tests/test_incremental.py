@@ -46,11 +46,13 @@ def test_corrections_merge_alike_in_any_order_and_after_a_failure(spark, tmp_pat
         assert rows_of(table.read(), "record_id", "dq_status") == [(1, "0"), (4, None), (5, "3")]
 
 
-def test_a_straggler_fetches_only_its_own_neighbours(spark):
+def test_a_straggler_fetches_only_its_own_neighbours(spark, tmp_path):
     reports = spark.range(100 * 24).selectExpr(
         "string(id DIV 24) AS loan_sequence_number", "0 AS agency_id", "add_months('2009-01-01', pmod(id, 24)) AS date"
     )
+    table = IncrementalTable(spark, str(tmp_path), dict(reports.dtypes))
+    table.append(reports, 0)
     arrived = reports.where("date = '2010-12-01' OR (loan_sequence_number = '7' AND date = '2009-06-01')")
     near = "date >= '2010-11-01' OR (loan_sequence_number = '7' AND date BETWEEN '2009-05-01' AND '2009-07-01')"
-    assert rows_of(stored_rows_near(reports, arrived, "date", reach=1)) == rows_of(reports.where(near))
-    assert stored_rows_near(reports, arrived.where("false"), "date").isEmpty()
+    assert rows_of(stored_rows_near(table, arrived, "date", reach=1)) == rows_of(reports.where(near))
+    assert stored_rows_near(table, arrived.where("false"), "date").isEmpty()

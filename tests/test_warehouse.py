@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lienbook.agencies import FANNIE
+from lienbook.agencies import FANNIE, LOAN_KEY
+from lienbook.plans.analysis import prepare_analysis_tables
 from lienbook.plans.book import StagedBook, StoredBook
 from lienbook.plans.download import load_download
 from lienbook.plans.load import KeyViolation, Release, batch_summary, create_from_staged, populate
 from lienbook.sources import layouts
 from lienbook.storage import schemas
+from lienbook.storage.scratch import spill
 from lienbook.storage.warehouse import Warehouse
 from tests.support import as_line, assert_same, rows_of, write_download
 
@@ -65,9 +67,11 @@ def test_loading_needs_a_warehouse(spark, release, tmp_path):
         populate(Warehouse(spark, str(tmp_path)), release)
 
 
-def test_the_stored_book_equals_the_staged_one(book, release, warehouse, hot_keys):
-    populate(warehouse, release, across_batches=True)
-    warehouse.create({})
+def test_the_stored_book_equals_the_staged_one_without_misfiled_history(spark, rough_book, warehouse, hot_keys):
+    book = StagedBook(spark, rough_book)
+    book.history = spill(book.history.join(book.loan_rows, [*LOAN_KEY, "batch"], "left_semi"), "history")
+    populate(warehouse, Release.of(book))
+    create_from_staged(book, warehouse.folder, ["raw_msa_county_mappings"])
     stored = StoredBook(warehouse)
     for name, fields in schemas.TABLES.items():
         assert_same(stored.table(name).select(*fields), book.table(name))
@@ -75,6 +79,8 @@ def test_the_stored_book_equals_the_staged_one(book, release, warehouse, hot_key
     columns = ["agency_id", "record_id", "seller_name", "sato", "current_weight"]
     assert_same(*[one.panel(loans).select(*columns, "previous_weight") for one, loans in cohorts.items()])
     assert_same(*[one.reports(loans, repeats=False).select(*columns) for one, loans in cohorts.items()])
+    from_staged = prepare_analysis_tables(spark, warehouse.folder, book).toArrow()
+    assert_same(prepare_analysis_tables(spark, warehouse.folder), from_staged)
 
 
 def test_an_interrupted_load_shows_nothing_of_its_batch_and_is_resumed(release, warehouse, loaded, monkeypatch):
