@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lienbook.agencies import AGENCIES, BATCH_KEY, Agency
 from lienbook.plans import analysis, load, lookups, study
-from lienbook.plans.book import StagedBook, StoredBook
+from lienbook.plans.book import Detail, StagedBook, open_book
 from lienbook.plans.download import load_download
 from lienbook.queries.catalog import QUERIES
 from lienbook.session import build_session, small_table, stack
@@ -47,29 +47,29 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 def _populate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load staged Parquet tables into a warehouse."""
     release = load.Release.of(StagedBook(spark, options.staged, _agencies(options)))
-    load.populate(Warehouse(spark, options.warehouse), release, options.batch, resume=options.resume)
+    load.populate(Warehouse.open(spark, options.warehouse), release, options.batch, resume=options.resume)
     return _status(spark, options)
 
 
 def _status(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show what a warehouse holds of each batch."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse.open(spark, options.warehouse)
     return load.batch_summary(warehouse).join(warehouse.log.finished_table(), BATCH_KEY).orderBy(*BATCH_KEY)
 
 
 def _check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count broken keys in a warehouse's tables."""
-    return load.check_keys(Warehouse(spark, options.warehouse))
+    return load.check_keys(Warehouse.open(spark, options.warehouse))
 
 
 def _rejects(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the lines for which batches were rejected."""
-    return Warehouse(spark, options.warehouse).rejected_lines()
+    return Warehouse.open(spark, options.warehouse).rejected_lines()
 
 
 def _unused(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the folders of replaced releases and unfinished loads, which are safe to clear away."""
-    return small_table(spark, zip(Warehouse(spark, options.warehouse).unused_folders()), "folder string")
+    return small_table(spark, zip(Warehouse.open(spark, options.warehouse).unused_folders()), "folder string")
 
 
 def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -83,8 +83,8 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _study(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Write the study straight from staged tables, without a warehouse."""
-    return study.run_default_study(spark, options.staged, options.report)
+    """Write the study's report in one go, without storing the analysis tables."""
+    return study.run_default_study(spark, options.book, options.report)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -93,8 +93,8 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a ready-made query over staged tables."""
-    return QUERIES[options.name](spark, options.staged)
+    """Run a ready-made query over a warehouse or staged tables."""
+    return QUERIES[options.name](spark, options.book)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -108,10 +108,11 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring a table up to date with the monthly Parquet files that have landed."""
     if options.table in _HISTORY_JOBS:
         job = _HISTORY_JOBS[options.table](spark, options.target)
-    elif options.warehouse:
-        job = _LOAN_JOBS[options.table](spark, options.target, StoredBook(Warehouse(spark, options.warehouse)).loans())
+    elif options.book:
+        loans = open_book(spark, options.book).loans(detail=Detail.TERMS)
+        job = _LOAN_JOBS[options.table](spark, options.target, loans)
     else:
-        raise SystemExit(f"the {options.table} table needs --warehouse for its loans")
+        raise SystemExit(f"the {options.table} table needs --book for its loans")
     _follow(job, history_stream(spark, options.landing, _agencies(options)), options.every)
     return job.read()
 
@@ -134,7 +135,8 @@ _ARGUMENTS = {
     "--replace": {"action": "store_true", "help": "load batches again even if they are stored"},
     "--resume": {"action": "store_true", "help": "leave stored batches alone"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for new files this often, such as '5 minutes'"},
-    "--warehouse": {"help": "the warehouse that holds the loans"},
+    "--book": {"help": "the warehouse or staged tables that hold the loans"},
+    "book": {"help": "a warehouse or a folder of staged tables"},
     "--output": {"metavar": "FOLDER", "help": "write the whole result to a new Parquet folder instead of showing it"},
     "statement": {"help": "Spark SQL"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
@@ -152,11 +154,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "unused": (_unused, ["warehouse"]),
     "prepare": (_prepare, ["warehouse"]),
     "report": (_report, ["warehouse", "report"]),
-    "study": (_study, ["staged", "report"]),
+    "study": (_study, ["book", "report"]),
     "sql": (_sql, ["warehouse", "statement"]),
-    "query": (_query, ["name", "staged"]),
+    "query": (_query, ["name", "book"]),
     "ingest": (_ingest, ["download", "target", "--every"]),
-    "stream": (_stream, ["table", "landing", "target", "--agency", "--warehouse", "--every"]),
+    "stream": (_stream, ["table", "landing", "target", "--agency", "--book", "--every"]),
 }
 
 _SHOWN_ROWS = 200

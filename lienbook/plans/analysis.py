@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lienbook.operators import defaults, geography
 from lienbook.operators.history import Months
-from lienbook.plans.book import Book, StoredBook, Vintages, of_vintages
+from lienbook.plans.book import Book, Detail, StoredBook, Vintages, of_vintages
 from lienbook.plans.lookups import report_repeated_keys
 from lienbook.plans.sql import mentioned, offer, query_book
 from lienbook.session import concurrently, stack
@@ -53,12 +53,13 @@ def exposures(
     book: Book, vintages: Vintages = BUBBLE_VINTAGES, months: Months = MODEL_MONTHS, *, true_spread: bool = False
 ) -> DataFrame:
     """The at-risk months of a cohort within a window; by default those of the hazard model."""
-    return defaults.exposures(book.panel(book.priced_loans(vintages), months), book.hpi_values, true_spread=true_spread)
+    panel = book.panel(book.loans(vintages, Detail.MARKET), months)
+    return defaults.exposures(panel, book.hpi_values, true_spread=true_spread)
 
 
 def analysis_tables(book: Book) -> dict[str, DataFrame]:
     """The nine tables as unevaluated frames."""
-    loans = book.stored_loans()
+    loans = book.reusable_loans(Detail.MARKET)
     bubble = of_vintages(loans, BUBBLE_VINTAGES)
     tracked = book.panel(of_vintages(loans, TRACKED_VINTAGES), TRACKED_MONTHS)
     at_risk = defaults.exposures(book.panel(bubble, CURVE_MONTHS), book.hpi_values)
@@ -83,7 +84,7 @@ def prepare_analysis_tables(spark: SparkSession, warehouse_folder: str, book: Bo
     They are built from the warehouse's own loans and history unless another ``book`` is given. Returns each table's
     number of rows and its total balance.
     """
-    tables = analysis_tables(book or StoredBook(Warehouse(spark, warehouse_folder)))
+    tables = analysis_tables(book or StoredBook(Warehouse.open(spark, warehouse_folder)))
     stored = _for_each_table(spark, lambda name: materialize(tables[name], _folder(warehouse_folder), name))
     report_repeated_keys(stored, _LOOKUP_KEYS)
     offer(spark, stored)
@@ -99,7 +100,7 @@ def query_warehouse(spark: SparkSession, warehouse_folder: str, statement: str)
     """Answer SQL over a warehouse: its own tables, the panel view, ``cpr`` and the prepared analysis tables."""
     prepared = mentioned(BALANCE_COLUMNS, statement)
     offer(spark, {name: spark.read.parquet(f"{_folder(warehouse_folder)}/{name}") for name in prepared})
-    return query_book(StoredBook(Warehouse(spark, warehouse_folder)), statement)
+    return query_book(StoredBook(Warehouse.open(spark, warehouse_folder)), statement)
 
 
 def _folder(warehouse_folder: str) -> str:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from enum import Flag
 from functools import cached_property
 from typing import Self
 
@@ -9,20 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienbook.agencies import AGENCIES, LOAN_KEY, Agency
-from lienbook.operators import enrich, history, house_prices, lenders
-from lienbook.operators.history import Months
+from lienbook.operators import enrich, house_prices
+from lienbook.operators.history import Months, monthly_observations, monthly_reports, terminations, with_weights
+from lienbook.operators.lenders import new_lenders, with_lender_ids, with_lender_names
 from lienbook.operators.normalize import normalize_history, normalize_loans
 from lienbook.operators.skew import HotKeys, broadcast_if_small
-from lienbook.session import concurrently, small_table, stack
+from lienbook.session import concurrently, stack
 from lienbook.sources import layouts
 from lienbook.sources.staged import HPI_FEEDS, read_staged
 from lienbook.storage import schemas
 from lienbook.storage.scratch import checkpoint, spill
-from lienbook.storage.warehouse import Warehouse
+from lienbook.storage.warehouse import Warehouse, agency_table
 
 Vintages = tuple[int, int]
 
 
+class Detail(Flag):
+    """What a caller needs to know about loans. A warehouse has it all; a staged book derives only what is asked for."""
+
+    # What the loan files say.
+    TERMS = 0
+    # First default and termination, latest metro, original servicer.
+    OUTCOMES = 1
+    # The house-price index, which depends on the metro, and its level at origination.
+    PRICE_INDEX = 2 | OUTCOMES
+    # The spread over the market rate.
+    SPREAD = 4
+    # The loan that a HARP loan refinanced.
+    PREDECESSOR = 8
+    # The ids of the loan, its seller and its servicer.
+    IDS = 16 | OUTCOMES
+
+    MARKET = PRICE_INDEX | SPREAD
+    ALL = MARKET | PREDECESSOR | IDS
+
+
 def of_vintages(rows: DataFrame, vintages: Vintages | None) -> DataFrame:
     """The rows of a range of vintages, ends included; all rows if there is no range."""
     return rows.where(F.col("vintage").between(*vintages)) if vintages else rows
@@ -31,26 +53,28 @@ def of_vintages(rows: DataFrame, vintages: Vintages | None) -> DataFrame:
 class Book(ABC):
     """Loans, their months and the market lookups.
 
+    ``history`` has every monthly row under its agency and loan number, without any of the loan's columns.
     ``hpi_indexes``, ``hpi_values`` and ``mortgage_rates`` have one row per key, and are broadcast if they have been
     measured to fit.
     """
 
     spark: SparkSession
+    history: DataFrame
     hpi_indexes: DataFrame
     hpi_values: DataFrame
     mortgage_rates: DataFrame
 
-    @abstractmethod
-    def loans(self, vintages: Vintages | None = None) -> DataFrame:
-        """One row per loan, with its terms, its lenders' names and its outcomes."""
+    def prepared(self) -> Self:
+        """Run any small jobs that a panel with house prices waits for side by side, rather than each on first use."""
+        return self
 
     @abstractmethod
-    def priced_loans(self, vintages: Vintages | None = None) -> DataFrame:
-        """:meth:`loans`, each with its house-price index and its spread over the market rate."""
+    def loans(self, vintages: Vintages | None = None, detail: Detail = Detail.OUTCOMES) -> DataFrame:
+        """One row per loan, with its terms, its lenders' names and at least the ``detail`` asked for."""
 
-    @abstractmethod
-    def stored_loans(self) -> DataFrame:
-        """All :meth:`priced_loans`, from storage, for jobs that read them many times."""
+    def reusable_loans(self, detail: Detail) -> DataFrame:
+        """All :meth:`loans`, in a form that is cheap to read many times."""
+        return self.loans(detail=detail)
 
     @abstractmethod
     def panel(self, loans: DataFrame, months: Months | None = None) -> DataFrame:
@@ -90,27 +114,13 @@ class StagedBook(Book):
 
     @cached_property
     def history(self) -> DataFrame:
-        """The agencies' monthly rows, normalised, orphans included."""
+        """The agencies' monthly rows, normalised, with orphans and with every field of their files."""
         return stack(normalize_history(self.staged(agency.history_table), agency) for agency in self.agencies)
 
-    @cached_property
-    def hot_loans(self) -> HotKeys:
-        """The loan numbers that hold too much of the history for one task."""
-        return HotKeys.find(self.history, LOAN_KEY)
-
-    def prepared(self) -> Self:
-        """Run the small jobs that a panel with house prices waits for side by side, rather than each on first use."""
-        concurrently(self.spark, lambda: self.hpi_values, lambda: self.hot_loans, lambda: self.loan_rows)
-        return self
-
     def hpi_quarters(self) -> DataFrame:
         """The four house-price feeds as one table."""
         return house_prices.combine_hpi_feeds(*map(self.staged, HPI_FEEDS))
 
-    @cached_property
-    def _monthly_hpi(self) -> DataFrame:
-        return broadcast_if_small(checkpoint(house_prices.interpolate_hpi(self.hpi_quarters())))
-
     @property
     def hpi_indexes(self) -> DataFrame:
         return house_prices.hpi_index_catalog(self._monthly_hpi)
@@ -124,77 +134,81 @@ class StagedBook(Book):
         # Read straight from a file, whose size Spark checks by itself before it broadcasts.
         return self.staged("mortgage_rates")
 
-    @cached_property
-    def lenders(self) -> DataFrame:
-        """The dictionary of all lender names."""
-        return broadcast_if_small(checkpoint(lenders.new_lenders(self.loan_rows, self.history)))
+    def prepared(self) -> Self:
+        concurrently(self.spark, lambda: self._monthly_hpi, lambda: self._hot_loans, lambda: self.loan_rows)
+        return self
 
-    def originations(self, vintages: Vintages | None = None) -> DataFrame:
-        """One row per loan, with only what the loan files say. Rows that share a loan number are copies."""
-        # Spark leaves a constant agency out of join keys but not out of this one, which would cost a second shuffle.
+    def loans(self, vintages: Vintages | None = None, detail: Detail = Detail.OUTCOMES) -> DataFrame:
+        # Rows that share a loan number are copies. Spark leaves a constant agency out of join keys but would not leave
+        # it out of this one, which would cost a second shuffle.
         key = LOAN_KEY if len(self.agencies) > 1 else ["loan_sequence_number"]
-        return of_vintages(self.loan_rows, vintages).dropDuplicates(key)
-
-    def loans(self, vintages: Vintages | None = None) -> DataFrame:
-        return enrich.with_outcomes(self.originations(vintages), self.history)
-
-    def indexed_loans(self, vintages: Vintages | None = None) -> DataFrame:
-        """:meth:`loans`, each with its house-price index."""
-        return enrich.with_price_index(self.loans(vintages), self.hpi_indexes, self.hpi_values)
-
-    def priced_loans(self, vintages: Vintages | None = None) -> DataFrame:
-        return enrich.with_spread(self.indexed_loans(vintages), self.mortgage_rates)
-
-    def stored_loans(self) -> DataFrame:
-        return spill(self.priced_loans(), "loans")
-
-    def linked_loans(self) -> DataFrame:
-        """:meth:`priced_loans`, each HARP loan with its predecessor."""
-        return enrich.with_predecessor(self.priced_loans(), self.staged("fannie_harp_mapping"))
-
-    def identified_loans(self) -> DataFrame:
-        """:meth:`linked_loans` with loan and lender ids: all that a warehouse knows of a loan."""
-        linked, dictionary = concurrently(self.spark, self.linked_loans, lambda: self.lenders)
-        return enrich.with_loan_id(lenders.with_lender_ids(linked, dictionary))
+        loans = of_vintages(self.loan_rows, vintages).dropDuplicates(key)
+        if Detail.OUTCOMES in detail:
+            loans = enrich.with_outcomes(loans, self.history)
+        if Detail.PRICE_INDEX | Detail.IDS in detail:
+            concurrently(self.spark, lambda: self._monthly_hpi, lambda: self._lenders)
+        if Detail.PRICE_INDEX in detail:
+            loans = enrich.with_price_index(loans, self.hpi_indexes, self.hpi_values)
+        if Detail.SPREAD in detail:
+            loans = enrich.with_spread(loans, self.mortgage_rates)
+        if Detail.PREDECESSOR in detail:
+            loans = enrich.with_predecessor(loans, self.staged("fannie_harp_mapping"))
+        if Detail.IDS in detail:
+            loans = enrich.with_loan_id(with_lender_ids(loans, self._lenders))
+        return loans
+
+    def reusable_loans(self, detail: Detail) -> DataFrame:
+        return spill(self.loans(detail=detail), "loans")
 
     def panel(self, loans: DataFrame, months: Months | None = None) -> DataFrame:
-        return history.with_weights(history.monthly_observations(self.history, loans, self.hot_loans, months))
+        return with_weights(monthly_observations(self.history, loans, self._hot_loans, months))
 
     def reports(self, loans: DataFrame, *, repeats: bool = True) -> DataFrame:
-        return history.monthly_reports(self.history, loans, self.hot_loans, repeats=repeats)
+        return monthly_reports(self.history, loans, self._hot_loans, repeats=repeats)
 
     def table(self, name: str) -> DataFrame:
         def owners() -> DataFrame:
-            return enrich.with_loan_id(self.originations()).withColumnRenamed("id", "loan_id")
+            return enrich.with_loan_id(self.loans(detail=Detail.TERMS)).withColumnRenamed("id", "loan_id")
 
-        agencies = [(agency.id, agency.name) for agency in AGENCIES]
         derivations = {
-            "loans": self.identified_loans,
-            "monthly_observations": lambda: history.monthly_observations(self.history, owners(), self.hot_loans),
-            "zero_balance_monthly_observations": lambda: history.terminations(self.history, owners()),
+            "loans": lambda: self.loans(detail=Detail.ALL),
+            "monthly_observations": lambda: self.panel(owners()),
+            "zero_balance_monthly_observations": lambda: terminations(self.history, owners()),
             "fannie_harp_mapping": lambda: self.staged("fannie_harp_mapping"),
-            "agencies": lambda: small_table(self.spark, agencies, layouts.ddl(schemas.TABLES["agencies"])),
+            "agencies": lambda: agency_table(self.spark),
             "hpi_indexes": lambda: self.hpi_indexes.withColumnRenamed("hpi_index_id", "id"),
             "hpi_values": lambda: self.hpi_values,
             "mortgage_rates": lambda: self.mortgage_rates.withColumnRenamed("rate_month", "month"),
             "raw_msa_county_mappings": lambda: self.staged("msa_counties"),
-            "servicers": lambda: self.lenders,
+            "servicers": lambda: self._lenders,
         }
         return derivations[name]().select(*schemas.TABLES[name])
 
+    @cached_property
+    def _monthly_hpi(self) -> DataFrame:
+        return broadcast_if_small(checkpoint(house_prices.interpolate_hpi(self.hpi_quarters())))
+
+    @cached_property
+    def _lenders(self) -> DataFrame:
+        return broadcast_if_small(checkpoint(new_lenders(self.loan_rows, self.history)))
+
+    @cached_property
+    def _hot_loans(self) -> HotKeys:
+        return HotKeys.find(self.history, LOAN_KEY)
+
 
 class StoredBook(Book):
-    """The book that a warehouse holds."""
+    """The book that a warehouse holds at this moment. Batches that are loaded or replaced later do not show in it."""
 
     def __init__(self, warehouse: Warehouse):
-        warehouse.require()
         self.spark = warehouse.spark
         self.warehouse = warehouse
+        self._as_of = warehouse.log.entries()
 
-    def _lookup(self, name: str, fields: layouts.Fields, key: Sequence[str]) -> DataFrame:
-        """Lookup files are loaded even with repeated keys. A key's least values are used, so joins add no rows."""
-        rows = self.warehouse.lookup(name).toDF(*fields)
-        return rows.groupBy(*key).agg(*[F.min(column).alias(column) for column in fields if column not in key])
+    @cached_property
+    def history(self) -> DataFrame:
+        numbers = self._loans.selectExpr("id AS loan_id", "loan_sequence_number")
+        return self._observations.join(numbers.hint("merge"), "loan_id")
 
     @cached_property
     def hpi_indexes(self) -> DataFrame:
@@ -208,23 +222,9 @@ class StoredBook(Book):
     def mortgage_rates(self) -> DataFrame:
         return self._lookup("mortgage_rates", layouts.MORTGAGE_RATES, ["rate_month"])
 
-    @cached_property
-    def _loans(self) -> DataFrame:
-        return lenders.with_lender_names(self.table("loans"), self.warehouse.lookup("servicers"))
-
-    @cached_property
-    def _observations(self) -> DataFrame:
-        return self.table("monthly_observations")
-
-    def loans(self, vintages: Vintages | None = None) -> DataFrame:
+    def loans(self, vintages: Vintages | None = None, detail: Detail = Detail.OUTCOMES) -> DataFrame:
         return of_vintages(self._loans, vintages)
 
-    def priced_loans(self, vintages: Vintages | None = None) -> DataFrame:
-        return self.loans(vintages)
-
-    def stored_loans(self) -> DataFrame:
-        return self._loans
-
     def panel(self, loans: DataFrame, months: Months | None = None) -> DataFrame:
         # A vintage lies in a few batches. Joining on their names, of which the load log holds a few hundred at most,
         # lets Spark skip the folders of all others.
@@ -233,11 +233,30 @@ class StoredBook(Book):
             rows = rows.where(F.col("date").between(*months))
         # Both sides come straight from a shuffle, the form in which adaptive execution splits a hot loan by itself.
         owners = loans.withColumn("loan_id", F.col("id")).hint("merge")
-        return history.with_weights(rows.drop("agency_id", "batch").join(owners, "loan_id"))
+        return with_weights(rows.drop("agency_id", "batch").join(owners, "loan_id"))
 
     def reports(self, loans: DataFrame, *, repeats: bool = True) -> DataFrame:
         owners, hot_loans = loans.withColumn("loan_id", F.col("id")), HotKeys.find(self._observations, ["loan_id"])
-        return history.monthly_reports(self._observations, owners, hot_loans, repeats=repeats)
+        return monthly_reports(self._observations, owners, hot_loans, repeats=repeats)
 
     def table(self, name: str) -> DataFrame:
-        return self.warehouse.table(name)
+        return self.warehouse.table(name, self._as_of)
+
+    @cached_property
+    def _loans(self) -> DataFrame:
+        return with_lender_names(self.table("loans"), self.warehouse.lookup("servicers"))
+
+    @cached_property
+    def _observations(self) -> DataFrame:
+        return self.table("monthly_observations")
+
+    def _lookup(self, name: str, fields: layouts.Fields, key: Sequence[str]) -> DataFrame:
+        """Lookup files are loaded even with repeated keys. A key's least values are used, so joins add no rows."""
+        rows = self.warehouse.lookup(name).toDF(*fields)
+        return rows.groupBy(*key).agg(*[F.min(column).alias(column) for column in fields if column not in key])
+
+
+def open_book(spark: SparkSession, folder: str) -> Book:
+    """The book in a folder that is either a warehouse or a set of staged tables."""
+    warehouse = Warehouse(spark, folder)
+    return StoredBook(warehouse) if warehouse.exists() else StagedBook(spark, folder)

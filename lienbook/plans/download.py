@@ -43,7 +43,7 @@ def load_download(
     rejected, and the lines at fault are kept in the warehouse. Batches that are already stored are left alone unless
     ``replace`` is set, so running this again picks up only what is new, repaired or was interrupted.
     """
-    warehouse = Warehouse(spark, warehouse_folder)
+    warehouse = Warehouse.open(spark, warehouse_folder)
     batches = [batch for batch in find_batches(spark, download, agency) if names is None or batch.name in names]
     stored = {entry.batch for entry in warehouse.log.finished() if entry.agency_id == agency.id}
     pending = [batch for batch in batches if batch.complete and (replace or batch.name not in stored)]

@@ -16,7 +16,7 @@ from lienbook.models.default_hazard import CONTINUOUS_TERMS, TERMS, model_frame
 from lienbook.operators import defaults, geography
 from lienbook.operators.quantiles import exact_ranges
 from lienbook.plans.analysis import PRE_CRISIS_VINTAGES, analysis_tables, read_analysis_tables
-from lienbook.plans.book import StagedBook, of_vintages
+from lienbook.plans.book import of_vintages, open_book
 from lienbook.session import concurrently, stack
 from lienbook.sources.lookups import write_delimited
 from lienbook.storage import files
@@ -26,15 +26,15 @@ from lienbook.storage.warehouse import Warehouse
 _SCORE_BANDS = ["score_low_2", "score_low_1", "score_high_1", "score_high_2"]
 
 
-def run_default_study(spark: SparkSession, staged_folder: str, report_folder: str) -> DataFrame:
-    """Run the whole study straight from staged tables. Returns the points of its descriptive charts."""
-    book = StagedBook(spark, staged_folder).prepared()
+def run_default_study(spark: SparkSession, book_folder: str, report_folder: str) -> DataFrame:
+    """Run the whole study from staged tables or a warehouse, keeping only the report. Returns its charts' points."""
+    book = open_book(spark, book_folder).prepared()
     return write_report(analysis_tables(book), book.table("raw_msa_county_mappings"), report_folder)
 
 
 def report_from_warehouse(spark: SparkSession, warehouse_folder: str, report_folder: str) -> DataFrame:
     """Write the report from a warehouse whose analysis tables are prepared. Returns the points of its charts."""
-    counties = Warehouse(spark, warehouse_folder).table("raw_msa_county_mappings")
+    counties = Warehouse.open(spark, warehouse_folder).table("raw_msa_county_mappings")
     return write_report(read_analysis_tables(spark, warehouse_folder), counties, report_folder)
 
 

@@ -1,4 +1,6 @@
-"""Ready-made queries. Each takes a session and a folder of staged tables and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder and returns a DataFrame.
+
+The folder holds staged tables. The analyses also take a warehouse; only queries about the raw rows do not.
 
 They fix the study's cohorts and windows and otherwise only compose operators and jobs. Queries that store something
 do so in a fresh scratch folder and report what they read back; to keep the output, call the job in

@@ -13,13 +13,13 @@ from lienbook.plans.analysis import (
     TRACKED_VINTAGES,
     exposures,
 )
-from lienbook.plans.book import StagedBook, Vintages
+from lienbook.plans.book import Book, Vintages, open_book
 from lienbook.storage.scratch import scratch_folder
 
 
 def default_rates_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, defaulted balance and weighted credit quality of the 1999 to 2013 vintages."""
-    return defaults.default_rates_by_vintage(StagedBook(spark, folder).loans(CHARTED_VINTAGES))
+    return defaults.default_rates_by_vintage(open_book(spark, folder).loans(CHARTED_VINTAGES))
 
 
 def vintage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,26 +29,26 @@ def vintage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_default_rates_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Defaulting and at-risk balances of the 2003 to 2011 vintages by score, rate and month, 2006 to 2013."""
-    return _monthly_buckets(StagedBook(spark, folder), TRACKED_VINTAGES)
+    return _monthly_buckets(open_book(spark, folder), TRACKED_VINTAGES)
 
 
 def default_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The annualised default rate of the 2003 to 2007 vintages, month by month through the crisis."""
-    return defaults.default_rate_by_month(_monthly_buckets(StagedBook(spark, folder), PRE_CRISIS_VINTAGES))
+    return defaults.default_rate_by_month(_monthly_buckets(open_book(spark, folder), PRE_CRISIS_VINTAGES))
 
 
-def _monthly_buckets(book: StagedBook, vintages: Vintages) -> DataFrame:
+def _monthly_buckets(book: Book, vintages: Vintages) -> DataFrame:
     return defaults.monthly_default_rates_by_bucket(book.panel(book.loans(vintages), TRACKED_MONTHS))
 
 
 def loan_level_default_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The at-risk months of bubble-era loans in 2009 and 2010, with current loan-to-value and a default flag."""
-    return defaults.loan_level_default_rates(exposures(StagedBook(spark, folder).prepared()))
+    return defaults.loan_level_default_rates(exposures(open_book(spark, folder).prepared()))
 
 
 def bucketed_default_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Defaulting and at-risk balances of bubble-era loans in 2009 to 2011, under risk-bucket labels."""
-    return defaults.bucketed_default_rates(exposures(StagedBook(spark, folder).prepared(), months=CURVE_MONTHS))
+    return defaults.bucketed_default_rates(exposures(open_book(spark, folder).prepared(), months=CURVE_MONTHS))
 
 
 def default_curve_by_fico(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,13 +67,13 @@ def default_curve_by_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _collapsed_buckets(spark: SparkSession, folder: str, *, true_spread: bool = False) -> DataFrame:
-    at_risk = exposures(StagedBook(spark, folder).prepared(), months=CURVE_MONTHS, true_spread=true_spread)
+    at_risk = exposures(open_book(spark, folder).prepared(), months=CURVE_MONTHS, true_spread=true_spread)
     return defaults.bucketed_default_rates(at_risk, collapse=True)
 
 
 def defaults_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's bubble-era volume, defaulted balance and weighted credit quality."""
-    return defaults.defaults_by_seller(StagedBook(spark, folder).loans(BUBBLE_VINTAGES))
+    return defaults.defaults_by_seller(open_book(spark, folder).loans(BUBBLE_VINTAGES))
 
 
 def seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,12 +83,12 @@ def seller_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_default_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each vintage's balance that had defaulted by each month on book."""
-    return seasoning.cumulative_default_curves(StagedBook(spark, folder).loans(CHARTED_VINTAGES))
+    return seasoning.cumulative_default_curves(open_book(spark, folder).loans(CHARTED_VINTAGES))
 
 
 def default_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of staying free of default by loan age and credit score, allowing for loans that leave early."""
-    book = StagedBook(spark, folder)
+    book = open_book(spark, folder)
     return seasoning.default_survival_curves(book.reports(book.loans()))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lienbook.models import cox_reports, default_hazard, scorecard
 from lienbook.models.cox import CoxModel, fit_cox, fit_cox_by
 from lienbook.models.default_hazard import CONTINUOUS_TERMS, TERMS
-from lienbook.operators import defaults, enrich, prepayment, quantiles
+from lienbook.operators import defaults, prepayment, quantiles
 from lienbook.plans.analysis import BACKTEST_MONTHS, MODEL_MONTHS, TRACKED_MONTHS, TRACKED_VINTAGES, exposures
-from lienbook.plans.book import StagedBook
+from lienbook.plans.book import Detail, open_book
 from lienbook.session import concurrently, small_table
 from lienbook.storage.scratch import scratch_folder, spill
 
@@ -32,13 +32,13 @@ _IDENTITY = ["agency_id", "record_id", "loan_sequence_number", "date"]
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The complete, recoded loan-months on which the default hazard model is fitted."""
     recoded = ["loan_purpose", "channel", "loan_purpose_r", "channel_tpo"]
-    frame = default_hazard.model_frame(exposures(StagedBook(spark, folder).prepared()))
+    frame = default_hazard.model_frame(exposures(open_book(spark, folder).prepared()))
     return frame.select(*_IDENTITY, "loan_age", "credit_score", "ccltv", "dti", *recoded, "sato", "defaulted")
 
 
 def _stored_frame(spark: SparkSession, folder: str, *also: str) -> DataFrame:
     """The model's columns and any others named, stored because fitting and reporting read them many times."""
-    frame = default_hazard.model_frame(exposures(StagedBook(spark, folder).prepared()))
+    frame = default_hazard.model_frame(exposures(open_book(spark, folder).prepared()))
     return spill(frame.select(*also, "loan_age", "defaulted", *TERMS), "model-frame")
 
 
@@ -49,7 +49,7 @@ def _scored_frame(spark: SparkSession, folder: str, *also: str) -> DataFrame:
 
 def sample_exposures(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable 20% sample of the at-risk loan-months, for tools that cannot take all of them."""
-    at_risk = defaults.loan_level_default_rates(exposures(StagedBook(spark, folder).prepared()))
+    at_risk = defaults.loan_level_default_rates(exposures(open_book(spark, folder).prepared()))
     return defaults.sample_exposures(at_risk).drop("vintage", "previous_weight")
 
 
@@ -111,7 +111,7 @@ def seller_excess_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 def cox_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The model fitted on 2009 and 2010, tested against each month of 2011."""
-    at_risk = exposures(StagedBook(spark, folder).prepared(), months=(MODEL_MONTHS[0], BACKTEST_MONTHS[1]))
+    at_risk = exposures(open_book(spark, folder).prepared(), months=(MODEL_MONTHS[0], BACKTEST_MONTHS[1]))
     frame = spill(default_hazard.model_frame(at_risk).select("date", "loan_age", "defaulted", *TERMS), "model-frame")
     in_training, in_test = F.col("date").between(*MODEL_MONTHS), F.col("date").between(*BACKTEST_MONTHS)
     scored = cox_reports.with_risk(frame, fit_cox(frame.where(in_training), TERMS), CONTINUOUS_TERMS)
@@ -120,7 +120,7 @@ def cox_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def cox_fit_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
     """One default hazard model per vintage, with the true rate spread, to show how the causes of default shifted."""
-    at_risk = exposures(StagedBook(spark, folder).prepared(), TRACKED_VINTAGES, TRACKED_MONTHS, true_spread=True)
+    at_risk = exposures(open_book(spark, folder).prepared(), TRACKED_VINTAGES, TRACKED_MONTHS, true_spread=True)
     frame = default_hazard.model_frame(at_risk).withColumnRenamed("sato", "true_spread")
     stored = spill(frame.select("vintage", "loan_age", "defaulted", *VINTAGE_TERMS), "model-frame")
     rows = [
@@ -134,8 +134,9 @@ def cox_fit_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepayment_hazard_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The hazard of prepayment over the whole panel, by credit score, current loan-to-value and rate incentive."""
-    book = StagedBook(spark, folder).prepared()
-    frame = prepayment.prepayment_frame(book.panel(book.indexed_loans()), book.hpi_values, book.mortgage_rates)
+    book = open_book(spark, folder).prepared()
+    panel = book.panel(book.loans(detail=Detail.PRICE_INDEX))
+    frame = prepayment.prepayment_frame(panel, book.hpi_values, book.mortgage_rates)
     model = fit_cox(spill(frame, "prepayment-frame"), prepayment.PREPAYMENT_TERMS, event="prepaid")
     sizes = [f"{model.row_count}L AS row_count", f"{model.events}L AS events"]
     estimates = cox_reports.coefficient_table(spark, model)
@@ -144,5 +145,5 @@ def prepayment_hazard_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def origination_default_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan's chance of defaulting in its first three years, learnt from the vintages up to 2010."""
-    book = StagedBook(spark, folder)
-    return scorecard.origination_default_scorecard(enrich.with_spread(book.loans(), book.mortgage_rates))
+    loans = open_book(spark, folder).loans(detail=Detail.OUTCOMES | Detail.SPREAD)
+    return scorecard.origination_default_scorecard(loans)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lienbook.agencies import FANNIE
-from lienbook.operators import collateral, delinquency, enrich, lenders, prepayment, refinance
+from lienbook.operators import collateral, delinquency, lenders, prepayment, refinance
 from lienbook.operators.history import PREPAID_CODE
-from lienbook.plans.book import StagedBook
+from lienbook.plans.book import Detail, StagedBook, open_book
 from lienbook.plans.sql import PANEL_VIEW, run_sql
 
 PREPAYMENT_SPEEDS_STATEMENT = f"""
@@ -26,20 +26,20 @@ PREPAYMENT_SPEEDS_STATEMENT = f"""
 
 def prepayment_speeds(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly prepayment speeds by agency and vintage, asked in SQL over the panel view."""
-    book = StagedBook(spark, folder)
-    return run_sql(spark, PREPAYMENT_SPEEDS_STATEMENT, {PANEL_VIEW: book.panel(book.originations())})
+    book = open_book(spark, folder)
+    return run_sql(spark, PREPAYMENT_SPEEDS_STATEMENT, {PANEL_VIEW: book.panel(book.loans(detail=Detail.TERMS))})
 
 
 def prepayment_by_rate_incentive(spark: SparkSession, folder: str) -> DataFrame:
     """Prepayment speed against how far a loan's rate lies above the current market rate."""
-    book = StagedBook(spark, folder)
-    return prepayment.prepayment_by_rate_incentive(book.panel(book.originations()), book.mortgage_rates)
+    book = open_book(spark, folder)
+    return prepayment.prepayment_by_rate_incentive(book.panel(book.loans(detail=Detail.TERMS)), book.mortgage_rates)
 
 
 def delinquency_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's matrix of month-to-month moves between delinquency states."""
-    book = StagedBook(spark, folder)
-    return delinquency.delinquency_roll_rates(book.panel(book.originations()))
+    book = open_book(spark, folder)
+    return delinquency.delinquency_roll_rates(book.panel(book.loans(detail=Detail.TERMS)))
 
 
 def roll_rate_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,44 +49,45 @@ def roll_rate_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def delinquency_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every unbroken run of delinquent months, and how it ended."""
-    book = StagedBook(spark, folder)
-    return delinquency.delinquency_spells(book.reports(book.originations(), repeats=False))
+    book = open_book(spark, folder)
+    return delinquency.delinquency_spells(book.reports(book.loans(detail=Detail.TERMS), repeats=False))
 
 
 def modification_redefaults(spark: SparkSession, folder: str) -> DataFrame:
     """How often modified loans are seriously delinquent again within a year."""
-    book = StagedBook(spark, folder)
-    return delinquency.modification_redefaults(book.originations(), book.history)
+    book = open_book(spark, folder)
+    return delinquency.modification_redefaults(book.loans(detail=Detail.TERMS), book.history)
 
 
 def approx_delinquent_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of active and of ever-delinquent loans, by state and year and in total."""
-    book = StagedBook(spark, folder)
-    return delinquency.approx_delinquent_loans(book.originations(), book.history)
+    book = open_book(spark, folder)
+    return delinquency.approx_delinquent_loans(book.loans(detail=Detail.TERMS), book.history)
 
 
 def negative_equity_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """By state and month, the share of live balance on homes worth less than their debt."""
-    book = StagedBook(spark, folder).prepared()
-    return collateral.negative_equity_by_state(book.reports(book.indexed_loans(), repeats=False), book.hpi_values)
+    book = open_book(spark, folder).prepared()
+    months = book.reports(book.loans(detail=Detail.PRICE_INDEX), repeats=False)
+    return collateral.negative_equity_by_state(months, book.hpi_values)
 
 
 def approx_current_ltv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated spread of current loan-to-value for every vintage and year."""
-    book = StagedBook(spark, folder).prepared()
-    return collateral.approx_current_ltv_quantiles(book.panel(book.indexed_loans()), book.hpi_values)
+    book = open_book(spark, folder).prepared()
+    return collateral.approx_current_ltv_quantiles(book.panel(book.loans(detail=Detail.PRICE_INDEX)), book.hpi_values)
 
 
 def loss_severity(spark: SparkSession, folder: str) -> DataFrame:
-    """Losses on liquidated loans by agency, vintage and kind of termination."""
+    """Losses on liquidated loans by agency, vintage and kind of termination. Needs balances as they were staged."""
     book = StagedBook(spark, folder)
-    return collateral.loss_severity(book.originations(), book.history)
+    return collateral.loss_severity(book.loans(detail=Detail.TERMS), book.history)
 
 
 def harp_refinance_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each HARP loan beside the loan it replaced: what changed, and whether it defaulted."""
-    book = StagedBook(spark, folder)
-    return refinance.harp_refinance_outcomes(enrich.with_predecessor(book.loans(), book.staged("fannie_harp_mapping")))
+    loans = open_book(spark, folder).loans(detail=Detail.OUTCOMES | Detail.PREDECESSOR)
+    return refinance.harp_refinance_outcomes(loans)
 
 
 def servicing_transfers(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from lienbook.operators import defaults, geography, house_prices
 from lienbook.plans import study
 from lienbook.plans.analysis import BUBBLE_VINTAGES
-from lienbook.plans.book import StagedBook
+from lienbook.plans.book import Detail, StagedBook, open_book
 from lienbook.session import stack
-from lienbook.sources.staged import read_staged
 from lienbook.storage.scratch import scratch_folder
 
 
@@ -24,27 +23,31 @@ def hpi_index_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def defaults_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The default rate of bubble-era loans by state."""
-    return defaults.defaults_by_state(StagedBook(spark, folder).loans(BUBBLE_VINTAGES))
+    return defaults.defaults_by_state(open_book(spark, folder).loans(BUBBLE_VINTAGES))
 
 
 def defaults_by_msa(spark: SparkSession, folder: str) -> DataFrame:
     """The default rate of bubble-era loans by metro."""
-    return defaults.defaults_by_msa(StagedBook(spark, folder).loans(BUBBLE_VINTAGES))
+    return defaults.defaults_by_msa(open_book(spark, folder).loans(BUBBLE_VINTAGES))
 
 
 def msa_names(spark: SparkSession, folder: str) -> DataFrame:
     """The name of every metro and metro division."""
-    return geography.msa_names(read_staged(spark, folder, "msa_counties"))
+    return geography.msa_names(_counties(spark, folder))
 
 
 def msa_county_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """The counties of every metro and metro division."""
-    return geography.msa_county_mapping(read_staged(spark, folder, "msa_counties"))
+    return geography.msa_county_mapping(_counties(spark, folder))
 
 
 def county_default_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each California and Florida county with its metro's bubble-era default rate."""
-    return geography.county_default_rates(defaults_by_msa(spark, folder), read_staged(spark, folder, "msa_counties"))
+    return geography.county_default_rates(defaults_by_msa(spark, folder), _counties(spark, folder))
+
+
+def _counties(spark: SparkSession, folder: str) -> DataFrame:
+    return open_book(spark, folder).table("raw_msa_county_mappings")
 
 
 def state_map_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,5 +68,6 @@ def _read_map(spark: SparkSession, path: str) -> DataFrame:
 
 def price_fall_and_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's worst house-price fall beside the default rate of its bubble-era loans."""
-    book = StagedBook(spark, folder)
-    return defaults.price_fall_and_defaults(book.indexed_loans(BUBBLE_VINTAGES), book.hpi_indexes, book.hpi_values)
+    book = open_book(spark, folder)
+    loans = book.loans(BUBBLE_VINTAGES, Detail.PRICE_INDEX)
+    return defaults.price_fall_and_defaults(loans, book.hpi_indexes, book.hpi_values)

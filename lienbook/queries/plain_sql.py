@@ -10,8 +10,8 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def statement(name: str, *more_folders: Path) -> str:
-    """The named statement, with all that it needs as common table expressions."""
+def statement(name: str, *more_folders: Path, **substitutes: str) -> str:
+    """The named statement, with all that it needs as common table expressions. ``substitutes`` map tables to files."""
     tables: dict[str, str] = {}
 
     def include(file: str, table: str) -> None:
@@ -25,6 +25,7 @@ def statement(name: str, *more_folders: Path) -> str:
                 include(needed_file, alias or needed_file)
         tables[table] = text
 
-    include(name, name)
+    for table, file in {**substitutes, name: name}.items():
+        include(file, table)
     definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"

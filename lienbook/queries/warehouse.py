@@ -6,7 +6,7 @@ from lienbook.agencies import AGENCIES, FANNIE, FREDDIE, Agency
 from lienbook.operators import quality
 from lienbook.operators.lenders import new_lenders
 from lienbook.plans import analysis, load
-from lienbook.plans.book import StagedBook
+from lienbook.plans.book import Detail, StagedBook, open_book
 from lienbook.plans.sql import query_book
 from lienbook.sources import delivery
 from lienbook.sources.staged import STAGED_KEYS, read_staged
@@ -57,7 +57,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def history_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: orphans, gaps, repeats, late rows and loans without history."""
     book = StagedBook(spark, folder)
-    return quality.history_coverage_audit(book.originations(), book.history)
+    return quality.history_coverage_audit(book.loans(detail=Detail.TERMS), book.history)
 
 
 def extend_servicers(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,4 +95,4 @@ def prepare_analysis_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_sql(spark: SparkSession, folder: str, statement: str = SERVICER_PERFORMANCE_STATEMENT) -> DataFrame:
     """Answer SQL over the warehouse's tables; by default, each servicer's delinquency and prepayment by year."""
-    return query_book(StagedBook(spark, folder), statement)
+    return query_book(open_book(spark, folder), statement)

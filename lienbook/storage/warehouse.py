@@ -7,6 +7,7 @@ reload replaces it at once, and what an interrupted load leaves behind is never
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +47,24 @@ class Warehouse:
         self.folder = folder.rstrip("/")
         self.log = LoadLog(spark, f"{self.folder}/load_log")
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """An existing warehouse. A mistyped folder is an error here, not a warehouse without loans."""
+        warehouse = cls(spark, folder)
+        if not warehouse.exists():
+            raise FileNotFoundError(f"{folder} holds no warehouse; initialise it first")
+        return warehouse
+
+    def exists(self) -> bool:
+        """Whether the warehouse has been created."""
+        return files.exists(self.spark, f"{self.folder}/agencies")
+
     def create(self, lookups: Mapping[str, DataFrame]) -> None:
         """Declare every table that does not exist yet, enter the agencies and replace the given lookup tables.
 
         A lookup's columns are taken by position. Loaded batches and lender ids are left alone.
         """
-        agencies = [(agency.id, agency.name) for agency in AGENCIES]
-        given = {"agencies": small_table(self.spark, agencies, ddl(schemas.TABLES["agencies"])), **lookups}
+        given = {"agencies": agency_table(self.spark), **lookups}
         concurrently(
             self.spark,
             *[partial(self._replace_lookup, name, rows) for name, rows in given.items()],
@@ -70,16 +82,14 @@ class Warehouse:
         else:
             empty.write.parquet(f"{self.folder}/{name}", mode="ignore")
 
-    def require(self) -> None:
-        """Fail with advice unless the warehouse has been created."""
-        if not files.exists(self.spark, f"{self.folder}/agencies"):
-            raise FileNotFoundError(f"{self.folder} holds no warehouse; initialise it first")
+    def table(self, name: str, as_of: Sequence[LogEntry] | None = None) -> DataFrame:
+        """A table by name. Fact tables show finished batches only, and have ``agency_id`` and ``batch`` columns.
 
-    def table(self, name: str) -> DataFrame:
-        """A table by name. Fact tables show finished batches only, and have ``agency_id`` and ``batch`` columns."""
+        Tables that are opened ``as_of`` the same log entries agree with each other even while a load finishes.
+        """
         if name not in schemas.FACT_TABLES:
             return self.spark.read.schema(ddl(schemas.TABLES[name])).parquet(f"{self.folder}/{name}")
-        loaded = [entry for entry in self.log.entries() if entry.status == LOADED]
+        loaded = [entry for entry in (self.log.entries() if as_of is None else as_of) if entry.status == LOADED]
         return self._read_batches(name, loaded, latest(loaded))
 
     def lookup(self, name: str) -> DataFrame:
@@ -133,5 +143,10 @@ class Warehouse:
         ]
 
 
+def agency_table(spark: SparkSession) -> DataFrame:
+    """The id and name of each agency."""
+    return small_table(spark, [(agency.id, agency.name) for agency in AGENCIES], ddl(schemas.TABLES["agencies"]))
+
+
 def _stored_columns(name: str) -> list[str]:
     return list(dict.fromkeys([*_BATCHED_TABLES[name], *BATCH_KEY]))

@@ -12,9 +12,10 @@ from lienbook.cli import main
 from lienbook.models.cox import TOO_FEW_EVENTS
 from lienbook.models.default_hazard import TERMS
 from lienbook.queries import plain_sql
+from lienbook.queries.catalog import QUERIES
 from lienbook.sources import lookups
 from tests.rough_book import LOANS_PER_AGENCY
-from tests.support import assert_same, rows_of, run_duckdb, write_staged
+from tests.support import answer_all, assert_same, rows_of, run_duckdb, write_staged
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,22 @@ def test_sql_sees_tables_view_analysis_tables_and_cpr(run, warehouse):
     assert rows_of(run("sql", warehouse, statement)) == [(True, True, approx(11.361513))]
 
 
+def test_the_analyses_also_run_on_a_warehouse(spark, rough_book, warehouse):
+    names = [
+        "vintage_report",
+        "default_curve_by_ltv",
+        "county_default_rates",
+        "price_fall_and_defaults",
+        "cox_risk_sets",
+        "prepayment_by_rate_incentive",
+        "negative_equity_by_state",
+        "modification_redefaults",
+        "harp_refinance_outcomes",
+    ]
+    for name, answer in answer_all(spark, {name: QUERIES[name] for name in names}, str(warehouse), {}).items():
+        assert_same(answer.result(), run_duckdb(rough_book, plain_sql.statement(name, history="own_batch_history")))
+
+
 def test_stored_keys_hold(run, warehouse):
     repeated = dict(rows_of(run("check", warehouse), "table_name", "repeated_keys"))
     assert (repeated["loans"], repeated["servicers"], repeated["hpi_values"]) == (0, 0, 0)

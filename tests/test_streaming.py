@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lienbook.agencies import AGENCIES, FANNIE
-from lienbook.plans.book import StagedBook
+from lienbook.plans.book import Detail, StagedBook
 from lienbook.queries import plain_sql
 from lienbook.sources import layouts
 from lienbook.streaming.ingest import DeliveryIngest, line_stream
@@ -44,7 +44,7 @@ def crash_after_storing(job, stream):
 def test_a_table_ends_at_the_batch_answer(spark, rough_book, tmp_path, hot_keys, job_type, statement):
     def new_job():
         needs_loans = job_type in (MonthlyObservations, VintageDefaults)
-        loans = [StagedBook(spark, rough_book).originations()] if needs_loans else []
+        loans = [StagedBook(spark, rough_book).loans(detail=Detail.TERMS)] if needs_loans else []
         return job_type(spark, f"{tmp_path}/job", *loans)
 
     for wave in range(3):
@@ -66,7 +66,7 @@ def test_a_table_ends_at_the_batch_answer(spark, rough_book, tmp_path, hot_keys,
 
 
 def test_vintages_are_listed_before_any_history_arrives(spark, rough_book, tmp_path):
-    job = VintageDefaults(spark, str(tmp_path), StagedBook(spark, rough_book).originations((2005, 2006)))
+    job = VintageDefaults(spark, str(tmp_path), StagedBook(spark, rough_book).loans((2005, 2006), Detail.TERMS))
     assert rows_of(job.read(), "vintage", "defaulted_loans", "default_rate") == [(2005, 0, 0), (2006, 0, 0)]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lienbook.agencies import FANNIE, LOAN_KEY
 from lienbook.plans.analysis import prepare_analysis_tables
-from lienbook.plans.book import StagedBook, StoredBook
+from lienbook.plans.book import Detail, StagedBook, StoredBook
 from lienbook.plans.download import load_download
 from lienbook.plans.load import KeyViolation, Release, batch_summary, create_from_staged, populate
 from lienbook.sources import layouts
@@ -62,9 +62,9 @@ def test_monthly_files_are_ordered_for_skipping_even_with_one_agency(spark, roug
     assert places == sorted(places)
 
 
-def test_loading_needs_a_warehouse(spark, release, tmp_path):
+def test_a_folder_without_a_warehouse_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        populate(Warehouse(spark, str(tmp_path)), release)
+        Warehouse.open(spark, str(tmp_path))
 
 
 def test_the_stored_book_equals_the_staged_one_without_misfiled_history(spark, rough_book, warehouse, hot_keys):
@@ -75,7 +75,7 @@ def test_the_stored_book_equals_the_staged_one_without_misfiled_history(spark, r
     stored = StoredBook(warehouse)
     for name, fields in schemas.TABLES.items():
         assert_same(stored.table(name).select(*fields), book.table(name))
-    cohorts = {one: one.priced_loans((2006, 2006)) for one in (stored, book)}
+    cohorts = {one: one.loans((2006, 2006), Detail.MARKET) for one in (stored, book)}
     columns = ["agency_id", "record_id", "seller_name", "sato", "current_weight"]
     assert_same(*[one.panel(loans).select(*columns, "previous_weight") for one, loans in cohorts.items()])
     assert_same(*[one.reports(loans, repeats=False).select(*columns) for one, loans in cohorts.items()])
@@ -108,7 +108,9 @@ def test_an_interrupted_load_shows_nothing_of_its_batch_and_is_resumed(release,
 
 def test_a_corrected_release_replaces_its_batch_in_every_table(release, warehouse, loaded):
     populate(warehouse, release, BATCHES)
+    opened_earlier = StoredBook(warehouse)
     populate(warehouse, replace(release, history=release.history.where("NOT marks_end")), ["2006Q1"])
+    assert_same_facts(opened_earlier, loaded)
 
     summary = batch_summary(warehouse)
     assert_same(summary.where("batch = '2005Q1'"), batch_summary(loaded).where("batch = '2005Q1'"))

@@ -7,7 +7,7 @@ from pytest import approx
 
 from lienbook.operators import defaults, geography, house_prices
 from lienbook.operators.history import latest_msa, terminations
-from lienbook.plans.book import StagedBook
+from lienbook.plans.book import Detail, StagedBook
 from lienbook.queries import default_rates, loans, performance
 from lienbook.session import small_table
 from lienbook.sources import layouts
@@ -63,7 +63,7 @@ def test_a_window_of_months_still_sees_the_month_before_it(troubled_loan):
 def test_outcomes_are_the_first_events_of_the_own_agency(troubled_loan):
     outcomes = rows_of(troubled_loan.loans(), "agency_id", "first_serious_dq_date", "final_zero_balance_code")
     assert outcomes == [(0, None, None), (1, month("2009-03"), 9)]
-    endings = terminations(troubled_loan.history, troubled_loan.originations())
+    endings = terminations(troubled_loan.history, troubled_loan.loans(detail=Detail.TERMS))
     assert rows_of(endings, "event_number", "zero_balance_code") == [(1, 9), (2, 6)]
 
 
@@ -123,7 +123,7 @@ def test_price_index_and_spread(spark, tmp_path):
         hpi_metro_purchase=[quarter | {"cbsa": 500, "metro_name": "Bay", "index_nsa": 200.0}],
         mortgage_rates=[rates],
     )
-    priced = StagedBook(spark, folder).priced_loans()
+    priced = StagedBook(spark, folder).loans(detail=Detail.MARKET)
     assert rows_of(priced, "loan_sequence_number", "hpi_index_id", "hpi_at_origination", "sato") == [
         ("early", 2, None, None),
         ("in time", 500, 200.0, Decimal("0.45")),
