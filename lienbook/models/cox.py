@@ -9,9 +9,9 @@ from __future__ import annotations
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -64,6 +64,15 @@ class CoxModel:
         return cls(**json.loads(files.read_text(spark, path)))
 
 
+class _AgeTerm(NamedTuple):
+    """One age's log-likelihood and gradient, and the two matrices whose difference is its information."""
+
+    value: float
+    gradient: np.ndarray
+    second_moments: np.ndarray
+    squared_means: np.ndarray
+
+
 def fit_cox(frame: DataFrame, terms: Sequence[str], event: str = "defaulted") -> CoxModel:
     """Fit one model to all rows. ``loan_age``, the terms and the 0/1 ``event`` column must not be null."""
     models = fit_cox_by(frame, terms, F.lit(0), event)
@@ -74,9 +83,7 @@ def fit_cox_by(
     frame: DataFrame, terms: Sequence[str], by: Column, event: str = "defaulted", min_events: int = 1
 ) -> dict[Any, CoxModel]:
     """Fit a separate model for each of the few non-null values of ``by``. All fits share each pass over the rows."""
-    values = [F.expr(f"double({term}) AS x{index}") for index, term in enumerate(terms)]
-    design = frame.select(by.alias("cohort"), "loan_age", F.expr(f"{event} = 1 AS is_event"), *values)
-    with cached(design):
+    with cached(_design(frame, terms, by, event)) as design:
         cohorts = (
             design.groupBy("cohort")
             .agg(
@@ -92,6 +99,18 @@ def fit_cox_by(
     return {cohort.cohort: _reported(_as_model(terms, cohort, ascents.get(cohort.label))) for cohort in cohorts}
 
 
+def likelihood_by_age(frame: DataFrame, model: CoxModel, event: str = "defaulted") -> dict[int, Likelihood]:
+    """What each loan age with events adds to a fitted model's likelihood, in one pass over the rows."""
+    design = _design(frame, model.terms, F.lit(0), event)
+    [ages] = _efron_terms(design, {"0": model.means}, {"0": np.array(model.coefficients)}).values()
+    return {age: _added_up([term]) for age, term in ages.items()}
+
+
+def _design(frame: DataFrame, terms: Sequence[str], by: Column, event: str) -> DataFrame:
+    values = [F.expr(f"double({term}) AS x{index}") for index, term in enumerate(terms)]
+    return frame.select(by.alias("cohort"), "loan_age", F.expr(f"{event} = 1 AS is_event"), *values)
+
+
 def _as_model(terms: Sequence[str], cohort: Row, ascent: Ascent | None) -> CoxModel:
     described = (list(terms), cohort.means, cohort.row_count, cohort.events)
     if ascent is None:
@@ -119,7 +138,14 @@ def _reported(model: CoxModel) -> CoxModel:
 def _partial_likelihoods(
     design: DataFrame, means: Mapping[str, Sequence[float]], points: Mapping[str, np.ndarray]
 ) -> dict[str, Likelihood]:
-    """One pass over the rows: each cohort's log partial likelihood and its derivatives at that cohort's point."""
+    """Each cohort's log partial likelihood and its derivatives at that cohort's point."""
+    return {label: _added_up(ages.values()) for label, ages in _efron_terms(design, means, points).items()}
+
+
+def _efron_terms(
+    design: DataFrame, means: Mapping[str, Sequence[float]], points: Mapping[str, np.ndarray]
+) -> dict[str, dict[int, _AgeTerm]]:
+    """One pass over the rows, giving the term of each cohort and age that has events."""
     size = len(next(iter(points.values())))
     indexes = range(size)
     # Looked up in a map instead of written into the expressions, the numbers stay out of the generated code, and so
@@ -142,15 +168,16 @@ def _partial_likelihoods(
     # Two rows per cohort and month of loan age: under a thousand for a cohort of any size.
     rows = sorted(sums.collect(), key=lambda row: row.loan_age)
     survivors = {(row.label, row.loan_age): np.array(row.moments) for row in rows if not row.is_event}
-    ages = defaultdict(list)
+    ages = defaultdict(dict)
     for row in rows:
         if row.is_event:
-            ages[row.label].append(_efron_term(row, survivors.get((row.label, row.loan_age), 0.0), points[row.label]))
-    return {label: _added_up(terms) for label, terms in ages.items()}
+            others = survivors.get((row.label, row.loan_age), 0.0)
+            ages[row.label][row.loan_age] = _efron_term(row, others, points[row.label])
+    return ages
 
 
-def _efron_term(events: Row, survivor_moments: np.ndarray, point: np.ndarray) -> tuple:
-    """One age's log-likelihood, gradient, and the two parts of its information.
+def _efron_term(events: Row, survivor_moments: np.ndarray, point: np.ndarray) -> _AgeTerm:
+    """One age's term, from the sums over its events and over its other rows.
 
     The ``j``-th of ``d`` tied events faces the risk set less ``j / d`` of the events' own weight.
     """
@@ -160,15 +187,15 @@ def _efron_term(events: Row, survivor_moments: np.ndarray, point: np.ndarray) ->
     faced = survivor_moments + np.outer(1 - ranks / events.row_count, event_moments)
     averages = faced[:, 1:] / faced[:, :1]
     mean_terms, mean_products = averages[:, :size], averages[:, size:]
-    return (
-        point @ term_sums - counts @ np.log(faced[:, 0]),
-        term_sums - counts @ mean_terms,
-        symmetric(counts @ mean_products, size),
-        (mean_terms.T * counts) @ mean_terms,
+    return _AgeTerm(
+        value=point @ term_sums - counts @ np.log(faced[:, 0]),
+        gradient=term_sums - counts @ mean_terms,
+        second_moments=symmetric(counts @ mean_products, size),
+        squared_means=(mean_terms.T * counts) @ mean_terms,
     )
 
 
-def _added_up(ages: Sequence[tuple]) -> Likelihood:
+def _added_up(ages: Iterable[_AgeTerm]) -> Likelihood:
     value, gradient, second_moments, squared_means = (sum(part) for part in zip(*ages, strict=True))
     information = second_moments - squared_means
     # A term that does not vary within any risk set leaves only cancellation error, which must not pass for variance.
@@ -177,7 +204,7 @@ def _added_up(ages: Sequence[tuple]) -> Likelihood:
 
 
 def tie_quadrature(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks and weights whose weighted sum of an Efron term equals its sum over all ranks ``0 … count - 1``.
+    """Ranks and weights whose weighted sum of an Efron term equals its sum over all ranks from 0 to ``count - 1``.
 
     An age can have millions of tied events. The terms are smooth except just past the last rank, so the ranks are cut
     into blocks that double in length away from it, and a long block is summed by the Gauss rule for equally spaced

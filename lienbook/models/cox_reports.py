@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lienbook.functions.finance import ratio
-from lienbook.models.cox import CoxModel
+from lienbook.models.cox import CoxModel, likelihood_by_age
+from lienbook.models.newton import Likelihood
 from lienbook.models.tails import chi_square_p_value, normal_p_value
 from lienbook.operators.skew import KeyedRows, SumBefore
 from lienbook.session import small_table
@@ -57,6 +58,32 @@ def model_tests(spark: SparkSession, model: CoxModel) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def proportionality_tests(frame: DataFrame, model: CoxModel, event: str = "defaulted") -> DataFrame:
+    """Test the model's premise that each term has the same effect at every loan age (Grambsch and Therneau 1994).
+
+    These are score tests for adding the term times age, for each term and for ``all`` together, so nothing is refitted.
+    ``drift`` estimates how much the coefficient changes per month of age.
+    """
+    size = len(model.terms)
+    rows = [*[(term, None, None, 1, None) for term in model.terms], ("all", None, None, size, None)]
+    ages = likelihood_by_age(frame, model, event) if model.fitted else {}
+    if ages:
+        scales = {age: np.array([1.0, age - np.mean(list(ages))]) for age in ages}
+        gradient = sum(np.kron(scales[age], part.gradient) for age, part in ages.items())
+        information = sum(np.kron(np.outer(scales[age], scales[age]), part.information) for age, part in ages.items())
+        if (covariance := Likelihood(0.0, gradient, information).covariance()) is not None:
+            rows = _score_tests(model.terms, gradient[size:], covariance[size:, size:])
+    schema = "term string, drift double, statistic double, degrees_of_freedom int, p_value double"
+    return small_table(frame.sparkSession, rows, schema)
+
+
+def _score_tests(terms: Sequence[str], scores: np.ndarray, covariance: np.ndarray) -> list[tuple]:
+    drifts = scores / np.diag(np.linalg.inv(covariance))
+    tests = [(term, drift, drift * score, 1) for term, drift, score in zip(terms, drifts, scores, strict=True)]
+    tests.append(("all", None, scores @ covariance @ scores, len(terms)))
+    return [(*test, chi_square_p_value(*test[2:])) for test in tests]
+
+
 def linear_score(coefficients: Mapping[str, float], centres: Mapping[str, float]) -> Column:
     """The sum of coefficient times term, each term first reduced by its centre if it has one."""
     products = [

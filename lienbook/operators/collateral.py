@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from lienbook.agencies import FANNIE, LOAN_KEY
 from lienbook.functions.finance import current_ltv, denoise, ratio, total
-from lienbook.operators.history import REPORT_ORDER, termination_rows
+from lienbook.operators.history import LIQUIDATION_CODES, REPORT_ORDER, termination_rows
 from lienbook.operators.house_prices import with_current_hpi
 from lienbook.operators.skew import KeyedRows
 
-# Zero-balance codes of a liquidation: auction, short sale, sale after repossession, note sale.
-LIQUIDATION_CODES = (2, 3, 9, 15)
-
 # What each agency reports as spent on a liquidation and as recovered from it. Freddie gives its costs as one
 # negative total, `expenses`.
 FANNIE_COSTS = (

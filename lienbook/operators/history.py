@@ -18,8 +18,10 @@ Months = tuple[datetime.date, datetime.date]
 
 REPORT_ORDER = ["date", "record_id"]
 
-# The zero-balance code of a loan that was paid off, early or at maturity.
+# Zero-balance codes: paid off, early or at maturity; and liquidated by auction, short sale, sale after repossession
+# or note sale.
 PREPAID_CODE = 1
+LIQUIDATION_CODES = (2, 3, 9, 15)
 
 MONTHLY_FIELDS = [
     "current_upb",

@@ -1,4 +1,4 @@
-"""How defaults build up as loans age."""
+"""How defaults build up as loans age, and how they end."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from lienbook.agencies import LOAN_KEY
 from lienbook.functions.finance import bucket, ratio, total
 from lienbook.functions.months import month_number
 from lienbook.operators.defaults import DEFAULTED, DEFAULTS_THIS_MONTH, at_risk_months
+from lienbook.operators.history import LIQUIDATION_CODES, PREPAID_CODE
 
 
 def cumulative_default_curves(loans: DataFrame) -> DataFrame:
@@ -53,3 +54,29 @@ def default_survival_curves(panel: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("fico_bucket").orderBy("loan_age")
     return ages.withColumn("survival", F.product(F.expr("1 - defaults / at_risk")).over(so_far))
+
+
+def default_resolutions(loans: DataFrame) -> DataFrame:
+    """What became of each vintage's defaulted loans, and how many months after the default.
+
+    A default is only a serious delinquency, so this tells how much of a default rate ended in the loss of a home.
+    """
+    code = F.col("final_zero_balance_code")
+    resolution = (
+        F.when(code == PREPAID_CODE, "paid_off")
+        .when(code.isin(*LIQUIDATION_CODES), "liquidated")
+        .when(F.isnotnull(code), "other")
+        .otherwise("unresolved")
+    )
+    months_taken = month_number("final_zero_balance_date") - month_number("first_serious_dq_date")
+    resolved = (
+        loans.where(DEFAULTED)
+        .groupBy("vintage", resolution.alias("resolution"))
+        .agg(
+            F.count("*").alias("loans"),
+            total("original_upb").alias("original_balance"),
+            F.avg(months_taken).alias("mean_months_to_end"),
+        )
+    )
+    defaulted_balance = F.sum("original_balance").over(Window.partitionBy("vintage"))
+    return resolved.withColumn("balance_share", ratio("original_balance", defaulted_balance))

@@ -117,11 +117,11 @@ class LoadRun:
             partial(self._check_not_stored_elsewhere, rows, chosen),
         )
         owners = loans.selectExpr("id AS loan_id", *_LOAN_IN_BATCH, "original_upb")
-        endings = termination_rows(history, _LOAN_IN_BATCH)
+        endings = hot_loans.split(termination_rows(history, _LOAN_IN_BATCH))
         tables = {
             "loans": lambda: with_lender_ids(loans, self._extended_dictionary(lenders)),
             "monthly_observations": lambda: monthly_observations(history, owners, hot_loans),
-            "zero_balance_monthly_observations": lambda: endings.join(owners.hint("merge"), _LOAN_IN_BATCH),
+            "zero_balance_monthly_observations": lambda: endings.join(owners).frame(),
         }
         if mapping is not None:
             batch_of_mapping = {"agency_id": F.lit(FANNIE.id), "batch": F.lit(HARP_BATCH)}
@@ -153,7 +153,7 @@ class LoadRun:
         return self.warehouse.lookup("servicers")
 
     def _check_not_stored_elsewhere(self, rows: DataFrame, replaced: Column) -> None:
-        clashes = self.warehouse.table("loans").where(~replaced).join(rows, "id", "left_semi")
+        clashes = self.warehouse.table("loans").where(~replaced).join(rows.select("id").distinct(), "id")
         if clash := clashes.select("loan_sequence_number", "batch").head():
             raise KeyViolation(f"loan {clash.loan_sequence_number} is already stored with batch {clash.batch}")
 

@@ -86,6 +86,11 @@ def cumulative_default_curves(spark: SparkSession, folder: str) -> DataFrame:
     return seasoning.cumulative_default_curves(open_book(spark, folder).loans(CHARTED_VINTAGES))
 
 
+def default_resolutions(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each vintage's defaulted balance was later paid off, liquidated or is still unresolved."""
+    return seasoning.default_resolutions(open_book(spark, folder).loans())
+
+
 def default_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of staying free of default by loan age and credit score, allowing for loans that leave early."""
     book = open_book(spark, folder)

@@ -80,6 +80,12 @@ def cox_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cox_reports.model_tests(spark, fit_cox(_stored_frame(spark, folder), TERMS))
 
 
+def cox_proportionality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each term's effect on default stays the same as loans age, as the model assumes."""
+    frame = _stored_frame(spark, folder)
+    return cox_reports.proportionality_tests(frame, fit_cox(frame, TERMS))
+
+
 def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """How often the model ranks a defaulting month above a surviving month of the same age."""
     return cox_reports.concordance(_scored_frame(spark, folder))

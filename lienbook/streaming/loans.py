@@ -1,4 +1,4 @@
-"""Per-loan tables kept by streaming aggregation. Each micro-batch writes only the loans it has rows for."""
+"""Tables that rest on what is known of each loan so far. Each micro-batch writes only the loans it has rows for."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from lienbook.agencies import LOAN_KEY
 from lienbook.functions.finance import ratio, total
 from lienbook.operators.history import REPORT_ORDER, first_events
 from lienbook.sources.layouts import MONEY
+from lienbook.storage.incremental import IncrementalTable
 from lienbook.storage.scratch import checkpoint, spill
 from lienbook.streaming.job import TableJob
 
@@ -53,10 +54,10 @@ class CurrentLoanStatus(TableJob):
 class VintageDefaults(TableJob):
     """The cumulative default rate of each vintage of a fixed set of ``loans``, which has one row per loan.
 
-    The state is the set of loans that have defaulted, so each meets the loan table once, on its first default.
+    The loans that have defaulted are kept in a table of their own. Streaming de-duplication could remember them too,
+    but it does not combine rows before its shuffle, and would send all rows of a hot loan to one task.
     """
 
-    output_mode = "complete"
     key = ["vintage"]
     fields = {
         "vintage": "int",
@@ -71,21 +72,22 @@ class VintageDefaults(TableJob):
         super().__init__(spark, folder)
         self._loans = spill(loans.select(*LOAN_KEY, "vintage", "original_upb"), "loans")
         self._originated = checkpoint(_per_vintage(self._loans, "loan_count", "original_balance"))
+        self._defaulted = IncrementalTable(spark, f"{folder}/defaulted", dict(self._loans.dtypes))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        defaulted = stream.where("marks_default").select(*LOAN_KEY).dropDuplicates().join(self._loans, LOAN_KEY)
-        return _per_vintage(defaulted, "defaulted_loans", "defaulted_balance")
+        return stream.where("marks_default").select(*LOAN_KEY)
 
     def store(self, rows: DataFrame, increment: int) -> None:
-        # A join may skip partitions of the micro-batch, and state is only committed for those that are read.
-        self.table.upsert(self._rates(checkpoint(rows)), increment)
+        if increment not in self._defaulted.increments():
+            first_defaults = rows.distinct().join(self._defaulted.read(), LOAN_KEY, "left_anti")
+            self._defaulted.append(first_defaults.join(self._loans, LOAN_KEY), increment)
+        self.table.upsert(self._rates(), increment)
 
     def read(self) -> DataFrame:
-        if self.table.increments():
-            return self.table.read()
-        return self._rates(_per_vintage(self._loans.where("false"), "defaulted_loans", "defaulted_balance"))
+        return self.table.read() if self.table.increments() else self._rates()
 
-    def _rates(self, defaulted: DataFrame) -> DataFrame:
+    def _rates(self) -> DataFrame:
+        defaulted = _per_vintage(self._defaulted.read(), "defaulted_loans", "defaulted_balance")
         vintages = self._originated.join(defaulted, "vintage", "left").fillna(0)
         return vintages.withColumn("default_rate", ratio("defaulted_balance", "original_balance"))
 
