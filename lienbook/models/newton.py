@@ -13,6 +13,9 @@ MAX_PASSES = 25
 
 # A fit has converged when the next step would gain less than this share of the log-likelihood.
 _TOLERANCE = 1e-16
+# A coefficient on its way to infinity also gains less and less, but its steps stay long. So the squared step must
+# also be below this, measured in the standard errors that applied at the start.
+_STANDSTILL = 1e-3
 # Sums differ in their last digits from pass to pass, so a fall smaller than this share is not an overshoot.
 _NOISE = 1e-10
 # The smallest eigenvalue that a scaled information matrix may have and still count as invertible.
@@ -65,7 +68,8 @@ class Ascent:
             return
         step = covariance @ found.gradient
         self.point = self.point + step
-        if step @ found.gradient <= _TOLERANCE * max(1.0, abs(found.value)):
+        gains_nothing = step @ found.gradient <= _TOLERANCE * max(1.0, abs(found.value))
+        if gains_nothing and step @ self.at_zero.information @ step <= _STANDSTILL:
             self.status = CONVERGED
 
 

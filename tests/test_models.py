@@ -73,6 +73,14 @@ def test_newton_halves_a_step_that_overshoots():
     assert (ascent.status, *ascent.point) == (newton.CONVERGED, approx(3))
 
 
+def test_a_runaway_coefficient_is_noticed_even_in_a_huge_book():
+    def evaluate(points):
+        gain = math.exp(-points["only"][0])
+        return {"only": newton.Likelihood(-1e11 - gain, np.array([gain]), np.array([[gain]]))}
+
+    assert newton.maximize(evaluate, ["only"], 1)["only"].status == newton.NOT_CONVERGED
+
+
 @pytest.mark.parametrize("count", [1, 32, 33, 97, 1_000_003])
 @pytest.mark.parametrize("event_share", [0.001, 0.5, 1.0])
 def test_the_quadrature_equals_the_full_sum_over_ties(count, event_share):
