@@ -1,12 +1,17 @@
 """Reading downloads. The lines here are made up, and the broken ones are corrupted on purpose."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 from lienbook.agencies import FANNIE, FREDDIE
+from lienbook.queries import plain_sql
 from lienbook.session import configured, small_table
 from lienbook.sources import delivery, layouts
-from tests.support import as_line, rows_of, write_download
+from lienbook.sources.staged import read_staged
+from tests.support import as_line, assert_same, rows_of, run_duckdb, write_download, write_staged
 
 MONTHLY_FILE = "fannie/2015Q1/Performance_2015Q1.txt"
 
@@ -48,6 +53,20 @@ def test_each_bad_line_gets_its_first_reason_and_leftmost_field(spark):
     assert {row.line_text: (row.reason, row.field_name) for row in delivery.bad_lines(lines).collect()} == verdicts
 
 
+def test_randomly_damaged_lines_are_judged_as_plain_sql_judges_them(spark, sample_book, tmp_path):
+    dice = random.Random(5)
+    lines = pq.read_table(f"{sample_book}/delivery_lines.parquet").to_pylist()
+    for line in lines:
+        text, place = line["line_text"], dice.randint(0, len(line["line_text"]))
+        damage = dice.choice(["", " ", "-", ".", "/", "|", ",", "0", "3", "9", "9999999", "e", "é"])
+        line["line_text"] = text[:place] + damage + text[place + dice.choice([0, 1, 1, 12]) :]
+    folder = write_staged(tmp_path, delivery_lines=lines)
+
+    expected = run_duckdb(folder, plain_sql.statement("quarantine_bad_lines"))
+    assert set(expected["reason"].to_pylist()) == {"field_count", "bad_value", "missing_key"}
+    assert_same(delivery.bad_lines(read_staged(spark, folder, "delivery_lines")), expected)
+
+
 def test_text_is_kept_exactly_and_refused_lines_are_counted(spark, tmp_path, caplog):
     name = ' "É\\N", Inc '
     lines = [report(servicer_name=name, current_upb=" 10.005", servicing_activity_indicator="N") + "\r", "short"]
