@@ -92,6 +92,11 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return analysis.query_warehouse(spark, options.warehouse, options.statement)
 
 
+def _queries(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the ready-made queries and what each returns."""
+    return small_table(spark, [(name, query.__doc__) for name, query in QUERIES.items()], "name string, returns string")
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a warehouse or staged tables."""
     return QUERIES[options.name](spark, options.book)
@@ -139,7 +144,7 @@ _ARGUMENTS = {
     "book": {"help": "a warehouse or a folder of staged tables"},
     "--output": {"metavar": "FOLDER", "help": "write the whole result to a new Parquet folder instead of showing it"},
     "statement": {"help": "Spark SQL"},
-    "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(QUERIES), "metavar": "name", "help": "a name that the queries command lists"},
     "table": {"choices": [*_HISTORY_JOBS, *_LOAN_JOBS]},
 }
 
@@ -156,6 +161,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "report": (_report, ["warehouse", "report"]),
     "study": (_study, ["book", "report"]),
     "sql": (_sql, ["warehouse", "statement"]),
+    "queries": (_queries, []),
     "query": (_query, ["name", "book"]),
     "ingest": (_ingest, ["download", "target", "--every"]),
     "stream": (_stream, ["table", "landing", "target", "--agency", "--book", "--every"]),

@@ -128,6 +128,12 @@ def test_a_report_is_complete_and_a_rerun_replaces_all_of_it(run, warehouse, tmp
     assert (report / "maps/states.json").read_text() == "[]"
 
 
+def test_every_query_is_listed_with_a_description(run):
+    listed = dict(rows_of(run("queries")))
+    assert listed.keys() == QUERIES.keys()
+    assert all(listed.values())
+
+
 def test_a_query_is_shown_by_name(spark, rough_book, capsys):
     main(["query", "msa_names", rough_book])
     assert "Port Area" in capsys.readouterr().out
