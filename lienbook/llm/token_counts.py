@@ -6,12 +6,14 @@ shorter prefix before it, and ``count[i] = count[i - len(token)] + 1``. One pass
 what the tokenizer would count for each prefix, and questions about truncation become lookups in that table.
 """
 
+import gc
 import json
+import math
+import struct
 import unicodedata
-from array import array
 from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ PIECE_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{
 _MEMO_ENTRIES = 300_000
 _MEMO_WORD_CHARS = 40
 
+_STEP = struct.Struct("i")
+
 _LETTER, _DIGIT, _SYMBOL, _SPACE, _ENDED = "letter", "digit", "symbol", "space", "ended"
 _CONTRACTION_STARTS = frozenset(text[:length] for text in CONTRACTIONS for length in range(1, len(text)))
 
@@ -67,6 +71,9 @@ def count_tokens(
             if keep_table:
                 columns["prefix_tokens"] = pa.array(tables, pa.list_(pa.int32()))
             yield pa.record_batch(columns)
+        # The memos refer back to the counter, so only a collection frees them before this worker's next task.
+        del counter
+        gc.collect()
 
     fields = [docs.schema["doc_id"], *[StructField(name, LongType()) for name in ("n_bytes", "n_tokens", *budgets)]]
     if keep_table:
@@ -117,104 +124,126 @@ class _Memo(dict):
         return value
 
 
-class _Prefix:
-    """A cell of the table for one piece: a prefix, the last token of its encoding and the number of tokens.
-
-    ``token`` and ``count`` hold while the piece goes on. If it ends here, the last byte carries the word-end mark and
-    the encoding has ``final_count`` tokens.
-    """
-
-    __slots__ = ("count", "final_count", "shorter", "symbol", "token")
-
-    def __init__(self, shorter: "_Prefix | None", symbol: str, token: str, count: int, final_count: int):
-        self.shorter, self.symbol, self.token, self.count, self.final_count = shorter, symbol, token, count, final_count
-
-
-class _Reading(NamedTuple):
-    """The state after some normalised text: tokens in finished pieces, and the open piece with its kind."""
-
-    finished: int
-    piece: _Prefix
-    kind: str
+# A cell of the table for one piece: the cell of the prefix one byte shorter, that byte's symbol, the last token of the
+# prefix's encoding and the number of its tokens. Cells are tuples because a task makes millions of them.
+_Cell = tuple["_Cell | None", str, str, int]
+_NO_BYTES: _Cell = (None, "", "", 0)
+
+# The state after some text: its count, the count of its finished pieces, and the open piece with its kind.
+_Reading = tuple[int, int, _Cell, str]
+
+
+class _Encoding:
+    """The recurrence over the bytes of one piece."""
+
+    def __init__(self, model: dict):
+        merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+        self._word_end = model["end_of_word_suffix"]
+        self._ranks = {merge: rank for rank, merge in enumerate(merges)}
+        # The rank and the two halves of the merge that makes each token. Single bytes come before all merges.
+        self._origins = dict.fromkeys(model["vocab"].keys() - map("".join, merges), (-1, "", ""))
+        for rank, (left, right) in enumerate(merges):
+            if left in self._origins and right in self._origins and self._stay_apart((left, right), rank):
+                self._origins[left + right] = rank, left, right
+        self._neighbours = _Memo(self._stay_apart)
+
+    def extend(self, cell: _Cell, symbols: str) -> tuple[_Cell, int]:
+        """The cell after some more bytes, and the number of tokens if the piece ends there."""
+        for symbol in symbols:
+            cell = cell, symbol, *self._last_token(cell, symbol)
+        return cell, self._last_token(cell[0], cell[1] + self._word_end)[1]
+
+    def _last_token(self, before: _Cell, suffix: str) -> tuple[str, int]:
+        """Grow a suffix leftwards until it is a token that may follow the last token of what is left before it."""
+        while True:
+            before, symbol, token, count = before
+            if suffix in self._origins and (not token or self._neighbours[token, suffix]):
+                return suffix, count + 1
+            suffix = symbol + suffix
+
+    def _stay_apart(self, pair: tuple[str, str], until: float = math.inf) -> bool:
+        """Whether no merge ranked before ``until`` joins two tokens, or their facing parts while they are being made.
+
+        The merges that made them are undone from the latest. Of two merges of one rank, the left is made first.
+        """
+        left, right = pair
+        while self._ranks.get((left, right), until) >= until:
+            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
+            if left_rank > right_rank:
+                left, until = left_end, left_rank
+            elif right_rank >= 0:
+                right, until = right_start, right_rank + 1
+            else:
+                return True
+        return False
 
 
 class PrefixCounter:
-    """Fills in the table of counts for texts, reusing the cells of words and prefixes that it has seen."""
+    """Fills in the table of counts for texts, reusing the cells of the words and beginnings of words it has seen."""
 
     def __init__(self, spec: dict):
-        model = spec["model"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._vocabulary, self._word_end = model["vocab"], model["end_of_word_suffix"]
-        self._ranks = {tuple(merge): rank for rank, merge in enumerate(merges)}
-        self._specials = [token["content"] for token in spec["added_tokens"]]
+        self._encoding = _Encoding(spec["model"])
+        self._specials = tuple(token["content"] for token in spec["added_tokens"])
         # The tokenizer's own Unicode tables decide how characters are normalised and classed.
-        rules = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
+        bare_model = spec["model"] | {"vocab": {}, "merges": []}
+        rules = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": bare_model}))
         self._split = rules.pre_tokenizer.pre_tokenize_str
         self._normalized = _Memo(rules.normalizer.normalize_str)
         self._characters = _Memo(self._classify)
-        self._neighbours = _Memo(self._are_neighbours)
-        self._longer = _Memo(self._extend)
-        self._word_steps = _Memo(self._steps)
-        self._empty = _Prefix(None, "", "", 0, 0)
+        self._words = _Memo(self._read_word)
 
     def table(self, text: str) -> np.ndarray:
         """At index ``i``, the number of tokens in ``text[:i]``."""
-        words = text.replace("\n", " ").split(" ")
-        steps = np.frombuffer(b"".join(map(self._word_steps.__getitem__, words)), np.int32)
-        return np.cumsum(steps, dtype=np.int32)
-
-    def _steps(self, word: str) -> bytes:
-        """How the count changes with the space before a word and with each of its characters."""
-        counts, start = [0], 0
-        while found := [(at, special) for special in self._specials if (at := word.find(special, start)) >= 0]:
-            at, special = min(found)
-            # Until its last character is read, a special token is ordinary text.
-            counts += self._count_ordinary(word[start : at + len(special) - 1], counts[-1])
-            counts.append(counts[at] + 1)
-            start = at + len(special)
-        counts += self._count_ordinary(word[start:], counts[-1])
-        return array("i", map(int.__sub__, counts, [0, *counts])).tobytes()
-
-    def _count_ordinary(self, text: str, before: int) -> list[int]:
-        """The count after each character of a text without special tokens."""
-        normalized = self._normalized
-        reading = settled = _Reading(before, self._empty, _ENDED)
+        words = self._words
+        steps = b"".join([words[word][0] for word in text.replace("\n", " ").split(" ")])
+        return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int32)
+
+    def _read_word(self, word: str) -> tuple[bytes, _Reading]:
+        """How the count changes with the space before a word and with each of its characters, and the state after."""
         # Below U+0130 no character combines with the one before it, and each normalises to one character.
-        if max(text, default="") < "İ":
-            return self._read(reading, "".join(map(normalized.__getitem__, text)))[1]
-        counts, cluster = [], ""
-        for character in text:
-            combines = unicodedata.combining(unicodedata.normalize("NFD", character)[0])
-            if combines or normalized[cluster + character] != normalized[cluster] + normalized[character]:
+        if 0 < len(word) <= _MEMO_WORD_CHARS and word[-1] < "İ" and not word.endswith(self._specials):
+            steps, before = self._words[word[:-1]]
+            after = self._step(before, self._normalized[word[-1]])
+            return steps + _STEP.pack(after[0] - before[0]), after
+
+        normalized, counts, cluster = self._normalized, [0], ""
+        reading = settled = 0, 0, _NO_BYTES, _ENDED
+        for end, character in enumerate(word, start=1):
+            if word.endswith(self._specials, 0, end):
+                # Until its last character is read, a special token is ordinary text.
+                count = counts[end - max(len(one) for one in self._specials if word.endswith(one, 0, end))] + 1
+                settled, cluster = (count, count, _NO_BYTES, _ENDED), ""
+            elif self._combines(cluster, character):
                 cluster += character
             else:
                 settled, cluster = reading, character
-            reading, _ = self._read(settled, normalized[cluster])
-            counts.append(reading.finished + reading.piece.final_count)
-        return counts
-
-    def _read(self, reading: _Reading, text: str) -> tuple[_Reading, list[int]]:
-        """Follow ``PIECE_PATTERN`` through normalised text. The start of a contraction is a kind of its own."""
-        (finished, piece, kind), counts = reading, []
-        characters, longer, empty = self._characters, self._longer, self._empty
-        for character in text:
-            new_kind = characters[character][0]
-            if kind in _CONTRACTION_STARTS:
-                begun, kind = kind + character, characters[kind[-1]][0]
-                if begun in CONTRACTIONS:
-                    if kind == _LETTER:
-                        apostrophe = longer[empty, begun[0]]
-                        finished, piece = finished - apostrophe.final_count, longer[apostrophe, begun[1]]
-                    kind = new_kind = _ENDED
-                elif begun in _CONTRACTION_STARTS:
-                    new_kind = begun
-            if new_kind != kind or kind == _DIGIT:
-                finished, piece = finished + piece.final_count, empty
-                kind = character if character in _CONTRACTION_STARTS else new_kind
-            if kind != _SPACE:
-                piece = longer[piece, character]
-            counts.append(finished + piece.final_count)
-        return _Reading(finished, piece, kind), counts
+            reading = reduce(self._step, normalized[cluster], settled)
+            counts.append(reading[0])
+        return np.diff(counts, prepend=0).astype(np.int32).tobytes(), reading
+
+    def _combines(self, cluster: str, character: str) -> bool:
+        """Whether a character has to be normalised together with those before it."""
+        if unicodedata.combining(unicodedata.normalize("NFD", character)[0]):
+            return True
+        return self._normalized[cluster + character] != self._normalized[cluster] + self._normalized[character]
+
+    def _step(self, reading: _Reading, character: str) -> _Reading:
+        """Follow ``PIECE_PATTERN`` over one normalised character. The start of a contraction is a kind of its own."""
+        count, finished, piece, kind = reading
+        new_kind, symbols = self._characters[character]
+        if new_kind == _SPACE:
+            return count, count, _NO_BYTES, _ENDED
+        if kind in _CONTRACTION_STARTS:
+            begun, kind = kind + character, self._characters[kind[-1]][0]
+            if begun in CONTRACTIONS:
+                # After two characters the apostrophe has been counted as a piece, which it turns out not to be.
+                count = finished - (kind == _LETTER) + self._encoding.extend(_NO_BYTES, begun)[1]
+                return count, count, _NO_BYTES, _ENDED
+            new_kind = begun if begun in _CONTRACTION_STARTS else new_kind
+        if new_kind != kind or kind == _DIGIT:
+            finished, piece, kind = count, _NO_BYTES, character if character in _CONTRACTION_STARTS else new_kind
+        piece, tokens = self._encoding.extend(piece, symbols)
+        return finished + tokens, finished, piece, kind
 
     def _classify(self, character: str) -> tuple[str, str]:
         """A character's kind, and the symbols that stand for its bytes in the vocabulary."""
@@ -224,30 +253,3 @@ class PrefixCounter:
         if len(self._split("a" + character)) == 1:
             return _LETTER, pieces[0][0]
         return _SYMBOL if len(self._split("!" + character)) == 1 else _DIGIT, pieces[0][0]
-
-    def _extend(self, step: tuple[_Prefix, str]) -> _Prefix:
-        prefix, character = step
-        for symbol in self._characters[character][1]:
-            final_count = self._last_token(prefix, symbol + self._word_end)[1]
-            prefix = _Prefix(prefix, symbol, *self._last_token(prefix, symbol), final_count)
-        return prefix
-
-    def _last_token(self, before: _Prefix, suffix: str) -> tuple[str, int]:
-        """The recurrence: grow a suffix leftwards until it is a token that may follow what is left before it."""
-        while suffix not in self._vocabulary or not self._neighbours[before.token, suffix]:
-            before, suffix = before.shorter, before.symbol + suffix
-        return suffix, before.count + 1
-
-    def _are_neighbours(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the symbols of two tokens gives those tokens. The first is empty at the start of a piece."""
-        left, right = pair
-        parts = list(left + right.removesuffix(self._word_end))
-        if right.endswith(self._word_end):
-            parts[-1] += self._word_end
-        unmerged = len(self._ranks)
-        while ranks := [self._ranks.get(merge, unmerged) for merge in zip(parts, parts[1:])]:
-            if (best := min(ranks)) == unmerged:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
