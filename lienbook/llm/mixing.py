@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lienbook.llm.columns import sums_before, whole_row, word_count
-from lienbook.operators.skew import broadcast_if_small
-from lienbook.storage.scratch import spill
+from lienbook.operators.skew import KeyedRows, SumBefore, broadcast_if_small, number_rows
+from lienbook.storage.scratch import checkpoint, spill
 
 PLACEMENT_COLUMNS = ("size", "epoch", "progress", "position")
 
@@ -30,9 +30,10 @@ def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
 
 def cycling_schedules(sized: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal the given schedules out in turn to the sources, taken by code point with null last."""
-    ranked = sums_before(sized.select("source").distinct(), [F.col("source").asc_nulls_last()], rank=F.lit(1))
+    sources = sized.select(F.isnull("source").alias("unnamed"), "source").distinct()
+    ranked = number_rows(sources, sources.columns, "rank")
     choices = F.array(*[F.array(*[F.lit(float(weight)) for weight in schedule]) for schedule in schedules])
-    return ranked.select("source", choices[(F.col("rank") % len(schedules)).cast("int")].alias("weights"))
+    return ranked.select("source", choices[((F.col("rank") - 1) % len(schedules)).cast("int")].alias("weights"))
 
 
 def plan_sources(
@@ -58,18 +59,19 @@ def plan_sources(
         .withColumn("integrals", _integrals(F.col("weights")))
         .withColumns({"weight": F.element_at("integrals", -1), "cap": F.col("source_size") * float(max_epochs)})
     )
-    sources = spill(sources, "sources")
+    sources = checkpoint(sources)
+    one_list = KeyedRows.split(sources.withColumn("fills_at", F.try_divide("cap", "weight")), [])
 
     # Sources fill up in the order of cap per weight. If those before one are full, the rest share what is left at
     # one rate per unit of weight; the true rate is the greatest of these.
     corpus, weight = sources.agg(F.zeroifnull(F.sum("source_size")), F.sum("weight")).first()
-    filling = sums_before(
-        sources.where("weight > 0"), [F.expr("cap / weight"), "source"], full=F.col("cap"), spent=F.col("weight")
-    )
+    before = {"full": SumBefore(F.when(F.col("weight") > 0, F.col("cap"))), "spent": SumBefore(F.col("weight"))}
+    filling = one_list.look_back(["fills_at", "source"], **before).frame().where("weight > 0")
     left = float(corpus if budget is None else budget) - F.col("full")
     [rate] = filling.agg(F.max(left / F.greatest(F.lit(weight) - F.col("spent"), F.col("weight")))).first()
-    target = F.least("cap", F.col("weight") * (rate or 0.0))
-    return sources.select("source", "source_size", target.alias("target"), "weights", "integrals")
+    target = F.least("cap", F.col("weight") * (rate or 0.0)).alias("target")
+    plan = one_list.look_back(["source"], source_start=SumBefore(F.col("source_size"))).frame()
+    return checkpoint(plan.select("source", "source_size", target, "weights", "integrals", "source_start"))
 
 
 def place(sized: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame:
@@ -81,9 +83,7 @@ def place(sized: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame:
     document, and those of size 0 are never taken.
     """
     shuffled = [F.col("source"), F.xxhash64("row_key", F.lit(seed)), F.col("doc_id"), F.col("tag")]
-    lined_up = sums_before(sized.where("size > 0"), shuffled, before=F.col("size"))
-    sources = spill(sums_before(plan, ["source"], source_start=F.col("source_size")), "source-plan")
-    rows = _with_source(lined_up, sources)
+    rows = _with_source(sums_before(sized.where("size > 0"), shuffled, before=F.col("size")), plan)
 
     middle = F.col("before") - F.col("source_start") + F.col("size") / 2
     epochs = F.ceil((F.col("target") - middle) / F.col("source_size")).cast("int")

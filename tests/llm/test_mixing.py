@@ -37,7 +37,8 @@ def test_targets_are_capped_reshared_and_met(spark):
 
     docs = documents(spark, rows)
     sized, plan, placed = queries.curriculum(docs)
-    result, targets, taken = mixing.taken_per_document(sized, plan, placed).collect(), targets_by_resharing(sizes), Counter()
+    result = mixing.taken_per_document(sized, plan, placed).collect()
+    targets, taken = targets_by_resharing(sizes), Counter()
     assert len(result) == len(rows)
     for row in result:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
@@ -57,7 +58,8 @@ def test_each_stretch_of_training_follows_the_schedules(spark):
     rows = [(doc_id, "one two", ("rising", "level", "middle", "unlisted")[doc_id % 4]) for doc_id in range(4000)]
     schedules = [("rising", [0.0, 2.0]), ("level", [1.0]), ("middle", [0.0, 0.0, 4.0, None, -1.0]), ("absent", [9.0])]
     sized = mixing.measure(documents(spark, rows))
-    plan = mixing.plan_sources(sized, small_table(spark, schedules, "source string, weights array<double>"), budget=4800)
+    schedules = small_table(spark, schedules, "source string, weights array<double>")
+    plan = mixing.plan_sources(sized, schedules, budget=4800)
     by_quarter = defaultdict(lambda: [0, 0, 0, 0])
     for row in mixing.place(sized, plan).collect():
         by_quarter[row.source][int(row.progress * 4)] += row.size
