@@ -97,11 +97,11 @@ def read_marked_turns(text: str) -> list[tuple[str, str]]:
 
 def _assign_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Add each row's ``part``, and the ``total`` of turns for the conversations that have several parts."""
-    totals = rows.groupBy("conv_id").agg(F.count("*").alias("total"))
-    totals = spill(totals.where(F.col("total") > turns_per_part), "long-conversations")
+    totals = rows.groupBy("conv_id").agg(F.count("*").alias("total")).where(F.col("total") > turns_per_part)
     in_one_part = {"part": F.lit(0).cast("long"), "total": F.lit(None).cast("long")}
-    if totals.isEmpty():
+    if not totals.count():
         return rows.withColumns(in_one_part)
+    totals = spill(totals, "long-conversations")
     long, short = split_by_id(rows, totals.select("conv_id"))
     starts = sums_before(totals, ["conv_id"], start=F.col("total")).withColumnRenamed("conv_id", "long_id")
     numbered = sums_before(long, rows.columns, place=F.lit(1)).join(

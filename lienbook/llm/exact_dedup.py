@@ -46,11 +46,11 @@ def find_exact_duplicates(
         "doc_id", content_hash(content).alias("digest"), content.alias("content"), details.alias("details")
     )
     texts_per_hash = suspects.select("digest", "content").distinct().groupBy("digest").count()
-    collided = spill(texts_per_hash.where("count > 1").select("digest"), "hash-collisions")
+    collided = texts_per_hash.where("count > 1").select("digest")
 
     marked = hashed.join(broadcast_if_small(groups), "digest", "left")
-    if not collided.isEmpty():
-        collided = broadcast_if_small(collided)
+    if collided.count():
+        collided = broadcast_if_small(spill(collided, "hash-collisions"))
         rows = suspects.join(collided, "digest", "left_semi").withColumn("tag", F.monotonically_increasing_id())
         rows = spill(rows, "collided-texts")
         by_bytes = rows.join(spill(_groups(rows, ["content"], keep), "text-groups"), "content").drop("content")

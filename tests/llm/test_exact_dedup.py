@@ -27,7 +27,8 @@ def test_groups_are_those_of_equal_bytes_even_if_hashes_collide(spark, keep, con
         expected.update((one, keep_id, len(ids), at == ids.index(keep_id), len(text)) for at, one in enumerate(ids))
         survivors[keep_id, text] += 1
 
-    docs, options = documents(spark, ROWS), {"normalize": columns.ascii_lower, "keep": keep, "content_hash": content_hash}
+    docs = documents(spark, ROWS)
+    options = {"normalize": columns.ascii_lower, "keep": keep, "content_hash": content_hash}
     assert Counter(rows_of(find_exact_duplicates(docs, describe={"chars": F.length}, **options))) == expected
     kept = drop_exact_duplicates(docs, **options)
     assert kept.columns == docs.columns
