@@ -96,10 +96,11 @@ def _join(texts: DataFrame, shingle_words: int, similarity: float, layout: JoinL
     classes = spill(classes.withColumn("homes", _prefix_anchors(threshold)), "classes")
     found = spill(_join_slices(classes, threshold, layout), "links")
 
+    components = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
     outcomes = (
         classes.select("class", "set_id", "copies")
         .join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-        .join(connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id"), "set_id", "left")
+        .join(components, "set_id", "left")
         .selectExpr("class", "coalesce(component, set_id) AS component", "zeroifnull(links) + copies - 1 AS links")
     )
     linked = members.select("doc_id", "class").join(broadcast_if_small(spill(outcomes, "class-outcomes")), "class")
@@ -217,14 +218,13 @@ def _candidate_sets(tokens: DataFrame, sizes: DataFrame, threshold: Fraction) ->
 
 def _prefix_anchors(threshold: Fraction) -> Column:
     """The anchors of the tokens that can be the first common one: from there on, enough of the set is left."""
-    needless = F.aggregate(
-        F.reverse("weights"),
-        F.struct(F.lit(0).cast("long").alias("left"), F.lit(0).alias("tokens")),
-        lambda tail, weight: F.struct(
-            (tail.left + weight).alias("left"),
-            (tail.tokens + (~_at_least(tail.left + weight, F.col("n_shingles"), threshold)).cast("int")).alias("tokens"),
-        ),
-    )
+
+    def step_back(tail: Column, weight: Column) -> Column:
+        left = tail.left + weight
+        is_too_late = ~_at_least(left, F.col("n_shingles"), threshold)
+        return F.struct(left.alias("left"), (tail.tokens + is_too_late.cast("int")).alias("tokens"))
+
+    needless = F.aggregate(F.reverse("weights"), F.expr("struct(0L AS left, 0 AS tokens)"), step_back)
     return F.array_distinct(F.slice("anchors", 1, F.size("anchors") - needless.tokens))
 
 

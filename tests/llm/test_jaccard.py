@@ -52,7 +52,9 @@ def tangled_corpus():
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize(("layout", "width", "percent"), [(JoinLayout(), 5, 75), (SPLINTERED, 5, 75), (SPLINTERED, 2, 90)])
+@pytest.mark.parametrize(
+    ("layout", "width", "percent"), [(JoinLayout(), 5, 75), (SPLINTERED, 5, 75), (SPLINTERED, 2, 90)]
+)
 def test_the_join_equals_comparing_all_pairs(spark, layout, width, percent):
     rows = tangled_corpus()
     joined = jaccard_join(documents(spark, rows), shingle_words=width, threshold=percent / 100, layout=layout)
