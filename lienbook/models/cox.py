@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lienbook.models.newton import CONVERGED, Ascent, Likelihood, maximize, product_sums, symmetric
+from lienbook.models.newton import CONVERGED, MAX_STEPS, Ascent, Likelihood, maximize, product_sums, symmetric
 from lienbook.storage import files
 from lienbook.storage.scratch import cached
 
@@ -25,8 +25,14 @@ log = logging.getLogger(__name__)
 
 TOO_FEW_EVENTS = "too few events"
 
+# Sums are fetched per loan age, so a column with more ages than this is refused as not being one of months.
+MAX_AGES = 50_000
+
 _QUADRATURE_POINTS = 16
 
+# A risk set whose highest score is further than this from 0 is centred anew.
+_SAFE_SCORE = 20
+
 
 @dataclass(frozen=True)
 class CoxModel:
@@ -57,6 +63,7 @@ class CoxModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a JSON file."""
         files.write_text(spark, path, json.dumps(asdict(self), indent=2))
+        log.info("saved the hazard model as %s", path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CoxModel:
@@ -73,14 +80,19 @@ class _AgeTerm(NamedTuple):
     squared_means: np.ndarray
 
 
-def fit_cox(frame: DataFrame, terms: Sequence[str], event: str = "defaulted") -> CoxModel:
+def fit_cox(frame: DataFrame, terms: Sequence[str], event: str = "defaulted", max_steps: int = MAX_STEPS) -> CoxModel:
     """Fit one model to all rows. ``loan_age``, the terms and the 0/1 ``event`` column must not be null."""
-    models = fit_cox_by(frame, terms, F.lit(0), event)
+    models = fit_cox_by(frame, terms, F.lit(0), event, max_steps=max_steps)
     return models.get(0) or _reported(CoxModel(list(terms), [None] * len(terms), 0, 0, TOO_FEW_EVENTS, 0.0))
 
 
 def fit_cox_by(
-    frame: DataFrame, terms: Sequence[str], by: Column, event: str = "defaulted", min_events: int = 1
+    frame: DataFrame,
+    terms: Sequence[str],
+    by: Column,
+    event: str = "defaulted",
+    min_events: int = 1,
+    max_steps: int = MAX_STEPS,
 ) -> dict[Any, CoxModel]:
     """Fit a separate model for each of the few non-null values of ``by``. All fits share each pass over the rows."""
     with cached(_design(frame, terms, by, event)) as design:
@@ -90,19 +102,24 @@ def fit_cox_by(
                 F.expr("string(cohort) AS label"),
                 F.expr("count(*) AS row_count"),
                 F.expr("count_if(is_event) AS events"),
+                F.expr("approx_count_distinct(loan_age, 0.2) AS ages"),
                 F.expr(f"array({', '.join(f'avg(x{index})' for index in range(len(terms)))}) AS means"),
+                # A mean on a logarithmic scale, which no outlier can drag far from the other rows.
+                F.array(*[F.sinh(F.avg(F.signum(x) * F.asinh(F.abs(x)))) for x in design.columns[3:]]).alias("centre"),
             )
             .collect()
         )
-        means = {cohort.label: cohort.means for cohort in cohorts if cohort.events >= max(min_events, 1)}
-        ascents = maximize(lambda points: _partial_likelihoods(design, means, points), means, len(terms))
+        if any(cohort.ages > MAX_AGES for cohort in cohorts):
+            raise ValueError(f"loan_age has more than {MAX_AGES} different values; it must count months")
+        centres = {cohort.label: cohort.centre for cohort in cohorts if cohort.events >= max(min_events, 1)}
+        ascents = maximize(_RiskSets(design, centres).likelihoods, centres, len(terms), max_steps)
     return {cohort.cohort: _reported(_as_model(terms, cohort, ascents.get(cohort.label))) for cohort in cohorts}
 
 
 def likelihood_by_age(frame: DataFrame, model: CoxModel, event: str = "defaulted") -> dict[int, Likelihood]:
     """What each loan age with events adds to a fitted model's likelihood, in one pass over the rows."""
     design = _design(frame, model.terms, F.lit(0), event)
-    [ages] = _efron_terms(design, {"0": model.means}, {"0": np.array(model.coefficients)}).values()
+    [ages] = _RiskSets(design, {"0": model.means}).efron_terms({"0": np.array(model.coefficients)}).values()
     return {age: _added_up([term]) for age, term in ages.items()}
 
 
@@ -135,45 +152,77 @@ def _reported(model: CoxModel) -> CoxModel:
     return model
 
 
-def _partial_likelihoods(
-    design: DataFrame, means: Mapping[str, Sequence[float]], points: Mapping[str, np.ndarray]
-) -> dict[str, Likelihood]:
-    """Each cohort's log partial likelihood and its derivatives at that cohort's point."""
-    return {label: _added_up(ages.values()) for label, ages in _efron_terms(design, means, points).items()}
-
-
-def _efron_terms(
-    design: DataFrame, means: Mapping[str, Sequence[float]], points: Mapping[str, np.ndarray]
-) -> dict[str, dict[int, _AgeTerm]]:
-    """One pass over the rows, giving the term of each cohort and age that has events."""
-    size = len(next(iter(points.values())))
-    indexes = range(size)
-    # Looked up in a map instead of written into the expressions, the numbers stay out of the generated code, and so
-    # every pass runs the code that was compiled for the first.
-    parameters = json.dumps({label: [*means[label], *point] for label, point in points.items()})
-    own = F.try_element_at(F.from_json(F.lit(parameters), "map<string, array<double>>"), F.expr("string(cohort)"))
-    weighted = (
-        design.withColumn("own", own)
-        .where("own IS NOT NULL")
-        .selectExpr("cohort", "loan_age", "is_event", "own", *[f"x{i} - own[{i}] AS x{i}" for i in indexes])
-        .withColumn("w", F.expr(f"exp({' + '.join(f'x{i} * own[{size + i}]' for i in indexes)})"))
-    )
-    moments = ["sum(w)", *[f"sum(w * x{i})" for i in indexes], *product_sums("w", size)]
-    sums = weighted.groupBy("cohort", "loan_age", "is_event").agg(
-        F.expr("string(cohort) AS label"),
-        F.expr("count(*) AS row_count"),
-        F.expr(f"array({', '.join(f'sum(x{i})' for i in indexes)}) AS term_sums"),
-        F.expr(f"array({', '.join(moments)}) AS moments"),
-    )
-    # Two rows per cohort and month of loan age: under a thousand for a cohort of any size.
-    rows = sorted(sums.collect(), key=lambda row: row.loan_age)
-    survivors = {(row.label, row.loan_age): np.array(row.moments) for row in rows if not row.is_event}
-    ages = defaultdict(dict)
-    for row in rows:
-        if row.is_event:
-            others = survivors.get((row.label, row.loan_age), 0.0)
-            ages[row.label][row.loan_age] = _efron_term(row, others, points[row.label])
-    return ages
+class _RiskSets:
+    """Weighted sums over the rows of each cohort and age.
+
+    The likelihood is the same wherever the terms of a risk set are centred. They start at the cohort's centre. Where
+    an outlying row would make ``exp(score)`` overflow, or swamp the digits of the others, the risk set is centred on
+    its highest-scoring row instead, so that its greatest weight is 1. No row is clipped or dropped.
+    """
+
+    def __init__(self, design: DataFrame, centres: Mapping[str, Sequence[float]]):
+        self._design = design
+        self._centres = centres
+        self._moved: dict[tuple[str, int], Sequence[float]] = {}
+
+    def likelihoods(self, points: Mapping[str, np.ndarray]) -> dict[str, Likelihood]:
+        """Each cohort's log partial likelihood and its derivatives at that cohort's point."""
+        return {label: _added_up(ages.values()) for label, ages in self.efron_terms(points).items()}
+
+    def efron_terms(self, points: Mapping[str, np.ndarray]) -> dict[str, dict[int, _AgeTerm]]:
+        """The term of each cohort and age that has events. This is one pass over the rows unless centres must move."""
+        rows = self._sums(points)
+        peaks = {(row.label, row.loan_age): row.peak for row in sorted(rows, key=lambda row: row.peak)}
+        with_events = [(row.label, row.loan_age) for row in rows if row.is_event]
+        if unsafe := {risk_set for risk_set in with_events if abs(peaks[risk_set]) > _SAFE_SCORE}:
+            tops = self._scored(points).groupBy(F.expr("string(cohort)"), "loan_age").agg(F.max_by("raw", "score"))
+            self._moved |= {(label, age): terms for label, age, terms in tops.collect() if (label, age) in unsafe}
+            rows = self._sums(points)
+
+        survivors = {(row.label, row.loan_age): np.array(row.moments) for row in rows if not row.is_event}
+        ages = defaultdict(dict)
+        for row in rows:
+            if row.is_event:
+                others = survivors.get((row.label, row.loan_age), 0.0)
+                ages[row.label][row.loan_age] = _efron_term(row, others, points[row.label])
+        return ages
+
+    def _scored(self, points: Mapping[str, np.ndarray]) -> DataFrame:
+        """The rows of the given cohorts with their ``raw`` terms, the centred ones and the ``score``."""
+        size = len(next(iter(points.values())))
+        indexes = range(size)
+
+        # Looked up in a map instead of written into the expressions, the numbers stay out of the generated code, and
+        # so every pass runs the code that was compiled for the first.
+        def look_up(parameters: Mapping[str, list[float]], key: str) -> Column:
+            table = F.from_json(F.lit(json.dumps(parameters)), "map<string, array<double>>")
+            return F.try_element_at(table, F.expr(key))
+
+        own = look_up({label: [*self._centres[label], *point] for label, point in points.items()}, "string(cohort)")
+        moved = {f"{one} {age}": [*at, *points[one]] for (one, age), at in self._moved.items() if one in points}
+        if moved:
+            own = F.coalesce(look_up(moved, "concat_ws(' ', cohort, loan_age)"), own)
+        raw = f"array({', '.join(f'x{i}' for i in indexes)}) AS raw"
+        return (
+            self._design.withColumn("own", own)
+            .where("own IS NOT NULL")
+            .selectExpr("cohort", "loan_age", "is_event", "own", raw, *[f"x{i} - own[{i}] AS x{i}" for i in indexes])
+            .withColumn("score", F.expr(" + ".join(f"x{i} * own[{size + i}]" for i in indexes)))
+        )
+
+    def _sums(self, points: Mapping[str, np.ndarray]) -> list[Row]:
+        """Two rows per cohort and month of loan age, in order of age: under a thousand for a cohort of any size."""
+        size = len(next(iter(points.values())))
+        moments = ["sum(w)", *[f"sum(w * x{i})" for i in range(size)], *product_sums("w", size)]
+        weighted = self._scored(points).withColumn("w", F.exp("score"))
+        sums = weighted.groupBy("cohort", "loan_age", "is_event").agg(
+            F.expr("string(cohort) AS label"),
+            F.expr("count(*) AS row_count"),
+            F.expr("max(score) AS peak"),
+            F.expr(f"array({', '.join(f'sum(x{i})' for i in range(size))}) AS term_sums"),
+            F.expr(f"array({', '.join(moments)}) AS moments"),
+        )
+        return sorted(sums.collect(), key=lambda row: row.loan_age)
 
 
 def _efron_term(events: Row, survivor_moments: np.ndarray, point: np.ndarray) -> _AgeTerm:

@@ -10,7 +10,7 @@ from lienbook.functions.finance import ratio
 from lienbook.models.cox import CoxModel, likelihood_by_age
 from lienbook.models.newton import Likelihood
 from lienbook.models.tails import chi_square_p_value, normal_p_value
-from lienbook.operators.skew import KeyedRows, SumBefore
+from lienbook.operators.skew import KeyedRows, SumBefore, broadcast_if_small
 from lienbook.session import small_table
 from lienbook.storage.scratch import checkpoint
 
@@ -94,12 +94,15 @@ def linear_score(coefficients: Mapping[str, float], centres: Mapping[str, float]
 
 
 def with_risk(frame: DataFrame, model: CoxModel, centred: Collection[str]) -> DataFrame:
-    """Add ``risk``: the hazard relative to a row with the ``centred`` terms at their means and the others at 0."""
-    if not model.fitted:
-        return frame.withColumn("risk", F.expr("double(NULL)"))
-    coefficients = dict(zip(model.terms, model.coefficients, strict=True))
-    centres = {term: mean for term, mean in zip(model.terms, model.means, strict=True) if term in centred}
-    return frame.withColumn("risk", F.exp(linear_score(coefficients, centres)))
+    """Add ``risk``: the hazard relative to a row with the ``centred`` terms at their means and the others at 0.
+
+    An outlying row's risk can be too large for a double, so rows are compared by ``log_risk``, which is added too.
+    """
+    log_risk = F.expr("double(NULL)")
+    if model.fitted:
+        centres = {term: mean for term, mean in zip(model.terms, model.means, strict=True) if term in centred}
+        log_risk = linear_score(dict(zip(model.terms, model.coefficients, strict=True)), centres)
+    return frame.withColumn("log_risk", log_risk).withColumn("risk", F.exp("log_risk"))
 
 
 def risk_sets(
@@ -142,6 +145,7 @@ def _per_age(scored: DataFrame, event: str, *more: Column) -> DataFrame:
         F.expr(f"count_if({event} = 1) AS events"),
         F.expr("sum(risk) AS weight_sum"),
         F.expr(f"sum(if({event} = 1, risk, 0)) AS event_weight_sum"),
+        F.expr(f"sum(if({event} = 1, 0, risk)) AS other_weight_sum"),
         *more,
     )
 
@@ -155,7 +159,7 @@ def _sum_over_ties(ages: DataFrame, term: Column) -> DataFrame:
     ties = (
         blocks.repartition(ages.sparkSession.sparkContext.defaultParallelism, "loan_age", "block")
         .selectExpr("*", f"explode(sequence(block, greatest(least(block + {_TIES_PER_BLOCK}, events) - 1, 0))) AS tie")
-        .withColumn("faced", F.expr("weight_sum - event_weight_sum * try_divide(tie, events)"))
+        .withColumn("faced", F.expr("other_weight_sum + event_weight_sum * (1 - try_divide(tie, events))"))
     )
     kept = [F.first(name).alias(name) for name in ages.columns if name != "loan_age"]
     tie_sum = F.sum(F.when(F.col("events") > 0, term).otherwise(0.0))
@@ -167,20 +171,20 @@ def concordance_by(scored: DataFrame, group: str, event: str = "defaulted") -> D
 
     No pair is ever formed: rows are tallied by risk, and a running count gives the non-events below each risk.
     """
-    tallies = scored.groupBy(group, "risk").agg(
+    tallies = scored.groupBy(group, "log_risk").agg(
         F.expr(f"count_if({event} = 1) AS events"), F.expr(f"count_if({event} = 0) AS survivors")
     )
-    ranked = KeyedRows.split(checkpoint(tallies), [group]).look_back(["risk"], safer=SumBefore(F.col("survivors")))
+    ranked = KeyedRows.split(checkpoint(tallies), [group]).look_back(["log_risk"], safer=SumBefore(F.col("survivors")))
     counts = (
         ranked.frame()
         .groupBy(group)
         .agg(
             F.expr("sum(events + survivors) AS at_risk"),
             F.expr("sum(events) AS events"),
-            F.expr("sum(risk * (events + survivors)) AS total_risk"),
+            F.expr("sum(exp(log_risk) * (events + survivors)) AS total_risk"),
             F.expr("sum(events) * sum(survivors) AS pairs"),
-            F.expr("sum(events * safer) FILTER (WHERE risk IS NOT NULL) AS concordant"),
-            F.expr("sum(events * survivors) FILTER (WHERE risk IS NOT NULL) AS tied"),
+            F.expr("sum(events * safer) FILTER (WHERE log_risk IS NOT NULL) AS concordant"),
+            F.expr("sum(events * survivors) FILTER (WHERE log_risk IS NOT NULL) AS tied"),
         )
     )
     return counts.withColumn("concordance", _concordance())
@@ -221,8 +225,13 @@ def hazard_multiplier_curves(
 
 
 def excess_events(scored: DataFrame, group: str, event: str = "defaulted") -> DataFrame:
-    """Each ``group``'s events against those its rows' risks would explain, age by age."""
-    cells = scored.groupBy(group, "loan_age").agg(
+    """Each ``group``'s events against those its rows' risks would explain, age by age.
+
+    Risks are taken relative to the highest of their age, so none overflows. ``scored`` is read twice for that.
+    """
+    peaks = broadcast_if_small(checkpoint(scored.groupBy("loan_age").agg(F.max("log_risk").alias("peak"))))
+    relative = scored.join(peaks, "loan_age").withColumn("risk", F.expr("exp(log_risk - peak)"))
+    cells = relative.groupBy(group, "loan_age").agg(
         F.expr("count(*) AS loan_months"), F.expr(f"count_if({event} = 1) AS events"), F.expr("sum(risk) AS risk")
     )
     age = Window.partitionBy("loan_age")

@@ -9,13 +9,19 @@ CONVERGED = "converged"
 SINGULAR = "the terms are constant or collinear"
 NOT_CONVERGED = "no convergence; a coefficient may be infinite"
 
-MAX_PASSES = 25
+# An ordinary fit takes under ten steps. A row that lies far out can add one for each factor of e in its distance.
+MAX_STEPS = 60
+
+# A step that still overshoots after being halved so often has shrunk to nothing.
+_MAX_HALVINGS = 60
 
 # A fit has converged when the next step would gain less than this share of the log-likelihood.
 _TOLERANCE = 1e-16
 # A coefficient on its way to infinity also gains less and less, but its steps stay long. So the squared step must
 # also be below this, measured in the standard errors that applied at the start.
 _STANDSTILL = 1e-3
+# So many long steps that gain nothing show that a coefficient is running away.
+_MAX_IDLE_STEPS = 4
 # Sums differ in their last digits from pass to pass, so a fall smaller than this share is not an overshoot.
 _NOISE = 1e-10
 # The smallest eigenvalue that a scaled information matrix may have and still count as invertible.
@@ -53,15 +59,19 @@ class Ascent:
     at_zero: Likelihood | None = None
     best: Likelihood | None = None
     best_point: np.ndarray | None = None
+    steps: int = 0
+    idle_steps: int = 0
+    halvings: int = 0
 
-    def advance(self, found: Likelihood) -> None:
+    def advance(self, found: Likelihood, max_steps: int) -> None:
         """Take in the likelihood at ``point`` and move ``point`` on: a full step, or half back after an overshoot."""
         if self.best is None:
             self.at_zero = found
         elif not found.is_finite() or found.value < self.best.value - _NOISE * abs(self.best.value):
-            self.point = (self.point + self.best_point) / 2
+            self.point, self.halvings = (self.point + self.best_point) / 2, self.halvings + 1
+            self.status = NOT_CONVERGED if self.halvings > _MAX_HALVINGS else None
             return
-        self.best, self.best_point = found, self.point
+        self.best, self.best_point, self.steps, self.halvings = found, self.point, self.steps + 1, 0
         covariance = found.covariance()
         if covariance is None:
             self.status = SINGULAR if found is self.at_zero else NOT_CONVERGED
@@ -69,27 +79,30 @@ class Ascent:
         step = covariance @ found.gradient
         self.point = self.point + step
         gains_nothing = step @ found.gradient <= _TOLERANCE * max(1.0, abs(found.value))
+        self.idle_steps = self.idle_steps + 1 if gains_nothing else 0
         if gains_nothing and step @ self.at_zero.information @ step <= _STANDSTILL:
             self.status = CONVERGED
+        elif self.steps >= max_steps or self.idle_steps >= _MAX_IDLE_STEPS:
+            self.status = NOT_CONVERGED
 
 
 def maximize(
-    evaluate: Callable[[Mapping[str, np.ndarray]], Mapping[str, Likelihood]], models: Iterable[str], size: int
+    evaluate: Callable[[Mapping[str, np.ndarray]], Mapping[str, Likelihood]],
+    models: Iterable[str],
+    size: int,
+    max_steps: int = MAX_STEPS,
 ) -> dict[str, Ascent]:
     """Fit several models of ``size`` coefficients side by side, starting from zero.
 
     ``evaluate`` gets the current point of every unfinished model, so that all of them share each pass over the data.
+    Only accepted steps count towards ``max_steps``.
     """
     ascents = {model: Ascent(np.zeros(size)) for model in models}
-    for _ in range(MAX_PASSES):
-        points = {model: ascent.point for model, ascent in ascents.items() if ascent.status is None}
-        if not points:
-            break
+    while points := {model: ascent.point for model, ascent in ascents.items() if ascent.status is None}:
         with np.errstate(all="ignore"):
-            for model, found in evaluate(points).items():
-                ascents[model].advance(found)
-    for ascent in ascents.values():
-        ascent.status = ascent.status or NOT_CONVERGED
+            found = evaluate(points)
+            for model in points:
+                ascents[model].advance(found[model], max_steps)
     return ascents
 
 

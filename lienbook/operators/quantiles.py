@@ -13,6 +13,9 @@ from lienbook.storage.scratch import checkpoint
 # A sketched quantile is off by at most 1 / SKETCH_ACCURACY in rank.
 SKETCH_ACCURACY = 10_000
 
+# No task merges the sketches of more partitions than this.
+_PARTITIONS_PER_SKETCH = 256
+
 
 def approx_ranges(frame: DataFrame, columns: Sequence[str], low: float = 0.02, high: float = 0.98) -> DataFrame:
     """Estimate two quantiles of each column in one pass. One row per column, which ``variable`` names."""
@@ -64,11 +67,15 @@ def _bracketed(frame: DataFrame, positions: dict[tuple[str, str], float], counts
         margin = 3 / SKETCH_ACCURACY + 2 / count
         edges = [max(position / count - margin, 0.0), min(position / count + margin, 1.0)]
         sketches.append(F.percentile_approx(F.col(name).cast("double"), edges, SKETCH_ACCURACY))
-    [brackets] = frame.agg(*sketches).collect()
+    # A quantile of the whole lies between the least and the greatest of that quantile in its parts.
+    part = F.floor(F.spark_partition_id() / _PARTITIONS_PER_SKETCH)
+    parts = frame.withColumn("part", part).groupBy("part").agg(F.array(*sketches).alias("edges"))
+    widest = [f"struct(min(edges[{index}][0]), max(edges[{index}][1]))" for index in range(len(sketches))]
+    [brackets] = parts.selectExpr(*widest).collect()
 
     clamped = []
     for ((name, end), position), bracket in zip(positions.items(), brackets, strict=True):
-        floor, ceiling = bracket or (-math.inf, math.inf)
+        floor, ceiling = (-math.inf, math.inf) if None in bracket.asDict().values() else bracket
         value = F.when(F.isnotnull(name), F.least(F.greatest(name, F.lit(floor)), F.lit(ceiling)))
         clamped += [F.lit(name), F.lit(end), F.lit(float(position)), value]
     stacked = F.stack(F.lit(len(positions)), *clamped).alias("variable", "end", "position", "value")

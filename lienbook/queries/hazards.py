@@ -1,4 +1,7 @@
-"""The default hazard model and its diagnostics, the prepayment hazard and the origination scorecard."""
+"""The default hazard model and its diagnostics, the prepayment hazard and the origination scorecard.
+
+Given a ``model_file``, :func:`cox_fit` keeps its model there, and the reports use that model instead of fitting one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +45,13 @@ def _stored_frame(spark: SparkSession, folder: str, *also: str) -> DataFrame:
     return spill(frame.select(*also, "loan_age", "defaulted", *TERMS), "model-frame")
 
 
-def _scored_frame(spark: SparkSession, folder: str, *also: str) -> DataFrame:
+def _model(frame: DataFrame, model_file: str | None) -> CoxModel:
+    return CoxModel.load(frame.sparkSession, model_file) if model_file else fit_cox(frame, TERMS)
+
+
+def _scored_frame(spark: SparkSession, folder: str, model_file: str | None, *also: str) -> DataFrame:
     frame = _stored_frame(spark, folder, *also)
-    return cox_reports.with_risk(frame, fit_cox(frame, TERMS), CONTINUOUS_TERMS)
+    return cox_reports.with_risk(frame, _model(frame, model_file), CONTINUOUS_TERMS)
 
 
 def sample_exposures(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,59 +75,60 @@ def cox_risk_sets(spark: SparkSession, folder: str) -> DataFrame:
     return cox_reports.risk_sets(_stored_frame(spark, folder), TYPICAL_COEFFICIENTS, list(CONTINUOUS_TERMS))
 
 
-def cox_fit(spark: SparkSession, folder: str) -> DataFrame:
+def cox_fit(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Fit and save the default hazard model, and return the saved model's coefficients."""
-    path = f"{scratch_folder(spark, 'model')}/model.json"
+    path = model_file or f"{scratch_folder(spark, 'model')}/model.json"
     fit_cox(_stored_frame(spark, folder), TERMS).save(spark, path)
     return cox_reports.coefficient_table(spark, CoxModel.load(spark, path))
 
 
-def cox_summary(spark: SparkSession, folder: str) -> DataFrame:
+def cox_summary(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """The likelihood-ratio, Wald and score tests of the default hazard model."""
-    return cox_reports.model_tests(spark, fit_cox(_stored_frame(spark, folder), TERMS))
+    model = CoxModel.load(spark, model_file) if model_file else fit_cox(_stored_frame(spark, folder), TERMS)
+    return cox_reports.model_tests(spark, model)
 
 
-def cox_proportionality(spark: SparkSession, folder: str) -> DataFrame:
+def cox_proportionality(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Whether each term's effect on default stays the same as loans age, as the model assumes."""
     frame = _stored_frame(spark, folder)
-    return cox_reports.proportionality_tests(frame, fit_cox(frame, TERMS))
+    return cox_reports.proportionality_tests(frame, _model(frame, model_file))
 
 
-def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
+def cox_concordance(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """How often the model ranks a defaulting month above a surviving month of the same age."""
-    return cox_reports.concordance(_scored_frame(spark, folder))
+    return cox_reports.concordance(_scored_frame(spark, folder, model_file))
 
 
-def cox_predict_risk(spark: SparkSession, folder: str) -> DataFrame:
+def cox_predict_risk(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Every at-risk loan-month with its relative default risk."""
-    return _scored_frame(spark, folder, *_IDENTITY).drop(*TERMS)
+    return _scored_frame(spark, folder, model_file, *_IDENTITY).drop(*TERMS, "log_risk")
 
 
-def hazard_multiplier_curves(spark: SparkSession, folder: str) -> DataFrame:
+def hazard_multiplier_curves(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """How the default hazard scales across the usual range of each continuous term."""
     frame = _stored_frame(spark, folder)
     model, ranges = concurrently(
-        spark, lambda: fit_cox(frame, TERMS), lambda: quantiles.exact_ranges(frame, list(CONTINUOUS_TERMS))
+        spark, lambda: _model(frame, model_file), lambda: quantiles.exact_ranges(frame, list(CONTINUOUS_TERMS))
     )
     return cox_reports.hazard_multiplier_curves(ranges, model, CONTINUOUS_TERMS)
 
 
-def cox_baseline_hazard(spark: SparkSession, folder: str) -> DataFrame:
+def cox_baseline_hazard(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """The model's baseline default hazard and survival by loan age."""
-    return cox_reports.baseline_hazard(_scored_frame(spark, folder))
+    return cox_reports.baseline_hazard(_scored_frame(spark, folder, model_file))
 
 
-def seller_excess_defaults(spark: SparkSession, folder: str) -> DataFrame:
+def seller_excess_defaults(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Each seller's defaults against the number that its loans' risk factors explain."""
-    return cox_reports.excess_events(_scored_frame(spark, folder, "seller_name"), "seller_name")
+    return cox_reports.excess_events(_scored_frame(spark, folder, model_file, "seller_name"), "seller_name")
 
 
-def cox_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def cox_backtest(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """The model fitted on 2009 and 2010, tested against each month of 2011."""
     at_risk = exposures(open_book(spark, folder).prepared(), months=(MODEL_MONTHS[0], BACKTEST_MONTHS[1]))
     frame = spill(default_hazard.model_frame(at_risk).select("date", "loan_age", "defaulted", *TERMS), "model-frame")
     in_training, in_test = F.col("date").between(*MODEL_MONTHS), F.col("date").between(*BACKTEST_MONTHS)
-    scored = cox_reports.with_risk(frame, fit_cox(frame.where(in_training), TERMS), CONTINUOUS_TERMS)
+    scored = cox_reports.with_risk(frame, _model(frame.where(in_training), model_file), CONTINUOUS_TERMS)
     return cox_reports.backtest(scored.where(in_training), scored.where(in_test))
 
 

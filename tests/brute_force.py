@@ -9,7 +9,7 @@ def efron(rows: pd.DataFrame, terms, beta, event="defaulted"):
     value, gradient, information = 0.0, np.zeros(len(terms)), np.zeros((len(terms), len(terms)))
     for _, risk_set in rows.groupby("loan_age"):
         x, is_event = risk_set[list(terms)].to_numpy(float), risk_set[event].to_numpy() == 1
-        x = x - x.mean(axis=0)
+        x = x - x[np.argmax(x @ beta)]
         for tie, own in enumerate(x[is_event]):
             weights = np.exp(x @ beta) * np.where(is_event, 1 - tie / is_event.sum(), 1)
             mean = np.average(x, axis=0, weights=weights)
@@ -22,9 +22,11 @@ def efron(rows: pd.DataFrame, terms, beta, event="defaulted"):
 def cox(rows: pd.DataFrame, terms, event="defaulted"):
     """Coefficients and standard errors."""
     beta = np.zeros(len(terms))
-    for _ in range(20):
-        _, gradient, information = efron(rows, terms, beta, event)
+    for _ in range(60):
+        value, gradient, information = efron(rows, terms, beta, event)
         step = np.linalg.solve(information, gradient)
+        while step @ gradient > 1e-6 and efron(rows, terms, beta + step, event)[0] < value:
+            step = step / 2
         beta = beta + step
         if step @ gradient < 1e-18:
             return beta, np.sqrt(np.diag(np.linalg.inv(information)))

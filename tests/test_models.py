@@ -45,6 +45,45 @@ def test_cohorts_with_many_ties_match_the_row_by_row_fit(spark):
         np.testing.assert_allclose([coefficients, errors], brute_force.cox(own_rows, ["score", "rare"]), rtol=1e-7)
 
 
+def test_one_far_outlier_does_not_spoil_a_fit_or_its_reports(spark):
+    dice = np.random.default_rng(4)
+    sound = pd.DataFrame({"loan_age": dice.integers(8, size=3000), "ltv": dice.normal(90, 20, 3000)})
+    sound["dti"] = dice.normal(35, 10, 3000)
+    sound["defaulted"] = (dice.random(3000) < 0.03 * np.exp((sound.ltv - 90) / 40)) & (sound.loan_age > 0)
+    outliers = {
+        "the only default of its age": (0, 9e4, 35, True),
+        "the same, far further out": (0, 9e10, 35, True),
+        "one of several defaults": (1, 9e4, 35, True),
+        "a survivor": (1, 9e4, 35, False),
+        "a survivor on the safe side": (1, -9e8, 35, False),
+        "a survivor at an age without defaults": (0, 9e8, 35, False),
+    }
+    cases = {name: pd.concat([sound, pd.DataFrame([row], columns=sound.columns)]) for name, row in outliers.items()}
+    rows = pd.concat(case.assign(case=name) for name, case in cases.items()).astype({"defaulted": int})
+    frame = spark.createDataFrame(rows)
+    models = fit_cox_by(frame, ["ltv", "dti"], F.col("case"))
+    for name, case in cases.items():
+        _, coefficients, errors = zip(*models[name].estimates(), strict=True)
+        assert models[name].fitted, name
+        np.testing.assert_allclose([coefficients, errors], brute_force.cox(case, ["ltv", "dti"]), rtol=1e-5)
+
+    name = "the only default of its age"
+    scored = cox_reports.with_risk(frame.where(F.col("case") == name), models[name], ["ltv", "dti"])
+    assert rows_of(cox_reports.excess_events(scored, "case"), "actual_to_expected") == [(approx(1),)]
+    assert all(0 <= survival <= 1 for (survival,) in rows_of(cox_reports.baseline_hazard(scored), "survival"))
+
+
+def test_risks_too_large_for_a_double_are_still_ranked(spark):
+    model = CoxModel(["x"], [0.0], 2, 1, newton.CONVERGED, coefficients=[1.0])
+    scored = cox_reports.with_risk(one_age(spark, [(2000, 1), (1000, 0)]), model, ["x"])
+    assert rows_of(cox_reports.concordance(scored), "concordant", "tied") == [(1, 0)]
+
+
+def test_the_number_of_steps_can_be_chosen(spark):
+    frame = one_age(spark, [(1, 1), (1, 0), (0, 1), (0, 0), (0, 0)])
+    assert fit_cox(frame, ["x"], max_steps=1).status == newton.NOT_CONVERGED
+
+
 @pytest.mark.parametrize(
     ("rows", "terms", "status"),
     [
