@@ -7,7 +7,9 @@ from lienbook.agencies import FANNIE, LOAN_KEY
 from lienbook.functions.finance import current_ltv, denoise, ratio, total
 from lienbook.operators.history import LIQUIDATION_CODES, REPORT_ORDER, termination_rows
 from lienbook.operators.house_prices import with_current_hpi
-from lienbook.operators.skew import KeyedRows
+from lienbook.operators.skew import HotKeys, narrowed_to
+from lienbook.session import concurrently
+from lienbook.storage.scratch import checkpoint
 
 # What each agency reports as spent on a liquidation and as recovered from it. Freddie gives its costs as one
 # negative total, `expenses`.
@@ -62,11 +64,15 @@ def loss_severity(loans: DataFrame, history: DataFrame) -> DataFrame:
     """Loss per dollar of exposure on loans whose first termination was a liquidation with known proceeds.
 
     Exposure is the last positive balance up to the liquidation, since Freddie zeroes the balance on the last row.
+    Few loans are liquidated, so the history of the others is dropped at the scan.
     """
     balances = history.where("current_upb > 0").select(*LOAN_KEY, *REPORT_ORDER, "current_upb")
+    liquidations, hot_loans = concurrently(
+        history.sparkSession, lambda: checkpoint(_liquidations(history)), lambda: HotKeys.find(balances, LOAN_KEY)
+    )
     per_loan = (
-        KeyedRows.split(balances, LOAN_KEY)
-        .join(_liquidations(history))
+        hot_loans.split(narrowed_to(balances, liquidations, LOAN_KEY))
+        .join(liquidations)
         .frame()
         .where(F.struct(*REPORT_ORDER) <= F.col("ended_at"))
         .groupBy(*LOAN_KEY, "zero_balance_code", "costs", "recoveries")

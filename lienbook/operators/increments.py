@@ -1,52 +1,35 @@
-"""Finding the stored history that an increment can affect, without shuffling the rest of it."""
+"""Finding the stored history that an increment can affect, without reading or shuffling the rest of it."""
 
-import datetime
 from collections import Counter
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienbook.agencies import LOAN_KEY
+from lienbook.operators.skew import BLOOM_KEYS, narrowed_to
 from lienbook.storage.incremental import IncrementalTable
 
-MAX_BROADCAST_KEYS = 1_000_000
 
-
-def stored_rows_near(table: IncrementalTable, arrived: DataFrame, date: str, reach: int = 0) -> DataFrame:
+def stored_rows_near(table: IncrementalTable, arrived: DataFrame, reach: int = 0) -> DataFrame:
     """At least those rows of a table that share a loan with an arrived row and lie within ``reach`` months of it.
 
-    An increment usually reports the newest month for every loan, plus a few stragglers from many older months. The
-    busy months are taken whole. The stragglers' keys, counted first, are broadcast and filter the other months as they
-    are scanned. ``arrived`` is read twice, so it should be stored.
+    Only the months concerned are read. An increment usually reports the newest month for every loan, plus a few
+    stragglers from many older months. Months are cut down to the arrived loans as they are scanned, except that the
+    busiest are taken whole if the filter has no room for them. ``arrived`` is read twice, so it should be stored.
     """
-    stored = table.read()
     if not table.increments():
-        return stored
-    month = F.trunc(date, "month")
-    nearby = F.explode(F.array(*[F.add_months(month, step) for step in range(-reach, reach + 1)])).alias("month")
+        return table.read()
+    month = F.trunc(table.date, "month")
+    nearby = F.explode(F.array(*[F.add_months(month, step) for step in range(-reach, reach + 1)])).alias(table.date)
     # A few rows per calendar month.
     sizes = Counter()
-    for first_day, count in arrived.groupBy(date).count().select(nearby, "count").collect():
+    for first_day, count in arrived.groupBy(table.date).count().select(nearby, "count").collect():
         sizes[first_day] += count
-    if not sizes:
-        return stored.where("false")
 
-    budget, quiet = min(MAX_BROADCAST_KEYS, sum(sizes.values()) // 10), []
+    room, quiet, busy = BLOOM_KEYS, [], []
     for first_day in sorted(sizes, key=sizes.get):
-        budget -= sizes[first_day]
-        if budget >= 0:
-            quiet.append(first_day)
-
-    in_range = stored.where(f"{date} BETWEEN DATE '{min(sizes)}' AND last_day(DATE '{max(sizes)}')")
-    candidates = in_range.withColumn("month", month).where(_month_in(sizes))
-    if quiet:
-        keys = arrived.select(*LOAN_KEY, nearby).where(_month_in(quiet)).distinct()
-        marked = candidates.join(F.broadcast(keys.withColumn("is_wanted", F.lit(True))), [*LOAN_KEY, "month"], "left")
-        candidates = marked.where(F.col("is_wanted") | ~_month_in(quiet))
-    return candidates.select(*stored.columns)
-
-
-def _month_in(first_days: Iterable[datetime.date]) -> Column:
-    literals = ", ".join(f"DATE '{day}'" for day in first_days)
-    return F.expr(f"month IN ({literals})")
+        room -= sizes[first_day]
+        (quiet if room >= 0 else busy).append(first_day)
+    stragglers = arrived.select(*LOAN_KEY, nearby).where(~month.isin(busy))
+    near_stragglers = table.read(quiet, lambda rows: narrowed_to(rows, stragglers, [*LOAN_KEY, month]))
+    return near_stragglers.unionByName(table.read(busy)) if busy else near_stragglers

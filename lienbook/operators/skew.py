@@ -26,6 +26,10 @@ MAX_HOT_KEYS = 10_000
 
 BROADCAST_BYTES = 64 * 2**20
 
+# A Bloom filter has at most this many 64-bit cells, and with so many keys it lets 3% of other rows through.
+_BLOOM_CELLS = 2**21
+BLOOM_KEYS = 8 * _BLOOM_CELLS
+
 # How often the probe expects to see a key that is just hot; enough to estimate its size within about a tenth.
 _PROBE_HITS = 100
 
@@ -38,6 +42,23 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, and a few others, without a shuffle of ``rows``.
+
+    The wanted keys are folded into a Bloom filter, a table of bounded size that is broadcast. More keys make it less
+    selective but never lose a row, so an exact join after it gives the same result with far less to shuffle.
+    """
+    fingerprint = F.xxhash64(*keys)
+    cell = F.pmod(F.shiftright(fingerprint, 18), F.lit(_BLOOM_CELLS))
+    one = F.lit(1).cast("long")
+    places = [F.shiftright(fingerprint, 6 * index).bitwiseAND(63).cast("int") for index in range(3)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = F.bitwise_not("_bits").bitwiseAND(bits) == 0
+    return rows.join(F.broadcast(cells), (cell == F.col("_cell")) & is_set, "left_semi")
+
+
 @dataclass(frozen=True)
 class LookBack(ABC):
     """A figure about the rows that precede a row. It can be worked out in slices and the slices chained."""
@@ -102,6 +123,7 @@ class HotKeys:
 
     keys: Sequence[str]
     is_hot: Column | None
+    group: str | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -109,19 +131,30 @@ class HotKeys:
 
         With no ``keys`` all rows form one group.
         """
-        hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _PROBE_HITS / hot_rows)
+        fraction = min(1.0, _PROBE_HITS / _hot_key_rows(rows))
+        return cls.of_counts(rows.select(*keys).sample(fraction=fraction, seed=0), keys, F.lit(1 / fraction))
+
+    @classmethod
+    def of_counts(cls, counted: DataFrame, keys: Sequence[str], rows: Column) -> HotKeys:
+        """Find the hot keys in a table each row of which stands for so many ``rows``. This runs at once."""
         # Two keys with one fingerprint merely take the same path, so collisions do no harm.
         fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
-        sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(fingerprint.alias("key")).count()
-        found = sizes.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        sizes = counted.groupBy(fingerprint.alias("key")).agg(F.sum(rows).alias("size"))
+        found = sizes.where(F.col("size") >= _hot_key_rows(counted)).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
         return cls(keys, fingerprint.isin([row.key for row in found]) if found else None)
 
+    def within(self, group: str) -> HotKeys:
+        """Have the ordinary keys shuffled by a coarser column that they determine, which later steps can use too."""
+        return HotKeys([group, *self.keys], self.is_hot, group)
+
     def split(self, rows: DataFrame) -> KeyedRows:
         """Set the rows of hot keys apart. ``rows`` may be any part or projection of what was probed."""
-        if self.is_hot is None:
-            return KeyedRows(self.keys, rows)
-        return KeyedRows(self.keys, rows.where(~self.is_hot), rows.where(self.is_hot), self.is_hot)
+        ordinary, hot = (rows, None) if self.is_hot is None else (rows.where(~self.is_hot), rows.where(self.is_hot))
+        return KeyedRows(self.keys, ordinary.repartition(self.group) if self.group else ordinary, hot, self.is_hot)
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ CORRECTED_HISTORY: Fields = {
 
 def corrected_history(spark: SparkSession, folder: str, fields: Fields = CORRECTED_HISTORY) -> IncrementalTable:
     """Open the merged history in ``folder``. ``fields`` may name further raw columns to keep."""
-    return IncrementalTable(spark, folder, fields, key=REPORT_KEY, order=["reporting_period"])
+    return IncrementalTable(spark, folder, fields, key=REPORT_KEY, date="reporting_period")
 
 
 def merge_corrections(table: IncrementalTable, increment: DataFrame) -> None:
@@ -34,7 +34,7 @@ def merge_corrections(table: IncrementalTable, increment: DataFrame) -> None:
     """
     values = [name for name in table.fields if name not in REPORT_KEY]
     newest = increment.groupBy(*REPORT_KEY).agg(F.max_by(F.struct(*values), "record_id").alias("report"))
-    stored = stored_rows_near(table, increment, "reporting_period")
+    stored = stored_rows_near(table, increment)
     changes = (
         newest.select(*REPORT_KEY, "report.*")
         .join(stored.selectExpr(*REPORT_KEY, "record_id AS stored_id").hint("merge"), REPORT_KEY, "left")

@@ -2,11 +2,15 @@
 
 Parquet files cannot be changed in place, and rewriting a large table for each small increment would cost far more
 than the increment. So an increment writes only its own rows, under ``increment=N/kind=insert`` or ``kind=update``,
-and reading hides the rows that a later update replaces. Now and then the table is folded into a snapshot, which keeps
-that anti-join small. An increment counts once its marker file exists, so one that stopped halfway can be redone.
+and reading hides the rows that a later update replaces. A month that has gathered many updates is folded into a
+snapshot, which keeps that anti-join small. An increment counts once its marker file exists, so one that stopped
+halfway can be redone.
 """
 
-from collections.abc import Sequence
+import datetime
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +21,22 @@ from lienbook.storage import files
 
 _INSERT, _UPDATE, _SNAPSHOT = "insert", "update", "snapshot"
 
+# The one "month" of a table that is not partitioned.
+_WHOLE = "all"
+
+
+class _Part(NamedTuple):
+    increment: int
+    kind: str
+    month: str
+
 
 class IncrementalTable:
-    """The table in ``folder``. Upserts match on ``key``; files are sorted by ``order`` so that filters skip pages."""
+    """The table in ``folder``. Upserts match on ``key``.
+
+    With a ``date`` column, which the key must determine, the table is partitioned by month. Reading or compacting
+    some months then costs nothing for the others.
+    """
 
     def __init__(
         self,
@@ -27,14 +44,14 @@ class IncrementalTable:
         folder: str,
         fields: Fields,
         key: Sequence[str] = (),
-        order: Sequence[str] = (),
+        date: str | None = None,
         snapshot_every: int = 24,
     ):
         self.spark = spark
         self.folder = folder
         self.fields = fields
         self.key = list(key)
-        self.order = list(order)
+        self.date = date
         self.snapshot_every = snapshot_every
 
     def increments(self) -> list[int]:
@@ -43,7 +60,7 @@ class IncrementalTable:
 
     def append(self, rows: DataFrame, increment: int) -> None:
         """Store rows that replace nothing."""
-        self._write(rows, increment, _INSERT)
+        self._write(rows, f"increment={increment}/kind={_INSERT}")
         self._mark("increments", increment)
 
     def upsert(self, rows: DataFrame, increment: int, may_replace: Column | None = None) -> None:
@@ -52,63 +69,76 @@ class IncrementalTable:
         ``may_replace`` can be false for rows whose key is known to be new, which spares readers some work.
         """
         if may_replace is None:
-            self._write(rows, increment, _UPDATE)
+            self._write(rows, f"increment={increment}/kind={_UPDATE}")
         else:
-            changes = rows.select(*self.fields, F.when(may_replace, _UPDATE).otherwise(_INSERT).alias("kind"))
-            writer = changes.sortWithinPartitions("kind", *self.order).write.partitionBy("kind").mode("overwrite")
-            # A static overwrite replaces all that an earlier, unfinished attempt at this increment wrote.
-            writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder}/increment={increment}")
+            kind = F.when(may_replace, _UPDATE).otherwise(_INSERT)
+            self._write(rows.withColumn("kind", kind), f"increment={increment}", "kind")
         self._mark("increments", increment)
-        if sum(kind == _UPDATE for _, kind in self._live_folders()) >= self.snapshot_every:
-            self.take_snapshot()
-
-    def take_snapshot(self) -> None:
-        """Fold everything up to the last increment into one folder. Earlier folders are not read after this."""
-        last = max(self.increments(), default=None)
-        if last is not None and last not in self._marked("snapshots"):
-            self._write(self.read(), last, _SNAPSHOT)
-            self._mark("snapshots", last)
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished increment."""
-        live = self._live_folders()
-        if not live:
-            return small_table(self.spark, [], ddl(self.fields))
-        rows = self._scan(live)
-        oldest = min(increment for increment, _ in live)
-        if updates := [(increment, kind) for increment, kind in live if kind == _UPDATE and increment > oldest]:
-            later = self._scan(updates)
+        if len(self.increments()) >= self.snapshot_every:
+            self._compact(increment)
+
+    def read(
+        self,
+        months: Collection[datetime.date] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table, or some ``months`` of it, as of the last finished increment.
+
+        ``narrow`` may drop rows by their key. It is applied as the files are scanned, before anything is shuffled.
+        """
+        wanted = None if months is None else {month.isoformat()[:7] for month in months}
+        return self._resolve([part for part in self._live_parts() if wanted is None or part.month in wanted], narrow)
+
+    def read_increment(self, increment: int) -> DataFrame:
+        """The rows that one finished increment wrote."""
+        return self._scan([part for part in self._parts(increment) if part.kind != _SNAPSHOT]).select(*self.fields)
+
+    def _resolve(self, parts: Sequence[_Part], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = narrow(self._scan(parts))
+        oldest = {part.month: part.increment for part in sorted(parts, reverse=True)}
+        if updates := [part for part in parts if part.kind == _UPDATE and part.increment > oldest[part.month]]:
+            later = narrow(self._scan(updates))
             replaced = [*[rows[name] == later[name] for name in self.key], rows["increment"] < later["increment"]]
             rows = rows.join(later, replaced, "left_anti")
         return rows.select(*self.fields)
 
-    def read_increment(self, increment: int) -> DataFrame:
-        """The rows that one finished increment wrote."""
-        reader = self.spark.read.schema(f"{ddl(self.fields)}, kind string")
-        changes = reader.parquet(f"{self.folder}/increment={increment}").where(F.col("kind") != _SNAPSHOT)
-        return changes.select(*self.fields)
-
-    def _live_folders(self) -> list[tuple[int, str]]:
-        """The increment and kind of the latest snapshot and of every finished change after it."""
-        snapshots = self._marked("snapshots")[-1:]
-        since = {increment for increment in self.increments() if not snapshots or increment > snapshots[0]}
-        live = [(increment, _SNAPSHOT) for increment in snapshots]
-        for path in files.find(self.spark, self.folder, "increment=*/kind=*"):
-            increment, kind = (part.partition("=")[2] for part in path.split("/"))
-            if int(increment) in since and kind != _SNAPSHOT:
-                live.append((int(increment), kind))
-        return live
-
-    def _write(self, rows: DataFrame, increment: int, kind: str) -> None:
-        ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
-        ordered.select(*self.fields).write.parquet(self._path(increment, kind), mode="overwrite")
-
-    def _path(self, increment: int, kind: str) -> str:
-        return f"{self.folder}/increment={increment}/kind={kind}"
-
-    def _scan(self, folders: Sequence[tuple[int, str]]) -> DataFrame:
-        reader = self.spark.read.schema(f"{ddl(self.fields)}, increment bigint, kind string")
-        return reader.option("basePath", self.folder).parquet(*[self._path(*folder) for folder in folders])
+    def _compact(self, increment: int) -> None:
+        """Fold each month that has many updates into one folder. Its earlier folders are not read after this."""
+        live = self._live_parts()
+        updates = Counter(part.month for part in live if part.kind == _UPDATE)
+        if crowded := [part for part in live if updates[part.month] >= self.snapshot_every]:
+            self._write(self._resolve(crowded, lambda rows: rows), f"increment={increment}/kind={_SNAPSHOT}")
+            self._mark("snapshots", increment)
+
+    def _live_parts(self) -> list[_Part]:
+        """Each month's latest snapshot and every finished change after it."""
+        finished, snapshots = set(self.increments()), set(self._marked("snapshots"))
+        parts = [one for one in self._parts() if one.increment in (snapshots if one.kind == _SNAPSHOT else finished)]
+        latest = {part.month: part for part in parts if part.kind == _SNAPSHOT}
+        since = [part for part in parts if part.month not in latest or part.increment > latest[part.month].increment]
+        return [*latest.values(), *since]
+
+    def _parts(self, increment: int | str = "*") -> list[_Part]:
+        paths = files.find(self.spark, self.folder, f"increment={increment}/kind=*/month=*")
+        values = [[level.partition("=")[2] for level in path.split("/")] for path in paths]
+        return sorted(_Part(int(number), kind, month) for number, kind, month in values)
+
+    def _write(self, rows: DataFrame, path: str, *partitions: str) -> None:
+        month = F.date_format(self.date, "yyyy-MM") if self.date else F.lit(_WHOLE)
+        rows = rows.select(*self.fields, *partitions, month.alias("month"))
+        if self.date:
+            # A large month is split over many files, and a small one is not scattered.
+            rows = rows.hint("rebalance", "month")
+        # A static overwrite replaces all that an earlier, unfinished attempt at this increment wrote.
+        writer = rows.write.partitionBy(*partitions, "month").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder}/{path}", mode="overwrite")
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = f"{ddl(self.fields)}, increment bigint, kind string, month string"
+        if not parts:
+            return small_table(self.spark, [], schema)
+        paths = [f"{self.folder}/increment={part.increment}/kind={part.kind}/month={part.month}" for part in parts]
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def _mark(self, what: str, increment: int) -> None:
         files.write_text(self.spark, f"{self.folder}/_{what}/{increment}", "")

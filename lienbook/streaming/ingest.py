@@ -11,18 +11,18 @@ from lienbook.session import concurrently, stack
 from lienbook.sources.delivery import MONTHLY, delivered_path, file_kinds, parse_lines, without_carriage_return
 from lienbook.storage.incremental import IncrementalTable
 from lienbook.storage.scratch import cached
-from lienbook.streaming.job import StreamJob
+from lienbook.streaming.job import MICRO_BATCH_BYTES, StreamJob, landing_files
 
 _BATCH = {"agency_id": "int", "batch": "string"}
 _QUARANTINE = {**_BATCH, "file_path": "string", "line_text": "string", "reason": "string", "field_name": "string"}
 
 
-def line_stream(spark: SparkSession, download: str) -> DataFrame:
+def line_stream(spark: SparkSession, download: str, micro_batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """The ``file_path`` and ``line_text`` of every line of each monthly file that appears in a download folder.
 
     A file must be complete when it appears, so write it elsewhere and move it in.
     """
-    text = spark.readStream.text(f"{download}/*/*/{{Performance_,*_time}}*.txt", lineSep="\n")
+    text = landing_files(spark, micro_batch_bytes).text(f"{download}/*/*/{{Performance_,*_time}}*.txt", lineSep="\n")
     return text.select(delivered_path().alias("file_path"), without_carriage_return("value").alias("line_text"))
 
 

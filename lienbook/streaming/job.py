@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lienbook.agencies import AGENCIES, Agency
 from lienbook.operators.normalize import normalize_history
@@ -22,12 +22,26 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog is worked off in micro-batches of about this much input, and of one file at least.
+MICRO_BATCH_BYTES = 16 * 2**30
 
-def history_stream(spark: SparkSession, landing: str, agencies: Sequence[Agency] = AGENCIES) -> DataFrame:
+# By default Spark ignores a new file that is dated a week before the newest it has seen. Moved and unzipped files keep
+# their old dates, so no file may ever count as too old.
+_NO_AGE_LIMIT = "3650000d"
+
+
+def landing_files(spark: SparkSession, micro_batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file, whatever its date, in micro-batches of bounded size."""
+    return spark.readStream.options(maxFileAge=_NO_AGE_LIMIT, maxBytesPerTrigger=micro_batch_bytes)
+
+
+def history_stream(
+    spark: SparkSession, landing: str, agencies: Sequence[Agency] = AGENCIES, micro_batch_bytes: int = MICRO_BATCH_BYTES
+) -> DataFrame:
     """Normalised monthly rows from the Parquet files that land anywhere under ``<landing>/<history table>``."""
 
     def read(agency: Agency) -> DataFrame:
-        reader = spark.readStream.schema(ddl(STAGED_TABLES[agency.history_table]))
+        reader = landing_files(spark, micro_batch_bytes).schema(ddl(STAGED_TABLES[agency.history_table]))
         return normalize_history(reader.parquet(f"{landing}/{agency.history_table}", recursiveFileLookup=True), agency)
 
     return stack(map(read, agencies))
@@ -67,11 +81,11 @@ class TableJob(StreamJob):
 
     fields: ClassVar[Fields]
     key: ClassVar[Sequence[str]]
-    order: ClassVar[Sequence[str]] = ()
+    date: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = IncrementalTable(spark, f"{folder}/table", self.fields, self.key, self.order)
+        self.table = IncrementalTable(spark, f"{folder}/table", self.fields, self.key, self.date)
 
     def process(self, rows: DataFrame, increment: int) -> None:
         if increment in self.table.increments():

@@ -13,7 +13,7 @@ from lienbook.functions.months import month_number
 from lienbook.operators.delinquency import SERIOUS_STATUS
 from lienbook.operators.history import MONTHLY_FIELDS, REPORT_ORDER, filled_balance, previous_month, with_prior_row
 from lienbook.operators.increments import stored_rows_near
-from lienbook.operators.skew import KeyedRows
+from lienbook.operators.skew import KeyedRows, narrowed_to
 from lienbook.sources.layouts import MONEY
 from lienbook.storage.incremental import IncrementalTable
 from lienbook.storage.schemas import MONTHLY_OBSERVATIONS
@@ -28,7 +28,7 @@ class MonthlyObservations(TableJob):
     """
 
     key = ["agency_id", "record_id"]
-    order = ["date"]
+    date = "date"
     fields = {
         "agency_id": "int",
         "loan_sequence_number": "string",
@@ -45,11 +45,12 @@ class MonthlyObservations(TableJob):
         return stream.select(*LOAN_KEY, *REPORT_ORDER, *MONTHLY_FIELDS)
 
     def store(self, rows: DataFrame, increment: int) -> None:
-        stored = stored_rows_near(self.table, rows, "date", reach=1)
+        stored = stored_rows_near(self.table, rows, reach=1)
         with cached(stored.withColumn("current_upb", F.col("reported_upb")).select(*rows.columns)) as neighbours:
             merged = with_prior_row(KeyedRows.split(_old_and_new(neighbours, rows), LOAN_KEY), "is_new")
             follows_new_row = F.col("prior.is_new") & (month_number("date") - month_number("prior.date") <= 1)
-            changes = merged.join(self._loans).frame().where(F.col("is_new") | follows_new_row)
+            loans = narrowed_to(self._loans, rows, LOAN_KEY)
+            changes = merged.join(loans).frame().where(F.col("is_new") | follows_new_row)
             balances = {"reported_upb": F.col("current_upb"), "current_upb": filled_balance()}
             self.table.upsert(changes.withColumns(previous_month() | balances), increment, may_replace=~F.col("is_new"))
 
@@ -81,7 +82,7 @@ class MonthlyDelinquency(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = IncrementalTable(spark, f"{folder}/reports", self._REPORT, order=["reporting_period"])
+        self._seen = IncrementalTable(spark, f"{folder}/reports", self._REPORT, date="reporting_period")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = stream.selectExpr("*", "date AS reporting_period", f"dq_status >= {SERIOUS_STATUS} AS is_serious")
@@ -89,7 +90,7 @@ class MonthlyDelinquency(TableJob):
 
     def store(self, rows: DataFrame, increment: int) -> None:
         if increment not in self._seen.increments():
-            seen = stored_rows_near(self._seen, rows, "reporting_period")
+            seen = stored_rows_near(self._seen, rows)
             reports = _old_and_new(seen, rows).groupBy(*self._REPORT).agg(F.expr("bool_and(is_new) AS is_new"))
             self._seen.append(reports.where("is_new"), increment)
 

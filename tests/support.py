@@ -40,6 +40,16 @@ def months_after(start: datetime.date, count: int) -> datetime.date:
     return datetime.date(year, index + 1, 1)
 
 
+def history(number: str, first_month: str, **columns: Iterable) -> list[dict]:
+    """Consecutive monthly rows of one loan, from a list of values per column. The age is the month of the year."""
+    rows = [dict(zip(columns, values, strict=True)) for values in zip(*columns.values(), strict=True)]
+    dates = [months_after(month(first_month), index) for index in range(len(rows))]
+    return [
+        {"loan_sequence_number": number, "reporting_period": date, "loan_age": date.month} | row
+        for date, row in zip(dates, rows, strict=True)
+    ]
+
+
 def arrow_table(fields: Fields, rows: Iterable[Mapping]) -> pa.Table:
     """A table from rows that name only the fields they care about."""
     rows = list(rows)

@@ -1,10 +1,12 @@
 """Upserts, and the merge of corrections that is built on them."""
 
+import re
+
 import pytest
 
 from lienbook.operators.increments import stored_rows_near
 from lienbook.plans.corrections import CORRECTED_HISTORY, corrected_history, merge_corrections
-from lienbook.session import small_table
+from lienbook.session import configured, small_table
 from lienbook.sources.layouts import ddl
 from lienbook.storage import files
 from lienbook.storage.incremental import IncrementalTable
@@ -46,13 +48,45 @@ def test_corrections_merge_alike_in_any_order_and_after_a_failure(spark, tmp_pat
         assert rows_of(table.read(), "record_id", "dq_status") == [(1, "0"), (4, None), (5, "3")]
 
 
-def test_a_straggler_fetches_only_its_own_neighbours(spark, tmp_path):
-    reports = spark.range(100 * 24).selectExpr(
+@pytest.fixture
+def reports(spark):
+    return spark.range(100 * 24).selectExpr(
         "string(id DIV 24) AS loan_sequence_number", "0 AS agency_id", "add_months('2009-01-01', pmod(id, 24)) AS date"
     )
-    table = IncrementalTable(spark, str(tmp_path), dict(reports.dtypes))
+
+
+def months_read(frame):
+    return {re.search(r"month=([\d-]+)", path)[1] for path in frame.inputFiles()}
+
+
+def test_a_straggler_fetches_only_its_own_neighbours(spark, reports, tmp_path, monkeypatch):
+    table = IncrementalTable(spark, str(tmp_path), dict(reports.dtypes), date="date")
     table.append(reports, 0)
     arrived = reports.where("date = '2010-12-01' OR (loan_sequence_number = '7' AND date = '2009-06-01')")
     near = "date >= '2010-11-01' OR (loan_sequence_number = '7' AND date BETWEEN '2009-05-01' AND '2009-07-01')"
-    assert rows_of(stored_rows_near(table, arrived, "date", reach=1)) == rows_of(reports.where(near))
-    assert stored_rows_near(table, arrived.where("false"), "date").isEmpty()
+    assert rows_of(stored_rows_near(table, arrived, reach=1)) == rows_of(reports.where(near))
+    assert stored_rows_near(table, arrived.where("false")).isEmpty()
+    monkeypatch.setattr("lienbook.operators.increments.BLOOM_KEYS", 10)
+    assert rows_of(stored_rows_near(table, arrived, reach=1)) == rows_of(reports.where(near))
+
+
+def test_stored_rows_are_pruned_and_filtered_before_any_shuffle(spark, reports, tmp_path, capsys):
+    table = IncrementalTable(spark, str(tmp_path), dict(reports.dtypes), key=reports.columns, date="date")
+    table.append(reports, 0)
+    table.upsert(reports, 1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        near = stored_rows_near(table, reports.where("loan_sequence_number = '7' AND month(date) = 6"))
+        near.explain()
+    assert months_read(near) == {"2009-06", "2010-06"}
+    steps = re.findall(r"Exchange hashpartitioning\(loan|BroadcastHashJoin.*LeftSemi|FileScan", capsys.readouterr().out)
+    assert [step.split()[0] for step in steps] == ["Exchange", "BroadcastHashJoin", "FileScan"] * 2
+
+
+def test_only_the_months_with_many_updates_are_compacted(spark, reports, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), dict(reports.dtypes), reports.columns, "date", snapshot_every=2)
+    table.append(reports, 0)
+    table.upsert(reports.where("date <= '2009-02-01'"), 1)
+    table.upsert(reports.where("date = '2009-02-01'"), 2)
+    assert files.find(spark, str(tmp_path), "*/kind=snapshot/month=*") == ["increment=2/kind=snapshot/month=2009-02"]
+    assert len(table.read([month("2009-02")]).inputFiles()) == 1
+    assert rows_of(table.read()) == rows_of(reports)

@@ -1,5 +1,6 @@
-"""Each stream ends at the batch answer, though rows arrive shuffled and the job crashes after storing some."""
+"""Each stream ends at the batch answer, though rows arrive shuffled, files are dated years back and jobs crash."""
 
+import os
 from datetime import date
 
 import numpy as np
@@ -11,11 +12,14 @@ from lienbook.agencies import AGENCIES, FANNIE
 from lienbook.plans.book import Detail, StagedBook
 from lienbook.queries import plain_sql
 from lienbook.sources import layouts
+from lienbook.sources.staged import STAGED_TABLES
 from lienbook.streaming.ingest import DeliveryIngest, line_stream
 from lienbook.streaming.job import history_stream
 from lienbook.streaming.loans import CurrentLoanStatus, LoanOutcomes, VintageDefaults
 from lienbook.streaming.months import MonthlyDelinquency, MonthlyObservations
-from tests.support import as_line, assert_same, rows_of, run_duckdb, write_download
+from tests.support import arrow_table, as_line, assert_same, history, rows_of, run_duckdb, write_download
+
+YEARS_AGO = (10**9, 10**9)
 
 
 def crash_after_storing(job, stream):
@@ -54,6 +58,8 @@ def test_a_table_ends_at_the_batch_answer(spark, rough_book, tmp_path, hot_keys,
             folder.mkdir(parents=True, exist_ok=True)
             waves = np.random.default_rng(0).choice(3, rows.num_rows, p=[0.6, 0.38, 0.02])
             pq.write_table(rows.filter(waves == wave), folder / f"{wave}.parquet")
+            if wave == 2:
+                os.utime(folder / f"{wave}.parquet", YEARS_AGO)
         stream = history_stream(spark, f"{tmp_path}/landing")
         if wave == 1:
             crash_after_storing(new_job(), stream)
@@ -65,6 +71,17 @@ def test_a_table_ends_at_the_batch_answer(spark, rough_book, tmp_path, hot_keys,
     assert_same(job.read().select(expected.column_names), expected)
 
 
+def test_a_backlog_is_worked_off_in_several_micro_batches(spark, tmp_path):
+    (tmp_path / FANNIE.history_table).mkdir()
+    for number, row in enumerate(history("A", "2009-01", dq_status="012")):
+        rows = arrow_table(STAGED_TABLES[FANNIE.history_table], [row | {"record_id": number}])
+        pq.write_table(rows, tmp_path / FANNIE.history_table / f"{number}.parquet")
+    job = LoanOutcomes(spark, f"{tmp_path}/job")
+    job.catch_up(history_stream(spark, str(tmp_path), [FANNIE], micro_batch_bytes=1))
+    assert job.table.increments() == [0, 1, 2]
+    assert rows_of(job.read(), "history_rows", "first_serious_dq_date") == [(3, date(2009, 3, 1))]
+
+
 def test_vintages_are_listed_before_any_history_arrives(spark, rough_book, tmp_path):
     job = VintageDefaults(spark, str(tmp_path), StagedBook(spark, rough_book).loans((2005, 2006), Detail.TERMS))
     assert rows_of(job.read(), "vintage", "defaulted_loans", "default_rate") == [(2005, 0, 0), (2006, 0, 0)]
@@ -86,8 +103,11 @@ def test_landing_files_are_stored_or_quarantined_exactly_once(spark, tmp_path):
     crash_after_storing(DeliveryIngest(spark, target), line_stream(spark, download))
 
     write_download(tmp_path / "download", second)
+    for path in second:
+        os.utime(f"{download}/{path}", YEARS_AGO)
     job = DeliveryIngest(spark, target)
-    job.catch_up(line_stream(spark, download))
+    job.catch_up(line_stream(spark, download, micro_batch_bytes=1))
+    assert job.quarantine.increments() == [0, 1, 2, 3]
     assert rows_of(job.summary()) == [
         (0, "2015Q1", 2, 1, 20, date(2015, 1, 1), date(2015, 1, 1)),
         (0, "2015Q2", 0, 1, 0, None, None),

@@ -11,20 +11,11 @@ from lienbook.plans.book import Detail, StagedBook
 from lienbook.queries import default_rates, loans, performance
 from lienbook.session import small_table
 from lienbook.sources import layouts
-from tests.support import arrow_table, month, months_after, rows_of, write_staged
+from tests.support import arrow_table, history, month, rows_of, write_staged
 
 LOAN_A = {"loan_sequence_number": "A"}
 
 
-def history(number, first_month, **columns):
-    """Consecutive monthly rows of one loan, from a list of values per column."""
-    return [
-        {"loan_sequence_number": number, "reporting_period": months_after(month(first_month), index)}
-        | dict(zip(columns, values, strict=True))
-        for index, values in enumerate(zip(*columns.values(), strict=True))
-    ]
-
-
 @pytest.fixture(scope="module")
 def troubled_loan(spark, tmp_path_factory):
     """A Freddie loan of 100,000 with a withheld balance, an unknown status, a missing April and two terminations."""
