@@ -7,6 +7,9 @@ from lienbook.session import build_session, configured
 from tests.rough_book import write_rough_book
 from tests.support import FEW_ROWS_ARE_HOT
 
+# The inputs are too small to repay the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,7 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
