@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lienbook.operators import defaults, geography
 from lienbook.operators.history import Months
@@ -12,7 +13,8 @@ from lienbook.plans.book import Book, Detail, StoredBook, Vintages, of_vintages
 from lienbook.plans.lookups import report_repeated_keys
 from lienbook.plans.sql import mentioned, offer, query_book
 from lienbook.session import concurrently, stack
-from lienbook.storage.scratch import materialize
+from lienbook.storage import files
+from lienbook.storage.scratch import materialize, spill
 from lienbook.storage.warehouse import Warehouse
 
 
@@ -46,6 +48,13 @@ BALANCE_COLUMNS = {
     "msa_county_mapping": None,
 }
 
+# What the tables need of the panel: a month's identity and outcome, the risk factors, and what gives the current LTV.
+_PANEL_COLUMNS = [
+    *["agency_id", "record_id", "loan_sequence_number", "vintage", "date", "loan_age", "first_serious_dq_date"],
+    *["credit_score", "dti", "original_interest_rate", "sato", "loan_purpose", "channel"],
+    *["previous_weight", "original_upb", "oltv", "ocltv", "hpi_index_id", "hpi_at_origination"],
+]
+
 _LOOKUP_KEYS = {"msa_names": ["msa"], "msa_county_mapping": ["msa", "state_fips", "county_fips"]}
 
 
@@ -57,19 +66,23 @@ def exposures(
     return defaults.exposures(panel, book.hpi_values, true_spread=true_spread)
 
 
-def analysis_tables(book: Book) -> dict[str, DataFrame]:
-    """The nine tables as unevaluated frames."""
+def analysis_tables(book: Book, *, collapse: bool = False) -> dict[str, DataFrame]:
+    """The nine tables as unevaluated frames. ``collapse`` gives ``bucketed_default_rates`` one row per label.
+
+    The study's cohorts and windows are nested, so the history is read once, into a narrow panel of the widest.
+    """
     loans = book.reusable_loans(Detail.MARKET)
     bubble = of_vintages(loans, BUBBLE_VINTAGES)
-    tracked = book.panel(of_vintages(loans, TRACKED_VINTAGES), TRACKED_MONTHS)
-    at_risk = defaults.exposures(book.panel(bubble, CURVE_MONTHS), book.hpi_values)
-    modelled = defaults.exposures(book.panel(bubble, MODEL_MONTHS), book.hpi_values)
+    tracked = spill(book.panel(of_vintages(loans, TRACKED_VINTAGES), TRACKED_MONTHS).select(*_PANEL_COLUMNS), "panel")
+    in_crisis = of_vintages(tracked, BUBBLE_VINTAGES).where(F.col("date").between(*CURVE_MONTHS))
+    at_risk = defaults.exposures(in_crisis, book.hpi_values)
+    modelled = at_risk.where(F.col("date").between(*MODEL_MONTHS))
     counties = book.table("raw_msa_county_mappings")
     return {
         "default_rates_by_vintage": defaults.default_rates_by_vintage(of_vintages(loans, CHARTED_VINTAGES)),
         "monthly_default_rates_by_bucket": defaults.monthly_default_rates_by_bucket(tracked),
         "loan_level_default_rates": defaults.loan_level_default_rates(modelled),
-        "bucketed_default_rates": defaults.bucketed_default_rates(at_risk),
+        "bucketed_default_rates": defaults.bucketed_default_rates(at_risk, collapse=collapse),
         "defaults_by_seller": defaults.defaults_by_seller(bubble),
         "defaults_by_state": defaults.defaults_by_state(bubble),
         "defaults_by_msa": defaults.defaults_by_msa(bubble),
@@ -98,7 +111,7 @@ def read_analysis_tables(spark: SparkSession, warehouse_folder: str) -> Mapping[
 
 def query_warehouse(spark: SparkSession, warehouse_folder: str, statement: str) -> DataFrame:
     """Answer SQL over a warehouse: its own tables, the panel view, ``cpr`` and the prepared analysis tables."""
-    prepared = mentioned(BALANCE_COLUMNS, statement)
+    prepared = mentioned(BALANCE_COLUMNS.keys() & files.find(spark, _folder(warehouse_folder), "*"), statement)
     offer(spark, {name: spark.read.parquet(f"{_folder(warehouse_folder)}/{name}") for name in prepared})
     return query_book(StoredBook(Warehouse.open(spark, warehouse_folder)), statement)
 

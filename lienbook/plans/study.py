@@ -29,7 +29,7 @@ _SCORE_BANDS = ["score_low_2", "score_low_1", "score_high_1", "score_high_2"]
 def run_default_study(spark: SparkSession, book_folder: str, report_folder: str) -> DataFrame:
     """Run the whole study from staged tables or a warehouse, keeping only the report. Returns its charts' points."""
     book = open_book(spark, book_folder).prepared()
-    return write_report(analysis_tables(book), book.table("raw_msa_county_mappings"), report_folder)
+    return write_report(analysis_tables(book, collapse=True), book.table("raw_msa_county_mappings"), report_folder)
 
 
 def report_from_warehouse(spark: SparkSession, warehouse_folder: str, report_folder: str) -> DataFrame:
@@ -65,10 +65,11 @@ def write_charts(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write each descriptive chart's ``x``, ``y`` and ``plotted`` in order of ``x``, and read all of them back."""
     spark = tables["default_rates_by_vintage"].sparkSession
     pre_crisis = of_vintages(tables["monthly_default_rates_by_bucket"], PRE_CRISIS_VINTAGES)
+    balances = [F.sum(name).alias(name) for name in ("defaulted_balance", "denom")]
     vintages, buckets, months = concurrently(
         spark,
         partial(checkpoint, defaults.vintage_report(tables["default_rates_by_vintage"])),
-        partial(checkpoint, tables["bucketed_default_rates"]),
+        partial(checkpoint, tables["bucketed_default_rates"].groupBy("credit_score", "ccltv").agg(*balances)),
         partial(checkpoint, defaults.default_rate_by_month(pre_crisis)),
     )
     charts = {
