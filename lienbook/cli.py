@@ -1,6 +1,7 @@
 """Build a mortgage warehouse from agency files and study the defaults in it."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -9,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienbook.agencies import AGENCIES, BATCH_KEY, Agency
-from lienbook.plans import analysis, load, lookups, study
+from lienbook.plans import analysis, load, lookups, staging, study
 from lienbook.plans.book import Detail, StagedBook, open_book
 from lienbook.plans.download import load_download
 from lienbook.queries.catalog import QUERIES
 from lienbook.session import build_session, small_table, stack
 from lienbook.storage.warehouse import Warehouse
 from lienbook.streaming.ingest import DeliveryIngest, line_stream
-from lienbook.streaming.job import StreamJob, history_stream
+from lienbook.streaming.job import MICRO_BATCH_BYTES, StreamJob, history_stream
 from lienbook.streaming.loans import CurrentLoanStatus, LoanOutcomes, VintageDefaults
 from lienbook.streaming.months import MonthlyDelinquency, MonthlyObservations
 
@@ -38,16 +39,28 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load a download of agency text files into a warehouse."""
 
     def load_agency(agency: Agency) -> DataFrame:
-        done = load_download(spark, options.download, options.warehouse, agency, options.batch, replace=options.replace)
+        settings = {"replace": options.replace, "rows_per_load": options.rows_per_load}
+        done = load_download(spark, options.download, options.warehouse, agency, options.batch, **settings)
         return done.select(F.lit(agency.id).alias("agency_id"), "*")
 
     return stack(map(load_agency, _agencies(options))).orderBy(*BATCH_KEY)
 
 
+def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Turn a download of agency text files into staged tables."""
+    return staging.stage_download(spark, options.download, options.staged)
+
+
+def _stage_lookups(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Turn the house-price feeds, market rates and counties into staged tables."""
+    return staging.stage_lookups(spark, options.feeds, options.lookups, options.staged)
+
+
 def _populate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load staged Parquet tables into a warehouse."""
     release = load.Release.of(StagedBook(spark, options.staged, _agencies(options)))
-    load.populate(Warehouse.open(spark, options.warehouse), release, options.batch, resume=options.resume)
+    settings = {"resume": options.resume, "rows_per_load": options.rows_per_load}
+    load.populate(Warehouse.open(spark, options.warehouse), release, options.batch, **settings)
     return _status(spark, options)
 
 
@@ -99,13 +112,18 @@ def _queries(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a warehouse or staged tables."""
-    return QUERIES[options.name](spark, options.book)
+    query = QUERIES[options.name]
+    if not options.model:
+        return query(spark, options.book)
+    if "model_file" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} does not use the default hazard model")
+    return query(spark, options.book, model_file=options.model)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take in the monthly text files that have landed in a download folder."""
     job = DeliveryIngest(spark, options.target)
-    _follow(job, line_stream(spark, options.download), options.every)
+    _follow(job, line_stream(spark, options.download, options.batch_bytes), options.every)
     return job.summary().orderBy(*BATCH_KEY)
 
 
@@ -118,7 +136,7 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
         job = _LOAN_JOBS[options.table](spark, options.target, loans)
     else:
         raise SystemExit(f"the {options.table} table needs --book for its loans")
-    _follow(job, history_stream(spark, options.landing, _agencies(options)), options.every)
+    _follow(job, history_stream(spark, options.landing, _agencies(options), options.batch_bytes), options.every)
     return job.read()
 
 
@@ -139,6 +157,10 @@ _ARGUMENTS = {
     "--batch": {"action": "append", "help": "only this batch, such as 2006Q3 or HARP; may be repeated"},
     "--replace": {"action": "store_true", "help": "load batches again even if they are stored"},
     "--resume": {"action": "store_true", "help": "leave stored batches alone"},
+    "--rows-per-load": {"type": int, "default": load.ROWS_PER_LOAD, "help": "rows to commit at once; 1 for each batch"},
+    "--batch-bytes": {"type": int, "default": MICRO_BATCH_BYTES, "help": "bytes of input to take per micro-batch"},
+    "--model": {"metavar": "FILE", "help": "where cox_fit saves the hazard model, and its reports read it"},
+    "--rows": {"type": int, "default": 200, "help": "how many rows to show"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for new files this often, such as '5 minutes'"},
     "--book": {"help": "the warehouse or staged tables that hold the loans"},
     "book": {"help": "a warehouse or a folder of staged tables"},
@@ -151,8 +173,10 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Sequence[str]]] = {
     "build-hpi": (_build_hpi, ["feeds", "lookups"]),
     "init": (_init, ["lookups", "warehouse"]),
-    "load": (_load, ["download", "warehouse", "--agency", "--batch", "--replace"]),
-    "populate": (_populate, ["staged", "warehouse", "--agency", "--batch", "--resume"]),
+    "load": (_load, ["download", "warehouse", "--agency", "--batch", "--replace", "--rows-per-load"]),
+    "stage": (_stage, ["download", "staged"]),
+    "stage-lookups": (_stage_lookups, ["feeds", "lookups", "staged"]),
+    "populate": (_populate, ["staged", "warehouse", "--agency", "--batch", "--resume", "--rows-per-load"]),
     "status": (_status, ["warehouse"]),
     "check": (_check, ["warehouse"]),
     "rejects": (_rejects, ["warehouse"]),
@@ -162,13 +186,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "study": (_study, ["book", "report"]),
     "sql": (_sql, ["warehouse", "statement"]),
     "queries": (_queries, []),
-    "query": (_query, ["name", "book"]),
-    "ingest": (_ingest, ["download", "target", "--every"]),
-    "stream": (_stream, ["table", "landing", "target", "--agency", "--book", "--every"]),
+    "query": (_query, ["name", "book", "--model"]),
+    "ingest": (_ingest, ["download", "target", "--every", "--batch-bytes"]),
+    "stream": (_stream, ["table", "landing", "target", "--agency", "--book", "--every", "--batch-bytes"]),
 }
 
-_SHOWN_ROWS = 200
-
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lienbook", description=__doc__)
@@ -176,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in (*arguments, "--output"):
+        for argument in (*arguments, "--rows", "--output"):
             command.add_argument(argument, **_ARGUMENTS.get(argument, {"help": f"the {argument} folder"}))
     return parser
 
@@ -190,4 +212,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(_SHOWN_ROWS, truncate=160)
+        result.show(options.rows, truncate=False)

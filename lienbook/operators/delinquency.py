@@ -1,5 +1,7 @@
 """How loans move into, through and out of delinquency."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,20 +121,22 @@ def delinquency_spells(months: DataFrame) -> DataFrame:
     )
 
 
-def modification_redefaults(loans: DataFrame, history: DataFrame, within_months: int = 12) -> DataFrame:
+def modification_redefaults(
+    loans: DataFrame, history: DataFrame, key: Sequence[str] = LOAN_KEY, within_months: int = 12
+) -> DataFrame:
     """By year of first modification, the share of modified loans that are seriously behind again soon after."""
     modified, serious = "modification_flag = 'Y'", f"dq_status >= {SERIOUS_STATUS}"
     telling_months = (
         history.where(f"{modified} OR {serious}")
-        .groupBy(*LOAN_KEY, month_number("date").alias("month"))
+        .groupBy(*key, month_number("date").alias("month"))
         .agg(F.expr(f"bool_or({modified}) AS modified"), F.expr(f"bool_or({serious}) AS serious"))
     )
     per_loan = (
-        telling_months.withColumn("since", F.expr("min(if(modified, month, NULL))").over(Window.partitionBy(*LOAN_KEY)))
+        telling_months.withColumn("since", F.expr("min(if(modified, month, NULL))").over(Window.partitionBy(*key)))
         .where("since IS NOT NULL")
-        .groupBy(*LOAN_KEY, "since")
+        .groupBy(*key, "since")
         .agg(F.expr(f"bool_or(serious AND month - since BETWEEN 1 AND {within_months}) AS redefaulted"))
-        .join(loans, LOAN_KEY, "left_semi")
+        .join(loans, list(key), "left_semi")
     )
     return (
         per_loan.groupBy("agency_id", F.expr("int(since DIV 12) AS modification_year"))
@@ -141,18 +145,18 @@ def modification_redefaults(loans: DataFrame, history: DataFrame, within_months:
     )
 
 
-def approx_delinquent_loans(loans: DataFrame, history: DataFrame) -> DataFrame:
+def approx_delinquent_loans(loans: DataFrame, history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
     """Estimated distinct loans, active and ever behind, by state and year and for every total of the two.
 
     History is reduced to loan-years before it meets the loans. The totals merge the state-year sketches rather than
     passing over the rows again.
     """
-    loan_years = history.groupBy(*LOAN_KEY, F.year("date").alias("report_year")).agg(
+    loan_years = history.groupBy(*key, F.year("date").alias("report_year")).agg(
         F.expr("count(*) AS months"), F.expr("bool_or(dq_status >= 1) AS behind")
     )
-    loan = F.xxhash64(*LOAN_KEY)
+    loan = F.xxhash64(*key)
     sketches = (
-        loan_years.join(loans.hint("merge"), LOAN_KEY)
+        loan_years.join(loans.hint("merge"), list(key))
         .groupBy("property_state", "report_year")
         .agg(
             F.sum("months").alias("months"),

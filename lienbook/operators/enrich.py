@@ -9,7 +9,7 @@ from lienbook.agencies import FANNIE, HARP_BATCH, LOAN_KEY
 from lienbook.functions.finance import market_rate
 from lienbook.functions.keys import loan_id
 from lienbook.functions.months import origination_month
-from lienbook.operators.history import latest_msa, loan_events, original_servicer
+from lienbook.operators.history import latest_msa, loan_events, loan_summaries, original_servicer
 from lienbook.operators.house_prices import NATIONAL_INDEX_ID
 
 
@@ -21,6 +21,15 @@ def with_outcomes(loans: DataFrame, history: DataFrame, key: Sequence[str] = LOA
     """
     for summarize in (loan_events, latest_msa, original_servicer):
         loans = loans.join(summarize(history, key).hint("merge"), list(key), "left")
+    return _filled_from_history(loans)
+
+
+def with_all_outcomes(loans: DataFrame, condensed: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
+    """:func:`with_outcomes` in one join to a condensed history, for callers that use every outcome."""
+    return _filled_from_history(loans.join(loan_summaries(condensed, key).hint("merge"), list(key), "left"))
+
+
+def _filled_from_history(loans: DataFrame) -> DataFrame:
     filled = {"msa": F.nvl("msa", "latest_msa"), "servicer_name": F.nvl("servicer_name", "original_servicer")}
     return loans.withColumns(filled).drop("latest_msa", "original_servicer")
 

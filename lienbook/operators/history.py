@@ -55,28 +55,60 @@ def loan_events(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
     return history.where("marks_default OR marks_end").groupBy(*key).agg(*first_events())
 
 
-def latest_msa(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
-    """The metro on each loan's last row that names one.
+def condensed_history(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
+    """A few rows per loan that tell all that :func:`loan_summaries` needs, from one scan of the history.
 
-    Nearly every row does, and taking the maximum of a struct would make Spark sort them all. So they are first reduced
-    by a hash aggregate, over one integer that holds the date and the low bits of the record id. The high bits, which
-    hardly ever differ, are grouped on, so the order is exact for any id.
+    A row stands for ``reports`` rows with one metro, servicer and ending, of which ``unkeyed`` lack a part of their
+    key. Its ``date`` and ``record_id`` are those of the first of them, and ``last_place`` orders it by the last.
     """
-    low_bits = 40
-    packed = f"shiftleft(bigint(unix_date(date)), {low_bits}) + (record_id & {2**low_bits - 1})"
-    last_mentions = (
-        history.where("msa IS NOT NULL")
-        .groupBy(*key, "msa", F.expr(f"shiftright(record_id, {low_bits}) AS high_bits"))
-        .agg(F.expr(f"max({packed}) AS packed"))
-    )
-    place = f"struct(shiftright(packed, {low_bits}), high_bits, packed)"
-    return last_mentions.groupBy(*key).agg(F.expr(f"max_by(msa, {place}) AS latest_msa"))
+    endings = {name: F.when(F.col("marks_end"), F.col(name)) for name in ("zero_balance_code", "zero_balance_date")}
+    traits = ["msa", "servicer_name", "marks_default", "marks_end", *endings]
+    unkeyed = F.expr("count_if(loan_sequence_number IS NULL OR date IS NULL OR record_id IS NULL) AS unkeyed")
+    return _first_and_last(history.withColumns(endings), [*key, *traits], F.expr("count(*) AS reports"), unkeyed)
+
+
+def loan_summaries(condensed: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
+    """:func:`loan_events`, :func:`latest_msa` and :func:`original_servicer` in one, from a condensed history."""
+    return condensed.groupBy(*key).agg(*first_events(), _last_metro(), _first_servicer())
+
+
+def latest_msa(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
+    """The metro on each loan's last row that names one."""
+    return _first_and_last(history.where("msa IS NOT NULL"), [*key, "msa"]).groupBy(*key).agg(_last_metro())
 
 
 def original_servicer(history: DataFrame, key: Sequence[str] = LOAN_KEY) -> DataFrame:
     """The servicer on each loan's first row that names one."""
-    first_name = F.min_by("servicer_name", F.struct(*REPORT_ORDER)).alias("original_servicer")
-    return history.where("servicer_name IS NOT NULL").groupBy(*key).agg(first_name)
+    return history.where("servicer_name IS NOT NULL").groupBy(*key).agg(_first_servicer())
+
+
+def _last_metro() -> Column:
+    return F.expr("max_by(msa, if(msa IS NULL, NULL, last_place)) AS latest_msa")
+
+
+def _first_servicer() -> Column:
+    place_if_named = F.when(F.isnotnull("servicer_name"), F.struct(*REPORT_ORDER))
+    return F.min_by("servicer_name", place_if_named).alias("original_servicer")
+
+
+def _first_and_last(history: DataFrame, groups: Sequence[str], *more: Column) -> DataFrame:
+    """The ``date`` and ``record_id`` of each group's first row, and the ``last_place`` of its last.
+
+    Taking the extremes of a struct would make Spark sort all rows. So they are reduced by a hash aggregate, over one
+    integer that holds the date and the low bits of the record id. The high bits, which hardly ever differ, are grouped
+    on, so the order is exact for any id; a group whose ids do differ in them comes out in several rows.
+    """
+    low_bits, mask = 40, 2**40 - 1
+    packed = f"shiftleft(bigint(unix_date(date)), {low_bits}) + (record_id & {mask})"
+    extremes = history.groupBy(*groups, F.expr(f"shiftright(record_id, {low_bits}) AS high_bits")).agg(
+        F.expr(f"min({packed}) AS earliest"), F.expr(f"max({packed}) AS latest"), *more
+    )
+    unpacked = {
+        "date": F.expr(f"date_from_unix_date(int(shiftright(earliest, {low_bits})))"),
+        "record_id": F.expr(f"shiftleft(high_bits, {low_bits}) + (earliest & {mask})"),
+        "last_place": F.expr(f"struct(shiftright(latest, {low_bits}) AS day, high_bits, latest)"),
+    }
+    return extremes.withColumns(unpacked).drop("high_bits", "earliest", "latest")
 
 
 def monthly_observations(

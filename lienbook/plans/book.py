@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from lienbook.agencies import AGENCIES, LOAN_KEY, Agency
 from lienbook.operators import enrich, house_prices
-from lienbook.operators.history import Months, monthly_observations, monthly_reports, terminations, with_weights
+from lienbook.operators.history import (
+    Months,
+    condensed_history,
+    monthly_observations,
+    monthly_reports,
+    terminations,
+    with_weights,
+)
 from lienbook.operators.lenders import new_lenders, with_lender_ids, with_lender_names
 from lienbook.operators.normalize import normalize_history, normalize_loans
 from lienbook.operators.skew import HotKeys, broadcast_if_small
@@ -53,12 +60,13 @@ def of_vintages(rows: DataFrame, vintages: Vintages | None) -> DataFrame:
 class Book(ABC):
     """Loans, their months and the market lookups.
 
-    ``history`` has every monthly row under its agency and loan number, without any of the loan's columns.
+    ``history`` has every monthly row, without any of the loan's columns but the ``key`` that ties it to its loan.
     ``hpi_indexes``, ``hpi_values`` and ``mortgage_rates`` have one row per key, and are broadcast if they have been
     measured to fit.
     """
 
     spark: SparkSession
+    key: Sequence[str]
     history: DataFrame
     hpi_indexes: DataFrame
     hpi_values: DataFrame
@@ -98,6 +106,8 @@ class StagedBook(Book):
     History belongs to the loan of the same agency and number, whichever batch it came in.
     """
 
+    key = LOAN_KEY
+
     def __init__(self, spark: SparkSession, folder: str, agencies: Sequence[Agency] = AGENCIES):
         self.spark = spark
         self.folder = folder
@@ -143,10 +153,12 @@ class StagedBook(Book):
         # it out of this one, which would cost a second shuffle.
         key = LOAN_KEY if len(self.agencies) > 1 else ["loan_sequence_number"]
         loans = of_vintages(self.loan_rows, vintages).dropDuplicates(key)
-        if Detail.OUTCOMES in detail:
-            loans = enrich.with_outcomes(loans, self.history)
         if Detail.PRICE_INDEX | Detail.IDS in detail:
             concurrently(self.spark, lambda: self._monthly_hpi, lambda: self._lenders)
+        if Detail.IDS in detail:
+            loans = enrich.with_all_outcomes(loans, self._condensed)
+        elif Detail.OUTCOMES in detail:
+            loans = enrich.with_outcomes(loans, self.history)
         if Detail.PRICE_INDEX in detail:
             loans = enrich.with_price_index(loans, self.hpi_indexes, self.hpi_values)
         if Detail.SPREAD in detail:
@@ -188,9 +200,13 @@ class StagedBook(Book):
     def _monthly_hpi(self) -> DataFrame:
         return broadcast_if_small(checkpoint(house_prices.interpolate_hpi(self.hpi_quarters())))
 
+    @cached_property
+    def _condensed(self) -> DataFrame:
+        return spill(condensed_history(self.history, [*LOAN_KEY, "batch"]), "condensed-history")
+
     @cached_property
     def _lenders(self) -> DataFrame:
-        return broadcast_if_small(checkpoint(new_lenders(self.loan_rows, self.history)))
+        return broadcast_if_small(checkpoint(new_lenders(self.loan_rows, self._condensed)))
 
     @cached_property
     def _hot_loans(self) -> HotKeys:
@@ -200,6 +216,8 @@ class StagedBook(Book):
 class StoredBook(Book):
     """The book that a warehouse holds at this moment. Batches that are loaded or replaced later do not show in it."""
 
+    key = ["loan_id", "agency_id"]
+
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.warehouse = warehouse
@@ -207,8 +225,7 @@ class StoredBook(Book):
 
     @cached_property
     def history(self) -> DataFrame:
-        numbers = self._loans.selectExpr("id AS loan_id", "loan_sequence_number")
-        return self._observations.join(numbers.hint("merge"), "loan_id")
+        return self.table("monthly_observations")
 
     @cached_property
     def hpi_indexes(self) -> DataFrame:
@@ -228,7 +245,7 @@ class StoredBook(Book):
     def panel(self, loans: DataFrame, months: Months | None = None) -> DataFrame:
         # A vintage lies in a few batches. Joining on their names, of which the load log holds a few hundred at most,
         # lets Spark skip the folders of all others.
-        rows = self._observations.join(F.broadcast(loans.select("batch").distinct()), "batch", "left_semi")
+        rows = self.history.join(F.broadcast(loans.select("batch").distinct()), "batch", "left_semi")
         if months:
             rows = rows.where(F.col("date").between(*months))
         # Both sides come straight from a shuffle, the form in which adaptive execution splits a hot loan by itself.
@@ -236,19 +253,15 @@ class StoredBook(Book):
         return with_weights(rows.drop("agency_id", "batch").join(owners, "loan_id"))
 
     def reports(self, loans: DataFrame, *, repeats: bool = True) -> DataFrame:
-        owners, hot_loans = loans.withColumn("loan_id", F.col("id")), HotKeys.find(self._observations, ["loan_id"])
-        return monthly_reports(self._observations, owners, hot_loans, repeats=repeats)
+        return monthly_reports(self.history, loans, HotKeys.find(self.history, ["loan_id"]), repeats=repeats)
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse.table(name, self._as_of)
 
     @cached_property
     def _loans(self) -> DataFrame:
-        return with_lender_names(self.table("loans"), self.warehouse.lookup("servicers"))
-
-    @cached_property
-    def _observations(self) -> DataFrame:
-        return self.table("monthly_observations")
+        keyed = self.table("loans").withColumn("loan_id", F.col("id"))
+        return with_lender_names(keyed, self.warehouse.lookup("servicers"))
 
     def _lookup(self, name: str, fields: layouts.Fields, key: Sequence[str]) -> DataFrame:
         """Lookup files are loaded even with repeated keys. A key's least values are used, so joins add no rows."""

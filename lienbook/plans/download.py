@@ -1,7 +1,7 @@
 """Loading an agency's download of text files: find the batches, vet each, and store those that pass."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from lienbook.agencies import BATCH_KEY, Agency
 from lienbook.operators.normalize import normalize_history, normalize_loans
 from lienbook.operators.skew import KeyedRows
-from lienbook.plans.load import LOAD_COUNTS, LoadRun, Release, batch_summary
+from lienbook.plans.load import LOAD_COUNTS, ROWS_PER_LOAD, LoadRun, Release, batch_summary, packed
 from lienbook.session import concurrently, small_table, stack
-from lienbook.sources import layouts
-from lienbook.sources.delivery import KEY_FIELDS, LOANS, MAPPING, MONTHLY, DeliveredBatch, find_batches, parse_files
-from lienbook.sources.staged import STAGED_TABLES
+from lienbook.sources.delivery import (
+    KEY_FIELDS,
+    LOANS,
+    MAPPING,
+    MONTHLY,
+    DeliveredBatch,
+    find_batches,
+    number_lines,
+    parse_files,
+    staged_rows,
+)
+from lienbook.storage import files
 from lienbook.storage.load_log import LOADED, REJECTED
 from lienbook.storage.schemas import REJECTED_LINES
-from lienbook.storage.scratch import checkpoint
+from lienbook.storage.scratch import checkpoint, temporary_folder
 from lienbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,6 +35,9 @@ SKIPPED = "skipped"
 
 _NUMBER = "loan_sequence_number"
 
+# About the length of a monthly line, by which the size of a file tells its number of lines.
+_BYTES_PER_LINE = 100
+
 
 def load_download(
     spark: SparkSession,
@@ -35,22 +47,30 @@ def load_download(
     names: Collection[str] | None = None,
     *,
     replace: bool = False,
-    batches_per_load: int = 12,
+    rows_per_load: int = ROWS_PER_LOAD,
 ) -> DataFrame:
     """Load an agency's batches, all or those with the given ``names``, and report each one's status and counts.
 
     A batch that lacks a file is skipped. One that has a bad line, or that would store a loan number twice, is
-    rejected, and the lines at fault are kept in the warehouse. Batches that are already stored are left alone unless
-    ``replace`` is set, so running this again picks up only what is new, repaired or was interrupted.
+    rejected, and the lines at fault are kept in the warehouse with their line numbers. Batches are committed in groups
+    of about ``rows_per_load`` lines.
+
+    Unless ``replace`` is set, a stored batch is left alone, and so is a rejected one while its files are unchanged and
+    no batch has been replaced. Running this again therefore picks up only what is new, repaired or was interrupted.
     """
     warehouse = Warehouse.open(spark, warehouse_folder)
     batches = [batch for batch in find_batches(spark, download, agency) if names is None or batch.name in names]
-    stored = {entry.batch for entry in warehouse.log.finished() if entry.agency_id == agency.id}
-    pending = [batch for batch in batches if batch.complete and (replace or batch.name not in stored)]
-
-    run, rejected = LoadRun(warehouse), set()
-    for first in range(0, len(pending), batches_per_load):
-        rejected |= _load_batches(run, download, agency, pending[first : first + batches_per_load])
+    paths = {one.name: [f"{download}/{path}" for path in one.files.values()] for one in batches if one.complete}
+    fingerprints = {name: files.fingerprint(spark, own) for name, own in paths.items()}
+    settled = {} if replace else _settled(warehouse, agency, fingerprints)
+    rejected = {name for name, status in settled.items() if status == REJECTED}
+
+    sizes = {name: sum(files.size(spark, path) for path in paths[name]) for name in paths if name not in settled}
+    run = LoadRun(warehouse) if sizes else None
+    for group in packed(sizes, rows_per_load * _BYTES_PER_LINE):
+        with temporary_folder(spark, "lines") as folder:
+            parsed = _parse(spark, download, agency, [batch for batch in batches if batch.name in group], folder)
+            rejected |= _store_or_reject(run, agency, parsed, {name: fingerprints[name] for name in group})
 
     statuses = {b.name: SKIPPED if not b.complete else REJECTED if b.name in rejected else LOADED for b in batches}
     for name, status in statuses.items():
@@ -59,30 +79,53 @@ def load_download(
     return small_table(spark, statuses.items(), "batch string, status string").join(counts, "batch", "left").fillna(0)
 
 
-def _load_batches(run: LoadRun, download: str, agency: Agency, batches: Sequence[DeliveredBatch]) -> set[str]:
-    """Parse and vet some batches together, then store the sound ones in one load. Returns the names of the others."""
+def _settled(warehouse: Warehouse, agency: Agency, fingerprints: Mapping[str, str]) -> dict[str, str]:
+    """The status of each batch that is stored, or that would be rejected again just as it was before."""
+    stored, rejected = set(), set()
+    for entry in (entry for entry in warehouse.log.entries() if entry.agency_id == agency.id):
+        if entry.status == LOADED:
+            if entry.batch in stored:
+                # The new release may have given up the loan numbers for which another batch was rejected.
+                rejected.clear()
+            stored.add(entry.batch)
+        elif entry.fingerprint == fingerprints.get(entry.batch):
+            rejected.add(entry.batch)
+    return dict.fromkeys(rejected, REJECTED) | dict.fromkeys(stored, LOADED)
+
+
+def _parse(
+    spark: SparkSession, download: str, agency: Agency, batches: Sequence[DeliveredBatch], folder: str
+) -> dict[str, DataFrame]:
+    """The batches' parsed and numbered lines, by role."""
+
+    def parse(role: str) -> DataFrame:
+        return number_lines(parse_files(spark, download, agency, role, batches, folder))
+
     roles = sorted({role for batch in batches for role in batch.files})
-    parsers = [partial(parse_files, run.spark, download, agency, role, batches) for role in roles]
-    parsed = dict(zip(roles, concurrently(run.spark, *parsers), strict=True))
-    good = {role: lines.where("reason IS NULL") for role, lines in parsed.items()}
+    return dict(zip(roles, concurrently(spark, *[partial(parse, role) for role in roles]), strict=True))
 
+
+def _store_or_reject(
+    run: LoadRun, agency: Agency, parsed: Mapping[str, DataFrame], fingerprints: Mapping[str, str]
+) -> set[str]:
+    """Vet some batches together, then store the sound ones in one load. Returns the names of the others."""
+    good = {role: lines.where("reason IS NULL") for role, lines in parsed.items()}
     malformed = [lines.where("reason IS NOT NULL") for lines in parsed.values()]
-    conflicting = [_conflicting_lines(good[role], key) for role in roles if role != MONTHLY for key in KEY_FIELDS[role]]
+    conflicting = [_conflicting_lines(good[role], key) for role in good if role != MONTHLY for key in KEY_FIELDS[role]]
     faults = checkpoint(stack(lines.select(*REJECTED_LINES, *BATCH_KEY) for lines in malformed + conflicting))
     rejected = {row.batch for row in faults.select("batch").distinct().collect()}
 
     stored_loans = run.warehouse.table("loans").where(F.col("agency_id") == agency.id)
-    taken = _taken_numbers(good[LOANS], stored_loans, [batch.name for batch in batches if batch.name not in rejected])
+    taken = _taken_numbers(good[LOANS], stored_loans, [name for name in fingerprints if name not in rejected])
     rejected |= set(taken)
 
-    history = good[MONTHLY].withColumnRenamed("line_id", "record_id")
     release = Release(
-        normalize_loans(good[LOANS].select(*STAGED_TABLES[agency.loan_table]), agency),
-        normalize_history(history.select(*STAGED_TABLES[agency.history_table]), agency),
-        good[MAPPING].select(*layouts.FANNIE_HARP_MAPPING) if MAPPING in good else None,
+        normalize_loans(staged_rows(parsed[LOANS], agency.loan_table), agency),
+        normalize_history(staged_rows(parsed[MONTHLY], agency.history_table), agency),
+        staged_rows(parsed[MAPPING], "fannie_harp_mapping") if MAPPING in parsed else None,
     )
-    run.reject([(agency.id, name) for name in sorted(rejected)], stack([faults, *taken.values()]))
-    run.store(release, [(agency.id, batch.name) for batch in batches if batch.name not in rejected])
+    run.store(release, [(agency.id, name) for name in fingerprints if name not in rejected])
+    run.reject({(agency.id, name): fingerprints[name] for name in sorted(rejected)}, stack([faults, *taken.values()]))
     return rejected
 
 

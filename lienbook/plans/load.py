@@ -1,11 +1,16 @@
-"""Storing batches in the warehouse, each whole or not at all."""
+"""Storing batches in the warehouse, each whole or not at all.
+
+The history is scanned three times and shuffled once. One scan condenses it to a few rows per loan, which give the
+outcomes, lender names, key faults, hot loans and batch sizes. One picks out the few terminations. The third feeds a
+single shuffle that the previous-month window, the join to the loans and the write all share.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Collection, Hashable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +18,12 @@ from pyspark.sql import functions as F
 from lienbook.agencies import AGENCIES, BATCH_KEY, FANNIE, HARP_BATCH, LOAN_KEY
 from lienbook.functions.finance import total
 from lienbook.operators import enrich
-from lienbook.operators.history import monthly_observations, termination_rows
+from lienbook.operators.history import condensed_history, monthly_observations, termination_rows
 from lienbook.operators.lenders import new_lenders, with_lender_ids
 from lienbook.operators.quality import constraint_violations, key_violations
 from lienbook.operators.skew import HotKeys
 from lienbook.plans.book import StagedBook, StoredBook
-from lienbook.session import concurrently
+from lienbook.session import concurrently, configured, stack
 from lienbook.storage import schemas
 from lienbook.storage.load_log import LOADED, REJECTED, LogEntry
 from lienbook.storage.scratch import spill
@@ -28,9 +33,15 @@ log = logging.getLogger(__name__)
 
 Batch = tuple[int, str]
 
-# Batches are stored together until they hold this many loans: enough to keep a large cluster busy, and little enough
-# that an interruption loses only a small part of a long load.
-LOANS_PER_LOAD = 200_000_000
+# Batches are committed together until they hold this many rows, a few gigabytes. A larger batch is a load of its own,
+# so an interruption never loses more than one batch or one such group.
+ROWS_PER_LOAD = 50_000_000
+
+# A batch's monthly rows are cut by loan into files of about this many.
+ROWS_PER_FILE = 4_000_000
+
+# Lets a join use a partitioning on the first of its keys instead of shuffling again on all of them.
+_SHARED_SHUFFLE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 # The lookups that loading needs. Only maps need the counties.
 MARKET_LOOKUPS = ("hpi_indexes", "hpi_values", "mortgage_rates")
@@ -68,12 +79,24 @@ class Release:
         mapping = book.staged("fannie_harp_mapping") if FANNIE in book.agencies else None
         return cls(book.loan_rows, book.history, mapping)
 
+    def where(self, condition: Column) -> Release:
+        """The part of the release whose ``agency_id`` and ``batch`` meet a condition."""
+        return replace(self, loans=self.loans.where(condition), history=self.history.where(condition))
+
+    @cached_property
+    def condensed(self) -> DataFrame:
+        """The history in a few stored rows per loan and batch."""
+        return spill(condensed_history(self.history, _LOAN_IN_BATCH), "condensed-history")
+
+    @cached_property
     def batch_sizes(self) -> dict[Batch, int]:
-        """The number of loan rows in each batch."""
-        counts = self.loans.groupBy(*BATCH_KEY).count().collect()
-        if any(not batch for _, batch, _ in counts):
+        """The number of loan and history rows in each batch that has loans, in order of the batches' names."""
+        rows = [self.loans.selectExpr(*BATCH_KEY, "1L AS reports", "true AS is_loan"), self.condensed]
+        sizes = stack(rows).groupBy("batch", "agency_id").agg(F.sum("reports"), F.bool_or("is_loan")).collect()
+        with_loans = [(batch, agency_id, size) for batch, agency_id, size, has_loans in sizes if has_loans]
+        if any(not batch for batch, *_ in with_loans):
             raise KeyViolation("some loans name no batch")
-        return {(agency_id, batch): count for agency_id, batch, count in sorted(counts)}
+        return {(agency_id, batch): size for batch, agency_id, size in sorted(with_loans)}
 
 
 def in_batches(batches: Collection[Batch]) -> Column:
@@ -104,46 +127,48 @@ class LoadRun:
             return
         chosen = in_batches(batches)
         rows = enrich.with_loan_id(release.loans.where(chosen))
-        history = release.history.where(chosen)
+        history, condensed = release.history.where(chosen), release.condensed.where(chosen)
         mapping = release.harp_mapping if (FANNIE.id, HARP_BATCH) in batches else None
 
-        loans, lenders, hot_loans, *_ = concurrently(
+        loans, lenders, hot_loans, sizes, *_ = concurrently(
             self.spark,
-            lambda: spill(self._enriched(rows, history, mapping), "loans"),
-            lambda: new_lenders(rows, history, self.warehouse.table("servicers")),
-            partial(HotKeys.find, history, _LOAN_IN_BATCH),
+            lambda: spill(self._enriched(rows, condensed, mapping), "loans"),
+            lambda: new_lenders(rows, condensed, self.warehouse.table("servicers")),
+            partial(HotKeys.of_counts, condensed, _LOAN_IN_BATCH, F.col("reports")),
+            lambda: {batch: size for batch, size in release.batch_sizes.items() if batch in batches},
             partial(_check_loan_keys, rows),
-            partial(_check_history_keys, history),
+            partial(_check_history_keys, condensed),
+            partial(_check_mapping_keys, mapping),
             partial(self._check_not_stored_elsewhere, rows, chosen),
         )
         owners = loans.selectExpr("id AS loan_id", *_LOAN_IN_BATCH, "original_upb")
         endings = hot_loans.split(termination_rows(history, _LOAN_IN_BATCH))
-        tables = {
-            "loans": lambda: with_lender_ids(loans, self._extended_dictionary(lenders)),
-            "monthly_observations": lambda: monthly_observations(history, owners, hot_loans),
-            "zero_balance_monthly_observations": lambda: endings.join(owners).frame(),
-        }
+        load_id = self._next_load_id()
+        write = partial(self.warehouse.write_batches, load_id=load_id)
+        writes = [
+            lambda: write("monthly_observations", _filed_observations(history, owners, hot_loans, sizes), filed=True),
+            lambda: write("zero_balance_monthly_observations", endings.join(owners).frame()),
+            lambda: write("loans", with_lender_ids(loans, self._extended_dictionary(lenders))),
+        ]
         if mapping is not None:
             batch_of_mapping = {"agency_id": F.lit(FANNIE.id), "batch": F.lit(HARP_BATCH)}
-            tables["fannie_harp_mapping"] = lambda: mapping.distinct().withColumns(batch_of_mapping)
+            writes.append(lambda: write("fannie_harp_mapping", mapping.distinct().withColumns(batch_of_mapping)))
+        with configured(self.spark, _SHARED_SHUFFLE):
+            concurrently(self.spark, *writes)
+        self._commit(load_id, dict.fromkeys(batches, ""), LOADED)
 
-        load_id = self._next_load_id()
+    def reject(self, fingerprints: Mapping[Batch, str], lines: DataFrame) -> None:
+        """Record that batches were refused, with a fingerprint of each one's files, and keep the lines at fault.
 
-        def write(name: str) -> None:
-            self.warehouse.write_batches(name, tables[name](), load_id)
-
-        concurrently(self.spark, *[partial(write, name) for name in tables])
-        self._commit(load_id, batches, LOADED)
-
-    def reject(self, batches: Collection[Batch], lines: DataFrame) -> None:
-        """Record that batches were refused, and keep the lines at fault. Earlier releases of them stay in place."""
-        if batches:
+        Earlier releases of them stay in place.
+        """
+        if fingerprints:
             load_id = self._next_load_id()
             self.warehouse.write_batches(REJECTED_LINES, lines, load_id)
-            self._commit(load_id, batches, REJECTED)
+            self._commit(load_id, fingerprints, REJECTED)
 
-    def _enriched(self, rows: DataFrame, history: DataFrame, mapping: DataFrame | None) -> DataFrame:
-        loans = enrich.with_outcomes(rows.dropDuplicates(_LOAN_IN_BATCH), history, _LOAN_IN_BATCH)
+    def _enriched(self, rows: DataFrame, condensed: DataFrame, mapping: DataFrame | None) -> DataFrame:
+        loans = enrich.with_all_outcomes(rows.dropDuplicates(_LOAN_IN_BATCH), condensed, _LOAN_IN_BATCH)
         loans = enrich.with_price_index(loans, self._book.hpi_indexes, self._book.hpi_values)
         loans = enrich.with_spread(loans, self._book.mortgage_rates)
         return loans if mapping is None else enrich.with_predecessor(loans, mapping)
@@ -161,9 +186,21 @@ class LoadRun:
         self._loads += 1
         return f"{self.number:06d}-{self._loads:04d}"
 
-    def _commit(self, load_id: str, batches: Collection[Batch], status: str) -> None:
-        self.warehouse.log.commit(load_id, [LogEntry(*batch, status, self.number, load_id) for batch in batches])
-        log.info("load %s %s %d batches", load_id, status, len(batches))
+    def _commit(self, load_id: str, fingerprints: Mapping[Batch, str], status: str) -> None:
+        entries = [LogEntry(*batch, status, self.number, load_id, files) for batch, files in fingerprints.items()]
+        self.warehouse.log.commit(load_id, entries)
+        log.info("load %s %s %d batches", load_id, status, len(entries))
+
+
+def _filed_observations(
+    history: DataFrame, loans: DataFrame, hot_loans: HotKeys, batch_sizes: Mapping[Batch, int]
+) -> DataFrame:
+    """The monthly facts, partitioned by the file that each goes to: by batch, and within it by a hash of the loan."""
+    large = {batch: size for batch, size in batch_sizes.items() if size > ROWS_PER_FILE}
+    files = F.coalesce(*[F.when(in_batches([one]), size // ROWS_PER_FILE + 1) for one, size in large.items()], F.lit(1))
+    file = F.xxhash64(*BATCH_KEY, F.pmod(F.xxhash64("loan_sequence_number"), files))
+    history, loans = (rows.withColumn("file", file) for rows in (history, loans))
+    return monthly_observations(history, loans.repartition("file"), hot_loans.within("file"))
 
 
 def _check_loan_keys(rows: DataFrame) -> None:
@@ -174,11 +211,19 @@ def _check_loan_keys(rows: DataFrame) -> None:
         )
 
 
-def _check_history_keys(history: DataFrame) -> None:
-    if unkeyed := history.where("loan_sequence_number IS NULL OR date IS NULL OR record_id IS NULL").count():
+def _check_history_keys(condensed: DataFrame) -> None:
+    if unkeyed := condensed.agg(F.sum("unkeyed")).first()[0]:
         raise KeyViolation(f"{unkeyed} history rows lack a loan number, a reporting period or a record id")
 
 
+def _check_mapping_keys(mapping: DataFrame | None) -> None:
+    if mapping is None:
+        return
+    for found in stack(key_violations(mapping, [number], number) for number in mapping.columns).collect():
+        if found.conflicting_keys:
+            raise KeyViolation(f"the HARP mapping links {found.conflicting_keys} of {found.table_name} more than once")
+
+
 def create_from_staged(book: StagedBook, folder: str, lookups: Collection[str] = MARKET_LOOKUPS) -> Warehouse:
     """Create a warehouse whose ``lookups`` come from staged tables instead of lookup files."""
     warehouse = Warehouse(book.spark, folder)
@@ -192,25 +237,26 @@ def populate(
     names: Collection[str] | None = None,
     *,
     resume: bool = False,
-    loans_per_load: int = LOANS_PER_LOAD,
+    rows_per_load: int = ROWS_PER_LOAD,
 ) -> None:
-    """Store a release's batches, all or those with the given ``names``.
+    """Store a release's batches, all or those with the given ``names``, in order of name.
 
+    They are committed in groups of at most ``rows_per_load`` loan and history rows, or alone if they are larger.
     A batch that is already stored is replaced. With ``resume`` it is left alone instead, which is all it takes to go
     on after an interruption: whatever the load log does not list is done again.
     """
-    finished = {(entry.agency_id, entry.batch) for entry in warehouse.log.finished()} if resume else set()
-    sizes = {
-        batch: size
-        for batch, size in release.batch_sizes().items()
-        if batch not in finished and (names is None or batch[1] in names)
-    }
+    if resume:
+        finished = [(entry.agency_id, entry.batch) for entry in warehouse.log.finished()]
+        release = release.where(F.isnull("batch") | ~in_batches(finished))
+    if names is not None:
+        release = release.where(F.col("batch").isin(*names))
     run = LoadRun(warehouse)
-    for batches in _packed(sizes, loans_per_load):
+    for batches in packed(release.batch_sizes, rows_per_load):
         run.store(release, batches)
 
 
-def _packed(sizes: Mapping[Batch, int], capacity: int) -> Iterator[list[Batch]]:
+def packed(sizes: Mapping[Hashable, int], capacity: int) -> Iterator[list]:
+    """The keys in their order, in groups whose sizes add up to ``capacity`` at most. A larger one is alone."""
     group, held = [], 0
     for batch, size in sizes.items():
         if group and held + size > capacity:
@@ -218,7 +264,8 @@ def _packed(sizes: Mapping[Batch, int], capacity: int) -> Iterator[list[Batch]]:
             group, held = [], 0
         group.append(batch)
         held += size
-    yield group
+    if group:
+        yield group
 
 
 def batch_summary(warehouse: Warehouse) -> DataFrame:
@@ -241,5 +288,8 @@ def batch_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def check_keys(warehouse: Warehouse) -> DataFrame:
-    """Missing, repeated and conflicting keys in each stored table."""
-    return constraint_violations({name: warehouse.table(name) for name in schemas.KEYS}, schemas.KEYS)
+    """Missing, repeated and conflicting keys in each stored table. The HARP mapping has two keys, and so two rows."""
+    tables = {name: warehouse.table(name) for name in schemas.KEYS}
+    new_number = "post_harp_loan_sequence_number"
+    new_numbers = key_violations(tables["fannie_harp_mapping"], [new_number], f"fannie_harp_mapping.{new_number}")
+    return constraint_violations(tables, schemas.KEYS).union(new_numbers)

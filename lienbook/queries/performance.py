@@ -56,13 +56,13 @@ def delinquency_spells(spark: SparkSession, folder: str) -> DataFrame:
 def modification_redefaults(spark: SparkSession, folder: str) -> DataFrame:
     """How often modified loans are seriously delinquent again within a year."""
     book = open_book(spark, folder)
-    return delinquency.modification_redefaults(book.loans(detail=Detail.TERMS), book.history)
+    return delinquency.modification_redefaults(book.loans(detail=Detail.TERMS), book.history, book.key)
 
 
 def approx_delinquent_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of active and of ever-delinquent loans, by state and year and in total."""
     book = open_book(spark, folder)
-    return delinquency.approx_delinquent_loans(book.loans(detail=Detail.TERMS), book.history)
+    return delinquency.approx_delinquent_loans(book.loans(detail=Detail.TERMS), book.history, book.key)
 
 
 def negative_equity_by_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,18 +10,19 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lienbook.agencies import BATCH_KEY, FANNIE, FREDDIE, HARP_BATCH, Agency
 from lienbook.functions.parsing import parse_decimal, parse_integer, parse_month_day_year, parse_year_month
+from lienbook.operators.skew import broadcast_if_small
 from lienbook.session import small_table, stack
 from lienbook.sources import layouts
 from lienbook.sources.layouts import Fields
 from lienbook.sources.staged import STAGED_TABLES
 from lienbook.storage import files
 from lienbook.storage.schemas import REJECTED_LINES
-from lienbook.storage.scratch import spill
+from lienbook.storage.scratch import checkpoint, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -172,24 +173,43 @@ def without_carriage_return(line: str) -> Column:
 
 
 def read_lines(spark: SparkSession, download: str, paths: Sequence[str]) -> DataFrame:
-    """The lines of some files of a download. ``line_id`` rises within a file, with gaps.
+    """The lines of some files of a download. Once stored, :func:`number_lines` gives them their line numbers.
 
-    A file is read in splits by many tasks, so the id is made from where the split starts and how many lines its task
-    has read. That keeps file order without a pass to count lines.
+    A file is read in splits by many tasks, so for now ``line_id`` counts up only within each ``split``.
     """
     if not paths:
-        return small_table(spark, [], layouts.ddl(STAGED_TABLES["delivery_lines"]))
-    piece = F.expr("zeroifnull(try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS bigint))")
-    # Room for pieces of 16 GB, and for a task to read 4,096 times as many lines as its split has bytes.
-    split_start = F.shiftleft(F.shiftleft(piece, 34) + F.col("_metadata.file_block_start"), 12)
-    lines_before = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        return small_table(spark, [], layouts.ddl(STAGED_TABLES["delivery_lines"] | {"split": "int"}))
+    piece = F.expr("try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS bigint) AS piece")
     return spark.read.text([f"{download}/{path}" for path in paths], lineSep="\n").select(
-        (split_start + lines_before).alias("line_id"),
+        F.monotonically_increasing_id().alias("line_id"),
         delivered_path().alias("file_path"),
         without_carriage_return("value").alias("line_text"),
+        F.struct(piece, "_metadata.file_name", "_metadata.file_block_start").alias("split"),
     )
 
 
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Make ``line_id`` each line's number in its file, from 1, however the file was split.
+
+    ``stored`` has all lines of its files. They are counted per split, and a running sum over a file's splits tells
+    where each begins, so the lines themselves are not shuffled.
+    """
+    splits = stored.groupBy("file_path", "split").agg(F.count("*").alias("lines"), F.min("line_id").alias("first"))
+    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = splits.select("file_path", "split", (through - F.col("lines") - F.col("first") + 1).alias("shift"))
+    shifted = stored.join(broadcast_if_small(checkpoint(shifts)), ["file_path", "split"])
+    return shifted.withColumn("line_id", F.expr("line_id + shift")).select(*stored.columns).drop("split")
+
+
+def record_id() -> Column:
+    """The id of a numbered monthly line: the batch's place in the calendar, HARP last, and then the line's number.
+
+    It is unique within an agency and the same in every load of the same file.
+    """
+    ordinal = f"if(batch = '{HARP_BATCH}', 4 * 10000, 4 * int(left(batch, 4)) + int(right(batch, 1)) - 1)"
+    return F.expr(f"shiftleft(bigint({ordinal}), 40) + line_id")
+
+
 def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Split the lines of one kind of file into typed fields, and add ``agency_id``, ``batch`` and a verdict.
 
@@ -259,20 +279,26 @@ def _plain_line_pattern(kind: FileKind) -> str:
 
 
 def parse_files(
-    spark: SparkSession, download: str, agency: Agency, role: str, batches: Sequence[DeliveredBatch]
+    spark: SparkSession, download: str, agency: Agency, role: str, batches: Sequence[DeliveredBatch], folder: str
 ) -> DataFrame:
-    """Parse the batches' files of one role once, into scratch Parquet, good and bad lines alike."""
+    """Parse the batches' files of one role once, into a Parquet table in a scratch folder, good and bad lines alike."""
     lines = read_lines(spark, download, [batch.files[role] for batch in batches if role in batch.files])
     parsed = stack(parse_lines(lines, kind) for kind in file_kinds(agency, role))
     if role == MONTHLY:
         # These files are nearly all of a download, and nothing needs the text of their good lines again.
         parsed = parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
-    return spill(parsed, f"{agency.short_name}-{role}-lines")
+    return materialize(parsed, folder, f"{agency.short_name}-{role}")
+
+
+def staged_rows(lines: DataFrame, table: str) -> DataFrame:
+    """The good ones of some parsed and numbered lines, with the columns of a staged table."""
+    return lines.where("reason IS NULL").withColumn("record_id", record_id()).select(*STAGED_TABLES[table])
 
 
 def read_files(spark: SparkSession, download: str, agency: Agency, role: str) -> DataFrame:
     """The typed rows of all of an agency's files of one role, with their ``batch``. Logs how many lines it refused."""
-    parsed = parse_files(spark, download, agency, role, find_batches(spark, download, agency))
+    batches = find_batches(spark, download, agency)
+    parsed = parse_files(spark, download, agency, role, batches, scratch_folder(spark, "lines"))
     refused = parsed.where("reason IS NOT NULL").count()
     log.log(logging.WARNING if refused else logging.INFO, "refused %d lines of %s %s files", refused, agency.name, role)
     fields = {name: None for kind in file_kinds(agency, role) for name in kind.fields}

@@ -1,6 +1,8 @@
 """Listings and small text files on whichever file system a path names (HDFS, an object store or local disk)."""
 
+import hashlib
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A hash of the names, sizes and modification times of some files, or of the files directly in some folders."""
+    found = [status for system, path in (locate(spark, path) for path in paths) for status in system.listStatus(path)]
+    described = sorted((one.getPath().getName(), one.getLen(), one.getModificationTime()) for one in found)
+    return hashlib.sha256(repr(described).encode()).hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     system, source = locate(spark, path)

@@ -14,13 +14,14 @@ LOADED, REJECTED = "loaded", "rejected"
 
 @dataclass(frozen=True)
 class LogEntry:
-    """What became of one batch in one load."""
+    """What became of one batch in one load. A refused batch has the ``fingerprint`` of its files."""
 
     agency_id: int
     batch: str
     status: str
     run: int
     load_id: str
+    fingerprint: str = ""
 
 
 class LoadLog:

@@ -112,16 +112,18 @@ class Warehouse:
             rows = rows.where(~F.concat_ws("/", *_PARTITIONS).isin(superseded))
         return rows.select(*_stored_columns(name))
 
-    def write_batches(self, name: str, rows: DataFrame, load_id: str) -> None:
+    def write_batches(self, name: str, rows: DataFrame, load_id: str, *, filed: bool = False) -> None:
         """Write one load's rows of a batched table. They stay invisible until the load is committed to the log.
 
-        The rebalance splits a large batch over many tasks and gathers small ones, so files come out evenly sized.
+        Unless the rows are ``filed``, already partitioned into the files they should make, a rebalance splits a large
+        batch over many tasks and gathers small ones, so files come out evenly sized.
         """
         order = [F.expr(term) for term in _FILE_ORDER.get(name, [])]
         # Spark drops a constant from a sort; the writer then misses its partition column there and sorts anew by the
         # partitions alone. So the agency is made to look variable even when a load has only one.
         varying = rows.withColumn("agency_id", F.expr("if(batch IS NULL, NULL, agency_id)"))
-        arranged = varying.select(*_stored_columns(name)).hint("rebalance", *BATCH_KEY)
+        arranged = varying.select(*_stored_columns(name))
+        arranged = arranged if filed else arranged.hint("rebalance", *BATCH_KEY)
         writer = arranged.sortWithinPartitions(*BATCH_KEY, *order).write.partitionBy(*BATCH_KEY)
         writer.parquet(f"{self.folder}/{name}/load_id={load_id}")
 

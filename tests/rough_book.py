@@ -20,9 +20,10 @@ def write_rough_book(folder: Path, seed: int = 7) -> str:
     dice = random.Random(seed)
     fannie_loans, fannie_history = _agency(dice, _fannie_loan, _fannie_report)
     freddie_loans, freddie_history = _agency(dice, _freddie_loan, _freddie_report)
+    predecessors = {dice.randrange(270): old for old in range(60, 270)}
     mapping = [
-        {"pre_harp_loan_sequence_number": _number(old), "post_harp_loan_sequence_number": _number(dice.randrange(270))}
-        for old in range(60, 270)
+        {"pre_harp_loan_sequence_number": _number(old), "post_harp_loan_sequence_number": _number(new)}
+        for new, old in predecessors.items()
     ]
     return write_staged(
         folder,

@@ -14,6 +14,7 @@ from lienbook.models.default_hazard import TERMS
 from lienbook.queries import plain_sql
 from lienbook.queries.catalog import QUERIES
 from lienbook.sources import lookups
+from lienbook.storage.warehouse import Warehouse
 from tests.rough_book import LOANS_PER_AGENCY
 from tests.support import answer_all, assert_same, rows_of, run_duckdb, write_staged
 
@@ -86,6 +87,21 @@ def test_sql_sees_tables_view_analysis_tables_and_cpr(run, warehouse):
     assert rows_of(run("sql", warehouse, statement)) == [(True, True, approx(11.361513))]
 
 
+def test_sql_may_use_the_name_of_a_table_that_is_not_prepared(run, spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).create({})
+    statement = "WITH defaults_by_state AS (SELECT count(*) AS loan_count FROM loans) FROM defaults_by_state"
+    assert rows_of(run("sql", tmp_path, statement)) == [(0,)]
+
+
+def test_a_saved_model_scores_a_book_without_fitting(run, warehouse, tmp_path, monkeypatch):
+    run("query", "cox_fit", warehouse, "--model", tmp_path / "fitted.json")
+    neutral = json.loads((tmp_path / "fitted.json").read_text()) | {"coefficients": [0.0] * len(TERMS)}
+    (tmp_path / "neutral.json").write_text(json.dumps(neutral))
+    monkeypatch.delattr("lienbook.queries.hazards.fit_cox")
+    scored = run("query", "cox_predict_risk", warehouse, "--model", tmp_path / "neutral.json")
+    assert set(rows_of(scored, "risk")) == {(1.0,)}
+
+
 def test_the_analyses_also_run_on_a_warehouse(spark, rough_book, warehouse):
     names = [
         "vintage_report",
@@ -105,7 +121,7 @@ def test_the_analyses_also_run_on_a_warehouse(spark, rough_book, warehouse):
 def test_stored_keys_hold(run, warehouse):
     repeated = dict(rows_of(run("check", warehouse), "table_name", "repeated_keys"))
     assert (repeated["loans"], repeated["servicers"], repeated["hpi_values"]) == (0, 0, 0)
-    assert repeated["monthly_observations"] > 0
+    assert repeated["monthly_observations"] > repeated["fannie_harp_mapping.post_harp_loan_sequence_number"] == 0
     assert run("unused", warehouse).num_rows == run("rejects", warehouse).num_rows == 0
 
 
@@ -137,3 +153,8 @@ def test_every_query_is_listed_with_a_description(run):
 def test_a_query_is_shown_by_name(spark, rough_book, capsys):
     main(["query", "msa_names", rough_book])
     assert "Port Area" in capsys.readouterr().out
+
+
+def test_long_cells_are_shown_whole(warehouse, capsys):
+    main(["sql", str(warehouse), "SELECT repeat('x', 999) AS long"])
+    assert "x" * 999 in capsys.readouterr().out

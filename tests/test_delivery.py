@@ -11,6 +11,7 @@ from lienbook.queries import plain_sql
 from lienbook.session import configured, small_table
 from lienbook.sources import delivery, layouts
 from lienbook.sources.staged import read_staged
+from lienbook.storage.scratch import spill
 from tests.support import as_line, assert_same, rows_of, run_duckdb, write_download, write_staged
 
 MONTHLY_FILE = "fannie/2015Q1/Performance_2015Q1.txt"
@@ -78,11 +79,12 @@ def test_text_is_kept_exactly_and_refused_lines_are_counted(spark, tmp_path, cap
     assert delivery.read_files(spark, download, FREDDIE, delivery.LOANS).isEmpty()
 
 
-def test_line_ids_keep_file_order_across_splits_and_pieces(spark, tmp_path):
+def test_lines_get_their_true_numbers_across_splits_and_pieces(spark, tmp_path):
     lines = [f"line {index}" for index in range(3000)]
     pieces = "fannie/2015Q2/Performance_2015Q2.txt"
     files = {MONTHLY_FILE: lines, f"{pieces}/part-9": lines[:2000], f"{pieces}/part-10": lines[2000:]}
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
-        found = rows_of(delivery.read_lines(spark, write_download(tmp_path, files), [MONTHLY_FILE, pieces]))
+        stored = spill(delivery.read_lines(spark, write_download(tmp_path, files), [MONTHLY_FILE, pieces]), "lines")
+    found = rows_of(delivery.number_lines(stored))
     for wanted in (MONTHLY_FILE, pieces):
-        assert [text for _, path, text in found if path == wanted] == lines
+        assert [(number, text) for number, path, text in found if path == wanted] == list(enumerate(lines, start=1))

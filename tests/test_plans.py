@@ -6,6 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from lienbook.agencies import FANNIE
+from lienbook.plans.analysis import prepare_analysis_tables
+from lienbook.plans.book import StagedBook
+from lienbook.plans.load import Release, create_from_staged, populate
 from lienbook.queries import default_rates, loans, performance
 from lienbook.session import configured
 from lienbook.storage.scratch import CHECKPOINT_SETTING, scratch_folder, spill
@@ -21,6 +25,23 @@ def plan_of(spark, sample_book, capsys):
     return explain
 
 
+def plans_run_by(spark, action) -> list[str]:
+    """The physical plans, as first made, of all queries that an action runs."""
+
+    def finished():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).count()
+    last_before = finished().last().executionId()
+    with configured(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "2000"}):
+        action()
+    plans, executions = [], finished().reverseIterator()
+    while (execution := executions.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription().rpartition("== Initial Plan ==")[2])
+    return plans
+
+
 @pytest.mark.parametrize("query", [loans.build_fannie_observations, performance.delinquency_spells])
 def test_history_and_loans_are_each_shuffled_once(plan_of, query):
     plan = plan_of(query)
@@ -41,6 +62,26 @@ def test_the_study_window_reaches_the_scan_and_prices_are_broadcast(plan_of):
     assert not re.search(r"hashpartitioning\((hpi_index_id|msa|property_state)|NestedLoop|Cartesian", plan)
 
 
+def test_losses_drop_other_loans_before_the_shuffle(plan_of):
+    scan_below_filter = r"BroadcastHashJoin[^\n]*LeftSemi(?:(?!Exchange).)*?GreaterThan\(current_upb"
+    assert len(re.findall(scan_below_filter, plan_of(performance.loss_severity), re.DOTALL)) == 2
+
+
+def test_a_load_scans_the_history_three_times_and_shuffles_it_once(spark, sample_book, tmp_path):
+    book = StagedBook(spark, sample_book, [FANNIE])
+    warehouse = create_from_staged(book, str(tmp_path))
+    plans = plans_run_by(spark, lambda: populate(warehouse, Release.of(book)))
+    readers = [plan for plan in plans if "fannie_performance" in plan]
+    assert [plan.count("fannie_performance") for plan in readers] == [1, 1, 1]
+    [monthly] = [plan for plan in readers if "/monthly_observations/" in plan]
+    assert re.findall(r"Exchange \w+\((\w+)", monthly) == ["file", "file"]
+
+
+def test_the_study_windows_the_history_once(spark, sample_book, tmp_path):
+    plans = plans_run_by(spark, lambda: prepare_analysis_tables(spark, str(tmp_path), StagedBook(spark, sample_book)))
+    assert sum(len(re.findall(r"Window \[lag", plan)) for plan in plans) == 1
+
+
 def test_scratch_goes_to_the_folder_that_the_session_names(spark):
     written = spill(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -12,6 +12,7 @@ from lienbook.plans.analysis import prepare_analysis_tables
 from lienbook.plans.book import Detail, StagedBook, StoredBook
 from lienbook.plans.download import load_download
 from lienbook.plans.load import KeyViolation, Release, batch_summary, create_from_staged, populate
+from lienbook.session import small_table
 from lienbook.sources import layouts
 from lienbook.storage import schemas
 from lienbook.storage.scratch import spill
@@ -86,21 +87,21 @@ def test_the_stored_book_equals_the_staged_one_without_misfiled_history(spark, r
 def test_an_interrupted_load_shows_nothing_of_its_batch_and_is_resumed(release, warehouse, loaded, monkeypatch):
     write = warehouse.write_batches
 
-    def fail_in_second_load(name, rows, load_id):
+    def fail_in_second_load(name, rows, load_id, **options):
         if name == "monthly_observations" and load_id.endswith("2"):
             raise OSError("disk full")
-        write(name, rows, load_id)
+        write(name, rows, load_id, **options)
 
-    sizes = release.batch_sizes()
+    first_quarter = sum(size for (_, name), size in release.batch_sizes.items() if name == BATCHES[0])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(warehouse, "write_batches", fail_in_second_load)
-        populate(warehouse, release, BATCHES, loans_per_load=sum(sizes[0, name] for name in BATCHES))
-    assert rows_of(warehouse.table("loans").select("agency_id").distinct()) == [(0,)]
+        populate(warehouse, release, BATCHES, rows_per_load=first_quarter)
+    assert rows_of(warehouse.table("loans").select("batch").distinct()) == [("2005Q1",)]
     finished_files, lenders = warehouse.table("loans").inputFiles(), rows_of(warehouse.table("servicers"))
 
     populate(warehouse, release, BATCHES, resume=True)
     assert_same_facts(warehouse, loaded)
-    assert set(rows_of(warehouse.log.finished_table(), "agency_id", "finished_in_run")) == {(0, 1), (1, 2)}
+    assert set(rows_of(warehouse.log.finished_table(), "batch", "finished_in_run")) == {("2005Q1", 1), ("2006Q1", 2)}
     assert set(finished_files) < set(warehouse.table("loans").inputFiles())
     assert set(lenders) <= set(rows_of(warehouse.table("servicers")))
     assert {folder.split("/")[-3] for folder in warehouse.unused_folders()} == {"load_id=000001-0002"}
@@ -135,6 +136,12 @@ def test_rows_that_break_a_key_are_refused_before_anything_is_written(release, l
     assert (loaded.log.entries(), loaded.unused_folders()) == (entries, [])
 
 
+def test_two_loans_cannot_be_refinanced_by_one(spark, release, loaded):
+    mapping = small_table(spark, [("A", "H"), ("B", "H")], layouts.ddl(layouts.FANNIE_HARP_MAPPING))
+    with pytest.raises(KeyViolation, match="post_harp_loan_sequence_number more than once"):
+        populate(loaded, replace(release, harp_mapping=mapping), ["HARP"])
+
+
 def test_a_download_is_vetted_batch_by_batch_and_a_repair_is_picked_up(spark, warehouse, tmp_path):
     def batch(name, *numbers, period="1/1/2015"):
         loans = [as_line(layouts.FANNIE_ACQUISITION, loan_sequence_number=number) for number in numbers]
@@ -162,10 +169,10 @@ def test_a_download_is_vetted_batch_by_batch_and_a_repair_is_picked_up(spark, wa
     reasons = rows_of(warehouse.rejected_lines(), "batch", "reason")
     assert reasons == [("2015Q2", "repeated_key"), *[("2015Q4", "bad_value")] * 3]
 
-    # By the second run the third quarter holds loan B, so both lines of the second quarter are at fault.
+    # The second quarter is unchanged, so it is not vetted again.
     statuses[3] = ("2015Q4", "loaded", 1, 3)
-    assert load(batch("2015Q4", "C"), batches_per_load=1) == statuses
-    assert rows_of(warehouse.rejected_lines(), "batch", "reason") == [("2015Q2", "repeated_key")] * 2
+    assert load(batch("2015Q4", "C"), rows_per_load=1) == statuses
+    assert rows_of(warehouse.rejected_lines(), "batch", "reason") == [("2015Q2", "repeated_key")]
     assert rows_of(warehouse.table("loans"), "loan_sequence_number", "msa") == [("A", 1), ("B", 1), ("C", 1)]
 
     # A new release of the first quarter gives up loan A, which the second may then take.
