@@ -12,14 +12,14 @@ from lienbook.llm.columns import ascii_lower
 from lienbook.llm.decontamination import drop_contaminated
 from lienbook.llm.exact_dedup import drop_exact_duplicates
 from lienbook.llm.jaccard import drop_near_duplicates
-from lienbook.llm.queries import TOXIC_SCORE, curriculum, read_table, toxicity_lexicon
+from lienbook.llm.queries import curriculum, read_table, toxicity_lexicon
 from lienbook.llm.toxicity import drop_toxic
 from lienbook.storage.scratch import spill
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts stay."""
-    return drop_toxic(docs, toxicity_lexicon(spark, sf_dir), threshold=TOXIC_SCORE)
+    return drop_toxic(docs, toxicity_lexicon(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ from lienbook.llm.jaccard import jaccard_join
 from lienbook.llm.language_model import score_texts, train_language_model
 from lienbook.llm.surrogates import replace_personal_data
 from lienbook.llm.token_counts import count_tokens
-from lienbook.llm.toxicity import learn_lexicon, toxicity
+from lienbook.llm.toxicity import TOXIC_SCORE, learn_lexicon, toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
-TOXIC_SCORE = 0.7
 
 # Training starts with all sources alike, and they move apart so that their mean weights are 1, 2 and 3.
 SOURCE_SCHEDULES = ((1, 1), (1, 3), (1, 5))

@@ -14,8 +14,13 @@ from lienbook.storage.scratch import spill
 
 SEED_LEXICON = dict.fromkeys(SEED_INSULTS, SEED_STRENGTH)
 
+# The score from which a text counts as toxic.
+TOXIC_SCORE = 0.7
+
 _STEM_LENGTHS = range(4, 9)
 _MIN_STRENGTH, _MAX_STRENGTH = 0.2, 0.95
+# The factors on all hazards that calibration tries, from 1 down to about a fifth.
+_SCALES = [0.9**step for step in range(16)]
 
 _CLAUSE = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "score": pa.float64()})
 _SCORED = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
@@ -49,11 +54,11 @@ def learn_lexicon(
     evidence = toxic * F.log(share / base_rate) + clean * F.log((1 - share) / (1 - base_rate))
     odds_against = F.when(is_seed, 1.0).otherwise(all_bytes**0.5)
     strength = (share - base_rate) / (1 - base_rate) / (1 + odds_against * F.exp(-evidence))
-    # A stem speaks for words that were never seen, so one clean use rules it out.
-    is_sound = (strength >= _MIN_STRENGTH) & ((clean == 0) | ~F.col("entry").endswith(STEM_MARK))
+    # A stem speaks for words that were never seen, so a second clean use rules it out.
+    is_sound = (strength >= _MIN_STRENGTH) & ((clean < 2) | ~F.col("entry").endswith(STEM_MARK))
     best = counts.where(is_seed | is_sound).orderBy(is_seed.desc(), evidence.desc(), "entry").limit(max_entries)
     learnt = SEED_LEXICON | dict(best.select("entry", F.least(strength, F.lit(_MAX_STRENGTH))).collect())
-    return {entry: value for entry, value in learnt.items() if value > 0}
+    return _calibrated({entry: value for entry, value in learnt.items() if value > 0}, labelled)
 
 
 def toxicity(text: Column, lexicon: Mapping[str, float] = SEED_LEXICON) -> Column:
@@ -73,11 +78,22 @@ def toxicity(text: Column, lexicon: Mapping[str, float] = SEED_LEXICON) -> Colum
     return score_clauses(text)
 
 
-def drop_toxic(docs: DataFrame, lexicon: Mapping[str, float] = SEED_LEXICON, *, threshold: float = 0.7) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, lexicon: Mapping[str, float] = SEED_LEXICON, *, threshold: float = TOXIC_SCORE
+) -> DataFrame:
     """The rows, with all their columns, whose ``text`` scores below the threshold. Each row is judged by itself."""
     return docs.where(toxicity(F.col("text"), lexicon)["score"] < threshold)
 
 
+def _calibrated(lexicon: Mapping[str, float], labelled: DataFrame) -> dict[str, float]:
+    """Weaken all entries alike, if at all, until the labelled documents misjudged are within chance of the fewest."""
+    score, toxic = F.col("score"), F.col("toxic")
+    scored = labelled.select("toxic", toxicity(F.col("text"), lexicon)["score"].alias("score"))
+    errors = scored.agg(*[F.count_if((1 - (1 - score) ** scale >= TOXIC_SCORE) != toxic) for scale in _SCALES]).first()
+    scale = next(scale for scale, count in zip(_SCALES, errors) if count <= min(errors) + (min(errors) + 1) ** 0.5)
+    return {entry: 1 - (1 - strength) ** scale for entry, strength in lexicon.items()}
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
 
@@ -90,7 +106,10 @@ def _entries() -> Column:
 
 
 def _toxic_uses(docs: DataFrame) -> DataFrame:
-    """Per entry, the documents that use it independently. Uses beside the same word are copies and count once."""
+    """Per entry, the documents that use it independently. Uses beside the same word are copies and count once.
+
+    Different words of one stem are further evidence, but no more than two count for each document.
+    """
     padded = F.concat(F.array(F.lit("")), _words(), F.array(F.lit("")))
     shifted = [F.slice("words", start, F.size("words") - 2) for start in (1, 2, 3)]
     return (
@@ -102,7 +121,7 @@ def _toxic_uses(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"))
         .select("doc_id", _entries())
         .groupBy("entry")
-        .agg(F.count_distinct("doc_id").alias("toxic_uses"))
+        .agg(F.least(F.count("*"), 2 * F.count_distinct("doc_id")).alias("toxic_uses"))
     )
 
 
