@@ -33,8 +33,6 @@ PIECE_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{
 _MEMO_ENTRIES = 300_000
 _MEMO_WORD_CHARS = 40
 
-_STEP = struct.Struct("i")
-
 _LETTER, _DIGIT, _SYMBOL, _SPACE, _ENDED = "letter", "digit", "symbol", "space", "ended"
 _CONTRACTION_STARTS = frozenset(text[:length] for text in CONTRACTIONS for length in range(1, len(text)))
 
@@ -204,7 +202,7 @@ class PrefixCounter:
         if 0 < len(word) <= _MEMO_WORD_CHARS and word[-1] < "İ" and not word.endswith(self._specials):
             steps, before = self._words[word[:-1]]
             after = self._step(before, self._normalized[word[-1]])
-            return steps + _STEP.pack(after[0] - before[0]), after
+            return steps + struct.pack("i", after[0] - before[0]), after
 
         normalized, counts, cluster = self._normalized, [0], ""
         reading = settled = 0, 0, _NO_BYTES, _ENDED
