@@ -90,10 +90,10 @@ def write_download(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
 
 
 def run_duckdb(folder: str, sql: str) -> pa.Table:
-    """Run SQL with the staged tables of a folder as views."""
+    """Run SQL with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in STAGED_TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
