@@ -1,14 +1,18 @@
 """The corpus operators with production settings, each as a function of a session and a folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic) and ``benchmark`` (item_id, text).
+The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
+``conversations`` (conv_id, turn, role, text), or those of them that a query needs.
 """
 
+import logging
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienbook.llm import mixing
+from lienbook.llm.chat import format_conversations
 from lienbook.llm.columns import ascii_lower
 from lienbook.llm.decontamination import find_leaks
 from lienbook.llm.exact_dedup import find_exact_duplicates
@@ -18,6 +22,11 @@ from lienbook.llm.surrogates import replace_personal_data
 from lienbook.llm.token_counts import count_tokens
 from lienbook.llm.toxicity import TOXIC_SCORE, learn_lexicon, toxicity
 
+log = logging.getLogger(__name__)
+
+# Some of the queries stated a second time in DuckDB SQL, for tests to compare with.
+SQL_FOLDER = Path(__file__).with_name("sql")
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
@@ -75,6 +84,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with surrogates in the place of personal data, and how many there are of which kinds."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    if key == TRIAL_SURROGATE_KEY:
+        log.warning("%s is not set, so the surrogates are made with a public key", SURROGATE_KEY_SETTING)
     return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), key).select(
         "doc_id",
         "text",
@@ -105,6 +116,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_duplicates(docs, normalize=ascii_lower, keep="largest", describe=describe)
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as one training text with marked turns, and the spans that the loss covers."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the closest one with its edit distance."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
