@@ -33,7 +33,8 @@ def learn_lexicon(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_labelled`` documents are used, chosen by a hash of
     the id, and the ``max_entries`` best attested entries are returned. Null ids, labels and texts teach nothing, and a
-    document labelled both ways is toxic. Without both kinds of label the result is :data:`SEED_LEXICON`.
+    document labelled both ways is toxic. Without both kinds of label the result is :data:`SEED_LEXICON`. Strengths
+    are calibrated for the threshold :data:`TOXIC_SCORE`.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic"))

@@ -70,13 +70,14 @@ def convert_arc(
     first = F.min_by(F.struct("record_id", "url", "date"), rank)
     originals = captures.groupBy("digest", "size").agg(first.alias("first"), F.count("*").alias("captures"))
     originals = spill(originals.where("captures > 1").select("digest", "size", "first.*"), "originals")
-    # The list for a file is no longer than the file, however many files share a payload.
+    # The list for a file is no longer than the file, however many files share a payload. It is sorted because files
+    # are dealt to tasks by their rows' contents, which must be the same when a lost executor's rows are made again.
     revisits = (
         captures.selectExpr("name", "offset", "digest", "size", "record_id AS own_id")
         .join(broadcast_if_small(originals), ["digest", "size"])
         .where("own_id != record_id")
         .groupBy("name")
-        .agg(F.collect_list(F.struct("offset", "record_id", "url", "date")).alias("revisits"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "record_id", "url", "date"))).alias("revisits"))
     )
 
     def convert(archive: dict) -> list[dict]:
