@@ -14,6 +14,10 @@ CHUNK_BYTES = 2 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Words up to this length are hashed side by side, eight bytes at a time, and longer ones one by one.
+_SHORT_WORD_BYTES = 48
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def chunk_bounds(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """The offset and length of runs of whole texts with about ``max_bytes`` in all. A longer text is a run alone."""
@@ -40,17 +44,40 @@ class Words(NamedTuple):
     per_row: np.ndarray
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and the offsets at which each begins and the last ends. Null is empty."""
+    filled = texts.fill_null("").cast(pa.large_binary())
+    _, offsets, data = filled.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[filled.offset : filled.offset + len(filled) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def eight_bytes_at_each_place(data: np.ndarray) -> np.ndarray:
+    """A view in which item ``i`` is the 64-bit number made of ``data[i : i + 8]``, first byte lowest."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
 def hash_words(texts: pa.Array) -> Words:
     """Lower-case A to Z, split at ASCII white space and hash each word to 64 bits. A null text has no words."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    flat = pieces.flatten()
-    coded = flat.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    # White space at either end of a text leaves an empty piece.
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    rows = np.repeat(np.arange(len(texts)), pieces.value_lengths().to_numpy())[is_word]
-    return Words(hashes[coded.indices.to_numpy()[is_word]], rows, np.bincount(rows, minlength=len(texts)))
+    data, bounds = text_bytes(pc.ascii_lower(texts))
+    # With a space before each text and eight after the last, every word has two edges and can be read in eights.
+    data = np.insert(data, np.append(bounds, [len(data)] * 7), ord(" "))
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[:-1] != is_space[1:]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    eights, hashes = eight_bytes_at_each_place(data), scramble(lengths)
+    unread = np.flatnonzero(lengths <= _SHORT_WORD_BYTES)
+    for offset in range(0, _SHORT_WORD_BYTES, 8):
+        left = lengths[unread] - offset
+        block = eights[starts[unread] + offset] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[unread] = extend_hashes(hashes[unread], block)
+        unread = unread[left > 8]
+    for long in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long] : starts[long] + lengths[long]])
+
+    per_row = np.diff(np.searchsorted(starts, bounds + np.arange(len(bounds))))
+    return Words(hashes, np.repeat(np.arange(len(texts)), per_row), per_row)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lienbook.llm.arrays import ranges, run_starts, scramble
+from lienbook.llm.arrays import eight_bytes_at_each_place, ranges, run_starts, scramble
 
 SPACE = ord(" ")
 
@@ -174,7 +174,7 @@ def _gram_slots(text: np.ndarray, table_size: int) -> np.ndarray:
     """The hash slot of the run of ten bytes at each place."""
     if len(text) < _GRAM_BYTES:
         return np.empty(0, np.int64)
-    eights = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
+    eights = eight_bytes_at_each_place(text)
     hashes = eights[: 8 - _GRAM_BYTES] * np.uint64(0x9E3779B97F4A7C15)
     hashes += eights[_GRAM_BYTES - 8 :] * np.uint64(0xBF58476D1CE4E5B9)
     hashes >>= np.uint64(65 - table_size.bit_length())

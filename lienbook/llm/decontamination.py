@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lienbook.llm.arrays import chunk_bounds
+from lienbook.llm.arrays import chunk_bounds, text_bytes
 from lienbook.llm.cgk import MAX_PASSAGE_BYTES, SPACE, WINDOW_SIZES, PassageIndex
 from lienbook.llm.columns import whole_row
 from lienbook.storage.scratch import spill
@@ -87,9 +87,7 @@ class _Normalized(NamedTuple):
 
     @staticmethod
     def of(texts: pa.Array) -> "_Normalized":
-        _, offsets, data = pc.utf8_lower(texts.fill_null("")).cast(pa.large_binary()).buffers()
-        lowered_bounds = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
-        lowered = np.frombuffer(data, np.uint8)[: lowered_bounds[-1]]
+        lowered, lowered_bounds = text_bytes(pc.utf8_lower(texts))
         folded = np.frombuffer(lowered.tobytes().translate(_FOLDED), np.uint8)
         kept = folded != SPACE
         kept[1:] |= folded[:-1] != SPACE
