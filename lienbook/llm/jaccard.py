@@ -6,27 +6,33 @@
 2. Documents with the same tokens and size that are similar to each other form a *class*, and one stands for all.
 3. Two similar sets share a token within their *prefixes*. Each token names an *anchor*, the first document that has
    it, and a set is sent to the anchors of its prefix. Near copies mostly share anchors, so each set has only a few.
-4. The sets at an anchor are cut into slices of bounded size, and each pair of slices is one task that builds a trie
+4. At a crowded anchor, the sets that stay close to what most of them share are a *clique*: they all link, so they are
+   counted and not compared with each other.
+5. The sets at an anchor are cut into slices of bounded size, and each pair of slices is one task that builds a trie
    and walks it (:mod:`lienbook.llm.prefix_tree`). A task returns link counts and a spanning forest, never pairs.
 
 Nothing is sampled or capped. Shingles are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lienbook.llm import arrays
-from lienbook.llm.columns import bucket_count, split_by_id, whole_row
+from lienbook.llm.columns import bucket_count, shuffle_partitions, split_by_id, whole_row
 from lienbook.llm.components import connected_components
 from lienbook.llm.prefix_tree import OrderedSets, similar_sets
 from lienbook.operators.skew import broadcast_if_small
-from lienbook.storage.scratch import spill
+from lienbook.storage.scratch import checkpoint, spill
+
+# Fewer sets than this are not worth a task of their own.
+_SMALL_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -70,10 +76,10 @@ def drop_near_duplicates(
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
     counts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count("*").alias("rows"))
-    repeated_ids = spill(counts.where("rows > 1").select("doc_id"), "repeated-ids")
-    if repeated_ids.isEmpty():
+    repeated_ids = counts.where("rows > 1").select("doc_id")
+    if not repeated_ids.count():
         return docs
-    repeated, single = split_by_id(docs, repeated_ids)
+    repeated, single = split_by_id(docs, spill(repeated_ids, "repeated-ids"))
     row = whole_row(repeated)
     chosen = repeated.groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row"))
     return single.union(spill(chosen.select("row.*"), "resolved-ids"))
@@ -94,7 +100,7 @@ def _join(texts: DataFrame, shingle_words: int, similarity: float, layout: JoinL
         *[F.first(name).alias(name) for name in ("n_shingles", "tokens", "weights", "anchors")],
     )
     classes = spill(classes.withColumn("homes", _prefix_anchors(threshold)), "classes")
-    found = spill(_join_slices(classes, threshold, layout), "links")
+    found = spill(_links(classes, threshold, layout), "links")
 
     components = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
     outcomes = (
@@ -228,21 +234,80 @@ def _prefix_anchors(threshold: Fraction) -> Column:
     return F.array_distinct(F.slice("anchors", 1, F.size("anchors") - needless.tokens))
 
 
-def _join_slices(classes: DataFrame, threshold: Fraction, layout: JoinLayout) -> DataFrame:
+def _links(classes: DataFrame, threshold: Fraction, layout: JoinLayout) -> DataFrame:
     """Rows of ``set_id``, a part of its number of ``links``, and a ``root`` to which it is connected."""
-    at_anchors = classes.withColumn("anchor", F.explode("homes")).drop("homes", "class")
-    load = F.greatest(F.count("*") / layout.sets_per_slice, F.sum(F.size("tokens")) / layout.tokens_per_slice)
-    anchors = at_anchors.groupBy("anchor").agg(F.count("*").alias("sets"), F.ceil(load).alias("slices"))
-    anchors = spill(anchors.where("sets > 1").selectExpr("anchor", "least(slices, sets) AS slices"), "anchors")
+    crowded = _at_anchors(classes).groupBy("anchor").count().where(F.col("count") > layout.sets_per_slice)
+    if not crowded.count():
+        return _join_slices(classes.withColumn("clique", F.lit(None).cast("long")), threshold, layout)
+    members = _cliques(classes, checkpoint(crowded), threshold)
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("set_id").alias("root"))
+    within = members.join(broadcast_if_small(checkpoint(totals)), "clique")
+    classes = classes.join(broadcast_if_small(members.select("set_id", "clique")), "set_id", "left")
+    return _join_slices(classes, threshold, layout).union(within.selectExpr("set_id", "total - copies", "root"))
+
+
+def _at_anchors(classes: DataFrame) -> DataFrame:
+    return classes.withColumn("anchor", F.explode("homes")).drop("homes", "class")
+
+
+def _cliques(classes: DataFrame, crowded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``set_id``, ``copies`` and ``clique`` of the sets that are sure to link with all others of their clique.
+
+    The core of a crowded anchor is what most of its sets have. Two sets overlap in at least the core less what either
+    lacks of it, so they link if each of them has its own half of the overlap that this requires.
+    """
+    entries = _at_anchors(classes).join(broadcast_if_small(crowded), "anchor")
+    entries = entries.select("*", F.inline(F.arrays_zip("tokens", "weights")).alias("token", "weight"))
+    holders = entries.groupBy("anchor", "count", "token", "weight").agg(F.count("*").alias("holders"))
+    core = F.sum("weight").over(Window.partitionBy("anchor")).alias("core")
+    cores = checkpoint(holders.where("2 * holders > count").select("anchor", "token", core))
+    twice_own_half = 2 * F.col("held") - F.col("core")
+    return checkpoint(
+        entries.join(broadcast_if_small(cores), ["anchor", "token"])
+        .groupBy("set_id", "copies", "n_shingles", "anchor", "count", "core")
+        .agg(F.sum("weight").alias("held"))
+        .where(_at_least(twice_own_half, 2 * F.col("n_shingles") - twice_own_half, threshold))
+        .groupBy("set_id", "copies")
+        .agg(F.max_by("anchor", F.struct("count", "anchor")).alias("clique"))
+    )
+
+
+def _slicing(classes: DataFrame, layout: JoinLayout) -> DataFrame:
+    """Per anchor with work to do: its largest clique, ``main``, and how many slices that and the other sets take."""
+    # So many slices make enough pairs to occupy every partition.
+    to_occupy = math.isqrt(2 * shuffle_partitions(classes.sparkSession))
+
+    def slices(sets: Column, tokens: Column) -> Column:
+        to_fit = F.greatest(sets / layout.sets_per_slice, tokens / layout.tokens_per_slice)
+        return F.least(sets, F.ceil(F.greatest(to_fit, F.least(sets / _SMALL_SLICE, F.lit(to_occupy)))))
+
+    sizes = F.count("*").alias("sets"), F.sum(F.size("tokens")).alias("tokens")
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("sets", "tokens", "clique"))).alias("largest")
+    anchors = _at_anchors(classes).groupBy("anchor", "clique").agg(*sizes)
+    anchors = anchors.groupBy("anchor").agg(F.sum("sets").alias("sets"), F.sum("tokens").alias("tokens"), largest)
+    main_sets, main_tokens = F.zeroifnull("largest.sets"), F.zeroifnull("largest.tokens")
+    return anchors.where(F.col("sets") > F.greatest(main_sets, F.lit(1))).select(
+        "anchor",
+        F.col("largest.clique").alias("main"),
+        slices(main_sets, main_tokens).alias("main_slices"),
+        slices(F.col("sets") - main_sets, F.col("tokens") - main_tokens).alias("other_slices"),
+    )
+
+
+def _join_slices(classes: DataFrame, threshold: Fraction, layout: JoinLayout) -> DataFrame:
+    """The links between sets of different cliques. The main clique's slices come last, and never meet each other."""
 
     def join_two(key: tuple, sets: pa.Table) -> pa.Table:
         anchor, low, high = (part.as_py() for part in key)
         return _link(sets.sort_by("set_id"), anchor, low, high, threshold)
 
+    is_main, draw = F.col("clique") == F.col("main"), F.xxhash64("set_id")
+    main, others = F.col("main_slices"), F.col("other_slices")
     return (
-        at_anchors.join(broadcast_if_small(anchors), "anchor")
-        .withColumn("slice", F.pmod(F.xxhash64("set_id"), F.col("slices")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        _at_anchors(classes)
+        .join(broadcast_if_small(checkpoint(_slicing(classes, layout))), "anchor")
+        .withColumn("slice", F.when(is_main, others + F.pmod(draw, main)).otherwise(F.pmod(draw, others)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others + F.when(is_main, 0).otherwise(main) - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .groupBy("anchor", "low", "high")
         .applyInArrow(join_two, "set_id long, links long, root long")
@@ -253,6 +318,7 @@ def _link(sets: pa.Table, anchor: int, low: int, high: int, threshold: Fraction)
     """Join slice ``low`` of the sets, which are sorted by id, with slice ``high``."""
     ids, copies, slices = (sets[name].to_numpy() for name in ("set_id", "copies", "slice"))
     indexed, probing = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
+    cliques, in_clique = sets["clique"].fill_null(0).to_numpy(), sets["clique"].is_valid().to_numpy()
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
     def ordered(rows: np.ndarray) -> OrderedSets:
@@ -272,6 +338,8 @@ def _link(sets: pa.Table, anchor: int, low: int, high: int, threshold: Fraction)
             one, partners = indexed[one], probing[partners]
             if low == high:
                 partners = partners[partners > one]
+            if in_clique[one]:
+                partners = partners[~in_clique[partners] | (cliques[partners] != cliques[one])]
             links[one] += copies[partners].sum()
             links[partners] += copies[one]
             joined = np.zeros(len(ids), bool)

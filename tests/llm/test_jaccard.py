@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lienbook.llm import queries
 from lienbook.llm.components import connected_components
 from lienbook.llm.jaccard import JoinLayout, drop_near_duplicates, jaccard_join
 from lienbook.llm.prefix_tree import OrderedSets, similar_sets
@@ -61,9 +60,15 @@ def test_the_join_equals_comparing_all_pairs(spark, layout, width, percent):
     assert rows_of(joined) == all_pairs(rows, width, percent)
 
 
-def test_the_query_equals_comparing_all_pairs(spark, sample_book):
-    rows = rows_of(queries.read_table(spark, sample_book, "documents"), "doc_id", "text")
-    assert rows_of(queries.near_duplicates(spark, sample_book)) == all_pairs(rows)
+def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("slices were compared")
+
+    rng = random.Random(8)
+    original = prose(rng, 400)
+    rows = [(doc_id, with_words_changed(rng, original, 3)) for doc_id in range(1500)]
+    monkeypatch.setattr("lienbook.llm.jaccard._link", refuse)
+    assert set(rows_of(jaccard_join(documents(spark, rows)), "component_id", "n_links")) == {(0, 1499)}
 
 
 SETS = st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 2)), min_size=1, max_size=12)
