@@ -2,7 +2,7 @@
 
 Parquet files cannot be changed in place, and rewriting a large table for each small increment would cost far more
 than the increment. So an increment writes only its own rows, under ``increment=N/kind=insert`` or ``kind=update``,
-and reading hides the rows that a later update replaces. A month that has gathered many updates is folded into a
+and reading hides the rows that a later update replaces. A year that has gathered many updates is folded into a
 snapshot, which keeps that anti-join small. An increment counts once its marker file exists, so one that stopped
 halfway can be redone.
 """
@@ -21,21 +21,22 @@ from lienbook.storage import files
 
 _INSERT, _UPDATE, _SNAPSHOT = "insert", "update", "snapshot"
 
-# The one "month" of a table that is not partitioned.
+# The one "year" of a table that is not partitioned.
 _WHOLE = "all"
 
 
 class _Part(NamedTuple):
     increment: int
     kind: str
-    month: str
+    year: str
 
 
 class IncrementalTable:
     """The table in ``folder``. Upserts match on ``key``.
 
-    With a ``date`` column, which the key must determine, the table is partitioned by month. Reading or compacting
-    some months then costs nothing for the others.
+    With a ``date`` column, which the key must determine, the table has a folder per year with files sorted by date.
+    Reading some months then skips the folders and the Parquet pages of the others. A folder per month would turn the
+    stragglers of every increment into hundreds of tiny files.
     """
 
     def __init__(
@@ -86,8 +87,10 @@ class IncrementalTable:
 
         ``narrow`` may drop rows by their key. It is applied as the files are scanned, before anything is shuffled.
         """
-        wanted = None if months is None else {month.isoformat()[:7] for month in months}
-        return self._resolve([part for part in self._live_parts() if wanted is None or part.month in wanted], narrow)
+        if months is None:
+            return self._resolve(self._live_parts(), narrow)
+        parts = [part for part in self._live_parts() if int(part.year) in {month.year for month in months}]
+        return self._resolve(parts, lambda rows: narrow(rows.where(_in_months(self.date, months))))
 
     def read_increment(self, increment: int) -> DataFrame:
         """The rows that one finished increment wrote."""
@@ -95,49 +98,49 @@ class IncrementalTable:
 
     def _resolve(self, parts: Sequence[_Part], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = narrow(self._scan(parts))
-        oldest = {part.month: part.increment for part in sorted(parts, reverse=True)}
-        if updates := [part for part in parts if part.kind == _UPDATE and part.increment > oldest[part.month]]:
+        oldest = {part.year: part.increment for part in sorted(parts, reverse=True)}
+        if updates := [part for part in parts if part.kind == _UPDATE and part.increment > oldest[part.year]]:
             later = narrow(self._scan(updates))
             replaced = [*[rows[name] == later[name] for name in self.key], rows["increment"] < later["increment"]]
             rows = rows.join(later, replaced, "left_anti")
         return rows.select(*self.fields)
 
     def _compact(self, increment: int) -> None:
-        """Fold each month that has many updates into one folder. Its earlier folders are not read after this."""
+        """Fold each year that has many updates into one folder. Its earlier folders are not read after this."""
         live = self._live_parts()
-        updates = Counter(part.month for part in live if part.kind == _UPDATE)
-        if crowded := [part for part in live if updates[part.month] >= self.snapshot_every]:
+        updates = Counter(part.year for part in live if part.kind == _UPDATE)
+        if crowded := [part for part in live if updates[part.year] >= self.snapshot_every]:
             self._write(self._resolve(crowded, lambda rows: rows), f"increment={increment}/kind={_SNAPSHOT}")
             self._mark("snapshots", increment)
 
     def _live_parts(self) -> list[_Part]:
-        """Each month's latest snapshot and every finished change after it."""
+        """Each year's latest snapshot and every finished change after it."""
         finished, snapshots = set(self.increments()), set(self._marked("snapshots"))
         parts = [one for one in self._parts() if one.increment in (snapshots if one.kind == _SNAPSHOT else finished)]
-        latest = {part.month: part for part in parts if part.kind == _SNAPSHOT}
-        since = [part for part in parts if part.month not in latest or part.increment > latest[part.month].increment]
+        latest = {part.year: part for part in parts if part.kind == _SNAPSHOT}
+        since = [part for part in parts if part.year not in latest or part.increment > latest[part.year].increment]
         return [*latest.values(), *since]
 
     def _parts(self, increment: int | str = "*") -> list[_Part]:
-        paths = files.find(self.spark, self.folder, f"increment={increment}/kind=*/month=*")
+        paths = files.find(self.spark, self.folder, f"increment={increment}/kind=*/year=*")
         values = [[level.partition("=")[2] for level in path.split("/")] for path in paths]
-        return sorted(_Part(int(number), kind, month) for number, kind, month in values)
+        return sorted(_Part(int(number), kind, year) for number, kind, year in values)
 
     def _write(self, rows: DataFrame, path: str, *partitions: str) -> None:
-        month = F.date_format(self.date, "yyyy-MM") if self.date else F.lit(_WHOLE)
-        rows = rows.select(*self.fields, *partitions, month.alias("month"))
+        year = F.year(self.date) if self.date else F.lit(_WHOLE)
+        rows = rows.select(*self.fields, *partitions, year.alias("year"))
         if self.date:
-            # A large month is split over many files, and a small one is not scattered.
-            rows = rows.hint("rebalance", "month")
+            # A large year is split over many files, and a small one is not scattered.
+            rows = rows.hint("rebalance", "year").sortWithinPartitions(*partitions, "year", self.date)
         # A static overwrite replaces all that an earlier, unfinished attempt at this increment wrote.
-        writer = rows.write.partitionBy(*partitions, "month").option("partitionOverwriteMode", "static")
+        writer = rows.write.partitionBy(*partitions, "year").option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.folder}/{path}", mode="overwrite")
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        schema = f"{ddl(self.fields)}, increment bigint, kind string, month string"
+        schema = f"{ddl(self.fields)}, increment bigint, kind string, year string"
         if not parts:
             return small_table(self.spark, [], schema)
-        paths = [f"{self.folder}/increment={part.increment}/kind={part.kind}/month={part.month}" for part in parts]
+        paths = [f"{self.folder}/increment={part.increment}/kind={part.kind}/year={part.year}" for part in parts]
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def _mark(self, what: str, increment: int) -> None:
@@ -145,3 +148,13 @@ class IncrementalTable:
 
     def _marked(self, what: str) -> list[int]:
         return sorted(map(int, files.find(self.spark, f"{self.folder}/_{what}", "[0-9]*")))
+
+
+def _in_months(date: str, first_days: Collection[datetime.date]) -> str:
+    """A condition that Parquet can check against its pages: one range of dates for each run of months."""
+    runs = []
+    for day in sorted(first_days):
+        if not runs or (day - runs[-1][-1]).days > 31:
+            runs.append([])
+        runs[-1].append(day)
+    return " OR ".join(["false", *[f"{date} BETWEEN DATE '{run[0]}' AND last_day(DATE '{run[-1]}')" for run in runs]])

@@ -55,10 +55,6 @@ def reports(spark):
     )
 
 
-def months_read(frame):
-    return {re.search(r"month=([\d-]+)", path)[1] for path in frame.inputFiles()}
-
-
 def test_a_straggler_fetches_only_its_own_neighbours(spark, reports, tmp_path, monkeypatch):
     table = IncrementalTable(spark, str(tmp_path), dict(reports.dtypes), date="date")
     table.append(reports, 0)
@@ -74,19 +70,21 @@ def test_stored_rows_are_pruned_and_filtered_before_any_shuffle(spark, reports,
     table = IncrementalTable(spark, str(tmp_path), dict(reports.dtypes), key=reports.columns, date="date")
     table.append(reports, 0)
     table.upsert(reports, 1)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        near = stored_rows_near(table, reports.where("loan_sequence_number = '7' AND month(date) = 6"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        near = stored_rows_near(table, reports.where("loan_sequence_number = '7' AND date = '2009-06-01'"))
         near.explain()
-    assert months_read(near) == {"2009-06", "2010-06"}
-    steps = re.findall(r"Exchange hashpartitioning\(loan|BroadcastHashJoin.*LeftSemi|FileScan", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert {re.search(r"year=(\d+)", path)[1] for path in near.inputFiles()} == {"2009"}
+    assert plan.count("GreaterThanOrEqual(date,2009-06-01), LessThanOrEqual(date,2009-06-30)") == 2
+    steps = re.findall(r"Exchange hashpartitioning\(loan|BroadcastHashJoin.*LeftSemi|FileScan", plan)
     assert [step.split()[0] for step in steps] == ["Exchange", "BroadcastHashJoin", "FileScan"] * 2
 
 
-def test_only_the_months_with_many_updates_are_compacted(spark, reports, tmp_path):
+def test_only_the_years_with_many_updates_are_compacted(spark, reports, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), dict(reports.dtypes), reports.columns, "date", snapshot_every=2)
     table.append(reports, 0)
-    table.upsert(reports.where("date <= '2009-02-01'"), 1)
+    table.upsert(reports.where("month(date) = 1"), 1)
     table.upsert(reports.where("date = '2009-02-01'"), 2)
-    assert files.find(spark, str(tmp_path), "*/kind=snapshot/month=*") == ["increment=2/kind=snapshot/month=2009-02"]
+    assert files.find(spark, str(tmp_path), "*/kind=snapshot/year=*") == ["increment=2/kind=snapshot/year=2009"]
     assert len(table.read([month("2009-02")]).inputFiles()) == 1
     assert rows_of(table.read()) == rows_of(reports)
