@@ -8,6 +8,7 @@ from lienbook.operators.lenders import new_lenders
 from lienbook.plans import analysis, load
 from lienbook.plans.book import Detail, StagedBook, open_book
 from lienbook.plans.sql import query_book
+from lienbook.session import concurrently
 from lienbook.sources import delivery
 from lienbook.sources.staged import STAGED_KEYS, read_staged
 from lienbook.storage.scratch import scratch_folder, spill
@@ -82,8 +83,11 @@ def populate_freddie_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def _populate(spark: SparkSession, folder: str, agency: Agency) -> DataFrame:
     book = StagedBook(spark, folder, [agency])
-    warehouse = load.create_from_staged(book, scratch_folder(spark, "warehouse"))
-    load.populate(warehouse, load.Release.of(book))
+    release = load.Release.of(book)
+    warehouse, _ = concurrently(
+        spark, lambda: load.create_from_staged(book, scratch_folder(spark, "warehouse")), lambda: release.batch_sizes
+    )
+    load.populate(warehouse, release)
     return load.batch_summary(warehouse).select("batch", *load.LOAD_COUNTS)
 
 
