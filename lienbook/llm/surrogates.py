@@ -25,7 +25,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row with its ``text`` rewritten, and ``surrogates``: the ``kind`` and ``text`` of each, in reading order.
 
     The kinds are email, phone, ip, card, iban, ssn, secret, given_name and surname. The same key and corpus give the
-    same result; keep the key secret, since whoever has it can test guesses of the originals.
+    same result. Whoever has the key, or the query plans that hold its digests, can test guesses of the originals.
 
     Texts without personal data, null and empty ones included, come back unchanged with an empty list. Repeated rows
     stay repeated. No other column is read, and one named ``surrogates`` is replaced.
