@@ -87,11 +87,11 @@ def drop_toxic(
 
 
 def _calibrated(lexicon: Mapping[str, float], labelled: DataFrame) -> dict[str, float]:
-    """Weaken all entries alike, if at all, until the labelled documents misjudged are within chance of the fewest."""
+    """Weaken all entries alike, if at all, so that :data:`TOXIC_SCORE` misjudges the fewest labelled documents."""
     score, toxic = F.col("score"), F.col("toxic")
     scored = labelled.select("toxic", toxicity(F.col("text"), lexicon)["score"].alias("score"))
     errors = scored.agg(*[F.count_if((1 - (1 - score) ** scale >= TOXIC_SCORE) != toxic) for scale in _SCALES]).first()
-    scale = next(scale for scale, count in zip(_SCALES, errors) if count <= min(errors) + (min(errors) + 1) ** 0.5)
+    scale = _SCALES[errors.index(min(errors))]
     return {entry: 1 - (1 - strength) ** scale for entry, strength in lexicon.items()}
 
 
