@@ -1,21 +1,22 @@
 """Exact token counts at every prefix of a text, by dynamic programming over byte-pair encodings.
 
-A sequence of tokens is the byte-pair encoding of its text exactly if every two neighbours are the encoding of their
-own text. So the last token of a prefix is the one suffix in the vocabulary that may follow the last token of the
-shorter prefix before it, and ``count[i] = count[i - len(token)] + 1``. One pass from left to right therefore yields
-what the tokenizer would count for each prefix, and questions about truncation become lookups in that table.
+One pass from left to right (:mod:`lienbook.llm.byte_pairs`) yields what the tokenizer would count for each prefix,
+so questions about truncation and budgets become lookups in that table and nothing is ever encoded again.
 """
 
 import gc
 import json
-import math
-import struct
+import operator
 import unicodedata
-from collections.abc import Callable, Iterator, Mapping
+from array import array
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import compress, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from lienbook.llm.arrays import text_chunks
+from lienbook.llm.arrays import ranges, text_chunks
+from lienbook.llm.byte_pairs import NO_BYTES, BatchRecurrence, Cell, Recurrence
 
 # How the supported tokenizers cut normalised text into the pieces that are encoded separately.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -33,8 +35,9 @@ PIECE_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{
 _MEMO_ENTRIES = 300_000
 _MEMO_WORD_CHARS = 40
 
-_LETTER, _DIGIT, _SYMBOL, _SPACE, _ENDED = "letter", "digit", "symbol", "space", "ended"
+_KINDS = _LETTER, _DIGIT, _SYMBOL, _SPACE, _ENDED = "letter", "digit", "symbol", "space", "ended"
 _CONTRACTION_STARTS = frozenset(text[:length] for text in CONTRACTIONS for length in range(1, len(text)))
+_HANGUL_JAMO = range(0x1100, 0x1200)
 
 
 def count_tokens(
@@ -58,7 +61,7 @@ def count_tokens(
         counter = PrefixCounter(vocabulary.value)
         for chunk in text_chunks(batches):
             texts = chunk["text"].fill_null("")
-            tables = [counter.table(text) for text in texts.to_pylist()]
+            tables = counter.tables(texts.to_pylist())
             columns = {
                 "doc_id": chunk["doc_id"],
                 "n_bytes": pc.binary_length(texts).cast(pa.int64()),
@@ -122,65 +125,25 @@ class _Memo(dict):
         return value
 
 
-# A cell of the table for one piece: the cell of the prefix one byte shorter, that byte's symbol, the last token of the
-# prefix's encoding and the number of its tokens. Cells are tuples because a task makes millions of them.
-_Cell = tuple["_Cell | None", str, str, int]
-_NO_BYTES: _Cell = (None, "", "", 0)
-
-# The state after some text: its count, the count of its finished pieces, and the open piece with its kind.
-_Reading = tuple[int, int, _Cell, str]
-
-
-class _Encoding:
-    """The recurrence over the bytes of one piece."""
-
-    def __init__(self, model: dict):
-        merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
-        self._word_end = model["end_of_word_suffix"]
-        self._ranks = {merge: rank for rank, merge in enumerate(merges)}
-        # The rank and the two halves of the merge that makes each token. Single bytes come before all merges.
-        self._origins = dict.fromkeys(model["vocab"].keys() - map("".join, merges), (-1, "", ""))
-        for rank, (left, right) in enumerate(merges):
-            if left in self._origins and right in self._origins and self._stay_apart((left, right), rank):
-                self._origins[left + right] = rank, left, right
-        self._neighbours = _Memo(self._stay_apart)
-
-    def extend(self, cell: _Cell, symbols: str) -> tuple[_Cell, int]:
-        """The cell after some more bytes, and the number of tokens if the piece ends there."""
-        for symbol in symbols:
-            cell = cell, symbol, *self._last_token(cell, symbol)
-        return cell, self._last_token(cell[0], cell[1] + self._word_end)[1]
-
-    def _last_token(self, before: _Cell, suffix: str) -> tuple[str, int]:
-        """Grow a suffix leftwards until it is a token that may follow the last token of what is left before it."""
-        while True:
-            before, symbol, token, count = before
-            if suffix in self._origins and (not token or self._neighbours[token, suffix]):
-                return suffix, count + 1
-            suffix = symbol + suffix
-
-    def _stay_apart(self, pair: tuple[str, str], until: float = math.inf) -> bool:
-        """Whether no merge ranked before ``until`` joins two tokens, or their facing parts while they are being made.
-
-        The merges that made them are undone from the latest. Of two merges of one rank, the left is made first.
-        """
-        left, right = pair
-        while self._ranks.get((left, right), until) >= until:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, until = left_end, left_rank
-            elif right_rank >= 0:
-                right, until = right_start, right_rank + 1
-            else:
-                return True
-        return False
+class _Reading(NamedTuple):
+    """The state after some text: its count, the count of its finished pieces, and the open piece with its kind."""
+
+    count: int
+    finished: int
+    piece: Cell = NO_BYTES
+    kind: str = _ENDED
 
 
 class PrefixCounter:
-    """Fills in the table of counts for texts, reusing the cells of the words and beginnings of words it has seen."""
+    """Fills in the table of counts for texts. Words are independent, so each distinct one is worked out once.
+
+    Ordinary words are worked out many at a time. Long ones, and those with an apostrophe, a combining character or
+    possibly a special token, are read character by character.
+    """
 
     def __init__(self, spec: dict):
-        self._encoding = _Encoding(spec["model"])
+        self._recurrence = Recurrence(spec["model"])
+        self._batch = BatchRecurrence(self._recurrence)
         self._specials = tuple(token["content"] for token in spec["added_tokens"])
         # The tokenizer's own Unicode tables decide how characters are normalised and classed.
         bare_model = spec["model"] | {"vocab": {}, "merges": []}
@@ -188,36 +151,62 @@ class PrefixCounter:
         self._split = rules.pre_tokenizer.pre_tokenize_str
         self._normalized = _Memo(rules.normalizer.normalize_str)
         self._characters = _Memo(self._classify)
-        self._words = _Memo(self._read_word)
-
-    def table(self, text: str) -> np.ndarray:
-        """At index ``i``, the number of tokens in ``text[:i]``."""
-        words = self._words
-        steps = b"".join([words[word][0] for word in text.replace("\n", " ").split(" ")])
-        return np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int32)
-
-    def _read_word(self, word: str) -> tuple[bytes, _Reading]:
-        """How the count changes with the space before a word and with each of its characters, and the state after."""
-        # Below U+0130 no character combines with the one before it, and each normalises to one character.
-        if 0 < len(word) <= _MEMO_WORD_CHARS and word[-1] < "İ" and not word.endswith(self._specials):
-            steps, before = self._words[word[:-1]]
-            after = self._step(before, self._normalized[word[-1]])
-            return steps + struct.pack("i", after[0] - before[0]), after
-
-        normalized, counts, cluster = self._normalized, [0], ""
-        reading = settled = 0, 0, _NO_BYTES, _ENDED
+        # For each word, how the count changes with the space before it and with each of its characters.
+        self._steps = _Memo(self._read_word)
+
+    def tables(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """For each text, an array that has at index ``i`` the number of tokens in ``text[:i]``."""
+        worded = [text.replace("\n", " ").split(" ") for text in texts]
+        distinct = set().union(*worded)
+        if len(self._steps) + len(distinct) > _MEMO_ENTRIES:
+            self._steps.clear()
+        self._read_ordinary([word for word in distinct if word not in self._steps and len(word) <= _MEMO_WORD_CHARS])
+        steps = (b"".join(map(self._steps.__getitem__, words)) for words in worded)
+        return [np.cumsum(np.frombuffer(own, np.int32), dtype=np.int32) for own in steps]
+
+    def _read_ordinary(self, words: Sequence[str]) -> None:
+        """Remember the steps of those words in which every character stands alone."""
+        if not words:
+            return
+        text, code_points = pd.factorize(np.frombuffer(" ".join(["", *words]).encode("utf-32-le"), np.uint32))
+        stands_alone = np.array([self._stands_alone(chr(point)) for point in code_points])
+        kinds, spellings = zip(*[self._characters[self._normalized[chr(point)][0]] for point in code_points])
+        widths = np.array(list(map(len, spellings)))
+        spelled = np.array([self._batch.numbers[symbol] for spelling in spellings for symbol in spelling], np.int32)
+        symbols = spelled[ranges((np.cumsum(widths) - widths)[text], widths[text])]
+
+        kind, byte_ends = np.array(list(map(_KINDS.index, kinds)), np.int8)[text], np.cumsum(widths[text])
+        opens, in_piece = (kind != np.roll(kind, 1)) | (kind == _KINDS.index(_DIGIT)), kind != _KINDS.index(_SPACE)
+        counts = np.zeros(len(text), np.int32)
+        counts[in_piece] = self._batch.counts(symbols, np.roll(byte_ends, 1)[opens & in_piece])[byte_ends[in_piece] - 1]
+        steps = (counts - np.where(opens, 0, np.roll(counts, 1))).tobytes()
+
+        bounds = np.append(np.flatnonzero(text == 0), len(text))
+        is_ordinary = np.logical_and.reduceat(stands_alone[text], bounds[:-1])
+        own_steps = (steps[start:end] for start, end in pairwise((counts.itemsize * bounds).tolist()))
+        self._steps.update(compress(zip(words, own_steps, strict=True), is_ordinary.tolist()))
+
+    def _stands_alone(self, character: str) -> bool:
+        """Whether a character normalises to one character, and is cut into pieces, whatever its neighbours are."""
+        joins = unicodedata.category(character) in ("Mn", "Mc", "Me", "Cn") or ord(character) in _HANGUL_JAMO
+        opens = character in _CONTRACTION_STARTS or any(special[0] == character for special in self._specials)
+        return not joins and not opens and len(self._normalized[character]) == 1
+
+    def _read_word(self, word: str) -> bytes:
+        counts, cluster = [0], ""
+        reading = settled = _Reading(0, 0)
         for end, character in enumerate(word, start=1):
             if word.endswith(self._specials, 0, end):
                 # Until its last character is read, a special token is ordinary text.
                 count = counts[end - max(len(one) for one in self._specials if word.endswith(one, 0, end))] + 1
-                settled, cluster = (count, count, _NO_BYTES, _ENDED), ""
+                settled, cluster = _Reading(count, count), ""
             elif self._combines(cluster, character):
                 cluster += character
             else:
                 settled, cluster = reading, character
-            reading = reduce(self._step, normalized[cluster], settled)
-            counts.append(reading[0])
-        return np.diff(counts, prepend=0).astype(np.int32).tobytes(), reading
+            reading = reduce(self._step, self._normalized[cluster], settled)
+            counts.append(reading.count)
+        return array("i", map(operator.sub, counts, [0, *counts])).tobytes()
 
     def _combines(self, cluster: str, character: str) -> bool:
         """Whether a character has to be normalised together with those before it."""
@@ -230,18 +219,18 @@ class PrefixCounter:
         count, finished, piece, kind = reading
         new_kind, symbols = self._characters[character]
         if new_kind == _SPACE:
-            return count, count, _NO_BYTES, _ENDED
+            return _Reading(count, count)
         if kind in _CONTRACTION_STARTS:
             begun, kind = kind + character, self._characters[kind[-1]][0]
             if begun in CONTRACTIONS:
                 # After two characters the apostrophe has been counted as a piece, which it turns out not to be.
-                count = finished - (kind == _LETTER) + self._encoding.extend(_NO_BYTES, begun)[1]
-                return count, count, _NO_BYTES, _ENDED
+                count = finished - (kind == _LETTER) + self._recurrence.extend(NO_BYTES, begun)[1]
+                return _Reading(count, count)
             new_kind = begun if begun in _CONTRACTION_STARTS else new_kind
         if new_kind != kind or kind == _DIGIT:
-            finished, piece, kind = count, _NO_BYTES, character if character in _CONTRACTION_STARTS else new_kind
-        piece, tokens = self._encoding.extend(piece, symbols)
-        return finished + tokens, finished, piece, kind
+            finished, piece, kind = count, NO_BYTES, character if character in _CONTRACTION_STARTS else new_kind
+        piece, tokens = self._recurrence.extend(piece, symbols)
+        return _Reading(finished + tokens, finished, piece, kind)
 
     def _classify(self, character: str) -> tuple[str, str]:
         """A character's kind, and the symbols that stand for its bytes in the vocabulary."""

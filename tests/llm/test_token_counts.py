@@ -1,5 +1,6 @@
 import json
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -28,15 +29,22 @@ def tokens(text):
     return len(LIBRARY.encode(text or "", add_special_tokens=False))
 
 
-@settings(max_examples=1500, deadline=None, database=None)
+@settings(max_examples=800, deadline=None, database=None)
 @given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2), max_size=12).map("".join))
 def test_every_prefix_has_the_tokenizers_count(text):
-    assert COUNTER.table(text).tolist() == [tokens(text[:end]) for end in range(len(text) + 1)]
+    assert COUNTER.tables([text])[0].tolist() == [tokens(text[:end]) for end in range(len(text) + 1)]
+
+
+def test_every_token_of_the_vocabulary_and_random_pairs_of_them():
+    pieces = [token.removesuffix("</w>") for token in sorted(LIBRARY.get_vocab())]
+    texts = [*pieces, *map(str.__add__, pieces, random.Random(0).sample(pieces, len(pieces)))]
+    expected = map(len, LIBRARY.encode_batch(texts, add_special_tokens=False))
+    assert [table[-1] for table in COUNTER.tables(texts)] == list(expected)
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", "'", "e\u0301", "中", "x1"])
 def test_a_very_long_word_is_counted_whole(unit):
-    assert COUNTER.table(unit * 20_000)[-1] == tokens(unit * 20_000)
+    assert COUNTER.tables([unit * 20_000])[0][-1] == tokens(unit * 20_000)
 
 
 def test_odd_rows_and_questions_about_truncation(spark):
