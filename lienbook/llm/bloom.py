@@ -11,13 +11,19 @@ import numpy as np
 
 from lienbook.llm.arrays import scramble
 
-# The five bits of an entry lie in one 64-bit cell, so a probe is one memory access. About 0.5% of probes err.
+# The five bits of an entry lie in one 64-bit cell, and the levels of a key in neighbouring cells, so all probes for a
+# key touch about one cache line. Some 0.7% of probes err.
 BITS_PER_ENTRY = 16
-_BITS_PER_PROBE = 5
+_PLACES = scramble(np.arange(5 * 2**14)).reshape(5, -1) & np.uint64(63)
+_PATTERNS = np.bitwise_or.reduce(np.uint64(1) << _PLACES)
+
+# The cells of so many keys stay in the processor's cache from one level to the next.
+_KEYS_IN_CACHE = 8192
 
 # The least count of each level: 1, 2, 3, 4, 6, 8, 12 and so on. A level reads as the middle of its counts.
 _LEVEL_FLOORS = np.unique(np.ceil(1.5 ** np.arange(100)))
 _LEVEL_COUNTS = np.concatenate([[0.0], np.sqrt(_LEVEL_FLOORS[:-1] * (_LEVEL_FLOORS[1:] - 1))])
+_LEVEL_MULTIPLIERS = scramble(np.arange(len(_LEVEL_FLOORS) - 1)) | np.uint64(1)
 
 
 def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
@@ -28,36 +34,45 @@ def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells of a shard that is sized for these keys and their positive counts."""
     levels = np.searchsorted(_LEVEL_FLOORS, counts, "right")
-    cells = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
-    for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(cells, *_address(keys, level, len(cells)))
+    cells = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + len(_LEVEL_FLOORS), np.uint64)
+    firsts = _first_cell(keys, len(cells))
+    for level in range(levels.max(initial=0)):
+        keys, firsts, levels = (column[levels > level] for column in (keys, firsts, levels))
+        np.bitwise_or.at(cells, firsts + level, _bits(keys, level))
     return cells
 
 
 class LogFrequencyFilter(NamedTuple):
-    """Shards laid end to end: shard ``i`` is ``cells[offsets[i] : offsets[i + 1]]``, and none is empty."""
+    """Shards laid end to end: shard ``i`` is ``cells[offsets[i] : offsets[i + 1]]``, and may be empty."""
 
     cells: np.ndarray
     offsets: np.ndarray
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key, 0 for one that was never entered."""
+        """The quantised count of each key, 0 for one that was never entered. Sorted keys are read fastest."""
+        blocks = np.split(keys, range(_KEYS_IN_CACHE, len(keys), _KEYS_IN_CACHE))
+        return _LEVEL_COUNTS[np.concatenate([self._levels(block) for block in blocks])]
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
         shards = shard_of(keys, len(self.offsets) - 1)
-        starts, sizes = self.offsets[shards], np.diff(self.offsets)[shards]
-        levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        for level in range(1, len(_LEVEL_COUNTS)):
-            cells, masks = _address(keys[rising], level, sizes[rising])
-            rising = rising[self.cells[starts[rising] + cells] & masks == masks]
+        levels, sizes = np.zeros(len(keys), np.uint8), np.diff(self.offsets)[shards]
+        rising = np.flatnonzero(sizes)
+        keys = keys[rising]
+        firsts = self.offsets[shards[rising]] + _first_cell(keys, sizes[rising])
+        for level in range(len(_LEVEL_MULTIPLIERS)):
             if not len(rising):
                 break
-            levels[rising] = level
-        return _LEVEL_COUNTS[levels]
+            bits = _bits(keys, level)
+            present = np.flatnonzero(self.cells[level:][firsts] & bits == bits)
+            rising, keys, firsts = rising[present], keys[present], firsts[present]
+            levels[rising] = level + 1
+        return levels
+
+
+def _first_cell(keys: np.ndarray, sizes: int | np.ndarray) -> np.ndarray:
+    """The cell of each key's lowest level, which leaves room in the shard for all others."""
+    return shard_of(scramble(keys), sizes - len(_LEVEL_MULTIPLIERS))
 
 
-def _address(keys: np.ndarray, level: int, sizes: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell and the bits that stand for each key at a level."""
-    hashes, masks = scramble(keys + np.uint64(level)), np.zeros(len(keys), np.uint64)
-    for bit in range(_BITS_PER_PROBE):
-        masks |= np.uint64(1) << (hashes >> np.uint64(6 * bit) & np.uint64(63))
-    return shard_of(hashes, sizes), masks
+def _bits(keys: np.ndarray, level: int) -> np.ndarray:
+    return _PATTERNS[(keys * _LEVEL_MULTIPLIERS[level] >> np.uint64(64 - 14)).view(np.int64)]

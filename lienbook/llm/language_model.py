@@ -79,7 +79,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     total, trust, min_count = _smoothed_total(model.store), model.trust, model.min_count
 
     def score(chunk: pa.RecordBatch, ngrams: NGrams, lookup: Lookup) -> pa.RecordBatch:
-        tokens, exact = (_per_key(read, ngrams.keys[0]) for read in lookup)
+        distinct, places = np.unique(ngrams.keys[0], return_inverse=True)
+        tokens, exact = lookup.quantised(distinct)[places], lookup.exact(distinct)[places]
         probability = np.minimum((tokens + ADDED_COUNT) / total, 1)
         for weights, (counts, histories) in zip(trust, _longer_counts(ngrams, lookup, tokens, min_count), strict=True):
             probability += weights[_band(histories)] * (counts / np.maximum(histories, 1) - probability)
@@ -107,9 +108,9 @@ def _band(counts: np.ndarray) -> np.ndarray:
 
 
 def _per_key(read: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """Look each distinct key up once."""
-    coded = pa.array(keys).dictionary_encode()
-    return read(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+    """Look each distinct key up once, in sorted order."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    return read(distinct)[places]
 
 
 def _longer_counts(

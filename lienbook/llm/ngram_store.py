@@ -130,7 +130,7 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int, max_broadcast_byte
 
 def _assemble(shards: DataFrame, shard_count: int, tokens: int) -> tuple[np.ndarray, ...]:
     """Lay the shards end to end, fetching a partition at a time. They are key ranges, so the words come out sorted."""
-    sizes = np.tile([1, 0], (shard_count, 1))
+    sizes = np.zeros((shard_count, 2), np.int64)
     for bucket, *size in shards.select("bucket", "n_cells", "n_words").collect():
         sizes[bucket] = size
     offsets, word_offsets = np.vstack([[0, 0], np.cumsum(sizes, axis=0)]).T
@@ -147,9 +147,8 @@ def _reader(sorted_keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray
     """A function that gives the value of each key, and 0 for an unknown one."""
 
     def read(keys: np.ndarray) -> np.ndarray:
-        result, in_order = np.zeros(len(keys)), np.argsort(keys)
-        found, places = arrays.find_sorted(sorted_keys, keys[in_order])
-        result[in_order[found]] = values[places]
+        result, (found, places) = np.zeros(len(keys)), arrays.find_sorted(sorted_keys, keys)
+        result[found] = values[places]
         return result
 
     return read
