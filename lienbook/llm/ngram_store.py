@@ -4,6 +4,7 @@ The filter grows with the corpus. While its measured size allows, it is broadcas
 lie. Beyond that the shards stay in their table and the probes travel to them. Both ways give the same counts.
 """
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from lienbook.llm.bloom import LogFrequencyFilter, build_shard, shard_of
 from lienbook.llm.columns import bucket_count
 from lienbook.storage.scratch import spill
 
-_NGRAMS_PER_SHARD = 2_000_000
+_NGRAMS_PER_SHARD = 1_000_000
 _BYTES_PER_WORD = 6
 
 # The lowest bit of a key is set for a single token and clear for a longer n-gram.
@@ -78,7 +79,7 @@ class NGramStore:
     order: int
     tokens: int
     vocabulary_size: int
-    copy: Broadcast | None
+    copy: dict[str, Broadcast] | None
 
     def map_chunks(self, docs: DataFrame, function: ChunkFunction, schema: StructType | str) -> DataFrame:
         """Call a function with each chunk of rows, the n-grams of its ``text`` column and a lookup for them."""
@@ -87,7 +88,10 @@ class NGramStore:
         copy, order = self.copy, self.order
 
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells, offsets, words, counts = copy.value
+            # A reused worker may still hold what its earlier tasks worked with, even an earlier filter.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            cells, offsets, words, counts = (copy[name].value for name in ("cells", "offsets", "words", "counts"))
             lookup = Lookup(LogFrequencyFilter(cells, offsets).counts, _reader(words, counts))
             for chunk in arrays.text_chunks(batches, arrays.CHUNK_BYTES // 2):
                 yield function(chunk, NGrams.of(chunk["text"], order), lookup)
@@ -102,7 +106,7 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int, max_broadcast_byte
     shard_count = bucket_count(spark, text_bytes * order // _BYTES_PER_WORD, _NGRAMS_PER_SHARD)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, 2 * arrays.CHUNK_BYTES):
+        for chunk in arrays.text_chunks(batches):
             keys, counts = NGrams.of(chunk["text"], order).tally()
             yield arrays.scatter(shard_of(keys, shard_count), keys=keys, counts=counts)
 
@@ -124,23 +128,29 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int, max_broadcast_byte
     totals = shards.agg(*[F.zeroifnull(F.sum(name)) for name in ("n_cells", "n_words", "n_tokens")])
     cells, words, tokens = totals.first()
     fits = 8 * cells + 16 * (words + shard_count) <= max_broadcast_bytes
-    copy = spark.sparkContext.broadcast(_assemble(shards, shard_count, tokens)) if fits else None
+    copy = _broadcast(shards, shard_count, tokens) if fits else None
     return NGramStore(shards, shard_count, order, tokens, words, copy)
 
 
-def _assemble(shards: DataFrame, shard_count: int, tokens: int) -> tuple[np.ndarray, ...]:
-    """Lay the shards end to end, fetching a partition at a time. They are key ranges, so the words come out sorted."""
-    sizes = np.zeros((shard_count, 2), np.int64)
+def _broadcast(shards: DataFrame, shard_count: int, tokens: int) -> dict[str, Broadcast]:
+    """Lay the shards end to end, one column at a time. They are key ranges, so the words come out sorted."""
+    context, sizes = shards.sparkSession.sparkContext, np.zeros((shard_count, 2), np.int64)
     for bucket, *size in shards.select("bucket", "n_cells", "n_words").collect():
         sizes[bucket] = size
-    offsets, word_offsets = np.vstack([[0, 0], np.cumsum(sizes, axis=0)]).T
-    cells, words = np.zeros(offsets[-1], np.uint64), np.zeros(word_offsets[-1], np.uint64)
-    counts = np.zeros(len(words), np.min_scalar_type(tokens))
-    for shard in shards.toLocalIterator():
-        cells[offsets[shard.bucket] : offsets[shard.bucket + 1]] = np.frombuffer(shard.cells, np.uint64)
-        own = slice(word_offsets[shard.bucket], word_offsets[shard.bucket + 1])
-        words[own], counts[own] = np.frombuffer(shard.words, np.uint64), np.frombuffer(shard.counts, np.int64)
-    return cells, offsets, words, counts
+    cell_offsets, word_offsets = np.vstack([[0, 0], np.cumsum(sizes, axis=0)]).T
+
+    def column(name: str, offsets: np.ndarray, dtype: type) -> Broadcast:
+        values = np.zeros(offsets[-1], dtype)
+        for bucket, blob in shards.select("bucket", name).toLocalIterator():
+            values[offsets[bucket] : offsets[bucket + 1]] = np.frombuffer(blob, np.uint64)
+        return context.broadcast(values)
+
+    return {
+        "offsets": context.broadcast(cell_offsets),
+        "cells": column("cells", cell_offsets, np.uint64),
+        "words": column("words", word_offsets, np.uint64),
+        "counts": column("counts", word_offsets, np.min_scalar_type(tokens)),
+    }
 
 
 def _reader(sorted_keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
