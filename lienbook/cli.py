@@ -1,6 +1,7 @@
 """Build a mortgage warehouse from agency files and study the defaults in it."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from argparse import Namespace
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienbook.agencies import AGENCIES, BATCH_KEY, Agency
-from lienbook.plans import analysis, load, lookups, staging, study
+from lienbook.models.cash_flows import Scenarios
+from lienbook.models.cox import UnusableModel
+from lienbook.plans import analysis, load, lookups, scoring, staging, study
 from lienbook.plans.book import Detail, StagedBook, open_book
 from lienbook.plans.download import load_download
 from lienbook.queries.catalog import QUERIES
@@ -47,8 +50,8 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Turn a download of agency text files into staged tables."""
-    return staging.stage_download(spark, options.download, options.staged)
+    """Turn a download of agency text files into staged tables, with loss, servicing and coverage reports."""
+    return staging.stage_download(spark, options.download, options.staged).orderBy(*BATCH_KEY)
 
 
 def _stage_lookups(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -100,6 +103,19 @@ def _study(spark: SparkSession, options: Namespace) -> DataFrame:
     return study.run_default_study(spark, options.book, options.report)
 
 
+def _score(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write each outstanding loan's one-year default probability, by a saved model."""
+    return scoring.score_book(open_book(spark, options.book), options.model, options.date, options.target)
+
+
+def _stress(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the outstanding book's projected cash flows under falls in house prices, by a saved model."""
+    book = open_book(spark, options.book)
+    scenarios = Scenarios(options.price_falls, options.months, options.prepayment_rate)
+    flows = scoring.stress_book(book, options.model, options.date, options.target, scenarios, options.severity)
+    return flows.orderBy("price_fall", "months_ahead")
+
+
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer a SQL statement over a warehouse."""
     return analysis.query_warehouse(spark, options.warehouse, options.statement)
@@ -160,11 +176,17 @@ _ARGUMENTS = {
     "--rows-per-load": {"type": int, "default": load.ROWS_PER_LOAD, "help": "rows to commit at once; 1 for each batch"},
     "--batch-bytes": {"type": int, "default": MICRO_BATCH_BYTES, "help": "bytes of input to take per micro-batch"},
     "--model": {"metavar": "FILE", "help": "where cox_fit saves the hazard model, and its reports read it"},
+    "--price-falls": {"type": int, "nargs": "+", "default": Scenarios.price_falls, "help": "falls to try, in percent"},
+    "--months": {"type": int, "default": Scenarios.months, "help": "how many months to project"},
+    "--prepayment-rate": {"type": float, "default": Scenarios.prepayment_rate, "help": "the share prepaid each month"},
+    "--severity": {"type": float, "help": "the share of a default that is lost; by default as in the staged tables"},
     "--rows": {"type": int, "default": 200, "help": "how many rows to show"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for new files this often, such as '5 minutes'"},
     "--book": {"help": "the warehouse or staged tables that hold the loans"},
     "book": {"help": "a warehouse or a folder of staged tables"},
     "--output": {"metavar": "FOLDER", "help": "write the whole result to a new Parquet folder instead of showing it"},
+    "model": {"help": "the file in which cox_fit or the study saved the hazard model"},
+    "date": {"type": datetime.date.fromisoformat, "help": "a reporting period, such as 2011-12-01"},
     "statement": {"help": "Spark SQL"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "a name that the queries command lists"},
     "table": {"choices": [*_HISTORY_JOBS, *_LOAN_JOBS]},
@@ -184,6 +206,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "prepare": (_prepare, ["warehouse"]),
     "report": (_report, ["warehouse", "report"]),
     "study": (_study, ["book", "report"]),
+    "score": (_score, ["model", "book", "date", "target"]),
+    "stress": (
+        _stress,
+        ["model", "book", "date", "target", "--price-falls", "--months", "--prepayment-rate", "--severity"],
+    ),
     "sql": (_sql, ["warehouse", "statement"]),
     "queries": (_queries, []),
     "query": (_query, ["name", "book", "--model"]),
@@ -208,7 +235,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lienbook").setLevel(logging.INFO)
-    result = options.run(build_session(), options)
+    try:
+        result = options.run(build_session(), options)
+    except UnusableModel as error:
+        raise SystemExit(str(error)) from error
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +35,16 @@ _QUADRATURE_POINTS = 16
 _SAFE_SCORE = 20
 
 
+class UnusableModel(ValueError):
+    """A model file that is missing, unreadable or not of the kind that a job needs."""
+
+
 @dataclass(frozen=True)
 class CoxModel:
-    """A fitted model, or the record of a failed fit: ``status`` then says why and the estimates are ``None``."""
+    """A fitted model, or the record of a failed fit: ``status`` then says why and the estimates are ``None``.
+
+    ``log_event_rate``, if it was measured, is the logarithm of the training rows' events per unit of relative risk.
+    """
 
     terms: list[str]
     means: list[float | None]
@@ -48,6 +56,7 @@ class CoxModel:
     score_statistic: float | None = None
     coefficients: list[float] | None = None
     covariance: list[list[float]] | None = None
+    log_event_rate: float | None = None
 
     @property
     def fitted(self) -> bool:
@@ -67,8 +76,20 @@ class CoxModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CoxModel:
-        """Read a model that :meth:`save` wrote."""
-        return cls(**json.loads(files.read_text(spark, path)))
+        """Read a model that :meth:`save` wrote, or raise :class:`UnusableModel`."""
+        if not files.exists(spark, path):
+            raise UnusableModel(f"there is no saved model at {path}")
+        try:
+            model = cls(**json.loads(files.read_text(spark, path)))
+            is_whole = not model.fitted or all(
+                len(values) == len(model.terms) and np.isfinite(values).all()
+                for values in (model.means, model.coefficients)
+            )
+        except (Py4JJavaError, TypeError, ValueError) as error:
+            raise UnusableModel(f"{path} cannot be read as a saved model") from error
+        if not is_whole:
+            raise UnusableModel(f"{path} lacks a mean or a coefficient for some of its terms")
+        return model
 
 
 class _AgeTerm(NamedTuple):

@@ -1,8 +1,15 @@
-"""The study's default model: its terms and the rows it is fitted on."""
+"""The study's default model: its terms, the rows it is fitted on and the scores it gives to outstanding loans."""
+
+import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lienbook.models.cox import CoxModel, fit_cox
+from lienbook.models.cox_reports import with_risk
+from lienbook.operators.defaults import MARKET_RATE_AT_ORIGINATION
+
 TERMS = ("credit_score", "ccltv", "dti", "loan_purpose_r", "channel_tpo", "sato")
 
 # The continuous terms, with the titles of their charts. Risk is relative to a retail purchase loan at their means.
@@ -23,8 +30,36 @@ def model_frame(exposures: DataFrame) -> DataFrame:
 
     All of them are used: the fit is distributed, so there is no need to sample.
     """
-    complete = exposures.dropna(subset=["loan_age", "ccltv", "sato", "channel"]).where("loan_purpose != 'U'")
-    recoded = complete.withColumns(
+    return _recoded(exposures.dropna(subset=["loan_age", "ccltv", "sato", "channel"]).where("loan_purpose != 'U'"))
+
+
+def fit_default_model(frame: DataFrame) -> CoxModel:
+    """Fit the model to a stored :func:`model_frame`, and measure the monthly default rate of a loan with risk 1."""
+    model = fit_cox(frame, TERMS)
+    if not model.fitted:
+        return model
+    scored = with_risk(frame, model, CONTINUOUS_TERMS)
+    # Risks are summed relative to the highest, which may itself be too large for a double.
+    [top] = scored.agg(F.max("log_risk")).first()
+    [relative_risk] = scored.agg(F.sum(F.exp(F.col("log_risk") - top))).first()
+    return replace(model, log_event_rate=math.log(model.events / relative_risk) - top)
+
+
+def with_default_probability(outstanding: DataFrame, model: CoxModel, months: int = 12) -> DataFrame:
+    """Add each loan's ``risk``, its monthly ``log_hazard`` and its ``default_probability`` within so many months.
+
+    They depend on the loan and the model alone, and are null if a term, the channel or the purpose is unknown.
+    """
+    terms = {"sato": F.expr(MARKET_RATE_AT_ORIGINATION), "loan_purpose": F.expr("nullif(loan_purpose, 'U')")}
+    return (
+        with_risk(_recoded(outstanding.withColumns(terms)), model, CONTINUOUS_TERMS)
+        .withColumn("log_hazard", F.col("log_risk") + F.lit(model.log_event_rate))
+        .withColumn("default_probability", -F.expm1(-months * F.exp("log_hazard")))
+    )
+
+
+def _recoded(rows: DataFrame) -> DataFrame:
+    recoded = rows.withColumns(
         {
             "loan_purpose": F.expr(f"if(loan_purpose IN {REFINANCE_PURPOSES}, 'R', loan_purpose)"),
             "channel": F.expr(f"if(channel IN {THIRD_PARTY_CHANNELS}, 'TPO', channel)"),

@@ -1,5 +1,8 @@
 """The home behind the loan: how much equity is left in it, and what is lost when it has to be sold."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,32 +63,63 @@ def approx_current_ltv_quantiles(panel: DataFrame, hpi_values: DataFrame, accura
     )
 
 
-def loss_severity(loans: DataFrame, history: DataFrame) -> DataFrame:
-    """Loss per dollar of exposure on loans whose first termination was a liquidation with known proceeds.
+def outstanding_loans(
+    loans: DataFrame, history: DataFrame, hpi_values: DataFrame, date: datetime.date, key: Sequence[str] = LOAN_KEY
+) -> DataFrame:
+    """The loans whose last report for a date does not end them, and that have not defaulted by then.
+
+    Each gets that report's ``balance``, rate and months left, and its current loan-to-value ``ccltv``, which is null
+    where a factor is missing. Only that date's reports leave the scan.
+    """
+    report = F.struct("date", "current_upb", "current_interest_rate", "rmm", "zero_balance_code")
+    reports = history.where(F.col("date") == date).groupBy(*key).agg(F.max_by(report, "record_id").alias("last"))
+    live = reports.select(*key, "last.*").where("zero_balance_code IS NULL")
+    return (
+        live.join(loans.hint("merge"), list(key))
+        .where("first_serious_dq_date IS NULL OR first_serious_dq_date > date")
+        .join(hpi_values.where(F.col("date") == date).drop("date"), "hpi_index_id", "left")
+        .withColumn("balance", F.nvl("current_upb", "original_upb"))
+        .withColumn("ccltv", current_ltv("balance"))
+    )
+
+
+def liquidated_loans(loans: DataFrame, history: DataFrame) -> DataFrame:
+    """The loans whose first termination was a liquidation with known proceeds, with its ``date`` and ``net_loss``.
 
-    Exposure is the last positive balance up to the liquidation, since Freddie zeroes the balance on the last row.
-    Few loans are liquidated, so the history of the others is dropped at the scan.
+    The loss is ``exposure`` plus ``costs`` less ``recoveries``. Exposure is the last positive balance up to the
+    liquidation, since Freddie zeroes the balance on the last row. Few loans are liquidated, so the history of the
+    others is dropped at the scan.
     """
     balances = history.where("current_upb > 0").select(*LOAN_KEY, *REPORT_ORDER, "current_upb")
     liquidations, hot_loans = concurrently(
         history.sparkSession, lambda: checkpoint(_liquidations(history)), lambda: HotKeys.find(balances, LOAN_KEY)
     )
-    per_loan = (
+    return (
         hot_loans.split(narrowed_to(balances, liquidations, LOAN_KEY))
         .join(liquidations)
         .frame()
         .where(F.struct(*REPORT_ORDER) <= F.col("ended_at"))
         .groupBy(*LOAN_KEY, "zero_balance_code", "costs", "recoveries")
-        .agg(F.max_by("current_upb", F.struct(*REPORT_ORDER)).alias("exposure"))
+        .agg(F.max_by("current_upb", F.struct(*REPORT_ORDER)).alias("exposure"), F.max("ended_at.date").alias("date"))
+        .withColumn("net_loss", F.expr("exposure + costs - recoveries"))
+        .join(loans.hint("merge"), LOAN_KEY)
     )
+
+
+def loss_severity(liquidated: DataFrame) -> DataFrame:
+    """Loss per dollar of exposure on :func:`liquidated_loans`, by agency, vintage and kind of termination."""
     return (
-        per_loan.join(loans.select(*LOAN_KEY, "vintage").hint("merge"), LOAN_KEY)
-        .groupBy("agency_id", "vintage", "zero_balance_code")
+        liquidated.groupBy("agency_id", "vintage", "zero_balance_code")
         .agg(F.count("*").alias("loans"), *[total(name).alias(name) for name in ("exposure", "costs", "recoveries")])
         .withColumn("severity", ratio(F.expr("exposure + costs - recoveries"), "exposure"))
     )
 
 
+def mean_severity(loans: DataFrame, history: DataFrame) -> float | None:
+    """Loss per dollar of exposure over all liquidated loans, or ``None`` if there are none."""
+    return liquidated_loans(loans, history).agg(ratio(total("net_loss"), total("exposure"))).first()[0]
+
+
 def _liquidations(history: DataFrame) -> DataFrame:
     is_fannie = F.col("agency_id") == FANNIE.id
     ending = F.struct(

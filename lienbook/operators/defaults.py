@@ -23,6 +23,9 @@ DEFAULTED = "first_serious_dq_date IS NOT NULL"
 DEFAULTS_THIS_MONTH = "date = first_serious_dq_date"
 AT_RISK = "(first_serious_dq_date IS NULL OR date <= first_serious_dq_date)"
 
+# The note rate less the spread, which the study uses as its `sato` covariate.
+MARKET_RATE_AT_ORIGINATION = "CAST(original_interest_rate - sato AS decimal(8,3))"
+
 
 def _defaulted_balance() -> Column:
     return F.expr(f"sum(if({DEFAULTED}, original_upb, 0))")
@@ -165,7 +168,7 @@ def exposures(panel: DataFrame, hpi_values: DataFrame, *, true_spread: bool = Fa
     return with_current_hpi(known, hpi_values).withColumns(
         {
             "ccltv": current_ltv("previous_weight"),
-            "sato": F.expr("sato" if true_spread else "CAST(original_interest_rate - sato AS decimal(8,3))"),
+            "sato": F.expr("sato" if true_spread else MARKET_RATE_AT_ORIGINATION),
             "defaulted": F.expr(f"if({DEFAULTS_THIS_MONTH}, 1, 0)"),
         }
     )

@@ -58,19 +58,19 @@ def _in_role(dictionary: DataFrame, role: str) -> DataFrame:
     return dictionary.selectExpr(f"id AS {role}_id", f"name AS {role}_name")
 
 
-def servicing_transfers(history: DataFrame) -> DataFrame:
-    """Yearly flows between servicers. A transfer is a reported servicer that differs from the loan's last one."""
+def transfer_rows(history: DataFrame) -> DataFrame:
+    """The history rows that name another servicer than the loan's last one, as ``to_servicer``."""
     named = history.where("servicer_name IS NOT NULL").selectExpr(
-        *LOAN_KEY, *REPORT_ORDER, "current_upb", "servicer_name AS to_servicer"
+        *LOAN_KEY, *REPORT_ORDER, "batch", "current_upb", "servicer_name AS to_servicer"
     )
     paired = KeyedRows.split(named, LOAN_KEY).look_back(REPORT_ORDER, from_servicer=Previous(F.col("to_servicer")))
-    return (
-        paired.frame()
-        .where("from_servicer != to_servicer")
-        .groupBy(F.year("date").alias("report_year"), "from_servicer", "to_servicer")
-        .agg(
-            F.count("*").alias("transfers"),
-            F.count_distinct(*LOAN_KEY).alias("loans"),
-            total("current_upb").alias("balance"),
-        )
+    return paired.frame().where("from_servicer != to_servicer")
+
+
+def servicing_transfers(transfers: DataFrame) -> DataFrame:
+    """Sum :func:`transfer_rows` up to yearly flows from one servicer to another."""
+    return transfers.groupBy(F.year("date").alias("report_year"), "from_servicer", "to_servicer").agg(
+        F.count("*").alias("transfers"),
+        F.count_distinct(*LOAN_KEY).alias("loans"),
+        total("current_upb").alias("balance"),
     )

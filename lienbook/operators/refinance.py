@@ -1,9 +1,13 @@
-"""HARP refinances set beside the loans they replaced."""
+"""HARP refinances set beside the loans they replaced, and the faults in the links between them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lienbook.agencies import FANNIE, HARP_BATCH, LOAN_KEY
 from lienbook.operators.defaults import DEFAULTED
 from lienbook.operators.skew import KeyedRows
+from lienbook.session import stack
+from lienbook.storage.scratch import spill
 
 
 def harp_refinance_outcomes(loans: DataFrame) -> DataFrame:
@@ -32,3 +36,42 @@ def harp_refinance_outcomes(loans: DataFrame) -> DataFrame:
             f"{DEFAULTED} AS defaulted",
         )
     )
+
+
+def harp_link_audit(loan_rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """One row for each ``problem`` of each link from an old to a new loan number, and for each HARP loan without one.
+
+    Fannie's links are in ``mapping`` and Freddie's on its ``loan_rows``; repeats of either count once. A link's old or
+    new number may be ``repeated_`` in another link or ``unknown_`` to the agency, and its new loan may lie
+    ``outside_harp``. A HARP loan that is no link's new loan is ``unlinked``. Links are never paired with each other:
+    each number's uses are counted, and the counts joined back.
+    """
+    old = "pre_harp_loan_sequence_number AS old_number"
+    mapped = mapping.selectExpr(f"{FANNIE.id} AS agency_id", old, "post_harp_loan_sequence_number AS new_number")
+    named = loan_rows.selectExpr("agency_id", old, "loan_sequence_number AS new_number").where("old_number IS NOT NULL")
+    links = spill(stack([mapped, named]).distinct(), "harp-links")
+    ends = links.selectExpr("*", "stack(2, 'old', old_number, 'new', new_number) AS (side, loan_sequence_number)")
+
+    uses = (
+        stack([ends, loan_rows.select(*LOAN_KEY, "batch")])
+        .groupBy(*LOAN_KEY)
+        .agg(
+            F.expr("count_if(side = 'old') AS as_old"),
+            F.expr("count_if(side = 'new') AS as_new"),
+            F.expr("bool_or(side IS NULL) AS is_loan"),
+            F.expr(f"bool_or(batch <=> '{HARP_BATCH}') AS in_harp"),
+        )
+    )
+    uses = spill(uses.where("as_old + as_new > 0 OR in_harp"), "harp-numbers")
+
+    problems = F.array(
+        F.expr("if(if(side = 'old', as_old, as_new) > 1, 'repeated_' || side, NULL)"),
+        F.expr("if(is_loan, NULL, 'unknown_' || side)"),
+        F.expr("if(side = 'new' AND is_loan AND NOT in_harp, 'outside_harp', NULL)"),
+    )
+    judged = KeyedRows.split(ends, LOAN_KEY).join(uses, "left").frame()
+    faulty = judged.select(*links.columns, F.explode(problems).alias("problem")).where("problem IS NOT NULL")
+    unlinked = uses.where("in_harp AND as_new = 0").selectExpr(
+        "agency_id", "loan_sequence_number AS new_number", "'unlinked' AS problem"
+    )
+    return stack([faulty, unlinked])

@@ -1,38 +1,115 @@
 """Turning text files into staged tables, for the analyses that need the rows as they were delivered."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lienbook.agencies import AGENCIES, FANNIE, Agency
-from lienbook.session import concurrently, small_table
-from lienbook.sources import lookups
-from lienbook.sources.delivery import LOANS, MAPPING, MONTHLY, find_batches, number_lines, parse_files, staged_rows
+from lienbook.agencies import AGENCIES, BATCH_KEY, FANNIE, HARP_BATCH, Agency
+from lienbook.functions.finance import total
+from lienbook.operators import collateral, lenders, quality
+from lienbook.operators.skew import KeyedRows, SumBefore
+from lienbook.plans.book import Detail, StagedBook
+from lienbook.session import concurrently, small_table, stack
+from lienbook.sources import delivery, lookups
+from lienbook.sources.delivery import LOANS, MAPPING, MONTHLY, DeliveredBatch
 from lienbook.sources.staged import HPI_FEEDS
 from lienbook.storage.schemas import REJECTED_LINES
-from lienbook.storage.scratch import materialize, temporary_folder
+from lienbook.storage.scratch import materialize, spill, temporary_folder
+
+# The reason that is recorded for a readable loan row whose number came before.
+REPEATED_LOAN = "repeated_loan"
 
 
 def stage_download(spark: SparkSession, download: str, staged: str) -> DataFrame:
-    """Write the loan, history and mapping tables of a download, and report each one's rows and refused lines.
+    """Write the loan, history and mapping tables of a download and three reports on them, and sum up each batch.
 
-    Every good line of every recognised file is staged, orphans and repeats included, with the ``record_id`` that a
-    load would give it. A table's bad lines go to ``<staged>/refused/<table>`` with their line numbers and reasons.
-    """
+    Every good line of every recognised file is staged, orphans and incomplete batches included, with the ``record_id``
+    that a load would give it. Only a loan's first row is kept, by batch and then line. Beside the tables lie:
 
-    def stage(table: str, agency: Agency, role: str) -> tuple[str, int, int]:
-        with temporary_folder(spark, "lines") as folder:
-            batches = find_batches(spark, download, agency)
-            lines = number_lines(parse_files(spark, download, agency, role, batches, folder))
-            rows = materialize(staged_rows(lines, table), staged, f"{table}.parquet")
-            refused = materialize(lines.where("reason IS NOT NULL").select(*REJECTED_LINES), f"{staged}/refused", table)
-        return table, rows.count(), refused.count()
+    - ``refused/<table>`` and ``dropped/<table>``: bad lines and later loan rows, with file, line number and reason;
+    - ``reports/<name>``: ``history_coverage_audit``, ``servicing_transfers`` and ``loss_severity``.
 
+    The tables are the same however the files are split for reading, and a second run replaces those of the first.
+    """
+    batches = {agency: delivery.find_batches(spark, download, agency) for agency in AGENCIES}
     tables = [("fannie_harp_mapping", FANNIE, MAPPING)]
     for agency in AGENCIES:
         tables += [(agency.loan_table, agency, LOANS), (agency.history_table, agency, MONTHLY)]
-    counts = concurrently(spark, *[partial(stage, *table) for table in tables])
-    return small_table(spark, counts, "table_name string, row_count bigint, refused_lines bigint")
+    stage = partial(_stage_table, spark, download, staged)
+    writes = [partial(stage, table, agency, role, batches[agency]) for table, agency, role in tables]
+    refused = concurrently(spark, *writes)
+
+    book = StagedBook(spark, staged)
+    reports = [partial(report, book) for report in (_report_coverage, _report_transfers, _report_losses)]
+    names = [(agency.id, batch.name) for agency in AGENCIES for batch in batches[agency]]
+    mapping_batch = [f"{FANNIE.id} AS agency_id", f"'{HARP_BATCH}' AS batch"]
+    tallies = [
+        small_table(spark, names, "agency_id int, batch string"),
+        *concurrently(spark, *reports),
+        book.staged("fannie_harp_mapping").selectExpr(*mapping_batch, "1 AS mapping_rows"),
+        stack(refused).selectExpr(*BATCH_KEY, "1 AS refused_lines"),
+    ]
+
+    def sums(*counts: str) -> list[Column]:
+        return [F.zeroifnull(F.sum(count)).alias(count) for count in counts]
+
+    return (
+        stack(tallies)
+        .groupBy(*BATCH_KEY)
+        .agg(
+            *sums("loans", "history_rows", "orphan_rows", "late_rows", "transfers", "liquidations"),
+            total("net_loss").alias("net_loss"),
+            *sums("mapping_rows", "refused_lines"),
+        )
+    )
+
+
+def _stage_table(
+    spark: SparkSession,
+    download: str,
+    staged: str,
+    table: str,
+    agency: Agency,
+    role: str,
+    batches: Sequence[DeliveredBatch],
+) -> DataFrame:
+    """Store one table and the lines that did not get into it. Returns the refused lines."""
+    set_aside = [*BATCH_KEY, *REJECTED_LINES]
+    with temporary_folder(spark, "lines") as folder:
+        lines = delivery.number_lines(delivery.parse_files(spark, download, agency, role, batches, folder))
+        kept = lines.where("reason IS NULL")
+        if role == LOANS:
+            by_loan = KeyedRows.split(kept, ["loan_sequence_number"])
+            ranked = by_loan.look_back(["batch", "line_id"], earlier_rows=SumBefore(F.lit(1))).frame()
+            ranked = materialize(ranked, folder, "ranked")
+            dropped = ranked.where("earlier_rows > 0").withColumn("reason", F.lit(REPEATED_LOAN))
+            materialize(dropped.select(*set_aside), f"{staged}/dropped", table)
+            kept = ranked.where("earlier_rows = 0")
+        materialize(delivery.staged_rows(kept, table), staged, f"{table}.parquet")
+        return materialize(lines.where("reason IS NOT NULL").select(*set_aside), f"{staged}/refused", table)
+
+
+def _report_coverage(book: StagedBook) -> DataFrame:
+    """Store the coverage audit, and return it."""
+    audit = quality.history_coverage_audit(book.loans(detail=Detail.TERMS), book.history)
+    return materialize(audit, f"{book.folder}/reports", "history_coverage_audit")
+
+
+def _report_transfers(book: StagedBook) -> DataFrame:
+    """Store the flows between servicers, and return a tally of each transfer under its batch."""
+    transfers = spill(lenders.transfer_rows(book.history), "transfers")
+    materialize(lenders.servicing_transfers(transfers), f"{book.folder}/reports", "servicing_transfers")
+    return transfers.selectExpr(*BATCH_KEY, "1 AS transfers")
+
+
+def _report_losses(book: StagedBook) -> DataFrame:
+    """Store the loss severities, and return a tally of each liquidation under its loan's batch."""
+    loans = book.loans(detail=Detail.TERMS).select(*BATCH_KEY, "loan_sequence_number", "vintage")
+    liquidated = spill(collateral.liquidated_loans(loans, book.history), "liquidations")
+    materialize(collateral.loss_severity(liquidated), f"{book.folder}/reports", "loss_severity")
+    return liquidated.selectExpr(*BATCH_KEY, "1 AS liquidations", "net_loss")
 
 
 def stage_lookups(spark: SparkSession, feed_folder: str, lookup_folder: str, staged: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienbook.models import cox_reports
-from lienbook.models.cox import CoxModel, fit_cox
-from lienbook.models.default_hazard import CONTINUOUS_TERMS, TERMS, model_frame
+from lienbook.models.cox import CoxModel
+from lienbook.models.default_hazard import CONTINUOUS_TERMS, TERMS, fit_default_model, model_frame
 from lienbook.operators import defaults, geography
 from lienbook.operators.quantiles import exact_ranges
 from lienbook.plans.analysis import PRE_CRISIS_VINTAGES, analysis_tables, read_analysis_tables
@@ -124,7 +124,7 @@ def write_model(exposures: DataFrame, folder: str) -> CoxModel:
     spark = exposures.sparkSession
     frame = spill(model_frame(exposures).select("loan_age", "defaulted", *TERMS), "model-frame")
     model, ranges = concurrently(
-        spark, partial(fit_cox, frame, TERMS), lambda: checkpoint(exact_ranges(frame, list(CONTINUOUS_TERMS)))
+        spark, partial(fit_default_model, frame), lambda: checkpoint(exact_ranges(frame, list(CONTINUOUS_TERMS)))
     )
     model.save(spark, f"{folder}/model.json")
     curves = cox_reports.hazard_multiplier_curves(ranges, model, CONTINUOUS_TERMS)

@@ -10,8 +10,9 @@ from lienbook.models import cox_reports, default_hazard, scorecard
 from lienbook.models.cox import CoxModel, fit_cox, fit_cox_by
 from lienbook.models.default_hazard import CONTINUOUS_TERMS, TERMS
 from lienbook.operators import defaults, prepayment, quantiles
+from lienbook.plans import scoring
 from lienbook.plans.analysis import BACKTEST_MONTHS, MODEL_MONTHS, TRACKED_MONTHS, TRACKED_VINTAGES, exposures
-from lienbook.plans.book import Detail, open_book
+from lienbook.plans.book import Book, Detail, StagedBook, open_book
 from lienbook.session import concurrently, small_table
 from lienbook.storage.scratch import scratch_folder, spill
 
@@ -29,6 +30,9 @@ TYPICAL_COEFFICIENTS = {
 VINTAGE_TERMS = ("credit_score", "ccltv", "dti", "true_spread")
 MIN_VINTAGE_EVENTS = 20
 
+# The book is scored as it stood at the end of the backtest.
+SCORING_DATE = BACKTEST_MONTHS[1]
+
 _IDENTITY = ["agency_id", "record_id", "loan_sequence_number", "date"]
 
 
@@ -78,7 +82,7 @@ def cox_risk_sets(spark: SparkSession, folder: str) -> DataFrame:
 def cox_fit(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Fit and save the default hazard model, and return the saved model's coefficients."""
     path = model_file or f"{scratch_folder(spark, 'model')}/model.json"
-    fit_cox(_stored_frame(spark, folder), TERMS).save(spark, path)
+    scoring.train_model(open_book(spark, folder), path)
     return cox_reports.coefficient_table(spark, CoxModel.load(spark, path))
 
 
@@ -132,6 +136,24 @@ def cox_backtest(spark: SparkSession, folder: str, model_file: str | None = None
     return cox_reports.backtest(scored.where(in_training), scored.where(in_test))
 
 
+def _newly_saved_model(book: Book) -> str:
+    path = f"{scratch_folder(book.spark, 'model')}/model.json"
+    scoring.train_model(book, path)
+    return path
+
+
+def score_live_book(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """The one-year default probability of every loan outstanding at the end of 2011, by a saved model."""
+    book, target = open_book(spark, folder), f"{scratch_folder(spark, 'scores')}/rows"
+    return scoring.score_book(book, model_file or _newly_saved_model(book), SCORING_DATE, target)
+
+
+def stress_cash_flows(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Five years of payments, defaults and losses on the book of the end of 2011, as house prices fall by up to 30%."""
+    book, target = StagedBook(spark, folder), f"{scratch_folder(spark, 'cash-flows')}/rows"
+    return scoring.stress_book(book, model_file or _newly_saved_model(book), SCORING_DATE, target)
+
+
 def cox_fit_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
     """One default hazard model per vintage, with the true rate spread, to show how the causes of default shifted."""
     at_risk = exposures(open_book(spark, folder).prepared(), TRACKED_VINTAGES, TRACKED_MONTHS, true_spread=True)

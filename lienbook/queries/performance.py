@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lienbook.agencies import FANNIE
-from lienbook.operators import collateral, delinquency, lenders, prepayment, refinance
+from lienbook.models.severity import SEVERITY_TERMS, fit_least_squares, severity_frame
+from lienbook.operators import collateral, delinquency, lenders, prepayment, refinance, rollforward
 from lienbook.operators.history import PREPAID_CODE
 from lienbook.plans.book import Detail, StagedBook, open_book
 from lienbook.plans.sql import PANEL_VIEW, run_sql
+from lienbook.storage.scratch import spill
 
 PREPAYMENT_SPEEDS_STATEMENT = f"""
     WITH speeds AS (
@@ -81,7 +83,21 @@ def approx_current_ltv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def loss_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Losses on liquidated loans by agency, vintage and kind of termination. Needs balances as they were staged."""
     book = StagedBook(spark, folder)
-    return collateral.loss_severity(book.loans(detail=Detail.TERMS), book.history)
+    return collateral.loss_severity(collateral.liquidated_loans(book.loans(detail=Detail.TERMS), book.history))
+
+
+def loss_severity_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the loss on a liquidated loan depends on its equity, insurance, size and time in default."""
+    book = StagedBook(spark, folder)
+    liquidated = collateral.liquidated_loans(book.loans(detail=Detail.PRICE_INDEX), book.history)
+    frame = spill(severity_frame(liquidated, book.hpi_values), "severity-frame")
+    return fit_least_squares(frame, SEVERITY_TERMS, "severity").withColumnRenamed("row_count", "loans")
+
+
+def balance_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each agency's outstanding balance from month to month, with the movements that explain every change."""
+    book = StagedBook(spark, folder)
+    return rollforward.balance_rollforward(book.loans(detail=Detail.TERMS), book.history)
 
 
 def harp_refinance_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,4 +108,4 @@ def harp_refinance_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def servicing_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly flows of Fannie loans from one servicer to another. Freddie's history names no servicers."""
-    return lenders.servicing_transfers(StagedBook(spark, folder, [FANNIE]).history)
+    return lenders.servicing_transfers(lenders.transfer_rows(StagedBook(spark, folder, [FANNIE]).history))

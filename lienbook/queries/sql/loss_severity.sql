@@ -1,31 +1,6 @@
--- needs: originations, history, zero_balance_observations
-WITH balances AS (
-    SELECT agency_id, record_id,
-        last_value(if(current_upb > 0, current_upb, NULL) IGNORE NULLS)
-            OVER (PARTITION BY agency_id, loan_sequence_number ORDER BY date, record_id) AS owed
-    FROM history
-), sales AS (
-    SELECT agency_id, vintage, zero_balance_code, owed,
-        if(
-            agency_id = 0,
-            [foreclosure_costs, preservation_and_repair_costs, asset_recovery_costs, miscellaneous_expenses,
-                associated_taxes],
-            [-expenses]
-        ) AS spent,
-        if(
-            agency_id = 0,
-            [net_sale_proceeds, credit_enhancement_proceeds, repurchase_make_whole_proceeds,
-                other_foreclosure_proceeds],
-            [net_sales_proceeds, mi_recoveries, non_mi_recoveries]
-        ) AS received
-    FROM zero_balance_observations
-    JOIN originations USING (agency_id, loan_sequence_number)
-    JOIN balances USING (agency_id, record_id)
-    WHERE event_number = 1 AND zero_balance_code IN (2, 3, 9, 15) AND received[1] IS NOT NULL AND owed IS NOT NULL
-)
+-- needs: liquidated_loans
 SELECT agency_id, vintage, zero_balance_code, count(*) AS loans, sum(owed)::DECIMAL(24, 2) AS exposure,
-    ifnull(sum(list_sum(spent)), 0)::DECIMAL(24, 2) AS costs,
-    sum(list_sum(received))::DECIMAL(24, 2) AS recoveries,
+    sum(spent)::DECIMAL(24, 2) AS costs, sum(received)::DECIMAL(24, 2) AS recoveries,
     (exposure + costs - recoveries) / exposure AS severity
-FROM sales
+FROM liquidated_loans
 GROUP BY agency_id, vintage, zero_balance_code

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lienbook.agencies import AGENCIES, FANNIE, FREDDIE, Agency
-from lienbook.operators import quality
+from lienbook.operators import quality, refinance
 from lienbook.operators.lenders import new_lenders
 from lienbook.plans import analysis, load
 from lienbook.plans.book import Detail, StagedBook, open_book
@@ -61,6 +61,12 @@ def history_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.history_coverage_audit(book.loans(detail=Detail.TERMS), book.history)
 
 
+def harp_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every refinance link that is not one to one between known loans, and every HARP loan without a link."""
+    book = StagedBook(spark, folder)
+    return refinance.harp_link_audit(book.loan_rows, book.staged("fannie_harp_mapping"))
+
+
 def extend_servicers(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lender dictionary after one agency's names and then the other's have been added to it."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

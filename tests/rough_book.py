@@ -122,6 +122,8 @@ def _common_report(dice, period, age, behind, odd_statuses):
     return {
         "reporting_period": period,
         "loan_age": _mostly(dice, age, -1),
+        "rmm": (360 - age, 180 - age, 30, 1, 0, None, 2**31 - 1)[age % 7],
+        "current_interest_rate": (6.5, 4.125, 0.001, 0, 18, None, 7, 5)[age % 8],
         "current_upb": _mostly(dice, round(dice.uniform(60_000, 300_000), 2), 0),
         "dq_status": dice.choice([None, *odd_statuses]) if dice.random() < 0.01 else str(behind),
         "zero_balance_code": dice.choice(["01", "01", "03", "09", " 2", "15", "06", "  ", "ZZ"])

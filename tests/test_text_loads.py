@@ -10,6 +10,7 @@ from lienbook.cli import main
 from lienbook.plans.book import StagedBook
 from lienbook.plans.download import load_download
 from lienbook.plans.load import create_from_staged
+from lienbook.plans.staging import REPEATED_LOAN, stage_download
 from lienbook.session import configured
 from lienbook.sources import layouts
 from lienbook.storage import schemas
@@ -96,9 +97,36 @@ def test_a_second_run_writes_nothing(spark, download, loaded):
 
 def test_losses_can_be_analysed_from_agency_text(spark, download, loaded, tmp_path):
     main(["stage", download, f"{tmp_path}/staged", "--output", f"{tmp_path}/counts"])
-    assert ("fannie_performance", 751, 1) in rows_of(pq.read_table(tmp_path / "counts"))
+    fannie = pq.read_table(tmp_path / "counts").to_pandas().query("agency_id == 0")
+    assert list(fannie[["history_rows", "refused_lines", "liquidations", "net_loss"]].sum()) == [751, 1, 1, 40]
     staged_ids = rows_of(StagedBook(spark, f"{tmp_path}/staged").history, "agency_id", "record_id")
     assert set(rows_of(loaded.table("monthly_observations"), "agency_id", "record_id")) < set(staged_ids)
 
     main(["query", "loss_severity", f"{tmp_path}/staged", "--output", f"{tmp_path}/losses"])
     assert rows_of(pq.read_table(tmp_path / "losses")) == [(0, 2000, 9, 1, 100, 10, 70, 0.4)]
+    assert_same(pq.read_table(tmp_path / "staged/reports/loss_severity"), pq.read_table(tmp_path / "losses"))
+
+
+def test_staging_keeps_the_first_row_of_a_loan_and_a_rerun_replaces_everything(spark, download, hot_keys, tmp_path):
+    def loan(number, score):
+        return as_line(layouts.FANNIE_ACQUISITION, loan_sequence_number=number, credit_score=score)
+
+    months = [fannie_month("A", 1, servicer_name="New"), fannie_month("A", 0, servicer_name="Old")]
+    files = {
+        "fannie/2016Q1/Acquisition_2016Q1.txt": ["too short", *[loan("A", score) for score in range(850, 300, -1)]],
+        "fannie/2016Q2/Performance_2016Q2.txt": [*months, fannie_month("Z", 0)],
+        "fannie/HARP_Files/Acquisition_HARP.txt": [loan("A", 1), loan("B", 2)],
+        "fannie/HARP_Files/Loan_Mapping.txt": ["A,B", "A,B", "A,"],
+    }
+    stage_download(spark, download, f"{tmp_path}/staged")
+    with configured(spark, SMALL_SPLITS):
+        summary = stage_download(spark, write_download(tmp_path / "later", files), f"{tmp_path}/staged")
+    assert rows_of(summary) == [
+        (0, "2016Q1", 1, 0, 0, 0, 0, 0, 0, 0, 1),
+        (0, "2016Q2", 0, 3, 1, 1, 1, 0, 0, 0, 0),
+        (0, "HARP", 1, 0, 0, 0, 0, 0, 0, 2, 1),
+    ]
+    kept = pq.read_table(tmp_path / "staged/fannie_acquisitions.parquet")
+    assert rows_of(kept, "loan_sequence_number", "credit_score") == [("A", 850), ("B", 2)]
+    dropped = rows_of(pq.read_table(tmp_path / "staged/dropped/fannie_acquisitions"), "batch", "line_id", "reason")
+    assert dropped == [*[("2016Q1", line, REPEATED_LOAN) for line in range(3, 552)], ("HARP", 1, REPEATED_LOAN)]
