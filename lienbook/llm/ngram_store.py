@@ -7,12 +7,13 @@ lie. Beyond that the shards stay in their table and the probes travel to them. B
 import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ from lienbook.storage.scratch import spill
 
 _NGRAMS_PER_SHARD = 1_000_000
 _BYTES_PER_WORD = 6
+_BROADCAST_PART_BYTES = 16 * 2**20
 
 # The lowest bit of a key is set for a single token and clear for a longer n-gram.
 _IS_TOKEN = np.uint64(1)
@@ -67,6 +69,27 @@ class Lookup(NamedTuple):
     exact: Callable[[np.ndarray], np.ndarray]
 
 
+class _Part(NamedTuple):
+    """Some shards laid end to end, as a filter in which all others are empty, with their sorted words."""
+
+    cells: np.ndarray
+    offsets: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def of(shards: list[Row], shard_count: int) -> "_Part":
+        # Shards are key ranges, so in this order their words come out sorted.
+        shards, sizes = sorted(shards, key=lambda shard: shard.bucket), np.zeros(shard_count + 1, np.int64)
+        for shard in shards:
+            sizes[shard.bucket + 1] = shard.n_cells
+        cells, words, counts = (
+            np.concatenate([np.frombuffer(shard[name], np.uint64) for shard in shards])
+            for name in ("cells", "words", "counts")
+        )
+        return _Part(cells, np.cumsum(sizes), words, counts.astype(np.min_scalar_type(counts.max(initial=0))))
+
+
 ChunkFunction = Callable[[pa.RecordBatch, NGrams, Lookup], pa.RecordBatch]
 
 
@@ -79,20 +102,19 @@ class NGramStore:
     order: int
     tokens: int
     vocabulary_size: int
-    copy: dict[str, Broadcast] | None
+    copy: list[Broadcast] | None
 
     def map_chunks(self, docs: DataFrame, function: ChunkFunction, schema: StructType | str) -> DataFrame:
         """Call a function with each chunk of rows, the n-grams of its ``text`` column and a lookup for them."""
         if self.copy is None:
             return _send_probes_to_shards(self, docs, function, schema)
-        copy, order = self.copy, self.order
+        copy, order, shard_count = self.copy, self.order, self.shard_count
 
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A reused worker may still hold what its earlier tasks worked with, even an earlier filter.
             gc.collect()
             pa.default_memory_pool().release_unused()
-            cells, offsets, words, counts = (copy[name].value for name in ("cells", "offsets", "words", "counts"))
-            lookup = Lookup(LogFrequencyFilter(cells, offsets).counts, _reader(words, counts))
+            lookup = _joined([_Part(*part.value) for part in copy], shard_count)
             for chunk in arrays.text_chunks(batches, arrays.CHUNK_BYTES // 2):
                 yield function(chunk, NGrams.of(chunk["text"], order), lookup)
 
@@ -127,30 +149,37 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int, max_broadcast_byte
     shards = spill(counted.groupBy("bucket").applyInArrow(build, schema), "ngram-filter")
     totals = shards.agg(*[F.zeroifnull(F.sum(name)) for name in ("n_cells", "n_words", "n_tokens")])
     cells, words, tokens = totals.first()
-    fits = 8 * cells + 16 * (words + shard_count) <= max_broadcast_bytes
-    copy = _broadcast(shards, shard_count, tokens) if fits else None
+    size = 8 * cells + 16 * (words + shard_count)
+    copy = _broadcast(shards, shard_count, size) if size <= max_broadcast_bytes else None
     return NGramStore(shards, shard_count, order, tokens, words, copy)
 
 
-def _broadcast(shards: DataFrame, shard_count: int, tokens: int) -> dict[str, Broadcast]:
-    """Lay the shards end to end, one column at a time. They are key ranges, so the words come out sorted."""
-    context, sizes = shards.sparkSession.sparkContext, np.zeros((shard_count, 2), np.int64)
-    for bucket, *size in shards.select("bucket", "n_cells", "n_words").collect():
-        sizes[bucket] = size
-    cell_offsets, word_offsets = np.vstack([[0, 0], np.cumsum(sizes, axis=0)]).T
-
-    def column(name: str, offsets: np.ndarray, dtype: type) -> Broadcast:
-        values = np.zeros(offsets[-1], dtype)
-        for bucket, blob in shards.select("bucket", name).toLocalIterator():
-            values[offsets[bucket] : offsets[bucket + 1]] = np.frombuffer(blob, np.uint64)
-        return context.broadcast(values)
-
-    return {
-        "offsets": context.broadcast(cell_offsets),
-        "cells": column("cells", cell_offsets, np.uint64),
-        "words": column("words", word_offsets, np.uint64),
-        "counts": column("counts", word_offsets, np.min_scalar_type(tokens)),
-    }
+def _broadcast(shards: DataFrame, shard_count: int, size: int) -> list[Broadcast]:
+    """Broadcast the shards a few at a time, so that only the workers ever unpack the whole filter."""
+    context, rows, parts = shards.sparkSession.sparkContext, shards.toLocalIterator(), []
+    while some := list(islice(rows, max(shard_count * _BROADCAST_PART_BYTES // size, 1))):
+        parts.append(context.broadcast(tuple(_Part.of(some, shard_count))))
+    return parts
+
+
+def _joined(parts: list[_Part], shard_count: int) -> Lookup:
+    """The lookup that takes each key to the part that holds its shard."""
+    holders = np.full(shard_count, len(parts), np.min_scalar_type(len(parts)))
+    for number, part in enumerate(parts):
+        holders[np.diff(part.offsets) > 0] = number
+
+    def routed(readers: list[Callable[[np.ndarray], np.ndarray]]) -> Callable[[np.ndarray], np.ndarray]:
+        def read(keys: np.ndarray) -> np.ndarray:
+            counts, held_by = np.zeros(len(keys)), holders[shard_of(keys, shard_count)]
+            for number, reader in enumerate(readers):
+                own = np.flatnonzero(held_by == number)
+                counts[own] = reader(keys[own])
+            return counts
+
+        return read
+
+    quantised = [LogFrequencyFilter(part.cells, part.offsets).counts for part in parts]
+    return Lookup(routed(quantised), routed([_reader(part.words, part.counts) for part in parts]))
 
 
 def _reader(sorted_keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

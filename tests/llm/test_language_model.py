@@ -90,3 +90,11 @@ def test_empty_tables(spark, max_broadcast_bytes):
     [row] = score_texts(documents(spark, [(1, "two words")]), blank).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0.0, 0.0)
     assert score_texts(documents(spark, []), blank).count() == 0
+
+
+def test_a_filter_broadcast_in_many_parts_gives_the_same_scores(spark, model, monkeypatch):
+    monkeypatch.setattr("lienbook.llm.ngram_store._BROADCAST_PART_BYTES", 1)
+    parted = train_language_model(documents(spark, enumerate(TRAINING)))
+    assert len(parted.store.copy) > len(model.store.copy)
+    docs = documents(spark, enumerate(SCORED))
+    assert_same(score_texts(docs, parted), score_texts(docs, model))
