@@ -11,6 +11,10 @@ import zstandard
 
 CHUNK_BYTES = 2 * 2**20
 
+# Session settings under which Spark hands a task only a few chunks at a time. A batch is held twice, outside
+# the heap of the JVM and in the worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)}
+
 _ROW_OVERHEAD_BYTES = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienbook.llm import mixing
+from lienbook.llm.arrays import SMALL_BATCHES
 from lienbook.llm.chat import format_conversations
 from lienbook.llm.columns import ascii_lower
 from lienbook.llm.decontamination import find_leaks
@@ -21,6 +22,8 @@ from lienbook.llm.language_model import score_texts, train_language_model
 from lienbook.llm.surrogates import replace_personal_data
 from lienbook.llm.token_counts import count_tokens
 from lienbook.llm.toxicity import TOXIC_SCORE, learn_lexicon, toxicity
+from lienbook.session import configured
+from lienbook.storage.scratch import spill
 
 log = logging.getLogger(__name__)
 
@@ -97,9 +100,11 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability under a trigram model of nine tenths of the documents."""
     docs, held_out = read_table(spark, folder, "documents"), _is_in_fold(10, 0)
-    model = train_language_model(docs.where(~held_out))
+    with configured(spark, SMALL_BATCHES):
+        model = train_language_model(docs.where(~held_out))
+        scores = spill(score_texts(docs, model), "text-scores")
     train_tokens = F.lit(model.store.tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 
