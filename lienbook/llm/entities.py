@@ -33,6 +33,12 @@ GIVEN_NAMES = {
 }
 TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\.|Herr|Frau|Mme|Monsieur|Madame) "
 
+# The parts of a full name that stay as they are: the particles before a surname, and a prefix as in O'Brien.
+_PARTICLE = r"(?:van|von|de|der|den|del|della|di|da|du|la|le) "
+_ELISION = r"[OD]['’]"
+_INITIAL = r"\p{Lu}\. "
+_NAME_WORD = rf"(?:Ma?c|{_ELISION})?\p{{Lu}}\p{{Ll}}{{1,40}}"
+
 # Endings of surnames that show gender or origin, which a surrogate keeps.
 _SURNAME_ENDING = r"(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|ος|ης|ας|ου|ova|ov|ska|ski|dóttir|son)$"
 
@@ -57,11 +63,18 @@ _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
 
 
 def person_names(text: Column) -> Column:
-    """The given names and surnames of the people whom a text introduces by title or by a known given name."""
-    given = f"(?:{'|'.join(_ALL_GIVEN)}) "
-    pattern = rf"(?=\p{{Lu}}){_START}(?:{TITLE}(?:{given})?|({given})(?!\1))\p{{Lu}}\p{{Ll}}{{1,40}}{_END}"
+    """The words that name the people whom a text introduces by title or by a known given name.
+
+    A surname may be double-barrelled, and may follow a middle name, initials or particles. Any word that is not a
+    known given name is treated as a surname.
+    """
+    given, name = f"(?:{'|'.join(_ALL_GIVEN)})[ -]", f"{_NAME_WORD}(?:-{_NAME_WORD})?"
+    rest = f"(?:{name} )?(?:{_INITIAL}){{0,2}}(?:{_PARTICLE}){{0,2}}{name}"
+    pattern = rf"(?=\p{{Lu}}){_START}(?:(?:{TITLE}){{1,3}}(?:{given})?|({given})(?!\1)){rest}{_END}"
+    no_name = f"{_START}(?:{TITLE}|{_INITIAL}|{_PARTICLE}|{_ELISION})"
     people = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return F.array_distinct(F.flatten(F.transform(people, lambda one: F.split(F.regexp_replace(one, TITLE, ""), " "))))
+    words = F.transform(people, lambda one: F.split(F.regexp_replace(one, no_name, ""), "[ -]"))
+    return F.array_distinct(F.flatten(words))
 
 
 def mention_pattern(names: Column) -> Column:

@@ -21,6 +21,7 @@ TEXTS = {
     7: None,
     8: "",
     9: "plain " * 100_000 + "jo.81@mail7.example.com",
+    10: "Prof. Dr. Priya Raman, Anna Smith-Jones, John F. O'Brien, Mary Jane McDonald and Hans van der Berg met Raman.",
 }
 ROWS = [*TEXTS.items(), (2, TEXTS[2]), (None, TEXTS[1])]
 
@@ -80,6 +81,13 @@ def test_names_keep_gender_script_and_coreference(result):
     assert all(unicodedata.name(letter).startswith("CYRILLIC") for letter in ivanova + petrov)
 
 
+def test_every_word_of_a_longer_name_is_replaced(result):
+    real = "Priya Raman Anna Smith Jones John Brien Mary Jane McDonald Hans Berg Raman".split()
+    made = surrogates(result[10])
+    assert all(one != other for one, other in zip(real, made, strict=True)) and made[1] == made[-1]
+    assert result[10].text == "Prof. Dr. {} {}, {} {}-{}, {} F. O'{}, {} {} {} and {} van der {} met {}.".format(*made)
+
+
 def test_no_python_runs_on_the_executors(frame):
     assert not re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString())
 
