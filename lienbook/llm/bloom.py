@@ -31,6 +31,11 @@ def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
 
 
+def count_of_level(levels: np.ndarray) -> np.ndarray:
+    """The quantised count that each level stands for."""
+    return _LEVEL_COUNTS[levels]
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells of a shard that is sized for these keys and their positive counts."""
     levels = np.searchsorted(_LEVEL_FLOORS, counts, "right")
@@ -50,8 +55,12 @@ class LogFrequencyFilter(NamedTuple):
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The quantised count of each key, 0 for one that was never entered. Sorted keys are read fastest."""
+        return count_of_level(self.levels(keys))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, one byte that :func:`count_of_level` turns into its count."""
         blocks = np.split(keys, range(_KEYS_IN_CACHE, len(keys), _KEYS_IN_CACHE))
-        return _LEVEL_COUNTS[np.concatenate([self._levels(block) for block in blocks])]
+        return np.concatenate([self._levels(block) for block in blocks])
 
     def _levels(self, keys: np.ndarray) -> np.ndarray:
         shards = shard_of(keys, len(self.offsets) - 1)

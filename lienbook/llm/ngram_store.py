@@ -2,30 +2,46 @@
 
 The filter grows with the corpus. While its measured size allows, it is broadcast and texts are scored where they
 lie. Beyond that the shards stay in their table and the probes travel to them. Both ways give the same counts.
+
+The keys of a text's n-grams take several times the room of the compressed text. So those of a large corpus are never
+on disk all at once: they are counted one key range after another, and probed for one wave of texts after another.
 """
 
 import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lienbook.llm import arrays
-from lienbook.llm.bloom import LogFrequencyFilter, build_shard, shard_of
-from lienbook.llm.columns import bucket_count
-from lienbook.storage.scratch import spill
+from lienbook.llm.bloom import LogFrequencyFilter, build_shard, count_of_level, shard_of
+from lienbook.llm.columns import bucket_count, shuffle_partitions
+from lienbook.storage.scratch import spill_in_turn, temporary_folder
 
 _NGRAMS_PER_SHARD = 1_000_000
 _BYTES_PER_WORD = 6
 _BROADCAST_PART_BYTES = 16 * 2**20
 
+# Keys are shuffled in buckets of up to so many neighbouring shards, which makes for fewer and longer rows.
+_SHARDS_PER_BUCKET = 4
+
+# More text than this is counted in passes and probed in waves.
+_TEXT_BYTES_AT_ONCE = 32 * 2**20
+_COUNTING_PASSES = 2
+_PROBING_WAVES = 6
+
+_LAST_KEY = np.uint64(2**64 - 1)
+
 # The lowest bit of a key is set for a single token and clear for a longer n-gram.
 _IS_TOKEN = np.uint64(1)
 _END_OF_TEXT = np.uint64(0x5BD1E9955BD1E995)
@@ -56,10 +72,14 @@ class NGrams(NamedTuple):
         """Which tokens have a history of that length that does not reach into the text before."""
         return self.positions >= history - 1
 
-    def tally(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys of all lengths, sorted, and how often each occurs."""
-        keys = np.concatenate([keys[self.within_text(history)] for history, keys in enumerate(self.keys)])
-        return np.unique(keys, return_counts=True)
+    def occurrences(self) -> np.ndarray:
+        """The keys of all lengths, each as often as it occurs."""
+        return np.concatenate([keys[self.within_text(history)] for history, keys in enumerate(self.keys)])
+
+    def distinct(self) -> np.ndarray:
+        """The distinct keys of all lengths, sorted."""
+        keys = np.sort(self.occurrences())
+        return keys[arrays.run_starts(keys)]
 
 
 class Lookup(NamedTuple):
@@ -78,11 +98,11 @@ class _Part(NamedTuple):
     counts: np.ndarray
 
     @staticmethod
-    def of(shards: list[Row], shard_count: int) -> "_Part":
+    def of(shards: list[Row] | list[dict], shard_count: int) -> "_Part":
         # Shards are key ranges, so in this order their words come out sorted.
-        shards, sizes = sorted(shards, key=lambda shard: shard.bucket), np.zeros(shard_count + 1, np.int64)
+        shards, sizes = sorted(shards, key=lambda shard: shard["bucket"]), np.zeros(shard_count + 1, np.int64)
         for shard in shards:
-            sizes[shard.bucket + 1] = shard.n_cells
+            sizes[shard["bucket"] + 1] = shard["n_cells"]
         cells, words, counts = (
             np.concatenate([np.frombuffer(shard[name], np.uint64) for shard in shards])
             for name in ("cells", "words", "counts")
@@ -105,7 +125,10 @@ class NGramStore:
     copy: list[Broadcast] | None
 
     def map_chunks(self, docs: DataFrame, function: ChunkFunction, schema: StructType | str) -> DataFrame:
-        """Call a function with each chunk of rows, the n-grams of its ``text`` column and a lookup for them."""
+        """Call a function with each chunk of rows, the n-grams of its ``text`` column and a lookup for them.
+
+        Without a broadcast copy this runs at once, and the results are stored.
+        """
         if self.copy is None:
             return _send_probes_to_shards(self, docs, function, schema)
         copy, order, shard_count = self.copy, self.order, self.shard_count
@@ -126,27 +149,40 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int, max_broadcast_byte
     spark, texts = docs.sparkSession, docs.select("text")
     [text_bytes] = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     shard_count = bucket_count(spark, text_bytes * order // _BYTES_PER_WORD, _NGRAMS_PER_SHARD)
+    floors = _bucket_floors(spark, shard_count)
+    ceilings = np.append(floors[1:] - np.uint64(1), _LAST_KEY)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
-            keys, counts = NGrams.of(chunk["text"], order).tally()
-            yield arrays.scatter(shard_of(keys, shard_count), keys=keys, counts=counts)
-
-    def build(partial: pa.Table) -> pa.Table:
-        keys = arrays.unpack(partial["keys"], np.uint64)
-        in_order = np.argsort(keys)
-        starts = arrays.run_starts(keys[in_order])
-        keys, counts = keys[in_order[starts]], np.add.reduceat(arrays.unpack(partial["counts"])[in_order], starts)
-        is_token = keys & _IS_TOKEN > 0
-        stored = is_token | (counts >= min_count)
-        cells = build_shard(keys[stored], counts[stored])
-        sizes = {"n_cells": len(cells), "n_words": int(is_token.sum()), "n_tokens": int(counts[is_token].sum())}
-        blobs = {"cells": cells.tobytes(), "words": keys[is_token].tobytes(), "counts": counts[is_token].tobytes()}
-        return pa.Table.from_pylist([{"bucket": partial["bucket"][0].as_py(), **sizes, **blobs}])
-
-    schema = "bucket long, n_cells long, n_words long, n_tokens long, cells binary, words binary, counts binary"
-    counted = texts.mapInArrow(count, "bucket long, keys binary, counts binary")
-    shards = spill(counted.groupBy("bucket").applyInArrow(build, schema), "ngram-filter")
+            keys = NGrams.of(chunk["text"], order).occurrences()
+            in_pass = (keys >= floors[buckets[0]]) & (keys <= ceilings[buckets[-1]])
+            keys, counts = np.unique(keys.compress(in_pass), return_counts=True)
+            again = np.flatnonzero(counts > 1)
+            bounds, repeat_bounds = _bucket_bounds(keys, floors), _bucket_bounds(keys[again], floors)
+            columns = {
+                "bucket": np.arange(len(floors)),
+                "keys": _blobs(keys, bounds),
+                "repeated": _blobs(keys[again], repeat_bounds),
+                "repeats": _blobs((counts[again] - 1).astype(np.uint32), repeat_bounds),
+            }
+            yield pa.record_batch(columns).filter(np.diff(bounds) > 0)
+
+    def build(counted: pa.Table) -> pa.Table:
+        keys, counts = np.unique(_values(counted["keys"], np.uint64), return_counts=True)
+        repeated = np.searchsorted(keys, _values(counted["repeated"], np.uint64))
+        np.add.at(counts, repeated, _values(counted["repeats"], np.uint32).astype(np.int64))
+        numbers = shard_of(keys, shard_count)
+        starts = arrays.run_starts(numbers)
+        shards = zip(numbers[starts], np.split(keys, starts[1:]), np.split(counts, starts[1:]), strict=True)
+        return pa.Table.from_pylist([_shard_row(*shard, min_count) for shard in shards])
+
+    def shards_in(buckets: np.ndarray) -> DataFrame:
+        counted = texts.mapInArrow(partial(count, buckets), "bucket long, keys binary, repeated binary, repeats binary")
+        schema = "bucket long, n_cells long, n_words long, n_tokens long, cells binary, words binary, counts binary"
+        return counted.groupBy("bucket").applyInArrow(build, schema)
+
+    passes = _COUNTING_PASSES if text_bytes > _TEXT_BYTES_AT_ONCE else 1
+    shards = spill_in_turn(list(map(shards_in, np.array_split(np.arange(len(floors)), passes))), "ngram-filter")
     totals = shards.agg(*[F.zeroifnull(F.sum(name)) for name in ("n_cells", "n_words", "n_tokens")])
     cells, words, tokens = totals.first()
     size = 8 * cells + 16 * (words + shard_count)
@@ -154,6 +190,43 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int, max_broadcast_byte
     return NGramStore(shards, shard_count, order, tokens, words, copy)
 
 
+def _shard_row(number: int, keys: np.ndarray, counts: np.ndarray, min_count: int) -> dict:
+    """A shard as it is stored, from its sorted keys and their counts in the whole corpus."""
+    is_token = keys & _IS_TOKEN > 0
+    stored = is_token | (counts >= min_count)
+    cells = build_shard(keys[stored], counts[stored])
+    sizes = {"n_cells": len(cells), "n_words": int(is_token.sum()), "n_tokens": int(counts[is_token].sum())}
+    blobs = {"cells": cells.tobytes(), "words": keys[is_token].tobytes(), "counts": counts[is_token].tobytes()}
+    return {"bucket": int(number), **sizes, **blobs}
+
+
+def _shards_per_bucket(spark: SparkSession, shard_count: int) -> int:
+    """As many as leave every shuffle partition two buckets."""
+    return min(max(shard_count // (2 * shuffle_partitions(spark)), 1), _SHARDS_PER_BUCKET)
+
+
+def _bucket_floors(spark: SparkSession, shard_count: int) -> np.ndarray:
+    """The least key of each bucket of shards."""
+    firsts = range(0, shard_count, _shards_per_bucket(spark, shard_count))
+    return np.array([-(-(shard << 32) // shard_count) << 32 for shard in firsts], np.uint64)
+
+
+def _bucket_bounds(sorted_keys: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """The positions at which each bucket's keys begin and the last one's end."""
+    return np.append(np.searchsorted(sorted_keys, floors), len(sorted_keys))
+
+
+def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each bound and the next."""
+    offsets = (bounds * values.itemsize).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _values(blobs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
+
+
 def _broadcast(shards: DataFrame, shard_count: int, size: int) -> list[Broadcast]:
     """Broadcast the shards a few at a time, so that only the workers ever unpack the whole filter."""
     context, rows, parts = shards.sparkSession.sparkContext, shards.toLocalIterator(), []
@@ -194,55 +267,79 @@ def _reader(sorted_keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray
 
 
 def _freeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each chunk of rows into one row, to be stored until its probes are answered."""
+    """Turn each chunk of rows into one compressed row, to be stored until its probes are answered."""
     for chunk in arrays.text_chunks(batches):
         layout, rows = chunk.schema.serialize().to_pybytes(), chunk.serialize().to_pybytes()
-        yield pa.RecordBatch.from_pylist([{"layout": layout, "rows": rows, "size": len(rows)}])
+        yield pa.RecordBatch.from_pylist([{"layout": layout, "rows": zstandard.compress(rows, 1), "size": len(rows)}])
 
 
 def _thaw(frozen: dict) -> pa.RecordBatch:
-    return pa.ipc.read_record_batch(pa.py_buffer(frozen["rows"]), pa.ipc.read_schema(pa.py_buffer(frozen["layout"])))
+    rows = pa.py_buffer(zstandard.decompress(frozen["rows"]))
+    return pa.ipc.read_record_batch(rows, pa.ipc.read_schema(pa.py_buffer(frozen["layout"])))
 
 
-def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-    """Probe one shard, and address to each chunk the counts of those of its keys that are in the filter."""
-    if not len(asked) or not len(shard):
+def _answer(asked: pa.Table, shards: pa.Table, shard_count: int) -> pa.Table:
+    """Probe one bucket. Each chunk gets the levels of its keys and the counts of its tokens, in the order it asked."""
+    if not len(asked):
         return pa.table({})
-    cells, words, counts = (np.frombuffer(shard[name][0].as_py(), np.uint64) for name in ("cells", "words", "counts"))
-    per_chunk = [arrays.unpack(asked["keys"].slice(row, 1), np.uint64) for row in range(len(asked))]
-    keys, chunks = np.concatenate(per_chunk), np.repeat(asked["chunk"].to_numpy(), list(map(len, per_chunk)))
-    quantised = LogFrequencyFilter(cells, np.array([0, len(cells)])).counts(keys)
-    keys, chunks, quantised = (column[quantised > 0] for column in (keys, chunks, quantised))
-    return pa.table(arrays.scatter(chunks, keys=keys, quantised=quantised, exact=_reader(words, counts)(keys)))
+    keys = _values(asked["keys"], np.uint64)
+    bounds = np.append(0, np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize))
+    tokens = np.flatnonzero(keys & _IS_TOKEN > 0)
+    levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(tokens))
+    if len(shards):
+        part = _Part.of(shards.to_pylist(), shard_count)
+        levels = LogFrequencyFilter(part.cells, part.offsets).levels(keys)
+        exact = _reader(part.words, part.counts)(keys[tokens])
+    answers = {"levels": _blobs(levels, bounds), "exact": _blobs(exact, np.searchsorted(tokens, bounds))}
+    return pa.table({"chunk": asked["chunk"], "address": asked["address"], **answers})
 
 
 def _send_probes_to_shards(
     store: NGramStore, docs: DataFrame, function: ChunkFunction, schema: StructType | str
 ) -> DataFrame:
     """Each chunk asks once for each of its distinct n-grams, so a frequent word makes no shard hot."""
-    order, shard_count = store.order, store.shard_count
+    spark, order, shard_count = docs.sparkSession, store.order, store.shard_count
+    floors = _bucket_floors(spark, shard_count)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frozen in (row for batch in batches for row in batch.to_pylist()):
-            keys, _ = NGrams.of(_thaw(frozen)["text"], order).tally()
-            asked = arrays.scatter(shard_of(keys, shard_count), keys=keys)
-            yield asked.append_column("chunk", pa.repeat(frozen["chunk"], len(asked)))
+            keys = NGrams.of(_thaw(frozen)["text"], order).distinct()
+            bounds, chunk = _bucket_bounds(keys, floors), pa.repeat(frozen["chunk"], len(floors))
+            asked = pa.record_batch({"address": np.arange(len(floors)), "keys": _blobs(keys, bounds), "chunk": chunk})
+            yield asked.filter(np.diff(bounds) > 0)
+
+    def answer(asked: pa.Table, shards: pa.Table) -> pa.Table:
+        return _answer(asked, shards, shard_count)
 
     def finish(frozen: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, keys = _thaw(frozen.to_pylist()[0]), arrays.unpack(answers["keys"], np.uint64)
-        by_key = np.argsort(keys)
-        readers = [_reader(keys[by_key], arrays.unpack(answers[name], np.float64)[by_key]) for name in Lookup._fields]
-        return pa.table(function(chunk, NGrams.of(chunk["text"], order), Lookup(*readers)))
-
-    chunks = docs.mapInArrow(_freeze, "layout binary, rows binary, size long")
-    chunks = spill(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
-    # Where much more is scored than was counted, each shard answers in several lanes, to keep their questions few.
-    [size] = chunks.agg(F.zeroifnull(F.sum("size"))).first()
-    lanes = size * order // (_BYTES_PER_WORD * _NGRAMS_PER_SHARD * shard_count) + 1
-    asked = chunks.mapInArrow(ask, "bucket long, keys binary, chunk long")
-    asked = asked.withColumn("lane", F.pmod(F.hash("chunk"), F.lit(lanes))).groupBy("bucket", "lane")
-    shards = store.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    answers = asked.cogroup(shards.groupBy("bucket", "lane")).applyInArrow(
-        _answer, "bucket long, keys binary, quantised binary, exact binary"
-    )
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("bucket")).applyInArrow(finish, schema)
+        chunk, answers = _thaw(frozen.to_pylist()[0]), answers.sort_by("address")
+        ngrams = NGrams.of(chunk["text"], order)
+        keys, levels = ngrams.distinct(), _values(answers["levels"], np.uint8)
+        present = np.flatnonzero(levels)
+        quantised = _reader(keys[present], count_of_level(levels[present]))
+        exact = _reader(keys.compress(keys & _IS_TOKEN > 0), _values(answers["exact"], np.float64))
+        return pa.table(function(chunk, ngrams, Lookup(quantised, exact)))
+
+    def probe(chunks: DataFrame, lanes: int) -> DataFrame:
+        asked = chunks.mapInArrow(ask, "address long, keys binary, chunk long")
+        asked = asked.withColumn("lane", F.pmod(F.hash("chunk"), F.lit(lanes))).groupBy("address", "lane")
+        shards = store.shards.withColumn("address", F.expr(f"bucket DIV {_shards_per_bucket(spark, shard_count)}"))
+        shards = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        answers = asked.cogroup(shards.groupBy("address", "lane")).applyInArrow(
+            answer, "chunk long, address long, levels binary, exact binary"
+        )
+        return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(finish, schema)
+
+    frozen = docs.mapInArrow(_freeze, "layout binary, rows binary, size long")
+    frozen = frozen.withColumn("chunk", F.monotonically_increasing_id())
+    frozen = frozen.withColumn("wave", F.pmod(F.xxhash64("chunk"), F.lit(_PROBING_WAVES)))
+    with temporary_folder(spark, "text-chunks") as folder:
+        frozen.write.partitionBy("wave").parquet(f"{folder}/rows", compression="none")
+        chunks = spark.read.schema(frozen.schema).parquet(f"{folder}/rows")
+        [size] = chunks.agg(F.zeroifnull(F.sum("size"))).first()
+        waves = [chunks]
+        if size > _TEXT_BYTES_AT_ONCE:
+            waves = [chunks.where(F.col("wave") == wave) for wave in range(_PROBING_WAVES)]
+        # Where much more is scored than was counted, each shard answers in several lanes, to keep their questions few.
+        lanes = size * order // (_BYTES_PER_WORD * _NGRAMS_PER_SHARD * shard_count * len(waves)) + 1
+        return spill_in_turn([probe(wave, lanes) for wave in waves], "probed-chunks")

@@ -1,6 +1,8 @@
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -98,3 +100,22 @@ def test_a_filter_broadcast_in_many_parts_gives_the_same_scores(spark, model, mo
     assert len(parted.store.copy) > len(model.store.copy)
     docs = documents(spark, enumerate(SCORED))
     assert_same(score_texts(docs, parted), score_texts(docs, model))
+
+
+def test_a_large_corpus_is_worked_off_in_steps_that_leave_no_keys_on_disk(spark, monkeypatch):
+    folders = [folder.getPath() for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr("lienbook.llm.ngram_store._NGRAMS_PER_SHARD", 1000)
+    docs = documents(spark, enumerate(TRAINING))
+    at_once = score_texts(docs, train_language_model(docs)).toArrow()
+    monkeypatch.setattr("lienbook.llm.ngram_store._TEXT_BYTES_AT_ONCE", 0)
+    stepped = train_language_model(docs, max_broadcast_bytes=0)
+    earlier = shuffle_files()
+    scores = score_texts(docs, stepped)
+    assert_same(scores, at_once)
+    # Spark removes shuffle files in the background. Only those of the sum of the texts' sizes may stay.
+    time.sleep(2)
+    assert sum(path.stat().st_size for path in shuffle_files() - earlier) < 4096
