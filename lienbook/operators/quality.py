@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lienbook.agencies import BATCH_KEY, LOAN_KEY
 from lienbook.functions.months import month_number
-from lienbook.operators.skew import KeyedRows, MaxBefore
+from lienbook.operators.history import REPORT_ORDER
+from lienbook.operators.skew import HotKeys, MaxBefore, Previous
 from lienbook.session import stack
 
 
@@ -69,28 +70,20 @@ def history_coverage_audit(loans: DataFrame, history: DataFrame) -> DataFrame:
 
 def _history_faults(history: DataFrame) -> DataFrame:
     """Count rows, repeats, late rows and gaps per loan number and batch. All steps share one shuffle by loan."""
-    arrivals = KeyedRows.split(history.select(*LOAN_KEY, "batch", "date", "record_id"), LOAN_KEY)
+    rows = history.select(*LOAN_KEY, "batch", *REPORT_ORDER)
     reports = (
-        arrivals.look_back(["record_id"], latest_so_far=MaxBefore(F.col("date")))
+        HotKeys.find(rows, LOAN_KEY)
+        .in_bounded_tasks("loan_sequence_number")
+        .split(rows)
+        .look_back(["record_id"], latest_so_far=MaxBefore(F.col("date")))
+        .look_back(REPORT_ORDER, prior=Previous(F.struct("date")))
         .frame()
-        .groupBy(*LOAN_KEY, "date", "batch")
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("count_if(date < latest_so_far) AS late_rows"),
-            F.expr("min(record_id) AS first_arrival"),
-        )
     )
-    earlier = F.col("earlier_date")
-    gap = F.greatest(month_number("date") - month_number(earlier) - 1, F.lit(0))
-    by_date = Window.partitionBy(*LOAN_KEY).orderBy("date", "first_arrival")
-    return (
-        reports.withColumn("earlier_date", F.lag("date").over(by_date))
-        .groupBy(*LOAN_KEY, "batch")
-        .agg(
-            F.expr("sum(copies) AS history_rows"),
-            F.expr("sum(if(date = earlier_date, copies, copies - 1)) AS repeated_rows"),
-            F.expr("sum(late_rows) AS late_rows"),
-            F.sum(gap).alias("missing_months"),
-            F.expr("bool_or(earlier_date IS NULL) AS holds_first_row"),
-        )
+    gap = F.greatest(month_number("date") - month_number("prior.date") - 1, F.lit(0))
+    return reports.groupBy(*LOAN_KEY, "batch").agg(
+        F.expr("count(*) AS history_rows"),
+        F.expr("count_if(date = prior.date) + greatest(count_if(date IS NULL) - 1, 0) AS repeated_rows"),
+        F.expr("count_if(date < latest_so_far) AS late_rows"),
+        F.sum(gap).alias("missing_months"),
+        F.expr("bool_or(prior.date IS NULL) AS holds_first_row"),
     )

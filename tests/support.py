@@ -1,9 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime
+import io
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,13 +14,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lienbook.operators.skew import HOT_KEY_ROWS_SETTING
+from lienbook.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from lienbook.sources.layouts import MONEY, RATIO, Fields
 from lienbook.sources.staged import STAGED_TABLES
 
 # Lets a few hundred rows make a key hot, so that small inputs take the path for hot keys.
 FEW_ROWS_ARE_HOT = {HOT_KEY_ROWS_SETTING: "200"}
 
+# Lets a few thousand rows fill a task, so that small inputs are shared out as large ones are.
+FEW_ROWS_PER_TASK = {TASK_ROWS_SETTING: "4000"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -112,6 +117,13 @@ def answer_all(
         return {name: pool.submit(answer, query) for name, query in queries.items()}
 
 
+def explained(frame: DataFrame) -> str:
+    """The physical plan of a frame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first. Doubles are compared last, as they may differ in their last digits."""
     frame = frame.select(list(columns)) if columns else frame
