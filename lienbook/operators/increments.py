@@ -1,15 +1,37 @@
-"""Finding the stored history that an increment can affect, without reading or shuffling the rest of it."""
+"""Meeting an increment with the stored history that it can affect, without reading or shuffling the rest of it."""
 
 from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lienbook.agencies import LOAN_KEY
-from lienbook.operators.skew import BLOOM_KEYS, narrowed_to
+from lienbook.operators.filing import EvenFiles
+from lienbook.operators.skew import BLOOM_KEYS, HotKeys, narrowed_to
+from lienbook.session import concurrently
 from lienbook.storage.incremental import IncrementalTable
 
 
+def aggregate_in_files(
+    arrived: DataFrame, stored: DataFrame, date: str, groups: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Aggregate arrived and stored rows together, in one shuffle that also leaves them filed by the year of ``date``.
+
+    ``groups`` include the loan and the date. A column that one side lacks is null for its rows. Hot loans would swamp
+    the task of their file, so they are aggregated apart and make files of their own.
+    """
+    spark, year = arrived.sparkSession, F.year(date).alias("year")
+    hot_loans, years = concurrently(
+        spark, lambda: HotKeys.find(arrived, LOAN_KEY), lambda: arrived.groupBy(year).count().collect()
+    )
+    by_loan = hot_loans.split(arrived.unionByName(stored, allowMissingColumns=True))
+    files = EvenFiles(spark, {"year": "int"}, {(number,): size for number, size in years})
+    filed = files.deal(files.assign(by_loan.ordinary.select("*", year)))
+    ordinary = filed.groupBy(*groups, "file").agg(*aggregates).drop("file")
+    return ordinary if by_loan.hot is None else ordinary.unionByName(by_loan.hot.groupBy(*groups).agg(*aggregates))
+
+
 def stored_rows_near(table: IncrementalTable, arrived: DataFrame, reach: int = 0) -> DataFrame:
     """At least those rows of a table that share a loan with an arrived row and lie within ``reach`` months of it.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienbook.agencies import LOAN_KEY
-from lienbook.operators.increments import stored_rows_near
+from lienbook.operators.increments import aggregate_in_files, stored_rows_near
 from lienbook.sources.layouts import MONEY, Fields
 from lienbook.storage.incremental import IncrementalTable
 
@@ -33,11 +33,12 @@ def merge_corrections(table: IncrementalTable, increment: DataFrame) -> None:
     So increments may come in any order, and merging one again, or again after a failure, changes nothing.
     """
     values = [name for name in table.fields if name not in REPORT_KEY]
-    newest = increment.groupBy(*REPORT_KEY).agg(F.max_by(F.struct(*values), "record_id").alias("report"))
-    stored = stored_rows_near(table, increment)
+    arrived = increment.select(*REPORT_KEY, F.struct(*values).alias("report"))
+    stored = stored_rows_near(table, increment).selectExpr(*REPORT_KEY, "record_id AS stored_id").dropna()
+    newest = [F.expr("max_by(report, report.record_id) AS report"), F.expr("max(stored_id) AS stored_id")]
     changes = (
-        newest.select(*REPORT_KEY, "report.*")
-        .join(stored.selectExpr(*REPORT_KEY, "record_id AS stored_id").hint("merge"), REPORT_KEY, "left")
+        aggregate_in_files(arrived, stored, table.date, REPORT_KEY, *newest)
+        .select(*REPORT_KEY, "report.*", "stored_id")
         .where("stored_id IS NULL OR record_id > stored_id")
     )
-    table.upsert(changes, max(table.increments(), default=-1) + 1, may_replace=F.isnotnull("stored_id"))
+    table.upsert(changes, max(table.increments(), default=-1) + 1, may_replace=F.isnotnull("stored_id"), filed=True)

@@ -59,21 +59,23 @@ class IncrementalTable:
         """The numbers of the finished increments, in rising order."""
         return self._marked("increments")
 
-    def append(self, rows: DataFrame, increment: int) -> None:
-        """Store rows that replace nothing."""
-        self._write(rows, f"increment={increment}/kind={_INSERT}")
+    def append(self, rows: DataFrame, increment: int, *, filed: bool = False) -> None:
+        """Store rows that replace nothing. ``filed`` rows are already partitioned into the files they should make."""
+        self._write(rows, f"increment={increment}/kind={_INSERT}", filed=filed)
         self._mark("increments", increment)
 
-    def upsert(self, rows: DataFrame, increment: int, may_replace: Column | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, increment: int, may_replace: Column | None = None, *, filed: bool = False
+    ) -> None:
         """Store rows, at most one per key, in place of any older rows with their keys.
 
         ``may_replace`` can be false for rows whose key is known to be new, which spares readers some work.
         """
         if may_replace is None:
-            self._write(rows, f"increment={increment}/kind={_UPDATE}")
+            self._write(rows, f"increment={increment}/kind={_UPDATE}", filed=filed)
         else:
             kind = F.when(may_replace, _UPDATE).otherwise(_INSERT)
-            self._write(rows.withColumn("kind", kind), f"increment={increment}", "kind")
+            self._write(rows.withColumn("kind", kind), f"increment={increment}", "kind", filed=filed)
         self._mark("increments", increment)
         if len(self.increments()) >= self.snapshot_every:
             self._compact(increment)
@@ -126,15 +128,16 @@ class IncrementalTable:
         values = [[level.partition("=")[2] for level in path.split("/")] for path in paths]
         return sorted(_Part(int(number), kind, year) for number, kind, year in values)
 
-    def _write(self, rows: DataFrame, path: str, *partitions: str) -> None:
+    def _write(self, rows: DataFrame, path: str, *partitions: str, filed: bool = False) -> None:
         year = F.year(self.date) if self.date else F.lit(_WHOLE)
         rows = rows.select(*self.fields, *partitions, year.alias("year"))
         if self.date:
             # A large year is split over many files, and a small one is not scattered.
-            rows = rows.hint("rebalance", "year").sortWithinPartitions(*partitions, "year", self.date)
+            rows = rows if filed else rows.hint("rebalance", "year")
+            rows = rows.sortWithinPartitions(*partitions, "year", self.date)
         # A static overwrite replaces all that an earlier, unfinished attempt at this increment wrote.
         writer = rows.write.partitionBy(*partitions, "year").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.folder}/{path}", mode="overwrite")
+        writer.parquet(f"{self.folder}/{path}", mode="overwrite", compression="zstd")
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         schema = f"{ddl(self.fields)}, increment bigint, kind string, year string"
