@@ -43,14 +43,20 @@ def default_survival_curves(panel: DataFrame) -> DataFrame:
 
     A loan is at risk only at the ages for which it has a report, so prepaid loans and gaps are censored.
     """
-    loan_ages = (
+    # A loan's ages are gathered as bits, 64 to a row, so a task holds a few entries per loan, not one per month.
+    age_bit = "shiftleft(1L, loan_age & 63)"
+    spans = (
         at_risk_months(panel)
         .where("loan_age IS NOT NULL")
-        .groupBy(*LOAN_KEY, bucket("credit_score", 50).alias("fico_bucket"), "loan_age")
-        .agg(F.expr(f"bool_or({DEFAULTS_THIS_MONTH}) AS defaulted"))
+        .groupBy(*LOAN_KEY, bucket("credit_score", 50).alias("fico_bucket"), F.expr("loan_age & -64 AS first_age"))
+        .agg(
+            F.expr(f"bit_or({age_bit}) AS reported"),
+            F.expr(f"bit_or(if({DEFAULTS_THIS_MONTH}, {age_bit}, 0)) AS defaulted"),
+        )
     )
-    ages = loan_ages.groupBy("fico_bucket", "loan_age").agg(
-        F.count("*").alias("at_risk"), F.count_if("defaulted").alias("defaults")
+    loan_ages = spans.selectExpr("*", "explode(sequence(0, 63)) AS step").where("getbit(reported, step) = 1")
+    ages = loan_ages.groupBy("fico_bucket", F.expr("first_age + step AS loan_age")).agg(
+        F.count("*").alias("at_risk"), F.expr("count_if(getbit(defaulted, step) = 1) AS defaults")
     )
     so_far = Window.partitionBy("fico_bucket").orderBy("loan_age")
     return ages.withColumn("survival", F.product(F.expr("1 - defaults / at_risk")).over(so_far))
