@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from lienbook.agencies import FREDDIE
+from lienbook.agencies import AGENCIES
 from lienbook.operators.skew import TASK_ROWS_SETTING
 from lienbook.plans.book import StagedBook
 from lienbook.plans.load import Release, create_from_staged, populate
@@ -14,7 +14,7 @@ from tests.support import assert_same, history, write_staged
 from tests.test_plans import plans_run_by
 
 
-@pytest.mark.parametrize("agency", [FREDDIE], ids=lambda agency: agency.name)
+@pytest.mark.parametrize("agency", AGENCIES, ids=lambda agency: agency.name)
 def test_a_large_batch_is_shared_among_bounded_tasks_in_one_shuffle(spark, tmp_path, agency):
     loans = [{"loan_sequence_number": f"{n:012d}", "batch": "2006Q1" if n > 20 else "2006Q2"} for n in range(2000)]
     months = [row | loan for loan in loans for row in history("", "2009-11", current_upb=[3, 2, 1])]
