@@ -37,7 +37,8 @@ def stored_rows_near(table: IncrementalTable, arrived: DataFrame, reach: int = 0
 
     Only the months concerned are read. An increment usually reports the newest month for every loan, plus a few
     stragglers from many older months. Months are cut down to the arrived loans as they are scanned, except that the
-    busiest are taken whole if the filter has no room for them. ``arrived`` is read twice, so it should be stored.
+    busiest are taken whole if the filter has no room for them, as are those of which no more is stored than arrives.
+    ``arrived`` is read twice, so it should be stored.
     """
     if not table.increments():
         return table.read()
@@ -48,10 +49,16 @@ def stored_rows_near(table: IncrementalTable, arrived: DataFrame, reach: int = 0
     for first_day, count in arrived.groupBy(table.date).count().select(nearby, "count").collect():
         sizes[first_day] += count
 
+    held = table.rows_per_month(sizes)
     room, quiet, busy = BLOOM_KEYS, [], []
-    for first_day in sorted(sizes, key=sizes.get):
-        room -= sizes[first_day]
-        (quiet if room >= 0 else busy).append(first_day)
-    stragglers = arrived.select(*LOAN_KEY, nearby).where(~month.isin(busy))
+    for first_day in sorted(held, key=sizes.get):
+        if sizes[first_day] < held[first_day] and sizes[first_day] <= room:
+            room -= sizes[first_day]
+            quiet.append(first_day)
+        else:
+            busy.append(first_day)
+    if not quiet:
+        return table.read(busy)
+    stragglers = arrived.select(*LOAN_KEY, nearby).where(month.isin(quiet))
     near_stragglers = table.read(quiet, lambda rows: narrowed_to(rows, stragglers, [*LOAN_KEY, month]))
     return near_stragglers.unionByName(table.read(busy)) if busy else near_stragglers

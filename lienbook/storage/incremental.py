@@ -98,6 +98,14 @@ class IncrementalTable:
         """The rows that one finished increment wrote."""
         return self._scan([part for part in self._parts(increment) if part.kind != _SNAPSHOT]).select(*self.fields)
 
+    def rows_per_month(self, months: Collection[datetime.date]) -> Counter[datetime.date]:
+        """How many rows a dated table's files hold for some months, replaced ones included. Only dates are read."""
+        parts = [part for part in self._live_parts() if int(part.year) in {month.year for month in months}]
+        sizes = Counter()
+        for day, count in self._scan(parts).where(_in_months(self.date, months)).groupBy(self.date).count().collect():
+            sizes[day.replace(day=1)] += count
+        return sizes
+
     def _resolve(self, parts: Sequence[_Part], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = narrow(self._scan(parts))
         oldest = {part.year: part.increment for part in sorted(parts, reverse=True)}

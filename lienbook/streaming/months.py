@@ -12,7 +12,7 @@ from lienbook.functions.finance import total
 from lienbook.functions.months import month_number
 from lienbook.operators.delinquency import SERIOUS_STATUS
 from lienbook.operators.history import MONTHLY_FIELDS, REPORT_ORDER, filled_balance, previous_month, with_prior_row
-from lienbook.operators.increments import stored_rows_near
+from lienbook.operators.increments import aggregate_in_files, stored_rows_near
 from lienbook.operators.skew import KeyedRows, narrowed_to
 from lienbook.sources.layouts import MONEY
 from lienbook.storage.incremental import IncrementalTable
@@ -90,9 +90,10 @@ class MonthlyDelinquency(TableJob):
 
     def store(self, rows: DataFrame, increment: int) -> None:
         if increment not in self._seen.increments():
-            seen = stored_rows_near(self._seen, rows)
-            reports = _old_and_new(seen, rows).groupBy(*self._REPORT).agg(F.expr("bool_and(is_new) AS is_new"))
-            self._seen.append(reports.where("is_new"), increment)
+            seen = stored_rows_near(self._seen, rows).selectExpr("*", "false AS is_new")
+            arrived, is_new = rows.selectExpr("*", "true AS is_new"), F.expr("bool_and(is_new) AS is_new")
+            reports = aggregate_in_files(arrived, seen, self._seen.date, list(self._REPORT), is_new)
+            self._seen.append(reports.where("is_new"), increment, filed=True)
 
         added = self._seen.read_increment(increment).selectExpr(
             *self.key,
