@@ -175,13 +175,15 @@ def without_carriage_return(line: str) -> Column:
 def read_lines(spark: SparkSession, download: str, paths: Sequence[str]) -> DataFrame:
     """The lines of some files of a download. Once stored, :func:`number_lines` gives them their line numbers.
 
-    A file is read in splits by many tasks, so for now ``line_id`` counts up only within each ``split``.
+    A file is read in splits by many tasks, so for now ``line_id`` rises through a file but leaps between splits.
     """
     if not paths:
         return small_table(spark, [], layouts.ddl(STAGED_TABLES["delivery_lines"] | {"split": "int"}))
     piece = F.expr("try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS bigint) AS piece")
+    # The low 33 bits count a task's rows, and a split has no more lines than bytes.
+    place = F.expr(f"_metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1})")
     return spark.read.text([f"{download}/{path}" for path in paths], lineSep="\n").select(
-        F.monotonically_increasing_id().alias("line_id"),
+        (F.shiftleft(F.coalesce(piece, F.lit(0)), 40) + place).alias("line_id"),
         delivered_path().alias("file_path"),
         without_carriage_return("value").alias("line_text"),
         F.struct(piece, "_metadata.file_name", "_metadata.file_block_start").alias("split"),
