@@ -19,6 +19,9 @@ Z_95 = 1.959964
 
 _TIES_PER_BLOCK = 100_000
 
+# Never falls as the risk rises, and takes some 4,000 values at most. Nulls are in the lowest band, as they sort first.
+_RISK_BAND = "floor(least(greatest(log_risk, -16), 16) * 128)"
+
 
 def coefficient_table(spark: SparkSession, model: CoxModel) -> DataFrame:
     """One row per term: coefficient, hazard ratio with its 95% interval, standard error, z, p-value and mean."""
@@ -169,22 +172,37 @@ def _sum_over_ties(ages: DataFrame, term: Column) -> DataFrame:
 def concordance_by(scored: DataFrame, group: str, event: str = "defaulted") -> DataFrame:
     """Within each ``group``, compare every event with every non-event and count how often the event is riskier.
 
-    No pair is ever formed: rows are tallied by risk, and a running count gives the non-events below each risk.
+    No pair is ever formed: rows are tallied by risk, and a running count gives the non-events below each risk. It
+    runs within narrow bands of risk and then across the bands, so that no group has to be put in order as a whole.
     """
     tallies = scored.groupBy(group, "log_risk").agg(
         F.expr(f"count_if({event} = 1) AS events"), F.expr(f"count_if({event} = 0) AS survivors")
     )
-    ranked = KeyedRows.split(checkpoint(tallies), [group]).look_back(["log_risk"], safer=SumBefore(F.col("survivors")))
+    safer = SumBefore(F.col("survivors"))
+    banded = KeyedRows.split(checkpoint(tallies).withColumn("band", F.expr(_RISK_BAND)), ["band", group])
+    bands = (
+        banded.look_back(["log_risk"], safer=safer)
+        .frame()
+        .groupBy("band", group)
+        .agg(
+            F.expr("sum(events) AS events"),
+            F.expr("sum(survivors) AS survivors"),
+            F.expr("sum(exp(log_risk) * (events + survivors)) AS total_risk"),
+            F.expr("sum(events) FILTER (WHERE log_risk IS NOT NULL) AS ranked_events"),
+            F.expr("sum(events * safer) FILTER (WHERE log_risk IS NOT NULL) AS concordant"),
+            F.expr("sum(events * survivors) FILTER (WHERE log_risk IS NOT NULL) AS tied"),
+        )
+    )
     counts = (
-        ranked.frame()
+        bands.withColumn("safer", safer.over(safer.value, Window.partitionBy(group).orderBy("band")))
         .groupBy(group)
         .agg(
             F.expr("sum(events + survivors) AS at_risk"),
             F.expr("sum(events) AS events"),
-            F.expr("sum(exp(log_risk) * (events + survivors)) AS total_risk"),
+            F.expr("sum(total_risk) AS total_risk"),
             F.expr("sum(events) * sum(survivors) AS pairs"),
-            F.expr("sum(events * safer) FILTER (WHERE log_risk IS NOT NULL) AS concordant"),
-            F.expr("sum(events * survivors) FILTER (WHERE log_risk IS NOT NULL) AS tied"),
+            F.expr("sum(concordant + ranked_events * safer) AS concordant"),
+            F.expr("sum(tied) AS tied"),
         )
     )
     return counts.withColumn("concordance", _concordance())

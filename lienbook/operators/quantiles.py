@@ -44,7 +44,8 @@ def exact_ranges(frame: DataFrame, columns: Sequence[str], low: float = 0.02, hi
     counts = {name: count for name, (count, _) in zip(columns, totals, strict=True)}
     positions = {(name, end): (counts[name] - 1) * p for name in columns for end, p in (("low", low), ("high", high))}
 
-    tallies = checkpoint(_bracketed(frame, positions, counts).groupBy("variable", "end", "position", "value").count())
+    by_value = _bracketed(frame, positions, counts).groupBy("variable", "end", "position", "value")
+    tallies = checkpoint(by_value.agg(F.sum("count").alias("count")))
     ranked = KeyedRows.split(tallies, ["variable", "end"]).look_back(["value"], below=SumBefore(F.col("count"))).frame()
     neighbours = ranked.groupBy("variable", "end", "position").agg(
         F.expr("max(value) FILTER (WHERE below <= floor(position)) AS lower"),
@@ -60,26 +61,31 @@ def exact_ranges(frame: DataFrame, columns: Sequence[str], low: float = 0.02, hi
 
 
 def _bracketed(frame: DataFrame, positions: dict[tuple[str, str], float], counts: dict[str, int]) -> DataFrame:
-    """Every value once per wanted position, clamped to a range that is sure to hold that position's neighbours."""
-    sketches = []
+    """Every value once per wanted position, clamped to a range that is sure to hold that position's neighbours.
+
+    Clamping makes most rows alike, so they are merged before they are stacked, and each stands for ``count`` values.
+    """
+    shares, widest = {name: [] for name in counts}, []
     for (name, _), position in positions.items():
         count = max(counts[name], 1)
         margin = 3 / SKETCH_ACCURACY + 2 / count
-        edges = [max(position / count - margin, 0.0), min(position / count + margin, 1.0)]
-        sketches.append(F.percentile_approx(F.col(name).cast("double"), edges, SKETCH_ACCURACY))
-    # A quantile of the whole lies between the least and the greatest of that quantile in its parts.
+        edges, first = f"edges[{list(shares).index(name)}]", len(shares[name])
+        shares[name] += [max(position / count - margin, 0.0), min(position / count + margin, 1.0)]
+        # A quantile of the whole lies between the least and the greatest of that quantile in its parts.
+        widest.append(f"struct(min({edges}[{first}]), max({edges}[{first + 1}]))")
+    sketches = [F.percentile_approx(F.col(name).cast("double"), shares[name], SKETCH_ACCURACY) for name in shares]
     part = F.floor(F.spark_partition_id() / _PARTITIONS_PER_SKETCH)
     parts = frame.withColumn("part", part).groupBy("part").agg(F.array(*sketches).alias("edges"))
-    widest = [f"struct(min(edges[{index}][0]), max(edges[{index}][1]))" for index in range(len(sketches))]
     [brackets] = parts.selectExpr(*widest).collect()
 
-    clamped = []
+    values, clamped = [], []
     for ((name, end), position), bracket in zip(positions.items(), brackets, strict=True):
         floor, ceiling = (-math.inf, math.inf) if None in bracket.asDict().values() else bracket
         value = F.when(F.isnotnull(name), F.least(F.greatest(name, F.lit(floor)), F.lit(ceiling)))
-        clamped += [F.lit(name), F.lit(end), F.lit(float(position)), value]
+        values.append(value.alias(column := f"value_{len(values)}"))
+        clamped += [F.lit(name), F.lit(end), F.lit(float(position)), F.col(column)]
     stacked = F.stack(F.lit(len(positions)), *clamped).alias("variable", "end", "position", "value")
-    return frame.select(stacked).where("value IS NOT NULL")
+    return frame.groupBy(*values).count().select(stacked, "count").where("value IS NOT NULL")
 
 
 def _as_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -48,6 +48,13 @@ BALANCE_COLUMNS = {
     "msa_county_mapping": None,
 }
 
+# What the tables need of a loan. Whatever else a staged book could derive is then never worked out.
+_LOAN_COLUMNS = [
+    *["agency_id", "loan_sequence_number", "vintage", "first_serious_dq_date", "seller_name", "property_state", "msa"],
+    *["credit_score", "dti", "original_interest_rate", "sato", "loan_purpose", "channel"],
+    *["original_upb", "oltv", "ocltv", "hpi_index_id", "hpi_at_origination"],
+]
+
 # What the tables need of the panel: a month's identity and outcome, the risk factors, and what gives the current LTV.
 _PANEL_COLUMNS = [
     *["agency_id", "record_id", "loan_sequence_number", "vintage", "date", "loan_age", "first_serious_dq_date"],
@@ -71,7 +78,7 @@ def analysis_tables(book: Book, *, collapse: bool = False) -> dict[str, DataFram
 
     The study's cohorts and windows are nested, so the history is read once, into a narrow panel of the widest.
     """
-    loans = book.reusable_loans(Detail.MARKET)
+    loans = book.reusable_loans(Detail.MARKET, _LOAN_COLUMNS)
     bubble = of_vintages(loans, BUBBLE_VINTAGES)
     tracked = spill(book.panel(of_vintages(loans, TRACKED_VINTAGES), TRACKED_MONTHS).select(*_PANEL_COLUMNS), "panel")
     in_crisis = of_vintages(tracked, BUBBLE_VINTAGES).where(F.col("date").between(*CURVE_MONTHS))
